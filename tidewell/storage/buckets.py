@@ -1,0 +1,38 @@
+"""A table of series that is updated by merging.
+
+Series are hashed into buckets, and a merge rewrites only the buckets of the series that changed.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewell.storage.committed import CommittedFolders, Written
+
+DEFAULT_BUCKETS = 16
+
+
+class SeriesTable:
+    """Rows under ``root/bucket=<n>/``, bucketed by the column ``series``.
+
+    The number of buckets is fixed when the table is created. It sets how little a small merge rewrites, not how
+    parallel the work is: a large bucket is written and read as many files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, series: str, buckets: int = DEFAULT_BUCKETS):
+        self.schema = schema
+        self.folders = CommittedFolders(spark, root, ["bucket"])
+        self.folders.declare(schema=schema, series=series, buckets=buckets)
+        self._bucket = F.pmod(F.xxhash64(series), F.lit(buckets))
+
+    def read(self) -> DataFrame:
+        """The table as of its last complete merge."""
+        return self.folders.read(self.folders.current().values(), self.schema)
+
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Written]:
+        """Replace the buckets that ``changes`` touch with ``resolve(their stored rows, changes)``, all at once."""
+        current = self.folders.current()
+        touched = {(str(row[0]),) for row in changes.select(self._bucket).distinct().collect()} if current else set()
+        stored = self.folders.read((current[bucket] for bucket in touched & current.keys()), self.schema)
+        return self.folders.write(resolve(stored, changes).withColumn("bucket", self._bucket).hint("rebalance", "bucket"))
