@@ -4,16 +4,20 @@ import math
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidewell.session import literal_table
 from tidewell.sources.tables import SCHEMAS, table_path
 from tidewell.sources.workbooks import Workbooks
+from tidewell.storage.folders import Folders
 
 NAN, INF = math.nan, math.inf
 
@@ -122,3 +126,21 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class Stopped(BaseException):
+    """Stands for a process being killed, which no ``except Exception`` can catch."""
+
+
+@contextmanager
+def stopped_before_commit():
+    """Inside the block a store writes its files, and the process then dies before it can mark them complete."""
+    with mock.patch.object(Folders, "touch", side_effect=Stopped), pytest.raises(Stopped):
+        yield
+
+
+@contextmanager
+def stream_failing_before_commit():
+    """The same for a stream, whose batch function can only hand an ordinary exception back to Spark."""
+    with mock.patch.object(Folders, "touch", side_effect=OSError), pytest.raises(StreamingQueryException):
+        yield

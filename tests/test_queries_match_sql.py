@@ -1,11 +1,13 @@
-"""Every ready-made query whose result SQL can state returns exactly what that SQL does."""
+"""Every ready-made query whose result SQL can state returns exactly what that SQL does: on sample, dirty and empty tables."""
 
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.dirty_tables import land_dirty_tables
+from tests.support import assert_matches_sql, land
 from tidewell.queries.index import all_queries
+from tidewell.sources.tables import SCHEMAS
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -15,6 +17,31 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def dirty_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("dirty")
+    land_dirty_tables(folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        land(folder, name, [])
+    land(folder, "symbol_catalog", [("UNSEEN", "FRED", None, None, None, "2020-01-01", None)])
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), sample_folder, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["sample_folder", "dirty_folder", "empty_folder"])
+def test_query_matches_its_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_query_without_sql_survives_dirty_and_empty_tables(spark, dirty_folder, empty_folder, name):
+    dirty, empty = (QUERIES[name](spark, folder).toArrow() for folder in (dirty_folder, empty_folder))
+    assert dirty.schema.types == empty.schema.types
+    assert empty.num_rows == 0

@@ -56,7 +56,10 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Quoted fields may span lines. The file is kept by hand, so declared types are matched to its header by name."""
+    """The file is kept by hand, so the declared types are matched to its header by name.
+
+    Quoted fields may span lines. In a file whose lines end in CRLF, those line breaks are read as LF.
+    """
     declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["symbol_catalog"])}
     header = spark.read.csv(path, multiLine=True, **_CSV_OPTIONS).columns or declared
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
