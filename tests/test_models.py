@@ -18,7 +18,7 @@ from tidewell.analytics.renames import group_renamed_series
 from tidewell.operators.components import connected_components
 from tidewell.queries.common_sql import DAILY_BARS, POINTS
 from tidewell.session import literal_table
-from tidewell.sources.economic import current_points
+from tidewell.sources.economic import current_points, month_values
 from tidewell.sources.prices import daily_bars
 from tidewell.sources.tables import read_table
 
@@ -185,7 +185,8 @@ def test_series_that_move_together_load_together(spark):
     cycle = 100 + np.random.default_rng(1).normal(size=48).cumsum()
     points = [point for n in range(1, 9) for point in monthly(f"with {n}", cycle * n)] + monthly("against", 200 - cycle)
     points += monthly("flat", [0] * 48) + monthly("short", [1, 2]) + [("with 1", month(0) - timedelta(40), 100.0)]
-    model = factors.fit_factors(factors.monthly_scores(literal_table(spark, points, POINT_SCHEMA)), count=1)
+    pulls = table(spark, "econ_observations", [(*point, datetime(2025, 6, 2)) for point in points])
+    model = factors.fit_factors(factors.monthly_scores(month_values(pulls)), count=1)
     by_sign = defaultdict(set)
     for series_id, explained_share, _, loading in rows(model.loadings):
         by_sign[loading > 0].add(series_id)

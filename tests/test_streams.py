@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tests.support import NAN, assert_rows, html_tables, land, stream_failing_before_commit, workbooks
 from tidewell.plans.months import month_store
 from tidewell.sources.landed import read_landing_folder
@@ -23,6 +25,11 @@ def forget_last_commit(output):
         (commits / name).unlink(missing_ok=True)
 
 
+def test_a_missing_input_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="fetch_log"):
+        stream_table(spark, str(tmp_path), "fetch_log")
+
+
 def test_files_are_ingested_exactly_once(spark, tmp_path):
     output = tmp_path / "out"
 

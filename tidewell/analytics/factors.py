@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.analytics.series import month_values
 from tidewell.functions.dates import month_index
 from tidewell.session import literal_table, materialized, ship_with_tasks
 
@@ -44,7 +43,7 @@ class FactorModel(NamedTuple):
         return both.select("kind", "factor_no", "month_start", "series_id", "value", "explained_share")
 
 
-def monthly_scores(points: DataFrame) -> DataFrame:
+def monthly_scores(months: DataFrame) -> DataFrame:
     """``series_id, month_no, score``: each change since the series' previous month with data, standardized and capped.
 
     Changes are relative to the size of the values, so that a growing series weighs the same early and late.
@@ -53,8 +52,7 @@ def monthly_scores(points: DataFrame) -> DataFrame:
     value, before, change = F.col("value"), F.lag("value").over(series.orderBy("month_start")), F.col("change")
     score = F.try_divide(change - F.avg(change).over(series), F.stddev_pop(change).over(series))
     return (
-        month_values(points)
-        .withColumn("change", F.when(value == before, 0.0).otherwise((value - before) / (F.abs(value) + F.abs(before))))
+        months.withColumn("change", F.when(value == before, 0.0).otherwise((value - before) / (F.abs(value) + F.abs(before))))
         .where(change.between(-1, 1))
         .withColumn("score", F.when(F.count(change).over(series) >= MIN_CHANGES, score))
         .where("score is not null")

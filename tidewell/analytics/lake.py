@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import is_finite, is_present
+from tidewell.operators.joins import inlined_if_few, join_lookup
 from tidewell.operators.profiles import date_bounds, first_rows
 from tidewell.sources.names import lake_source
 
@@ -62,9 +63,15 @@ def list_series(rows: DataFrame) -> DataFrame:
 
 
 def newest_rows(rows: DataFrame, count: int = 10) -> DataFrame:
-    """Each source's ``count`` newest rows that have a value, in a fixed order."""
-    order = [F.desc("date"), F.desc("snapshot_at"), "symbol", "metric", "value"]
-    newest = first_rows(dated_values(rows), ["source"], order, count)
+    """Each source's ``count`` newest rows that have a value, in a fixed order.
+
+    They all lie on the source's ``count`` newest dates. Finding those first spares the other rows a sort.
+    """
+    valued = dated_values(rows)
+    newest_dates = first_rows(valued.select("source", "date").distinct(), ["source"], [F.desc("date")], count)
+    cutoffs = inlined_if_few(newest_dates.groupBy("source").agg(F.min("date").alias("cutoff")))
+    recent = join_lookup(valued, cutoffs, ["source"], spread_by=["symbol", "date"]).where("date >= cutoff")
+    newest = first_rows(recent, ["source"], [F.desc("date"), F.desc("snapshot_at"), "symbol", "metric", "value"], count)
     return newest.select("source", "place", "date", "snapshot_at", "symbol", "metric", "value")
 
 

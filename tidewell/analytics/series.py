@@ -1,12 +1,12 @@
 """Calendar views and summaries of economic series.
 
-These take current points (``series_id, date, value`` with one row per date), so no window holds more than one row
-per calendar day.
+These take current points or month values, which have one row per series and date or month. So no window holds more
+than one row per calendar day.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import add_business_days, month_index, month_starts, previous_month_start, quarter_ends
@@ -14,19 +14,11 @@ from tidewell.functions.dates import add_business_days, month_index, month_start
 DAYS_PER_YEAR = 365.25
 
 
-def month_values(points: DataFrame) -> DataFrame:
-    """Per series and month with a point, the ``value`` of the latest one and the day it was ``observed_on``."""
-    return points.groupBy("series_id", F.trunc("date", "month").alias("month_start")).agg(
-        F.max("date").alias("observed_on"), F.max_by("value", "date").alias("value")
-    )
-
-
-def carry_to_month_ends(points: DataFrame, as_of: date) -> DataFrame:
-    """Every month end from a series' first month to that of ``as_of``, with the latest value known by then."""
+def carry_to_month_ends(months: DataFrame, last_month: date) -> DataFrame:
+    """Every month end from a series' first month to that of ``last_month``, with the latest value known by then."""
     following = F.lead("month_start").over(Window.partitionBy("series_id").orderBy("month_start"))
     return (
-        month_values(points.where(F.col("date") <= as_of))
-        .withColumn("holds_until", F.coalesce(F.date_sub(following, 1), F.lit(as_of)))
+        months.withColumn("holds_until", F.least(F.date_sub(following, 1), F.lit(last_month)))
         .withColumn("month", F.explode(month_starts(F.col("month_start"), F.col("holds_until"))))
         .select("series_id", F.last_day("month").alias("month_end"), "observed_on", "value")
     )
@@ -34,27 +26,32 @@ def carry_to_month_ends(points: DataFrame, as_of: date) -> DataFrame:
 
 def to_quarters(points: DataFrame) -> DataFrame:
     """All four quarters of every year in which a series has a point; an empty quarter has no values."""
-    summary = F.struct(F.count("*"), F.max_by("value", "date"), F.min("value"), F.max("value")).cast(
-        "struct<points: bigint, end_value: double, low_value: double, high_value: double>"
-    )
+
+    def summary(quarter: int) -> Column:
+        day, value = (F.when(F.col("quarter") == quarter, F.col(name)) for name in ("date", "value"))
+        return F.struct(
+            F.count(day).alias("points"),
+            F.max_by(value, day).alias("end_value"),
+            F.min(value).alias("low_value"),
+            F.max(value).alias("high_value"),
+        )
+
     return (
-        points.groupBy("series_id", F.year("date").alias("year"), F.quarter("date").alias("quarter"))
-        .agg(summary.alias("summary"))
-        .groupBy("series_id", "year")
-        .agg(F.map_from_entries(F.collect_list(F.struct("quarter", "summary"))).alias("quarters"))
-        .withColumn("quarter_end", F.explode(quarter_ends(F.col("year"))))
-        .withColumn("summary", F.try_element_at("quarters", F.quarter("quarter_end")))
+        points.withColumn("quarter", F.quarter("date"))
+        .groupBy("series_id", F.year("date").alias("year"))
+        .agg(F.array(*map(summary, (1, 2, 3, 4))).alias("summary"))
+        .withColumn("quarter_end", quarter_ends(F.col("year")))
+        .select("series_id", F.inline(F.arrays_zip("quarter_end", "summary")))
         .select("series_id", "quarter_end", "summary.*")
-        .fillna({"points": 0})
     )
 
 
-def change_on_year(points: DataFrame) -> DataFrame:
+def change_on_year(months: DataFrame) -> DataFrame:
     """Each month's value against that of exactly twelve months earlier, in percent of the latter's size."""
     a_year_ago = Window.partitionBy("series_id").orderBy(month_index(F.col("month_start"))).rangeBetween(-12, -12)
     return (
-        month_values(points)
-        .select("series_id", "month_start", "value", F.max("value").over(a_year_ago).alias("year_ago_value"))
+        months.select("series_id", "month_start", "value")
+        .withColumn("year_ago_value", F.max("value").over(a_year_ago))
         .withColumn("change_pct", F.expr("try_divide(100 * (value - year_ago_value), abs(year_ago_value))"))
     )
 

@@ -169,7 +169,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidewell").setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
-    except (ValueError, JobFailed) as error:
+    except (ValueError, FileNotFoundError, JobFailed) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -4,6 +4,7 @@ Text that is not a date gives null rather than an error, and each value is judge
 session's time zone or on the clock.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -109,7 +110,7 @@ def date_range(start: Column, end: Column, frequency: str) -> Column:
     """All days (``D``), month ends (``M``) or year ends (``Y``) from ``start`` to ``end``, both included."""
     after = F.date_add(end, 1)
     if frequency == "D":
-        return _steps(F.datediff(after, start), lambda step: F.date_add(start, step))
+        return F.when(start <= end, F.sequence(start, end)).otherwise(F.array())
     if frequency == "M":
         return _steps(month_index(after) - month_index(start), lambda step: F.last_day(F.add_months(start, step)))
     if frequency == "Y":
@@ -118,7 +119,7 @@ def date_range(start: Column, end: Column, frequency: str) -> Column:
     raise ValueError(f"Frequency must be D, M or Y, not {frequency!r}")
 
 
-def _steps(count: Column, date_at) -> Column:
+def _steps(count: Column, date_at: Callable[[Column], Column]) -> Column:
     return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), date_at)).otherwise(F.array())
 
 

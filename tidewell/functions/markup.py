@@ -9,7 +9,7 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewell.functions.text import evaluated_once
+from tidewell.functions.text import contains_any, evaluated_once
 
 # The rest of a tag after its name; a quoted attribute may hold ">".
 _TAG_REST = r'(?:[^>"]++|"[^"]*+")*+>'
@@ -22,7 +22,7 @@ _NAMED_ENTITIES = {"apos": ord("'"), **name2codepoint}
 
 def without_hidden(html: Column) -> Column:
     """A page without its comments and scripts, which hold no elements."""
-    return F.regexp_replace(html, _HIDDEN, "")
+    return F.when(contains_any(html, ("<!--", "<script")), F.regexp_replace(html, _HIDDEN, "")).otherwise(html)
 
 
 def _element_pattern(tag: str) -> str:
@@ -80,7 +80,7 @@ def _decoded_part(markup: Column, part: Column) -> Column:
 
 def plain_text(markup: Column) -> Column:
     """Markup with its tags removed and its entities decoded."""
-    return _decoded_part(markup, F.regexp_replace(markup, _ANY_TAG, ""))
+    return _decoded_part(markup, F.when(markup.contains("<"), F.regexp_replace(markup, _ANY_TAG, "")).otherwise(markup))
 
 
 def visible_text(markup: Column) -> Column:

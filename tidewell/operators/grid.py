@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import parse_date, serial_date
-from tidewell.functions.numbers import is_number, to_number
-from tidewell.functions.text import matches_trimmed
-from tidewell.operators.columns import LIKELY_SERIALS, clean_header, names_a_date, rename_positional
+from tidewell.functions.numbers import to_number
+from tidewell.functions.text import contains_any, matches_trimmed
+from tidewell.operators.columns import LIKELY_SERIALS, clean_header, names_a_date, rename_positional, with_required
 from tidewell.operators.joins import join_lookup
 
 # A year from 1900 to 2099, perhaps marked by a letter as in "2024F". A header row has more than three of them.
-YEAR_TOKEN = "(?:19|20)[0-9]{2}[A-Z]?"
+CENTURIES = ("19", "20")
+YEAR_TOKEN = f"(?:{'|'.join(CENTURIES)})[0-9][0-9][A-Z]?"
 FEWEST_HEADER_YEARS = 4
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
@@ -55,30 +56,29 @@ def along_row(is_key_cell: Column, key: Column) -> Column:
 
 def number_cells(cells: DataFrame) -> DataFrame:
     """The cells that hold a number, with that number as ``value``."""
-    return cells.where(is_number(F.col("val"))).withColumn("value", F.col("val").try_cast("double"))
+    return with_required(cells, "value", to_number(F.col("val")))
 
 
-def sheet_widths(cells: DataFrame) -> DataFrame:
-    """``width`` per sheet: the number of columns up to its rightmost filled cell."""
-    return filled(cells).groupBy("sheet_id").agg((F.max("col_no") + 1).alias("width"))
+def width() -> Column:
+    """An aggregate of a sheet's filled cells: its ``width``, up to the rightmost of them."""
+    return (F.max("col_no") + 1).alias("width")
 
 
-def first_labelled_row(cells: DataFrame, condition: Column, name: str) -> DataFrame:
-    """Per sheet that has one, the first row whose column 0 meets ``condition``, in a column called ``name``."""
-    return cells.where("col_no = 0").where(condition).groupBy("sheet_id").agg(F.min("row_no").alias(name))
+def anchor_row(text: str) -> Column:
+    """An aggregate of a sheet's cells: its ``anchor_row``, the first below the title row labelled exactly ``text``."""
+    return _first_labelled_row((F.col("row_no") > 0) & (F.col("val") == text)).alias("anchor_row")
 
 
-def find_metric_row(cells: DataFrame, pattern: str, exclude: str | None = None) -> DataFrame:
-    """``metric_row`` per sheet: the first whose label matches ``pattern`` and not ``exclude``, ignoring case."""
+def metric_row(pattern: str, exclude: str | None = None) -> Column:
+    """An aggregate of a sheet's cells: the first row whose label matches ``pattern`` and not ``exclude``, in any case."""
     condition = F.col("val").rlike(f"(?iU){pattern}")
     if exclude:
         condition &= ~F.col("val").rlike(f"(?iU){exclude}")
-    return first_labelled_row(cells, condition, "metric_row")
+    return _first_labelled_row(condition).alias("metric_row")
 
 
-def find_anchor_row(cells: DataFrame, text: str) -> DataFrame:
-    """``anchor_row`` per sheet: the first below the title row whose label is exactly ``text``."""
-    return first_labelled_row(cells.where("row_no > 0"), F.col("val") == text, "anchor_row")
+def _first_labelled_row(condition: Column) -> Column:
+    return F.min(F.when((F.col("col_no") == 0) & condition, F.col("row_no")))
 
 
 def rows_after_anchor(cells: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def find_year_header(cells: DataFrame) -> DataFrame:
     """Per sheet, the first row with enough years after column 0 (``header_row``) and where they begin (``first_col``)."""
     return (
         cells.where("col_no > 0")
-        .where(matches_trimmed(F.col("val"), YEAR_TOKEN))
+        .where(contains_any(F.col("val"), CENTURIES) & matches_trimmed(F.col("val"), YEAR_TOKEN))
         .groupBy("sheet_id", "row_no")
         .agg(F.count("*").alias("years"), F.min("col_no").alias("first_col"))
         .where(F.col("years") >= FEWEST_HEADER_YEARS)
@@ -105,14 +105,13 @@ def year_columns(cells: DataFrame, headers: DataFrame) -> DataFrame:
 
     A token must be a whole word of the header cell. Columns that show a change between years are left out.
     """
-    token = F.regexp_extract("val", f"(?<!{_WORD_CHARACTER}){YEAR_TOKEN}(?!{_WORD_CHARACTER})", 0)
+    token = F.regexp_substr("val", F.lit(f"(?<!{_WORD_CHARACTER}){YEAR_TOKEN}(?!{_WORD_CHARACTER})"))
+    header_rows = headers.withColumn("row_no", F.col("header_row"))
     return (
-        filled(cells)
-        .join(headers.withColumn("row_no", F.col("header_row")), ["sheet_id", "row_no"])
+        join_lookup(filled(cells), header_rows, ["sheet_id", "row_no"])
         .where("col_no >= first_col")
-        .withColumn("token", F.when(~F.lower("val").contains("change"), token))
-        .where("token <> ''")
-        .withColumn("year", F.substring("token", 1, 4).try_cast("int"))
+        .transform(with_required, "token", F.when(~F.lower("val").contains("change"), token))
+        .withColumn("year", F.substring("token", 1, 4).cast("int"))
         .drop("row_no", "val", "first_col")
     )
 
@@ -128,7 +127,8 @@ def to_records(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0,
         .groupBy("sheet_id", "row_no")
         .agg(F.sort_array(F.collect_list(F.struct("col_no", "val"))).alias("entries"))
     )
-    layouts = sheets.select("sheet_id", F.lit(skip_rows).alias("first_row")).join(sheet_widths(cells), "sheet_id")
+    widths = filled(cells).groupBy("sheet_id").agg(width())
+    layouts = sheets.select("sheet_id", F.lit(skip_rows).alias("first_row")).join(widths, "sheet_id")
     cells_in_order = _dense(F.col("entries"), F.col("width"))
     if header:
         names = F.transform(cells_in_order, lambda name, col_no: F.coalesce(name, F.format_string("Unnamed: %d", col_no)))
@@ -146,8 +146,8 @@ def to_records(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0,
     )
 
 
-def _dense(entries: Column, width: Column) -> Column:
-    """Sorted ``(col_no, val)`` pairs as ``width`` values with nulls in the gaps, in time linear in the width."""
+def _dense(entries: Column, length: Column) -> Column:
+    """Sorted ``(col_no, val)`` pairs as ``length`` values with nulls in the gaps, in linear time."""
     blank = F.lit(None).cast("string")
 
     def with_gap_before(entry: Column, position: Column) -> Column:
@@ -155,7 +155,7 @@ def _dense(entries: Column, width: Column) -> Column:
         return F.array_append(F.array_repeat(blank, entry["col_no"] - previous - 1), entry["val"])
 
     packed = F.coalesce(F.flatten(F.transform(entries, with_gap_before)), F.array())
-    return F.slice(F.concat(packed, F.array_repeat(blank, width)), 1, width)
+    return F.slice(F.concat(packed, F.array_repeat(blank, length)), 1, length)
 
 
 def to_table(records: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -5,12 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.operators.columns import column
+
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 1_000_000
 # An input of fewer compressed bytes than this is no more than one task's work, however its keys are distributed.
-BYTES_PER_TASK = 64 << 20
+BYTES_PER_TASK = 32 << 20
 # The most rows of keys that are ever broadcast or taken into a plan.
 MAX_LISTED_KEYS = 100_000
+# The most uncompressed bytes that are broadcast, and an estimate too small to be worth measuring.
+MAX_BROADCAST_BYTES = 64 << 20
+TINY_ESTIMATE_BYTES = 256 << 10
+
+_VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -19,24 +26,37 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take, uncompressed. One aggregate job runs."""
+    varying = [column(name).cast("string") for name, kind in rows.dtypes if kind.startswith(_VARYING_TYPES)]
+    row_bytes = sum((F.zeroifnull(F.octet_length(value)) for value in varying), F.lit(8 + 8 * len(rows.columns)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. No job runs."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether the rows are small enough to send to every executor.
+
+    The optimizer's estimate must be within ``spark.sql.autoBroadcastJoinThreshold``. It knows nothing of compression
+    or of exploded arrays, so unless it is tiny the rows are measured as well.
+    """
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate > rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return False
+    return estimate <= TINY_ESTIMATE_BYTES or measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """Join many facts to a lookup with few rows per key, whatever the sizes and however hot a key.
 
     A lookup that passes the size check is broadcast, and the facts do not move. A larger one takes
-    :func:`join_salted`, unless the facts are too few to need it. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``.
+    :func:`join_salted`, unless the facts are too few to need it or no key can be hot, which is said by leaving out
+    ``spread_by``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    if input_bytes(facts) < BYTES_PER_TASK:
+    if not spread_by or input_bytes(facts) < BYTES_PER_TASK:
         return facts.join(lookup, list(on), how)
     return join_salted(facts, lookup, on, spread_by, how, ROWS_PER_TASK)
 

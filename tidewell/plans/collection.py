@@ -106,6 +106,11 @@ class CollectionRun:
         pages = read_table(self.spark, self.input_folder, "volume_pages")
         return volume.collect_options_volume(pages, self.as_of, max(self.start or date.min, volume.FIRST_MONTH))
 
+    def collect_all(self) -> dict[str, Collected]:
+        """:meth:`collect` for every chosen source."""
+        collected = side_by_side(self.spark, *(partial(self.collect, source) for source in self.sources))
+        return dict(zip(self.sources, collected))
+
     def report(self, source: str, problems: DataFrame) -> None:
         """Save a source's unusable inputs, if it has any, and log where to find them."""
         if saved := self.problems.save(source, self.snapshot_id, problems):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.analytics.revisions import merge_downloads
 from tidewell.operators.profiles import newest_first
-from tidewell.operators.reshape import combine_sources
+from tidewell.operators.reshape import combine_sources, union_tables
 from tidewell.plans.collection import CATALOG_COLLECTORS, WORKBOOK_COLLECTORS, CollectionRun, entry_summary, run_collection
 from tidewell.plans.loading import run_combine, run_load
 from tidewell.queries.catalog import fetch_plan
@@ -83,11 +83,22 @@ def options_volume_collect(
 
 def workbook_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """One current history per series from all overlapping workbook downloads."""
-    workbooks = Workbooks.read(spark, folder)
-    rows = combine_sources({source: collect(workbooks).rows for source, collect in WORKBOOK_COLLECTORS.items()})
+    collected = _run(spark, folder, sources=list(WORKBOOK_COLLECTORS)).collect_all()
+    rows = combine_sources({source: result.rows for source, result in collected.items()})
     return merge_downloads(rows, read_table(spark, folder, "stored_files"))
 
 
+def unusable_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog entry, response, workbook and page that a run would have to skip, and why."""
+    return combine_sources({source: result.problems for source, result in _run(spark, folder).collect_all().items()})
+
+
+def collected_table_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on each source's normalised rows, with their count and their missing fields, before they are saved."""
+    collected = _run(spark, folder).collect_all()
+    return union_tables(validate_table(result.rows, source) for source, result in collected.items())
+
+
 def raw_collection_run(spark: SparkSession, folder: str, sources: str | None = None) -> DataFrame:
     """Save a snapshot of every source, and describe what was saved."""
     return run_collection(_run(spark, folder, sources=parse_sources(sources)))

@@ -158,11 +158,22 @@ select date, symbol, value, source, metric, volume::double as volume, open, high
 )
 """
 
+_EVERY_SOURCE = f"""
+(select unnest(['yahoo', 'fred', 'eia', 'baker', 'finra', 'sp500', 'usda', 'occ']) as source)
+left join ({COMBINE_SOURCES_LONG}) using (source)
+"""
+
+COLLECTED_TABLE_VALIDATION = f"""
+select source, if(count(metric) > 0, 'ok', 'empty') as verdict, count(metric) as row_count,
+       if(source = 'yahoo', 6, 2) * nullif(count(metric), 0)
+           - count(date) - count(value) - count(volume) - count(open) - count(high) - count(low) as null_fields
+from {_EVERY_SOURCE} group by source
+"""
+
 RAW_COLLECTION_RUN = f"""
 select source, if(count(metric) > 0, 'ok', 'empty') as status, if(count(metric) > 0, '20250704_060000', null) as snapshot_id,
        count(metric) as row_count, min(date) as first_date, max(date) as last_date
-from (select unnest(['yahoo', 'fred', 'eia', 'baker', 'finra', 'sp500', 'usda', 'occ']) as source)
-left join ({COMBINE_SOURCES_LONG}) using (source) group by source
+from {_EVERY_SOURCE} group by source
 """
 
 COLLECTION_SELECTED_SOURCES = f"""

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.analytics import series
 from tidewell.analytics.factors import fit_factors, monthly_scores
@@ -11,7 +12,7 @@ from tidewell.analytics.outliers import clip_outliers
 from tidewell.analytics.renames import group_renamed_series
 from tidewell.plans.probe import probe_series
 from tidewell.queries.settings import AS_OF, POLICY_RATE
-from tidewell.sources.economic import current_points, slice_series, valued_observations
+from tidewell.sources.economic import current_points, month_values, slice_series, valued_observations
 from tidewell.sources.tables import read_table
 
 
@@ -58,7 +59,8 @@ def stale_series(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataF
 
 def month_end_panel(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Series of all frequencies on month ends, with the last value carried forward."""
-    return series.carry_to_month_ends(_points(spark, folder), as_of)
+    known = _observations(spark, folder).where(F.col("date") <= as_of)
+    return series.carry_to_month_ends(month_values(known), as_of)
 
 
 def quarter_end_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,7 @@ def quarter_end_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     """Every series' change against the same month a year earlier."""
-    return series.change_on_year(_points(spark, folder))
+    return series.change_on_year(month_values(_observations(spark, folder)))
 
 
 def series_trend_fit(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -95,4 +97,4 @@ def monthly_forecast_backtest(
 
 def common_macro_factors(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
     """A few monthly factors common to all series, and each series' loadings on them."""
-    return fit_factors(monthly_scores(_points(spark, folder)), count).as_table()
+    return fit_factors(monthly_scores(month_values(_observations(spark, folder))), count).as_table()

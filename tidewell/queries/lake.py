@@ -1,9 +1,12 @@
 """Queries about the rows that earlier runs saved in the lake."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.analytics import lake, revisions
 from tidewell.operators import profiles
+from tidewell.sources.names import filter_sources
 from tidewell.sources.tables import read_table
 
 
@@ -79,3 +82,13 @@ def revision_history(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Points stored more than once in a snapshot, as harmless copies or in conflict."""
     return revisions.duplicate_points(_rows(spark, folder))
+
+
+def lake_as_known_at(spark: SparkSession, folder: str, moment: datetime = datetime(2025, 5, 1)) -> DataFrame:
+    """The lake as it stood at a past moment, without later revisions, so that a backtest cannot see its future."""
+    return revisions.known_at(_rows(spark, folder), moment)
+
+
+def source_date_bounds(spark: SparkSession, folder: str, sources: str | None = None) -> DataFrame:
+    """Rows, first date and last date of every source, or of those on a comma-separated list."""
+    return profiles.date_bounds(filter_sources(_rows(spark, folder), sources), ["source"])

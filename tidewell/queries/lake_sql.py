@@ -81,3 +81,13 @@ select source, snapshot_at, symbol, metric, date, count(*) as copies, min({prese
        max({present("value")}) as max_value, count(distinct {present("value")}) > 1 as conflicting
 from snapshot_rows where date is not null group by all having count(*) > 1
 """
+
+LAKE_AS_KNOWN_AT = f"""
+select source, symbol, metric, date, value, snapshot_at from snapshot_rows
+where {_VALUED} and snapshot_at <= timestamp '2025-05-01'
+qualify row_number() over (partition by source, symbol, metric, date order by snapshot_at desc, value desc) = 1
+"""
+
+SOURCE_DATE_BOUNDS = """
+select source, count(*) as row_count, min(date) as first_date, max(date) as last_date from snapshot_rows group by source
+"""

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PROBLEM_SCHEMA = "input_kind string, input_id string, problem string"
+from tidewell.operators.columns import with_required
 
 
 class Collected(NamedTuple):
@@ -17,6 +17,5 @@ class Collected(NamedTuple):
 
 def problems_of(inputs: DataFrame, kind: str, id_name: str, problem: Column | str) -> DataFrame:
     """One row for each input whose ``problem``, a constant or an expression, is not null."""
-    return inputs.select(
-        F.lit(kind).alias("input_kind"), F.col(id_name).cast("string").alias("input_id"), F.lit(problem).alias("problem")
-    ).where("problem is not null")
+    found = with_required(inputs, "problem", F.lit(problem))
+    return found.select(F.lit(kind).alias("input_kind"), F.col(id_name).cast("string").alias("input_id"), "problem")

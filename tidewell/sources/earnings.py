@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.dates import parse_date
 from tidewell.operators import grid
 from tidewell.operators.reshape import LONG_COLUMNS, keep_metrics, union_tables
+from tidewell.session import materialized
 from tidewell.sources.collected import Collected
 from tidewell.sources.workbooks import Workbooks, dated_numbers, workbook_problems
 
@@ -48,7 +49,8 @@ def collect_index_earnings(workbooks: Workbooks, symbol_prefix: str = SYMBOL_PRE
     dropped. One unusable sheet does not void the other.
     """
     books = workbooks.of_source(SOURCE)
-    layouts = _quarterly_layouts(books).unionByName(_estimates_layouts(books))
+    outlines = _outlines(books)
+    layouts = materialized(_quarterly_layouts(outlines).unionByName(_estimates_layouts(outlines, books.cells)), "layouts")
     columns = (
         layouts.where("problem is null")
         .select("*", F.posexplode("col_nos").alias("position", "col_no"))
@@ -70,36 +72,35 @@ def collect_index_earnings(workbooks: Workbooks, symbol_prefix: str = SYMBOL_PRE
     return Collected(rows.select("file_id", "sheet_name", *LONG_COLUMNS), union_tables(problems))
 
 
-def _quarterly_layouts(books: Workbooks) -> DataFrame:
+def _outlines(books: Workbooks) -> DataFrame:
+    """Every sheet's ``width`` and ``anchor_row``, from one pass over the cells."""
+    outlines = books.cells.groupBy("sheet_id").agg(grid.width(), grid.anchor_row(ESTIMATES_ANCHOR))
+    return materialized(books.chosen(None).join(outlines, "sheet_id", "left"), "outlines")
+
+
+def _quarterly_layouts(outlines: DataFrame) -> DataFrame:
     """The quarterly sheet must have exactly its nine columns."""
     width = len(QUARTERLY_COLUMNS)
-    return (
-        books.chosen(QUARTERLY_SHEET)
-        .join(grid.sheet_widths(books.cells), "sheet_id", "left")
-        .withColumns(
-            {
-                "header_row": F.lit(QUARTERLY_HEADER_ROW),
-                "col_nos": F.sequence(F.lit(0), F.lit(width - 1)),
-                "names": F.lit(QUARTERLY_COLUMNS),
-                "problem": F.when(~F.col("width").eqNullSafe(width), "quarterly_wrong_width"),
-            }
-        )
-        .drop("width")
+    return grid.choose_sheets(outlines, QUARTERLY_SHEET).withColumns(
+        {
+            "header_row": F.lit(QUARTERLY_HEADER_ROW),
+            "col_nos": F.sequence(F.lit(0), F.lit(width - 1)),
+            "names": F.lit(QUARTERLY_COLUMNS),
+            "problem": F.when(~F.col("width").eqNullSafe(width), "quarterly_wrong_width"),
+        }
     )
 
 
-def _estimates_layouts(books: Workbooks) -> DataFrame:
+def _estimates_layouts(outlines: DataFrame, cells: DataFrame) -> DataFrame:
     """The estimates sheet has empty spacer columns, so only those filled in a dated row below the anchor count."""
-    anchors = books.chosen(ESTIMATES_SHEET).join(grid.find_anchor_row(books.cells, ESTIMATES_ANCHOR), "sheet_id", "left")
+    sheets = grid.choose_sheets(outlines, ESTIMATES_SHEET)
     in_use = (
-        grid.rows_after_anchor(books.cells, anchors.select("sheet_id", "anchor_row"))
+        grid.rows_after_anchor(cells, sheets.select("sheet_id", "anchor_row"))
         .groupBy("sheet_id")
         .agg(F.sort_array(F.collect_set("col_no")).alias("col_nos"))
     )
     too_wide = F.size("col_nos") > len(ESTIMATES_COLUMNS)
     problem = F.when(F.isnull("anchor_row"), "estimates_no_anchor").when(too_wide, "estimates_too_wide")
-    return (
-        anchors.join(in_use, "sheet_id", "left")
-        .withColumns({"names": F.lit(ESTIMATES_COLUMNS), "problem": problem})
-        .withColumnRenamed("anchor_row", "header_row")
+    return sheets.join(in_use, "sheet_id", "left").withColumns(
+        {"header_row": F.col("anchor_row"), "names": F.lit(ESTIMATES_COLUMNS), "problem": problem}
     )

@@ -44,3 +44,15 @@ def current_points(observations: DataFrame) -> DataFrame:
     what makes it safe for the analytics to order or gather a whole series in one task.
     """
     return newest_pulls(observations.where(is_finite(F.col("value")))).drop("fetched_at")
+
+
+def month_values(observations: DataFrame) -> DataFrame:
+    """Per series and ``month_start``, the ``value`` of the month's last current point and the day it was ``observed_on``.
+
+    The pulls are reduced straight to months, so daily points are never shuffled.
+    """
+    return (
+        observations.where(is_finite(F.col("value")))
+        .groupBy("series_id", F.trunc("date", "month").alias("month_start"))
+        .agg(F.max("date").alias("observed_on"), F.max_by("value", F.struct("date", "fetched_at")).alias("value"))
+    )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.dates import period_start
 from tidewell.functions.delimited import position_of
-from tidewell.functions.numbers import is_number
+from tidewell.functions.numbers import to_number
 from tidewell.functions.text import contains_any
+from tidewell.operators.columns import with_required
 from tidewell.sources.catalog import select_planned, skipped_entries
 from tidewell.sources.collected import Collected, problems_of
 
@@ -49,9 +50,8 @@ def energy_records(located: DataFrame) -> DataFrame:
     return (
         located.select("response_id", "series_id", "fetched_at", "date_col", "value_col", F.explode("records").alias("record"))
         .selectExpr("*", "get(record, date_col) as period", "get(record, value_col) as figure")
-        .where(is_number(F.col("figure")))
-        .withColumns({"date": period_start(F.col("period")), "value": F.col("figure").try_cast("double")})
-        .where("date is not null")
+        .transform(with_required, "date", period_start(F.col("period")))
+        .transform(with_required, "value", to_number(F.col("figure")))
         .select("response_id", "date", "series_id", "value", "fetched_at")
     )
 

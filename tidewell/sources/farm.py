@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tidewell.functions.dates import year_start
 from tidewell.functions.text import trimmed
 from tidewell.operators import grid
+from tidewell.operators.joins import join_lookup
 from tidewell.operators.reshape import LONG_COLUMNS, name_series
+from tidewell.session import materialized
 from tidewell.sources.collected import Collected
 from tidewell.sources.workbooks import Workbooks, workbook_problems
 
@@ -27,14 +29,13 @@ def collect_farm_income(
 ) -> Collected:
     """The annual series, dated January 1, in each sheet's first row whose label matches ``pattern`` but not ``exclude``."""
     books = workbooks.of_source(SOURCE)
-    layouts = (
-        books.chosen(sheet)
-        .join(grid.find_year_header(books.cells), "sheet_id", "left")
-        .join(grid.find_metric_row(books.cells, pattern, exclude), "sheet_id", "left")
-    )
-    wanted = grid.year_columns(books.cells, layouts).withColumnRenamed("metric_row", "row_no")
+    metric_rows = books.cells.where("col_no = 0").groupBy("sheet_id").agg(grid.metric_row(pattern, exclude))
+    layouts = books.chosen(sheet).join(grid.find_year_header(books.cells), "sheet_id", "left")
+    layouts = materialized(layouts.join(metric_rows, "sheet_id", "left"), "layouts")
+    figures = join_lookup(books.cells, layouts.selectExpr("sheet_id", "metric_row as row_no"), ["sheet_id", "row_no"])
     rows = (
-        grid.number_cells(books.cells.join(wanted, ["sheet_id", "row_no", "col_no"]))
+        grid.number_cells(figures)
+        .join(grid.year_columns(books.cells, layouts), ["sheet_id", "col_no"])
         .withColumn("date", year_start(F.col("year")))
         .transform(name_series, symbol, "value")
     )

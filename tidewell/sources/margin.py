@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.dates import month_end
 from tidewell.operators.reshape import LONG_COLUMNS, name_series
+from tidewell.session import materialized
 from tidewell.sources.collected import Collected
 from tidewell.sources.workbooks import Workbooks, dated_numbers, workbook_problems
 
@@ -26,7 +27,7 @@ def collect_margin_statistics(workbooks: Workbooks, sheet: str | int = 0) -> Col
     problem = F.when(~F.col("last_col").eqNullSafe(len(SYMBOLS)), "wrong_width").when(
         F.col("month_cols") != 1, "wrong_header"
     )
-    layouts = books.chosen(sheet).join(shapes, "sheet_id", "left")
+    layouts = materialized(books.chosen(sheet).join(shapes, "sheet_id", "left"), "layouts")
     columns = (
         layouts.where(problem.isNull())
         .selectExpr("sheet_id", "file_id", "month_col", "explode(sequence(0, last_col)) as col_no")

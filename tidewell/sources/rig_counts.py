@@ -1,10 +1,10 @@
 """Weekly rig counts (``baker``): a sheet with title rows, a header, and one column per series."""
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import sheet_date
 from tidewell.operators.reshape import LONG_COLUMNS, name_series
+from tidewell.session import materialized
 from tidewell.sources.collected import Collected
 from tidewell.sources.workbooks import Workbooks, dated_numbers, workbook_problems
 
@@ -23,18 +23,17 @@ def collect_rig_counts(workbooks: Workbooks, sheet: str | int = SHEET, header_ro
     A date may be a serial or text; a row whose date is neither stays, undated.
     """
     books = workbooks.of_source(SOURCE)
-    sheets = books.chosen(sheet)
-    header = F.col("val")
-    headers = books.cells.where(F.col("row_no") == header_row)
-    date_col = F.min(F.when(header.isin(*DATE_HEADERS), F.col("col_no"))).over(Window.partitionBy("sheet_id"))
+    headers = books.cells.where(F.col("row_no") == header_row).where(~F.col("val").contains("%"))
+    headed = headers.groupBy("sheet_id").agg(
+        F.min(F.when(F.col("val").isin(*DATE_HEADERS), F.col("col_no"))).alias("date_col"),
+        F.collect_list(F.struct("col_no", F.col("val").alias("header"))).alias("headers"),
+    )
+    layouts = materialized(books.chosen(sheet).join(headed, "sheet_id", "left"), "layouts")
     columns = (
-        headers.where(~header.contains("%"))
-        .join(sheets, "sheet_id")
-        .withColumn("is_date", F.col("col_no") == date_col)
-        .where("is_date is not null")
-        .selectExpr("sheet_id", "col_no", "row_no as header_row", "is_date", "file_id", "val as header")
+        layouts.where("date_col is not null")
+        .selectExpr("sheet_id", "file_id", "date_col", "inline(headers)")
+        .withColumns({"header_row": F.lit(header_row), "is_date": F.expr("col_no = date_col")})
     )
     rows = name_series(dated_numbers(books.cells, columns, sheet_date), F.concat(F.lit(SYMBOL_PREFIX), "header"), METRIC)
-    undated = sheets.join(headers.where(header.isin(*DATE_HEADERS)), "sheet_id", "left_anti")
-    problems = books.lacking(sheet).union(workbook_problems(undated, "no_date_column"))
+    problems = books.lacking(sheet).union(workbook_problems(layouts.where("date_col is null"), "no_date_column"))
     return Collected(rows.select("file_id", *LONG_COLUMNS), problems)

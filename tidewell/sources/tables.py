@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewell.storage.folders import Folders
+
 SCHEMAS = {
     # The hand-kept list of series to collect.
     "symbol_catalog": (
@@ -55,7 +57,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """A landed table as a stream of its Parquet files, with its declared schema."""
-    # The file source takes folders and globs only; the braces make a glob that also matches a single file.
-    path = f"{folder}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter="*.parquet").parquet(path)
+    path = table_path(folder, name)
+    if not Folders(spark, path).exists(path):
+        raise FileNotFoundError(f"There is no landed table at {path}")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # The file source takes only folders and globs; the braces make a glob that also matches a single file.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -128,7 +128,7 @@ def page_problem() -> Column:
 def collect_options_volume(pages: DataFrame, last_month: date, first_month: date = FIRST_MONTH) -> Collected:
     """The :func:`daily_volumes` of every page in a range of months. All captures count."""
     due = pages_between(pages, first_month, last_month)
-    problems = problems_of(due, "page", "page_id", page_problem())
+    problems = problems_of(spread_if_small(due, "page_id"), "page", "page_id", page_problem())
     return Collected(daily_volumes(due).select("page_id", *LONG_COLUMNS), problems)
 
 

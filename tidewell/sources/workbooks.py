@@ -1,7 +1,8 @@
 """What the four workbook sources share.
 
-Each source first works out, from headers and pre-aggregated facts, which columns of which sheets it wants. The cells
-are then joined to that plan once.
+Each source first works out its sheets' layouts, a row per sheet, from headers and pre-aggregated facts. The layouts are
+stored once. They say which sheets are unusable and which columns are wanted, and their measured size decides how the
+cells are then joined to them.
 """
 
 from collections.abc import Callable

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import UNKNOWN, format_range, snapshot_id
-from tidewell.operators.joins import join_lookup
+from tidewell.operators.joins import inlined_if_few, join_lookup
 from tidewell.operators.profiles import date_bounds
 from tidewell.session import literal_table
 from tidewell.storage.committed import CommittedFolders, Written
@@ -32,11 +32,11 @@ class SnapshotStore:
 
     def save_all(self, rows: DataFrame, taken_at: str = "snapshot_at") -> list[Written]:
         """Save, in one write, all the snapshots in a table that says per row whose it is and when it was taken."""
-        keyed = rows.withColumn("snapshot_id", snapshot_id(F.col(taken_at)))
         keys = self.folders.partition_by
-        if saved := self.folders.current():
-            known = literal_table(self.spark, saved, f"{self.key} string, snapshot_id string")
-            keyed = join_lookup(keyed, known, keys, spread_by=rows.columns, how="left_anti")
+        saved = literal_table(self.spark, self.folders.current(), f"{self.key} string, snapshot_id string")
+        offered = rows.select(self.key, taken_at).distinct().withColumn("snapshot_id", snapshot_id(F.col(taken_at)))
+        unsaved = inlined_if_few(offered).join(saved, keys, "left_anti")
+        keyed = join_lookup(rows, unsaved, [self.key, taken_at], spread_by=rows.columns).select(*rows.columns, "snapshot_id")
         # Rebalancing gives a small snapshot one file and cuts a large one into as many tasks as it needs.
         return self.folders.write(keyed.hint("rebalance", *keys))
 
