@@ -1,12 +1,14 @@
 """The paths that only large data takes give the same results, and plans keep the shape that large data needs."""
 
+import random
 import re
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, rows, settings
+from tests.support import assert_matches_sql, assert_rows, land, rows, settings
 from tests.test_queries_match_sql import QUERIES, STATEMENTS
 from tidewell.operators import joins
 from tidewell.session import literal_table, materialized, shared_folder
@@ -78,6 +80,20 @@ def test_queries_give_the_same_result_through_salted_joins(spark, sample_folder,
         assert_matches_sql(QUERIES[name](spark, sample_folder), sample_folder, STATEMENTS[name])
 
 
+def test_long_revision_histories_are_mended_across_days(spark, tmp_path, monkeypatch):
+    dice = random.Random(1)
+    times = [datetime(2025, 5, 1) + timedelta(hours=5 * step) for step in range(200)]
+    saved = [
+        (f"S{steadiness}", "fred", "value", date(2024, 1, 1), dice.choice([1.0] * steadiness + [2.0]), *[None] * 4, at)
+        for steadiness in (0, 1, 5, 40)
+        for at in dice.choices(times, k=150)
+    ]
+    land(tmp_path, "snapshot_rows", saved)
+    monkeypatch.setattr(joins, "BYTES_PER_TASK", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+    assert_matches_sql(QUERIES["revision_history"](spark, str(tmp_path)), tmp_path, STATEMENTS["revision_history"])
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -87,8 +103,8 @@ def test_queries_give_the_same_result_through_salted_joins(spark, sample_folder,
         ("price_bars_collect", 0),
         ("latest_snapshot_read", 0),
         ("rig_counts_collect", 1),
-        ("index_earnings_collect", 1),
         ("snapshot_diff", 1),
+        ("index_earnings_collect", 2),
         ("month_end_panel", 2),
         ("outlier_clipping", 2),
     ],

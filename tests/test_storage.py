@@ -51,7 +51,7 @@ def test_a_stopped_snapshot_never_counts(spark, tmp_path):
     assert_rows(store.read("fred"), [(DAY, 1)])
     store.save("fred", "20250102_000000", values(spark, 2))
     assert_rows(store.read("fred"), [(DAY, 2)])
-    assert len(store.folders.unused()) == 1
+    assert (len(store.folders.abandoned()), store.folders.superseded()) == (1, [])
 
 
 def test_archiving_again_adds_only_new_snapshots(spark, tmp_path):
@@ -85,6 +85,7 @@ def test_merges_are_atomic_repeatable_and_touch_only_their_buckets(spark, tmp_pa
     again = merge_points(stored, changes).select("symbol", "value", "action")
     assert_rows(again, [("a", 1.0, "unchanged"), ("b", 9.0, "unchanged"), ("c", 3.0, "kept"), ("d", 4.0, "unchanged")])
     assert sorted(folder.write_id[:8] for folder in stored.folders.current().values()) == ["00000001"] + ["00000003"] * 3
+    assert len(stored.folders.superseded()) == 5
     with pytest.raises(ValueError, match="was created with"):
         point_table(spark, str(tmp_path), buckets=4)
 

@@ -13,8 +13,10 @@ from tidewell.functions.text import contains_any, mapped
 RATE_LIMIT_PHRASES = ("too many requests", "429", "rate limit")
 CLIENT_ERROR_PHRASES = ("bad request", "400", "not found", "404", "unauthorized", "401")
 
-SECONDS_PER_DAY = 86_400
-SLICE_SECONDS = 5
+# Lengths of time in microseconds.
+SECOND = 1_000_000
+SLICE = 5 * SECOND
+DAY = 86_400 * SECOND
 
 
 class RateLimit(NamedTuple):
@@ -76,44 +78,57 @@ def run_outcomes(log: DataFrame) -> DataFrame:
     )
 
 
-def request_loads(log: DataFrame, window_seconds: Column) -> DataFrame:
-    """For each source and instant (``at``) with ``requests``, the ``load``: its requests in the window that ends there.
+def _load_steps(log: DataFrame, window_seconds: Column) -> DataFrame:
+    """By how much (``step``) a source's load changes at each ``instant``, in microseconds into its ``request_date``.
 
-    A sliding window over a source would put that source's whole log in one task. Instead, each request raises the load
-    when it is made and lowers it when it leaves the window, and the load is the running sum of these steps. That sum
-    is taken inside slices of a few seconds, and the totals of the day's earlier slices are added. No window thus holds
-    more than the distinct instants of one slice or the slices of one day. A request that is still in the window at
-    midnight enters the new day again, so every day starts from zero.
+    A request raises the load when it is made and lowers it when it leaves the window. If it is still in the window at
+    midnight it enters the next day again, so that every day starts from zero.
     """
     made = F.col("requested_at")
-    leaves = made + F.make_dt_interval(secs=window_seconds)
-    enters_again = F.when(midnight(leaves) > made, midnight(leaves))
-    time_slice = ["source", "request_date", "slice_no"]
-    steps = (
+    instant = ((made - midnight(made)) * SECOND).cast("bigint")
+    return (
         log.select("request_id", "source", "requested_at")
         .distinct()
-        .withColumns({"leaves": leaves, "enters_again": enters_again})
-        .selectExpr("source", "stack(3, requested_at, 1, 1, leaves, -1, 0, enters_again, 1, 0) as (at, step, requests)")
-        .where("at is not null")
-        .groupBy("source", "at")
+        .select("source", made.cast("date").alias("day"), instant.alias("made"))
+        .withColumn("leaves", F.col("made") + window_seconds.cast("bigint") * SECOND)
+        .selectExpr(
+            "source",
+            f"""stack(3,
+                day, made, 1, 1,
+                date_add(day, int(leaves div {DAY})), leaves % {DAY}, -1, 0,
+                if(leaves >= {DAY}, date_add(day, 1), null), 0L, 1, 0
+            ) as (request_date, instant, step, requests)""",
+        )
+        .withColumn("slice_no", F.expr(f"instant div {SLICE}"))
+        .where("source is not null and request_date is not null and slice_no is not null")
+        .groupBy("source", "request_date", "slice_no", "instant")
         .agg(F.sum("step").alias("step"), F.sum("requests").alias("requests"))
-        .withColumn("request_date", F.col("at").cast("date"))
-        .withColumn("slice_no", F.floor((F.col("at") - midnight(F.col("at"))).cast("bigint") / SLICE_SECONDS))
     )
-    earlier_slices = Window.partitionBy("source", "request_date").orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def request_loads(log: DataFrame, window_seconds: Column) -> DataFrame:
+    """For each source and instant with ``requests``, the ``load``: its requests in the window that ends there.
+
+    A sliding window over a source would put that source's whole log in one task. The load is instead a running sum of
+    steps, taken inside slices of a few seconds, plus the totals of the day's earlier slices. No window thus holds more
+    than the distinct instants of one slice, or the slices of one day.
+    """
+    steps = _load_steps(log, window_seconds)
+    time_slice = ["source", "request_date", "slice_no"]
+    slices = Window.partitionBy("source", "request_date").orderBy("slice_no")
     carried = (
         steps.groupBy(*time_slice)
         .agg(F.sum("step").alias("step"), F.sum("requests").alias("requests"))
-        .withColumn("carried", F.zeroifnull(F.sum("step").over(earlier_slices)))
+        .withColumn("carried", F.zeroifnull(F.sum("step").over(slices.rowsBetween(Window.unboundedPreceding, -1))))
         .where("requests > 0")
         .select(*time_slice, "carried")
     )
-    so_far = Window.partitionBy(*time_slice).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*time_slice).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
     return (
         steps.withColumn("within", F.sum("step").over(so_far))
         .where("requests > 0")
         .join(carried, time_slice)
-        .selectExpr("source", "request_date", "at", "requests", "carried + within as load")
+        .selectExpr("source", "request_date", "instant", "requests", "carried + within as load")
     )
 
 
@@ -121,7 +136,7 @@ def audit_rate_limits(
     log: DataFrame, limits: Mapping[str, RateLimit] = RATE_LIMITS, default: RateLimit = DEFAULT_RATE_LIMIT
 ) -> DataFrame:
     """Per source and day: its requests, their greatest load, and how many were made with the load over the limit."""
-    if not all(0 < limit.seconds <= SECONDS_PER_DAY for limit in (default, *limits.values())):
+    if not all(0 < limit.seconds * SECOND <= DAY for limit in (default, *limits.values())):
         raise ValueError("A rate limit's window must be from one second to one day long")
     source = F.col("source")
     seconds = mapped(source, {name: limit.seconds for name, limit in limits.items()}, default.seconds)

@@ -15,6 +15,7 @@ from tidewell.functions.numbers import to_number
 from tidewell.functions.text import contains_any, matches_trimmed
 from tidewell.operators.columns import LIKELY_SERIALS, clean_header, names_a_date, rename_positional, with_required
 from tidewell.operators.joins import join_lookup
+from tidewell.session import materialized
 
 # A year from 1900 to 2099, perhaps marked by a letter as in "2024F". A header row has more than three of them.
 CENTURIES = ("19", "20")
@@ -122,30 +123,29 @@ def to_records(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0,
     ``skip_rows`` may be an expression over ``sheets``. The first row left is the header, and an empty header cell is
     named ``Unnamed: <col_no>``. With ``header=False`` that row is data and the names are the column numbers.
     """
-    rows = (
-        filled(cells)
-        .groupBy("sheet_id", "row_no")
-        .agg(F.sort_array(F.collect_list(F.struct("col_no", "val"))).alias("entries"))
-    )
     widths = filled(cells).groupBy("sheet_id").agg(width())
-    layouts = sheets.select("sheet_id", F.lit(skip_rows).alias("first_row")).join(widths, "sheet_id")
+    first_rows = sheets.select("sheet_id", F.lit(skip_rows).alias("row_no"))
     cells_in_order = _dense(F.col("entries"), F.col("width"))
+    layouts = first_rows.join(widths, "sheet_id")
     if header:
-        names = F.transform(cells_in_order, lambda name, col_no: F.coalesce(name, F.format_string("Unnamed: %d", col_no)))
-        layouts = (
-            layouts.withColumnRenamed("first_row", "row_no")
-            .join(rows, ["sheet_id", "row_no"], "left")
-            .select("sheet_id", "width", (F.col("row_no") + 1).alias("first_row"), names.alias("names"))
-        )
+        headers = _gather_rows(join_lookup(cells, first_rows, ["sheet_id", "row_no"], how="left_semi"))
+        layouts = layouts.join(headers.drop("row_no"), "sheet_id", "left")
+        names = F.transform(cells_in_order, lambda name, no: F.coalesce(name, F.format_string("Unnamed: %d", no)))
     else:
-        layouts = layouts.withColumn("names", F.sequence(F.lit(0), F.col("width") - 1).cast("array<string>"))
+        names = F.sequence(F.lit(0), F.col("width") - 1).cast("array<string>")
+    layouts = layouts.select("sheet_id", "width", (F.col("row_no") + int(header)).alias("start"), names.alias("names"))
     return (
-        with_sheet_facts(rows, layouts)
-        .where("row_no >= first_row")
+        with_sheet_facts(_gather_rows(cells), materialized(layouts, "layouts"))
+        .where("row_no >= start")
         .select("sheet_id", "row_no", "names", cells_in_order.alias("cells"))
     )
 
 
+def _gather_rows(cells: DataFrame) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("col_no", "val")))
+    return filled(cells).groupBy("sheet_id", "row_no").agg(entries.alias("entries"))
+
+
 def _dense(entries: Column, length: Column) -> Column:
     """Sorted ``(col_no, val)`` pairs as ``length`` values with nulls in the gaps, in linear time."""
     blank = F.lit(None).cast("string")
@@ -155,7 +155,8 @@ def _dense(entries: Column, length: Column) -> Column:
         return F.array_append(F.array_repeat(blank, entry["col_no"] - previous - 1), entry["val"])
 
     packed = F.coalesce(F.flatten(F.transform(entries, with_gap_before)), F.array())
-    return F.slice(F.concat(packed, F.array_repeat(blank, length)), 1, length)
+    padded = F.slice(F.concat(packed, F.array_repeat(blank, length)), 1, length)
+    return F.when(F.size(entries) == length, entries["val"]).otherwise(padded)
 
 
 def to_table(records: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -218,7 +219,7 @@ def standardize(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0
     )
     day = F.when(F.col("holds_serials"), serial_date(val.try_cast("double"))).when(name == "date", parse_date(val))
     return (
-        with_column_facts(filled(cells), columns)
+        with_column_facts(filled(cells), materialized(columns, "columns"))
         .where("row_no > header_row")
         .select("sheet_id", "row_no", "col_no", "column_name", F.coalesce(day.cast("string"), val).alias("val"))
     )

@@ -45,6 +45,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= TINY_ESTIMATE_BYTES or measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
+def has_many_values(rows: DataFrame, name: str) -> bool:
+    """Whether a column has more distinct values than one task should take. Only a large input needs a job to tell."""
+    return input_bytes(rows) >= BYTES_PER_TASK and rows.agg(F.approx_count_distinct(name)).first()[0] > ROWS_PER_TASK
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:

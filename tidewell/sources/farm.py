@@ -48,7 +48,8 @@ def farm_indicators(workbooks: Workbooks) -> DataFrame:
     """Every number below the year header of any farm sheet, with its row's label and whether its year is a forecast."""
     books = workbooks.of_source(SOURCE)
     headers = grid.find_year_header(books.cells).join(books.sheets, "sheet_id", "left_semi")
-    below = grid.with_column_facts(books.cells, grid.year_columns(books.cells, headers)).where("row_no > header_row")
+    years = materialized(grid.year_columns(books.cells, materialized(headers, "layouts")), "columns")
+    below = grid.with_column_facts(books.cells, years).where("row_no > header_row")
     labels = books.cells.where("col_no = 0").select("sheet_id", "row_no", trimmed(F.col("val")).alias("label"))
     return (
         grid.number_cells(below)

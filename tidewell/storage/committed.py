@@ -97,11 +97,16 @@ class CommittedFolders:
         """Each partition's newest complete write."""
         return {folder.partition: folder for folder in self.committed(within)}
 
-    def unused(self) -> list[str]:
-        """Folders that :meth:`current` does not use, superseded or never committed, for a retention job to remove."""
-        everything = self._list("*", None)
-        in_use = set(self.current().values())
-        return [folder.path for folder in everything if folder not in in_use]
+    def abandoned(self) -> list[Written]:
+        """Folders of writes that never completed. While no writer runs, a retention job may remove them."""
+        committed_ids = self._committed_ids()
+        return [folder for folder in self._list("*", None) if folder.write_id not in committed_ids]
+
+    def superseded(self) -> list[Written]:
+        """Folders that a later write has replaced. A table that is read through :meth:`current` no longer needs them."""
+        committed = self.committed()
+        newest = {folder.partition: folder for folder in committed}
+        return [folder for folder in committed if newest[folder.partition] != folder]
 
     def read(self, folders: Iterable[Written], schema: str) -> DataFrame:
         """The rows in the given folders. ``schema`` may name partition columns and may leave out stored ones."""
