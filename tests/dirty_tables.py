@@ -1,4 +1,4 @@
-"""Small landed tables in which odd values are the rule. Everything here, the damaged text too, is made up for the tests."""
+"""Small landed tables in which odd values are the rule. All of it, the damaged text too, is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -7,11 +7,26 @@ from tests.support import INF, NAN, html_tables, land
 
 SYMBOLS = ["POLRATE1D", "^BROADMKT", "A", "a", "A ", "", "É", "😀", "￮", "B=F"]
 VALUES = [None, NAN, INF, -INF, 0.0, -0.0, 1.0, 1.0, 2.5, -3.0, 7.25, 1e6]
-NUMBERS = ["6", " 6 ", "\t7\n", "+.5", "5.", "1e3", "-2E-2", "45292.75", "0", "50000", "50001", "2958465", "2958466", "2020"]
+NUMBERS = [
+    "6", " 6 ", "\t7\n", "+.5", "5.", "1e3", "-2E-2", "45292.75", "0", "50000", "50001", "2958465", "2958466", "2020"
+]
 JUNK = [None, None, "", " ", "1,234", "12d", "0x1F", "NaN", "inf", "１２", ".", "1e", "- 1", "n/a"]
-DATES = ["2024-02-29", "2025-6-1", " 2020-01-02\n", "2020/3/4", "03/04/2020", "13/4/2020", "2025-06-30 23:59:59", "2025-07-01"]
-BAD_DATES = ["2023-02-29", "2020-01-02 24:00:00", "2020-01-02T01:00:00", "13/13/2020", "20-01-02", "2020-01/02", "0000-01-01"]
-MOMENTS = [datetime(2025, 6, 19, 23, 59, 59, 999999), datetime(2025, 6, 20), datetime(2025, 6, 27), datetime(2025, 3, 9, 2, 30)]
+DATES = [
+    "2024-02-29",
+    "2025-6-1",
+    " 2020-01-02\n",
+    "2020/3/4",
+    "03/04/2020",
+    "13/4/2020",
+    "2025-06-30 23:59:59",
+    "2025-07-01",
+]
+BAD_DATES = [
+    "2023-02-29", "2020-01-02 24:00:00", "2020-01-02T01:00:00", "13/13/2020", "20-01-02", "2020-01/02", "0000-01-01"
+]
+MOMENTS = [
+    datetime(2025, 6, 19, 23, 59, 59, 999999), datetime(2025, 6, 20), datetime(2025, 6, 27), datetime(2025, 3, 9, 2, 30)
+]
 
 
 def land_dirty_tables(folder, seed):
@@ -50,7 +65,9 @@ def _with_copies(dice, records, key=tuple):
 
 
 def _catalog(dice):
-    sources = [None, "", "FRED", "fred", "FRED ", "Yahoo", "yahoo", "EIA", "eia", "BKR", "baker", "SP500", "FINRA", "other"]
+    sources = [
+        None, "", "FRED", "fred", "FRED ", "Yahoo", "yahoo", "EIA", "eia", "BKR", "baker", "SP500", "FINRA", "other"
+    ]
     texts = [None, "", " x ", 'say "hi", twice', "line\nbreak\r\n", "back\\slash\\"]
     days = DATES + ["2019-01-01", "2025-06-30"] * 3 + BAD_DATES + [None, None, ""]
     entries = _rows(dice, 120, SYMBOLS + [None, "UNSEEN"], sources, texts, texts, [None, NAN, -1.0, 0.03], days, days)
@@ -58,7 +75,9 @@ def _catalog(dice):
 
 
 def _observations(dice):
-    days = [date(2025, 7, 3) - timedelta(back) for back in range(110)] + [date(2023 + n // 12, n % 12 + 1, 1) for n in range(40)]
+    days = [date(2025, 7, 3) - timedelta(back) for back in range(110)] + [
+        date(2023 + n // 12, n % 12 + 1, 1) for n in range(40)
+    ]
     pulls = _rows(dice, 1500, SYMBOLS, days, VALUES, MOMENTS) + [("LONE", date(1948, 2, 29), 1.0, MOMENTS[0])]
     return _with_copies(dice, pulls, key=lambda pull: (pull[0], pull[1], pull[3]))
 
@@ -66,7 +85,9 @@ def _observations(dice):
 def _bars(dice):
     times = [datetime(2025, 7, 2, hour) - timedelta(back) for back in range(70) for hour in (0, 16)]
     prices = [None, NAN, 0.0, INF, -1.0] + [10 + step / 8 for step in range(20)]
-    bars = _rows(dice, 1500, SYMBOLS[1:6], times, prices, prices, prices, prices, [None, 0, 5], [None, NAN, 0.5], MOMENTS)
+    bars = _rows(
+        dice, 1500, SYMBOLS[1:6], times, prices, prices, prices, prices, [None, 0, 5], [None, NAN, 0.5], MOMENTS
+    )
     blank = [None, NAN]
     bars += _rows(dice, 100, SYMBOLS, times, blank, blank, blank, blank, [None, None, 1], blank + [0.5], MOMENTS)
     return _with_copies(dice, bars, key=lambda bar: (bar[0], bar[1], bar[-1]))
@@ -77,16 +98,39 @@ def _responses(dice):
     texts = NUMBERS + JUNK[:6] + ["2024", "2025-6", " 2025-06-30 ", "2025-07", "2024-13", "2024-1-5"] * 3
 
     def response():
-        header = [{"name": name, "dtype": kind} for name, kind in _rows(dice, dice.randint(0, 4), names, ["float", "int", "text", None])]
+        header = [
+            {"name": name, "dtype": kind}
+            for name, kind in _rows(dice, dice.randint(0, 4), names, ["float", "int", "text", None])
+        ]
         records = [dice.choices(texts, k=dice.randint(0, 5)) for _ in range(25)] + [None]
-        return dice.choice(SYMBOLS), MOMENTS[0], dice.choice([header] * 9 + [None]), dice.choice([records] * 8 + [None, []])
+        return (
+            dice.choice(SYMBOLS),
+            MOMENTS[0],
+            dice.choice([header] * 9 + [None]),
+            dice.choice([records] * 8 + [None, []]),
+        )
 
     return _numbered(response() for _ in range(120))
 
 
 def _workbooks(dice):
-    years = ["2019", "2020", " 2021F ", "2022E", "2020", "2023", "2020.0", "FY2020", "Change 2021-22", "in 1999, 2000", "2100", None]
-    headers = ["Date", "date", " date ", "Oil", "Oil", "% Oil", "Gas (%)", "WB_x", "Da(te)", "Week-Ending [x]", "", None]
+    years = [
+        "2019",
+        "2020",
+        " 2021F ",
+        "2022E",
+        "2020",
+        "2023",
+        "2020.0",
+        "FY2020",
+        "Change 2021-22",
+        "in 1999, 2000",
+        "2100",
+        None,
+    ]
+    headers = [
+        "Date", "date", " date ", "Oil", "Oil", "% Oil", "Gas (%)", "WB_x", "Da(te)", "Week-Ending [x]", "", None
+    ]
     labels = ["Net farm income", "NET\n farm  INCOME 1/", "Net cash farm income", " Crops ", "", None]
     figures, days = NUMBERS * 3 + JUNK, DATES * 2 + BAD_DATES + NUMBERS + [None]
 
@@ -95,7 +139,9 @@ def _workbooks(dice):
 
     def sheet(source):
         if source == "baker":
-            return "US Oil & Gas Split", grid(7, headers[:2], headers, 5) + grid(dice.choice([0, 2, 8]), days, figures, 6)
+            return (
+                "US Oil & Gas Split", grid(7, headers[:2], headers, 5) + grid(dice.choice([0, 2, 8]), days, figures, 6)
+            )
         if source == "finra":
             months = ["2024-02", " 2023-2 ", "2023-13", "2023-02-01", None, "5"]
             header = dice.sample(["Year-Month", "Debt", None, dice.choice(["Cash", "Cash", "Year-Month"])], 4)
@@ -112,7 +158,9 @@ def _workbooks(dice):
         source = ["baker", "finra", "usda", "sp500"][sheet_id // 2 % 4]
         name, content = sheet(source) if sheet_id % 17 else (sheet(source)[0], [])
         sheets.append((sheet_id, sheet_id // 2, source, sheet_id % 2, dice.choice([name] * 6 + ["Notes"])))
-        cells += [(sheet_id, row_no, col_no, val) for row_no, row in enumerate(content) for col_no, val in enumerate(row)]
+        cells += [
+            (sheet_id, row_no, col_no, val) for row_no, row in enumerate(content) for col_no, val in enumerate(row)
+        ]
     return sheets, cells + [(999, 0, 0, "2020-01-01")]
 
 
@@ -122,26 +170,42 @@ def _volume_pages(dice):
 
     def page():
         grids = [
-            [[dice.choice(labels), *dice.choices(figures, k=dice.randint(0, 6))] for _ in range(dice.randint(0, 5))] + [[]]
+            [[dice.choice(labels), *dice.choices(figures, k=dice.randint(0, 6))] for _ in range(dice.randint(0, 5))] + [
+                []
+            ]
             for _ in range(dice.choice([0, 1, 2, 2, 2, 3]))
         ]
         hidden = dice.choice(["", "<!-- {} -->", "<script>x = '{}'</script>", "<h1>403 FORBIDDEN</h1>"])
         return dice.choice([hidden.format(html_tables([["6/2", "1"]])) + html_tables(*grids)] * 9 + [None])
 
-    return _numbered((*month, page()) for month in _rows(dice, 120, [2007, 2008, 2024, 2025], [1, 2, 6, 7, 13], MOMENTS))
+    return _numbered(
+        (*month, page()) for month in _rows(dice, 120, [2007, 2008, 2024, 2025], [1, 2, 6, 7, 13], MOMENTS)
+    )
 
 
 def _download_pages(dice):
-    hrefs = ["a.xlsx", "../b%20c.xls?x=1&amp;y=2", "/d/", "//cdn.example/r%C3%A9.XLSX#top", "100%_a+b%2Fc.pdf", "", "?q=a/b.c"]
+    hrefs = [
+        "a.xlsx",
+        "../b%20c.xls?x=1&amp;y=2",
+        "/d/",
+        "//cdn.example/r%C3%A9.XLSX#top",
+        "100%_a+b%2Fc.pdf",
+        "",
+        "?q=a/b.c",
+    ]
     texts = ["Rig Count", "rig&nbsp;\n COUNT", "<b>Rig</b> Count &amp; more", "Rig<br>Count", "Download the Data", ""]
     forms = ['<a href="{}">{}</a>', '<a class="x &amp; y" data-href="z" href="{}">{}</a>', '<a data-href="{}">{}</a>']
     forms += ['<!-- <a href="{}">{}</a> -->', '<abbr title="{}">{}</abbr>']
 
     def page():
-        links = "".join(form.format(href, text) for form, href, text in _rows(dice, dice.randint(0, 6), forms, hrefs, texts))
+        links = "".join(
+            form.format(href, text) for form, href, text in _rows(dice, dice.randint(0, 6), forms, hrefs, texts)
+        )
         return dice.choice([links] * 5 + [None, links + "Access Denied", links + "You don't have permission to access"])
 
-    return _numbered((dice.choice(["baker", "finra", "usda"]), "https://h.example/x/y", MOMENTS[0], page()) for _ in range(60))
+    return _numbered(
+        (dice.choice(["baker", "finra", "usda"]), "https://h.example/x/y", MOMENTS[0], page()) for _ in range(60)
+    )
 
 
 def _landed_files(dice):
@@ -155,22 +219,42 @@ def _landed_files(dice):
     def body():
         header, dirty = dice.choice(headers), dice.random() < 0.5
         names = header.split(",")
-        lines = [",".join(field(name, dirty) for name in dice.choice([names, names, names[:2], names * 2, []])) for _ in range(4)]
+        lines = [
+            ",".join(field(name, dirty) for name in dice.choice([names, names, names[:2], names * 2, []]))
+            for _ in range(4)
+        ]
         text = dice.choice(["\n", "\r\n"]).join([dice.choice([header, "\n" + header]), *lines])
         return dice.choice([text] * 9 + [None, "", header + "\r\n"])
 
-    sources, names = ["yahoo", "FRED", "eia", "occ", "usda", "other"], ["a.csv", "a.csv", "b.CSV", ".c.csv", "d.csv.tmp"]
+    sources, names = (
+        ["yahoo", "FRED", "eia", "occ", "usda", "other"], ["a.csv", "a.csv", "b.CSV", ".c.csv", "d.csv.tmp"]
+    )
     return _numbered((*file, body()) for file in _rows(dice, 200, sources, names, MOMENTS))
 
 
 def _stored_files(dice):
-    names = ["a.xlsx", "b.XLSX", "c.xls", "d.xlsb", ".e.xlsx", ".xlsx", ".tmp", "f.xlsx.tmp", "g.CRDOWNLOAD", "h", "i.", "j.xlsx "]
+    names = [
+        "a.xlsx",
+        "b.XLSX",
+        "c.xls",
+        "d.xlsb",
+        ".e.xlsx",
+        ".xlsx",
+        ".tmp",
+        "f.xlsx.tmp",
+        "g.CRDOWNLOAD",
+        "h",
+        "i.",
+        "j.xlsx ",
+    ]
     names += ["k.parquet", ".l.parquet", "m.PARQUET", "~$n.xlsx"]
     return _numbered(_rows(dice, 70, ["baker", "sp500", "usda", "fred"], names, [None, 0, 5 << 30], MOMENTS, MOMENTS))
 
 
 def _requests(dice):
-    seconds = [-3600, -3599.999999, -61, -60, -59.999999, -30, -5, -0.000001, 0, 0, 0.000001, 5, 30, 59.999999, 60, 3599, 3600]
+    seconds = [
+        -3600, -3599.999999, -61, -60, -59.999999, -30, -5, -0.000001, 0, 0, 0.000001, 5, 30, 59.999999, 60, 3599, 3600
+    ]
     times = [datetime(2025, 6, 3) + timedelta(seconds=offset) for offset in seconds]
     messages = [None, None, "", "HTTP 429", "RATE LIMIT; bad request", "took 14000 ms", "Not Found", "boom"]
     log = _rows(dice, 900, [1, 2], ["fred", "eia", "yahoo"], SYMBOLS, [0, 0, 1, 2, 40], times, messages)
@@ -181,4 +265,6 @@ def _lake(dice):
     days = [None, date(2025, 1, 31), date(2025, 2, 1), date(2028, 1, 1), date(1948, 1, 1)]
     taken = [MOMENTS[3], datetime(2025, 4, 30, 23, 59, 59, 5), datetime(2025, 5, 1), datetime(2025, 5, 1, 0, 0, 0, 7)]
     columns = (SYMBOLS, ["fred", "yahoo", "baker", "odd/na=me %41"], ["value", "É", "Z"], days, *[VALUES] * 5, taken)
-    return _with_copies(dice, _rows(dice, 1500, *columns)) + [("X", "usda", "value", None, NAN, None, None, None, None, taken[0])]
+    return _with_copies(dice, _rows(dice, 1500, *columns)) + [
+        ("X", "usda", "value", None, NAN, None, None, None, None, taken[0])
+    ]

@@ -62,7 +62,10 @@ def html_tables(*grids):
 def _sort_key(row):
     """Exact columns first, so that rounding noise in doubles cannot reorder rows."""
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
-    return exact, tuple((math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float))
+    return (
+        exact,
+        tuple((math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)),
+    )
 
 
 def _same(left, right):

@@ -18,9 +18,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     dice = random.Random(1)
 
     def text():
-        return "".join(dice.choices(['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "é", "😀", "a"], k=dice.randint(0, 5)))
+        return "".join(
+            dice.choices(['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "é", "😀", "a"], k=dice.randint(0, 5))
+        )
 
-    entries = [(text(), text(), text(), text(), dice.choice([None, NAN, INF, -1.0, 1e-9]), text(), text()) for _ in range(500)]
+    entries = [
+        (text(), text(), text(), text(), dice.choice([None, NAN, INF, -1.0, 1e-9]), text(), text()) for _ in range(500)
+    ]
     entries.append((None,) * 7)
     catalog.write_catalog_csv(table(spark, "symbol_catalog", entries), str(tmp_path / "csv"))
     expected = [[None if value == "" or value is NAN else value for value in entry] for entry in entries]
@@ -35,7 +39,9 @@ def test_a_hand_kept_file_may_order_and_name_its_columns_freely(spark, tmp_path)
     assert_rows(catalog.prepare_catalog(loaded), [("RIGS", "baker", "2000-01-01", "default")])
 
 
-@pytest.mark.parametrize(("content", "message"), [(None, "no symbol catalog"), ("", "no entries"), ("symbol,source\n", "no entries")])
+@pytest.mark.parametrize(
+    ("content", "message"), [(None, "no symbol catalog"), ("", "no entries"), ("symbol,source\n", "no entries")]
+)
 def test_an_absent_or_empty_catalog_is_an_error(spark, tmp_path, content, message):
     path = tmp_path / "symbols.csv"
     if content is not None:
@@ -46,11 +52,17 @@ def test_an_absent_or_empty_catalog_is_an_error(spark, tmp_path, content, messag
 
 def test_preparing_one_source(spark):
     schema = "symbol string, string_source string, data_source string, date_series_start string"
-    entries = [("A", "Fred", "x", "3/4/2020"), ("B", "FRED", "x", "soon"), ("C", "fred", "x", None), ("D", "BKR", "fred", None)]
+    entries = [
+        ("A", "Fred", "x", "3/4/2020"), ("B", "FRED", "x", "soon"), ("C", "fred", "x", None), ("D", "BKR", "fred", None)
+    ]
     listed = literal_table(spark, entries + [(None, "fred", "x", None)], schema)
     assert_rows(
         catalog.prepare_catalog(listed, "FRED", default_start=date(1950, 1, 1)),
-        [("A", "fred", "2020-03-04", "parsed"), ("B", "fred", "soon", "unreadable"), ("C", "fred", "1950-01-01", "default")],
+        [
+            ("A", "fred", "2020-03-04", "parsed"),
+            ("B", "fred", "soon", "unreadable"),
+            ("C", "fred", "1950-01-01", "default"),
+        ],
     )
     assert [catalog.prepare_catalog(listed, name).count() for name in ("bkr", "Baker")] == [1, 1]
     assert catalog.prepare_catalog(listed.drop("symbol")).isEmpty()
@@ -71,9 +83,13 @@ def test_source_lists(spark):
 def test_each_listing_gets_its_own_range_and_bad_starts_are_reported(spark):
     pulled = datetime(2025, 7, 1)
     days = [date(2019, 12, 31), date(2020, 1, 1), AS_OF, date(2025, 7, 1)]
-    observations = table(spark, "econ_observations", [("A", day, 1.0, pulled) for day in days] + [("A", AS_OF, NAN, pulled)])
+    observations = table(
+        spark, "econ_observations", [("A", day, 1.0, pulled) for day in days] + [("A", AS_OF, NAN, pulled)]
+    )
     listed = catalog.catalog_of(spark, "FRED", ["A", None], date(2020, 1, 1))
-    listed = listed.union(literal_table(spark, [("A", "fred", "2025-6-30"), ("A", "fred", " 2020-01-01")], listed.schema))
+    listed = listed.union(
+        literal_table(spark, [("A", "fred", "2025-6-30"), ("A", "fred", " 2020-01-01")], listed.schema)
+    )
     collected = collect_economic_series(catalog.plan_fetches(listed, AS_OF), observations)
     assert_rows(collected.rows, [(day, "A", 1.0, pulled) for day in (days[1], AS_OF, AS_OF)])
     assert_rows(collected.problems, [("catalog_entry", None, "no_symbol"), ("catalog_entry", "A", "bad_start")])

@@ -20,7 +20,9 @@ def check(spark, function, cases, schema="text string"):
 
 def test_only_decimal_text_is_a_number(spark):
     good = {"6": 6.0, " 6\t\r\n": 6.0, "+.5": 0.5, "5.": 5.0, "-1e3": -1000.0, "1E-2": 0.01}
-    junk = dict.fromkeys([None, "", " ", "1,234", "12d", "1f", "0x1F", "NaN", "inf", "Infinity", "１２", ".", "1e", "1 2", " 6"])
+    junk = dict.fromkeys(
+        [None, "", " ", "1,234", "12d", "1f", "0x1F", "NaN", "inf", "Infinity", "１２", ".", "1e", "1 2", " 6"]
+    )
     check(spark, numbers.to_number, good | junk)
 
 
@@ -42,17 +44,31 @@ def test_date_text_takes_its_first_valid_reading(spark):
 
     parts = ["0", "00", "1", "02", "4", "12", "13", "28", "29", "30", "31", "32", "001"]
     forms = ["{y}-{a}-{b}", " {y}/{a}/{b}\n", "{a}/{b}/{y}", "{a}-{b}-{y}", "{y}-1-2 {a}:{b}:59", "{y}/{a}/{b} 1:2:3"]
-    texts = [form.format(y=y, a=a, b=b) for form in forms for y in ("2024", "1900", "0000", "24") for a in parts for b in parts]
+    texts = [
+        form.format(y=y, a=a, b=b)
+        for form in forms
+        for y in ("2024", "1900", "0000", "24")
+        for a in parts
+        for b in parts
+    ]
     texts += ["2020-01-02 00:60:00", "2020-01-02 (prelim.)", "2020-01-02T00:00:00", "2020-01", "5", ""]
     check(spark, dates.parse_date, {text: read(text) for text in texts})
     check(spark, dates.is_date, {None: False, "5": False, " 1/2/2020 ": True})
 
 
 def test_other_readings_of_dates(spark):
-    check(spark, dates.iso_date, {"2020-1-2": date(2020, 1, 2), " 2020-01-02": None, "2020-01-02\n": None, "2021-02-29": None})
+    check(
+        spark,
+        dates.iso_date,
+        {"2020-1-2": date(2020, 1, 2), " 2020-01-02": None, "2020-01-02\n": None, "2021-02-29": None},
+    )
     serials = {"45292.75": date(2024, 1, 1), "1": date(1899, 12, 31), "2958465": date.max, "1/2/2020": date(2020, 1, 2)}
     check(spark, dates.sheet_date, serials | dict.fromkeys(["0.9", "2958465.5", "1e300", "-4"]))
-    check(spark, dates.period_start, {" 2020 ": date(2020, 1, 1), "2020-7": date(2020, 7, 1), "2020-13": None, "20200": None})
+    check(
+        spark,
+        dates.period_start,
+        {" 2020 ": date(2020, 1, 1), "2020-7": date(2020, 7, 1), "2020-13": None, "20200": None},
+    )
     check(spark, dates.month_end, {"2024-2 ": date(2024, 2, 29), "2023-02": date(2023, 2, 28), "2023-02-01": None})
     check(spark, dates.month_end_of, {(2024, 2): date(2024, 2, 29), (2024, 13): None}, "year int, month int")
     days = {("2/29", 2024): date(2024, 2, 29), ("02/29", 2023): None, ("Total", 2024): None, ("1/2", None): None}
@@ -68,7 +84,14 @@ def test_date_ranges_never_pass_their_end(spark, frequency):
         tomorrow = day + timedelta(1)
         return frequency == "D" or (tomorrow.day == 1 and (frequency == "M" or tomorrow.month == 1))
 
-    days = [date(2023, 1, 31), date(2023, 12, 30), date(2023, 12, 31), date(2024, 2, 28), date(2024, 2, 29), date(2025, 1, 1)]
+    days = [
+        date(2023, 1, 31),
+        date(2023, 12, 30),
+        date(2023, 12, 31),
+        date(2024, 2, 28),
+        date(2024, 2, 29),
+        date(2025, 1, 1),
+    ]
     expected = {
         (start, end): [day for step in range((end - start).days + 1) if counts(day := start + timedelta(step))]
         for start in days
@@ -91,14 +114,21 @@ def test_times_ignore_the_session_zone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         check(spark, dates.snapshot_id, {skipped_by_clocks: "20250309_023005"}, "moment timestamp_ntz")
         check(spark, dates.hour_start, {skipped_by_clocks: datetime(2025, 3, 9, 2)}, "moment timestamp_ntz")
-        check(spark, dates.format_timestamp, {skipped_by_clocks: "2025-03-09 02:30:05", None: "Unknown"}, "moment timestamp_ntz")
+        check(
+            spark,
+            dates.format_timestamp,
+            {skipped_by_clocks: "2025-03-09 02:30:05", None: "Unknown"},
+            "moment timestamp_ntz",
+        )
     assert dates.snapshot_id_at(skipped_by_clocks) == "20250309_023005"
 
 
 def test_ranges_are_checked_and_printed(spark):
     early, late = date(2020, 1, 2), date(2021, 3, 4)
     pair = "start date, finish date"
-    check(spark, dates.range_status, {(early, early): "ok", (late, early): "reversed", (early, None): "unreadable"}, pair)
+    check(
+        spark, dates.range_status, {(early, early): "ok", (late, early): "reversed", (early, None): "unreadable"}, pair
+    )
     check(spark, dates.format_range, {(None, late): "Unknown to 2021-03-04"}, pair)
     check(spark, lambda day: dates.format_date(day, "dd.MM.yyyy"), {early: "02.01.2020"}, "day date")
     with pytest.raises(ValueError, match="after"):
@@ -106,13 +136,21 @@ def test_ranges_are_checked_and_printed(spark):
 
 
 def test_entities_are_decoded_once(spark):
-    texts = ["a &amp;lt; b", "&eacute;&euro;&apos;&quot;&nbsp;", "&#65;&#x1F600;&#X41;", "R&D && more &", "&nosuch; #65;", ""]
+    texts = [
+        "a &amp;lt; b", "&eacute;&euro;&apos;&quot;&nbsp;", "&#65;&#x1F600;&#X41;", "R&D && more &", "&nosuch; #65;", ""
+    ]
     check(spark, markup.decode_entities, {text: html.unescape(text) for text in texts})
-    check(spark, markup.decode_entities, {text: text for text in ["&#0;&#xD800;&#99999999;&#xFFFFFFFF;", "?a=1&copy=2", None]})
+    check(
+        spark,
+        markup.decode_entities,
+        {text: text for text in ["&#0;&#xD800;&#99999999;&#xFFFFFFFF;", "?a=1&copy=2", None]},
+    )
 
 
 def test_visible_text_and_attributes(spark):
-    check(spark, markup.visible_text, {' <b title="a > b">Rig</b>&nbsp;\n Count &lt;i&gt; 1 < 2 ': "Rig Count <i> 1 < 2"})
+    check(
+        spark, markup.visible_text, {' <b title="a > b">Rig</b>&nbsp;\n Count &lt;i&gt; 1 < 2 ': "Rig Count <i> 1 < 2"}
+    )
     links = {
         '<a data-href="no" href="a&amp;b">': "a&b",
         '<a title="x href=" href="yes">': "yes",
@@ -136,15 +174,36 @@ def test_long_texts_are_read_whole(spark):
 
     def lengths(page):
         link = F.get(markup.elements(markup.without_hidden(page), "a"), 0)
-        return F.array(F.length(markup.visible_text(link)), F.length(urls.percent_decode(markup.attribute(link, "href"))))
+        return F.array(
+            F.length(markup.visible_text(link)), F.length(urls.percent_decode(markup.attribute(link, "href")))
+        )
 
     assert evaluate(spark, lengths, ["<!--" + "-x" * 200_000 + "-->" + long_link]) == [[199_999, 150_000]]
     assert evaluate(spark, lambda line: F.size(delimited.raw_fields(line)), ['"' + 'a"",' * 100_000 + '",b']) == [2]
 
 
 def test_links_resolve_as_the_standard_says(spark):
-    hrefs = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y/../x", "#s", "g?y#s", "", ".", "./", "..", "../g", "../..", "../../../g"]
-    hrefs += ["/./g", "/../g", "g.", "..g", "./g/.", "g/../h", "https://other/x%zz y.xlsx", "mailto:a@b.example", "a+b%2Fc"]
+    hrefs = [
+        "g",
+        "./g",
+        "g/",
+        "/g",
+        "//g/h",
+        "?y",
+        "g?y/../x",
+        "#s",
+        "g?y#s",
+        "",
+        ".",
+        "./",
+        "..",
+        "../g",
+        "../..",
+        "../../../g",
+    ]
+    hrefs += [
+        "/./g", "/../g", "g.", "..g", "./g/.", "g/../h", "https://other/x%zz y.xlsx", "mailto:a@b.example", "a+b%2Fc"
+    ]
     bases = ["http://a/b/c/d?q", "https://a/b/", "https://a"]
     cases = {(base, href): urljoin(base, href) for base in bases for href in hrefs}
     cases |= {("https://a/b/", " c\n.xlsx "): "https://a/b/c.xlsx", ("https://a/", None): None}
@@ -152,10 +211,18 @@ def test_links_resolve_as_the_standard_says(spark):
 
 
 def test_file_names_from_addresses(spark):
-    check(spark, urls.percent_decode, {"r%C3%a9+%2F%25": "ré+/%", "100%_a%2": "100%_a%2", "%%41%E9%": "%A%E9%", "%2541": "%41"})
-    names = {"//h.example/a%20b.XLS?x=c.d#e": "a b.XLS", "https://h.example": "downloaded_file", "a.b/": "downloaded_file"}
+    check(
+        spark,
+        urls.percent_decode,
+        {"r%C3%a9+%2F%25": "ré+/%", "100%_a%2": "100%_a%2", "%%41%E9%": "%A%E9%", "%2541": "%41"},
+    )
+    names = {
+        "//h.example/a%20b.XLS?x=c.d#e": "a b.XLS", "https://h.example": "downloaded_file", "a.b/": "downloaded_file"
+    }
     check(spark, urls.url_file_name, names)
-    check(spark, lambda url: urls.url_file_name(url, "book.xlsx", [".xlsx"]), {"a.pdf": "book.xlsx", "a.xlsx": "a.xlsx"})
+    check(
+        spark, lambda url: urls.url_file_name(url, "book.xlsx", [".xlsx"]), {"a.pdf": "book.xlsx", "a.xlsx": "a.xlsx"}
+    )
 
 
 def test_fields_round_trip_through_csv(spark):

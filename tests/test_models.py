@@ -36,7 +36,10 @@ def monthly(name, values, first=0):
 
 
 def lake_rows(spark, records):
-    full = [(symbol, "fred", "value", day, value, None, None, None, None, datetime(2025, 5, 1)) for symbol, day, value in records]
+    full = [
+        (symbol, "fred", "value", day, value, None, None, None, None, datetime(2025, 5, 1))
+        for symbol, day, value in records
+    ]
     return table(spark, "snapshot_rows", full)
 
 
@@ -64,8 +67,12 @@ def test_quantile_estimates_are_own_values_near_their_rank(spark):
 def test_clipping_goes_on_until_nothing_stands_out(spark):
     calm = [step % 2 for step in range(60)]
     slips = [100.0**power for power in range(30, 0, -1)]
-    points = monthly("slips", slips + calm) + monthly("flat", [0.1] * 40 + [5]) + monthly("calm", calm) + monthly("lone", [1])
-    expected = [(*point, pass_no) for pass_no, point in enumerate(monthly("slips", slips), 1)] + [("flat", month(40), 5.0, 1)]
+    points = monthly("slips", slips + calm) + monthly("flat", [0.1] * 40 + [5]) + monthly("calm", calm) + monthly(
+        "lone", [1]
+    )
+    expected = [(*point, pass_no) for pass_no, point in enumerate(monthly("slips", slips), 1)] + [
+        ("flat", month(40), 5.0, 1)
+    ]
     assert_rows(clip_outliers(literal_table(spark, points, POINT_SCHEMA)), expected)
 
 
@@ -94,7 +101,9 @@ def test_renamed_series_follow_chains_of_exact_overlaps(spark):
 
 def test_constant_returns_have_no_correlation(spark):
     market = [100 + step % 3 for step in range(30)]
-    closes = monthly("INDEX", market) + monthly("TWIN", market) + monthly("FLAT", [5] * 30) + monthly("SHORT", market[:20])
+    closes = monthly("INDEX", market) + monthly("TWIN", market) + monthly("FLAT", [5] * 30) + monthly(
+        "SHORT", market[:20]
+    )
     bars = literal_table(spark, closes, CLOSE_SCHEMA)
     assert_rows(correlate_with(bars, "INDEX"), [("TWIN", 29, 1.0, 1.0), ("FLAT", 29, None, 0.0)])
     assert_rows(correlate_with(bars, "FLAT"), [("TWIN", 29, None, None), ("INDEX", 29, None, None)])
@@ -111,7 +120,11 @@ def test_forecasts_beat_repeating_the_last_value(spark, sample_folder):
         group by all having count(*) = 13
     """
     assert_rows(forecasts.drop("forecast"), sql_rows(sample_folder, tested))
-    wins = [abs(forecast - actual) < abs(previous - actual) for *_, actual, previous, forecast in rows(forecasts) if actual != previous]
+    wins = [
+        abs(forecast - actual) < abs(previous - actual)
+        for *_, actual, previous, forecast in rows(forecasts)
+        if actual != previous
+    ]
     assert np.mean(wins) > 0.6
 
 
@@ -123,7 +136,9 @@ def test_forecasts_never_see_their_own_month_or_later(spark):
     changed_from = date(2024, 10, 1)
     altered = points.withColumn("value", F.when(points.date >= changed_from, 42.0).otherwise(points.value))
     before, after = (
-        backtest(version, FIRST_TESTED, LAST_TESTED).where(F.col("date") <= changed_from).select("series_id", "date", "forecast")
+        backtest(version, FIRST_TESTED, LAST_TESTED)
+        .where(F.col("date") <= changed_from)
+        .select("series_id", "date", "forecast")
         for version in (points, altered)
     )
     assert sorted(rows(before)) == sorted(rows(after))
@@ -159,7 +174,9 @@ def test_clusters_with_twins_and_far_off_symbols(spark):
     closes = [bar for name, swing in swings.items() for bar in monthly(name, np.exp(dice.normal(0, swing, 25)))]
     twins = [bar for n in range(15) for bar in monthly(f"twin {n}", [7] * 25)]
     assert_good_clusters(rows(cluster_symbols(literal_table(spark, closes + twins, CLOSE_SCHEMA))))
-    assert_rows(cluster_symbols(literal_table(spark, twins, CLOSE_SCHEMA)), [(f"twin {n}", 0.0, 0.0, 0) for n in range(15)])
+    assert_rows(
+        cluster_symbols(literal_table(spark, twins, CLOSE_SCHEMA)), [(f"twin {n}", 0.0, 0.0, 0) for n in range(15)]
+    )
 
 
 def test_factors_predict_held_out_scores(spark):
@@ -168,7 +185,9 @@ def test_factors_predict_held_out_scores(spark):
     observed = truth + dice.normal(0, 0.3, truth.shape)
     covered = np.arange(80) >= dice.choice([0, 0, 30, 55], size=(150, 1))
     held_out = covered & (dice.random(truth.shape) < 0.2)
-    scores = [(str(row), 2015 * 12 + int(col), observed[row, col]) for row, col in zip(*np.nonzero(covered & ~held_out))]
+    scores = [
+        (str(row), 2015 * 12 + int(col), observed[row, col]) for row, col in zip(*np.nonzero(covered & ~held_out))
+    ]
     model = factors.fit_factors(literal_table(spark, scores, "series_id string, month_no int, score double"), count=2)
 
     by_month, by_series = np.zeros((2, 80)), np.zeros((150, 2))

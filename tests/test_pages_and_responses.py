@@ -28,8 +28,12 @@ def test_volume_rows_pair_in_every_combination(spark):
 
     assert collected.rows.count() == 6 * 7
     assert_rows(figures("OCC_Options_Equity_Volume"), [(first, 1000.0), (first, 2.0), (second, None)] * 2)
-    assert_rows(figures("OCC_Futures_Equity_Volume"), [(first, 7.0), (first, 8.0)] * 2 + [(second, None), (second, 9.0)])
-    assert_rows(collected.problems, [("page", "1", "too_few_tables"), ("page", "2", "no_html"), ("page", "3", "no_daily_rows")])
+    assert_rows(
+        figures("OCC_Futures_Equity_Volume"), [(first, 7.0), (first, 8.0)] * 2 + [(second, None), (second, 9.0)]
+    )
+    assert_rows(
+        collected.problems, [("page", "1", "too_few_tables"), ("page", "2", "no_html"), ("page", "3", "no_daily_rows")]
+    )
     assert volume.collect_options_volume(captured, AS_OF, first_month=date(2024, 3, 1)).rows.isEmpty()
 
 
@@ -84,9 +88,13 @@ def test_download_links_against_a_real_parser(spark, sample_folder):
         ("other", '<a href="a.xlsx">Download the data</a>'),
         ("other", "Forbidden"),
     ]
-    built = [(-number, source, "https://h.example/a/b?c", FETCHED, page) for number, (source, page) in enumerate(odd, 1)]
+    built = [
+        (-number, source, "https://h.example/a/b?c", FETCHED, page) for number, (source, page) in enumerate(odd, 1)
+    ]
     pages = read_table(spark, sample_folder, "download_pages").union(table(spark, "download_pages", built))
-    expected = [(page_id, source, *resolved_by_hand(source, url, page)) for page_id, source, url, _, page in rows(pages)]
+    expected = [
+        (page_id, source, *resolved_by_hand(source, url, page)) for page_id, source, url, _, page in rows(pages)
+    ]
     assert {row[2] for row in expected} == {"denied", "found", "no_link"}
     assert_rows(links.resolve_downloads(pages), expected)
 
@@ -104,16 +112,27 @@ def test_energy_columns_are_recognised_and_unusable_responses_reported(spark):
         return [{"name": name, "dtype": kind} for name, kind in columns.items()]
 
     answers = [
-        (header(updated="text", series_id="int", DATE="datetime", output="float"), [["2001", "7", "2024", "1.5"], ["2001"], None]),
-        (header(rank="int", Period="text", VALUE="text"), [["1", " 2024-2 ", "2"], ["1", "2026", "3"], ["1", "2024", "n/a"]]),
+        (
+            header(updated="text", series_id="int", DATE="datetime", output="float"),
+            [["2001", "7", "2024", "1.5"], ["2001"], None],
+        ),
+        (
+            header(rank="int", Period="text", VALUE="text"),
+            [["1", " 2024-2 ", "2"], ["1", "2026", "3"], ["1", "2024", "n/a"]],
+        ),
         (header(note="text", time="text"), [["3", "2024-03-04"]]),
         (header(value="float"), [["1"]]),
         (header(date="text"), [["2024"]]),
         (None, [["2024", "1"]]),
         (header(date="text", value="float"), None),
     ]
-    responses = table(spark, "energy_responses", [(number, "E", FETCHED, *answer) for number, answer in enumerate(answers)])
+    responses = table(
+        spark, "energy_responses", [(number, "E", FETCHED, *answer) for number, answer in enumerate(answers)]
+    )
     collected = collect_energy_series(plan_fetches(catalog_of(spark, "EIA", ["E"], date(2020, 1, 1)), AS_OF), responses)
-    assert_rows(collected.rows, [(0, date(2024, 1, 1), "E", 1.5), (1, date(2024, 2, 1), "E", 2.0), (2, date(2024, 3, 4), "E", 3.0)])
+    assert_rows(
+        collected.rows,
+        [(0, date(2024, 1, 1), "E", 1.5), (1, date(2024, 2, 1), "E", 2.0), (2, date(2024, 3, 4), "E", 3.0)],
+    )
     problems = ["no_date_column", "no_value_column", "no_header", "no_records"]
     assert_rows(collected.problems, [("response", str(number), problem) for number, problem in enumerate(problems, 3)])

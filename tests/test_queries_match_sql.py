@@ -1,4 +1,4 @@
-"""Every ready-made query whose result SQL can state returns exactly what that SQL does: on sample, dirty and empty tables."""
+"""Ready-made queries return exactly what their SQL does: on sample, dirty and empty tables."""
 
 from importlib import import_module
 

@@ -33,7 +33,9 @@ def test_salting_never_changes_a_join(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 2)
     keys = ["hot"] * 90 + [None] * 40 + ["warm"] * 30 + ["unlisted"] * 20 + ["cold"]
     facts = literal_table(spark, [(key, number % 7) for number, key in enumerate(keys)], "key string, number int")
-    lookup = literal_table(spark, [("hot", 1), ("hot", 2), ("warm", 3), ("cold", 4), (None, 5)], "key string, label int")
+    lookup = literal_table(
+        spark, [("hot", 1), ("hot", 2), ("warm", 3), ("cold", 4), (None, 5)], "key string, label int"
+    )
     assert_rows(joins.join_salted(facts, lookup, ["key"], ["number"], how, 10), rows(facts.join(lookup, "key", how)))
 
 

@@ -44,7 +44,12 @@ def test_rig_counts(spark):
             (3, "Renamed", [*titles, ["Date", "Oil"], *weeks]),
         )
     )
-    counts = [(date(2024, 1, 1), "Oil", 5.0), (date(2024, 1, 8), "Oil", 6.0), (date(2024, 1, 8), "Gas", 1.0), (None, "Oil", 11.0)]
+    counts = [
+        (date(2024, 1, 1), "Oil", 5.0),
+        (date(2024, 1, 8), "Oil", 6.0),
+        (date(2024, 1, 8), "Gas", 1.0),
+        (None, "Oil", 11.0),
+    ]
     assert_rows(collected.rows, [(1, day, f"BKR_{name}", "rig_count", value) for day, name, value in counts])
     assert_problems(collected, [(2, "no_date_column"), (3, "no_sheet")])
 
@@ -68,7 +73,9 @@ def test_margin_statistics(spark):
 
 def test_one_unusable_earnings_sheet_leaves_the_other(spark):
     quarterly = [["title"]] * 6 + [["Q1", "1", None, None, None, None, None, "4000", "8500"]]
-    estimates = [["ACTUALS"], ["3/31/2030", "1", "1"], ["ACTUALS"], ["3/31/2024", "4000", None, "2"], ["remark", None, "9"]]
+    estimates = [
+        ["ACTUALS"], ["3/31/2030", "1", "1"], ["ACTUALS"], ["3/31/2024", "4000", None, "2"], ["remark", None, "9"]
+    ]
     collected = collect_index_earnings(
         workbooks(
             spark,
@@ -81,10 +88,18 @@ def test_one_unusable_earnings_sheet_leaves_the_other(spark):
         )
     )
     series = ("SP500_op_earnings_per_share", "op_earnings_per_share")
-    assert_rows(collected.rows, [(1, "QUARTERLY DATA", None, *series, 1.0), (2, "ESTIMATES&PEs", date(2024, 3, 31), *series, 2.0)])
+    assert_rows(
+        collected.rows,
+        [(1, "QUARTERLY DATA", None, *series, 1.0), (2, "ESTIMATES&PEs", date(2024, 3, 31), *series, 2.0)],
+    )
     assert_problems(
         collected,
-        [(1, "estimates_no_anchor"), (2, "quarterly_wrong_width"), (3, "estimates_too_wide"), (3, "no_quarterly_sheet")],
+        [
+            (1, "estimates_no_anchor"),
+            (2, "quarterly_wrong_width"),
+            (3, "estimates_too_wide"),
+            (3, "no_quarterly_sheet"),
+        ],
     )
 
 
@@ -92,10 +107,18 @@ def test_farm_income_and_other_indicators(spark):
     decoy = ["", "2001", "2002", "2003"]
     header = ["Item", "1999.0", "2020", "2021", "2022", "2023F", "2024.0", "Change 2023-24"]
     figures = [["Net cash farm income", "0", "9"], ["NET  FARM INCOME", "0", "1", "n/a", None, "4", "5", "6"]]
-    books = workbooks(spark, "usda", (1, "Sheet1", [decoy, header, *figures]), (2, "Sheet1", [decoy, *figures]), (3, "Sheet1", [header]))
+    books = workbooks(
+        spark,
+        "usda",
+        (1, "Sheet1", [decoy, header, *figures]),
+        (2, "Sheet1", [decoy, *figures]),
+        (3, "Sheet1", [header]),
+    )
     collected = collect_farm_income(books)
     years = {2020: 1.0, 2023: 4.0, 2024: 5.0}
-    assert_rows(collected.rows, [(1, date(year, 1, 1), "USDA_NET_FARM_INCOME", "value", value) for year, value in years.items()])
+    assert_rows(
+        collected.rows, [(1, date(year, 1, 1), "USDA_NET_FARM_INCOME", "value", value) for year, value in years.items()]
+    )
     assert_problems(collected, [(2, "no_year_header"), (3, "no_metric_row")])
     assert_rows(collect_farm_income(books, 0, "income", "CASH").rows, [(1, date(2020, 1, 1), "CASH", "value", 9.0)])
     assert collect_farm_income(books, pattern="income", exclude="cash").rows.count() == len(years)

@@ -35,7 +35,9 @@ def test_snapshots_are_kept_and_the_newest_is_latest(spark, tmp_path):
 
     assert_rows(store.read("fred"), [(DAY, 2)])
     assert_rows(store.read("fred", "20250101_000000"), [(DAY, 1)])
-    assert {pq.ParquetFile(file).metadata.row_group(0).column(0).compression for file in data_files(tmp_path)} == {"SNAPPY"}
+    assert {pq.ParquetFile(file).metadata.row_group(0).column(0).compression for file in data_files(tmp_path)} == {
+        "SNAPPY"
+    }
     assert not data_files(tmp_path / "source=eia")
     with pytest.raises(FileNotFoundError):
         store.read("eia")
@@ -71,7 +73,11 @@ def test_archiving_again_adds_only_new_snapshots(spark, tmp_path):
 
 def test_merges_are_atomic_repeatable_and_touch_only_their_buckets(spark, tmp_path):
     def points(**by_symbol):
-        return literal_table(spark, [(symbol, DAY, value) for symbol, value in by_symbol.items()], "symbol string, date date, value double")
+        return literal_table(
+            spark,
+            [(symbol, DAY, value) for symbol, value in by_symbol.items()],
+            "symbol string, date date, value double",
+        )
 
     stored = point_table(spark, str(tmp_path), buckets=1000)
     merge_points(stored, points(a=1.0, b=2.0, c=3.0))
@@ -81,10 +87,20 @@ def test_merges_are_atomic_repeatable_and_touch_only_their_buckets(spark, tmp_pa
     assert_rows(stored.read().select("symbol", "value"), [("a", 1.0), ("b", 2.0), ("c", 3.0)])
 
     merged = merge_points(stored, changes).drop("date")
-    assert_rows(merged, [("a", 1.0, 1.0, "unchanged"), ("b", 9.0, 2.0, "updated"), ("c", 3.0, 3.0, "kept"), ("d", 4.0, None, "inserted")])
+    assert_rows(
+        merged,
+        [
+            ("a", 1.0, 1.0, "unchanged"),
+            ("b", 9.0, 2.0, "updated"),
+            ("c", 3.0, 3.0, "kept"),
+            ("d", 4.0, None, "inserted"),
+        ],
+    )
     again = merge_points(stored, changes).select("symbol", "value", "action")
     assert_rows(again, [("a", 1.0, "unchanged"), ("b", 9.0, "unchanged"), ("c", 3.0, "kept"), ("d", 4.0, "unchanged")])
-    assert sorted(folder.write_id[:8] for folder in stored.folders.current().values()) == ["00000001"] + ["00000003"] * 3
+    assert sorted(folder.write_id[:8] for folder in stored.folders.current().values()) == ["00000001"] + [
+        "00000003"
+    ] * 3
     assert len(stored.folders.superseded()) == 5
     with pytest.raises(ValueError, match="was created with"):
         point_table(spark, str(tmp_path), buckets=4)
@@ -130,7 +146,9 @@ def test_uploads_append_sorted_rows_and_quarantine_the_rest(spark, tmp_path):
         for upload_id in ("first", "second", "second"):
             assert upload_file(spark, f"{tmp_path}/saved", warehouse, upload_id)
 
-    assert_rows(warehouse.facts.read(), [(day, symbol, 1.0, "fred", None, None, None, None) for _, symbol, day, *_ in good] * 2)
+    assert_rows(
+        warehouse.facts.read(), [(day, symbol, 1.0, "fred", None, None, None, None) for _, symbol, day, *_ in good] * 2
+    )
     assert_rows(warehouse.facts.quarantined().select("problem"), [("no_date",), ("no_value",)] * 2)
     files = sorted(data_files(tmp_path / "warehouse/facts/upload_id=first"))
     keys = [(row["date"], row["symbol"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
@@ -138,7 +156,10 @@ def test_uploads_append_sorted_rows_and_quarantine_the_rest(spark, tmp_path):
 
 
 def test_symbols_are_loaded_without_nulls_and_open_to_sql(spark, tmp_path):
-    entries = [(symbol, source, None, "Per cent", -1.0, None, None) for symbol, source in [("A", "FRED"), (None, "x"), ("B", None)]]
+    entries = [
+        (symbol, source, None, "Per cent", -1.0, None, None)
+        for symbol, source in [("A", "FRED"), (None, "x"), ("B", None)]
+    ]
     warehouse = Warehouse(spark, str(tmp_path))
     for upload_id in ("1", "later"):
         warehouse.load_symbols(table(spark, "symbol_catalog", entries), upload_id)

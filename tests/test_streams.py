@@ -82,7 +82,9 @@ def test_late_pulls_add_dates_but_never_overwrite(spark, tmp_path):
     output = tmp_path / "out"
 
     def run():
-        upserts.upsert_observations(stream_table(spark, str(tmp_path), "econ_observations", files_per_batch=1), str(output))
+        upserts.upsert_observations(
+            stream_table(spark, str(tmp_path), "econ_observations", files_per_batch=1), str(output)
+        )
 
     earlier = date(2024, 1, 1)
     land(tmp_path, "econ_observations", [("A", DAY, 2.0, june(5)), ("B", DAY, 1.0, june(5))])

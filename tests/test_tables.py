@@ -32,7 +32,9 @@ def test_columns_are_ordered_prefixed_and_dropped(wide):
 
 
 def test_clean_names_refuses_collisions(spark):
-    assert columns.clean_names(literal_table(spark, [], "` Gas (%) ` int, `a-b [c]` int")).columns == ["Gas_pct", "a_b_c"]
+    assert columns.clean_names(literal_table(spark, [], "` Gas (%) ` int, `a-b [c]` int")).columns == [
+        "Gas_pct", "a_b_c"
+    ]
     with pytest.raises(ValueError, match="a_b"):
         columns.clean_names(literal_table(spark, [], "`a b` int, `a-b` int"))
 
@@ -46,7 +48,9 @@ def test_positional_names_must_fit_the_width(wide):
 
 
 def test_values_are_typed_row_by_row(spark):
-    mixed = literal_table(spark, [(" 6 ", NAN, "45293", 45293.5), ("12d", 1.0, "x", 0.0)], "value string, b double, date string, d double")
+    mixed = literal_table(
+        spark, [(" 6 ", NAN, "45293", 45293.5), ("12d", 1.0, "x", 0.0)], "value string, b double, date string, d double"
+    )
     typed = columns.to_dates(columns.to_numeric(mixed, ["value", "b", "absent"]), ["date", "d"], serials=True)
     assert rows(typed) == [(6.0, None, DAY, DAY), (None, 1.0, None, None)]
 
@@ -76,10 +80,14 @@ def test_standard_long(wide):
 
 def test_vendor_tables_are_standardized(spark):
     noon = datetime(2024, 1, 2, 12)
-    series = literal_table(spark, [("x", 1.0, noon), ("y", NAN, noon)], "extra string, value double, date timestamp_ntz")
+    series = literal_table(
+        spark, [("x", 1.0, noon), ("y", NAN, noon)], "extra string, value double, date timestamp_ntz"
+    )
     assert_rows(reshape.standardize_series(series, "GDP"), [(DAY, "GDP", 1.0)])
     vendor = [(NAN, noon, None), (NAN, noon, 2.0), (5.0, noon, None)]
-    bars = standardize_bars(literal_table(spark, vendor, "Close double, Date timestamp_ntz, `Stock Splits` double"), "ABC")
+    bars = standardize_bars(
+        literal_table(spark, vendor, "Close double, Date timestamp_ntz, `Stock Splits` double"), "ABC"
+    )
     assert bars.columns == ["date", "symbol", "close", "Stock Splits"]
     assert_rows(bars, [(DAY, "ABC", None, 2.0), (DAY, "ABC", 5.0, None)])
 
@@ -116,7 +124,12 @@ def test_profiles_of_a_whole_table(spark):
         ("nosuch", "date date", [(DAY,)], ("unknown_source", 1, None)),
         ("yahoo", "date date, symbol string", [(DAY, "A")], ("missing_columns", 1, None)),
         ("eia", "date date, series_id string, value string", [(DAY, "A", "1")], ("not_numeric", 1, 0)),
-        ("occ", "date string, symbol string, metric string, value string", [("soon", "A", "m", "x")], ("bad_dates", 1, 0)),
+        (
+            "occ",
+            "date string, symbol string, metric string, value string",
+            [("soon", "A", "m", "x")],
+            ("bad_dates", 1, 0),
+        ),
     ],
 )
 def test_typed_tables_are_validated(spark, source, schema, records, expected):

@@ -56,13 +56,17 @@ def assert_cells(result, expected):
 
 def test_xlsx_cells(spark, tmp_path):
     data = (
-        '<row r="2"><c r="AB2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="inlineStr"><is><t>é</t></is></c><c s="1"/></row>'
+        '<row r="2"><c r="AB2" t="s"><v>0</v></c><c t="s"><v>1</v></c>'
+        '<c t="inlineStr"><is><t>é</t></is></c><c s="1"/></row>'
         '<row><c><v>7</v></c><c><f>1/4</f><v>0.25</v></c><c s="1"><v>45292.75</v></c><c s="2"><v>45292</v></c>'
         '<c s="3"><v>45292</v></c><c t="b"><v>1</v></c><c t="e"><v>#N/A</v></c><c s="1"><v>-1E+300</v></c></row>'
     )
     result = decoded(spark, tmp_path, {"a b.XLSX": xlsx(data)})
     typed = ["7", "0.25", "2024-01-01 18:00:00", "2024-01-01 00:00:00", "45292", "TRUE", "#N/A", "-1.0E300"]
-    assert_cells(result, [(1, 27, " a\r "), (1, 28, "rich"), (1, 29, "é"), *((2, col_no, val) for col_no, val in enumerate(typed))])
+    assert_cells(
+        result,
+        [(1, 27, " a\r "), (1, 28, "rich"), (1, 29, "é"), *((2, col_no, val) for col_no, val in enumerate(typed))],
+    )
     assert_rows(result.workbooks.sheets.drop("sheet_id", "file_id"), [("baker", 0, "Oil & Gas"), ("baker", 1, "Blank")])
     assert_rows(result.files.select("file_name"), [("a b.XLSX",)])
 
@@ -77,7 +81,10 @@ def test_xlsb_cells(spark, tmp_path):
         return struct.pack("<I", len(text)) + text.encode("utf-16-le")
 
     def record(kind, body):
-        sizes = [bytes([number]) if number < 128 else bytes([number % 128 + 128, number // 128]) for number in (kind, len(body))]
+        sizes = [
+            bytes([number]) if number < 128 else bytes([number % 128 + 128, number // 128])
+            for number in (kind, len(body))
+        ]
         return b"".join(sizes) + body
 
     def cell(kind, col_no, body, style=0):
@@ -138,8 +145,12 @@ def xls(padding=0, extra=b""):
 
     begin, end = record(0x0809, b"\x00\x06" + bytes(14)), record(0x000A)
     strings = record(0x00FC, struct.pack("<IIHBH", 2, 2, 4, 8, 1) + b"ab")
-    strings += record(0x003C, b"\x01" + "€ж".encode("utf-16-le") + bytes(2)) + record(0x003C, bytes(2) + b"\x01\x00\x00\xe9")
-    styles = record(0x041E, struct.pack("<HHB", 164, 3, 0) + b"d/m") + record(0x00E0, bytes(4)) + record(0x00E0, b"\0\0\xa4\0")
+    strings += record(0x003C, b"\x01" + "€ж".encode("utf-16-le") + bytes(2)) + record(
+        0x003C, bytes(2) + b"\x01\x00\x00\xe9"
+    )
+    styles = record(0x041E, struct.pack("<HHB", 164, 3, 0) + b"d/m") + record(0x00E0, bytes(4)) + record(
+        0x00E0, b"\0\0\xa4\0"
+    )
     head = begin + extra + styles + strings
     cells = [
         cell(0x00FD, 0, struct.pack("<I", 0)),
@@ -159,7 +170,9 @@ def xls(padding=0, extra=b""):
 @pytest.mark.parametrize("padding", [0, 5000])
 def test_xls_cells(spark, tmp_path, padding):
     typed = ["ab€ж", "é", "2024-01-01 00:00:00", "5", "1.5", "sum", "0.5", "#N/A", "9"]
-    assert_cells(decoded(spark, tmp_path, {"a.xls": xls(padding)}), [(3, col_no, val) for col_no, val in enumerate(typed)])
+    assert_cells(
+        decoded(spark, tmp_path, {"a.xls": xls(padding)}), [(3, col_no, val) for col_no, val in enumerate(typed)]
+    )
 
 
 def test_unreadable_files_are_reported_and_give_no_cells(spark, tmp_path):
@@ -189,4 +202,6 @@ def test_decoded_and_listed_files_share_their_ids(spark, tmp_path):
     joined = inventory(listing).join(sheets, ["file_id", "source"]).join(cells, "sheet_id")
     assert_rows(joined.select("source", "file_name", "val"), [("usda", "a 100%.xlsx", "1")])
     next_month = datetime.now() + timedelta(days=30)
-    assert (past_retention(listing, next_month).count(), past_retention(listing, next_month, extensions=None).count()) == (1, 2)
+    assert (
+        past_retention(listing, next_month).count(), past_retention(listing, next_month, extensions=None).count()
+    ) == (1, 2)

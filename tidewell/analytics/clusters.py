@@ -20,7 +20,11 @@ def price_traits(bars: DataFrame, min_returns: int = 20) -> DataFrame:
     return (
         close_ratios(bars)
         .groupBy("symbol")
-        .agg(F.count("*").alias("returns"), F.avg(log_return).alias("mean_return"), F.stddev(log_return).alias("volatility"))
+        .agg(
+            F.count("*").alias("returns"),
+            F.avg(log_return).alias("mean_return"),
+            F.stddev(log_return).alias("volatility"),
+        )
         .where(F.col("returns") >= min_returns)
         .drop("returns")
     )

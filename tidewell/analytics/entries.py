@@ -10,7 +10,7 @@ from tidewell.operators.reshape import combine_sources
 
 
 def entry_outcomes(plan: DataFrame, rows: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """For the sources in ``rows`` (``symbol, date``): how many ``entries`` share a symbol and start, and if it ``has_data``.
+    """How many ``entries`` share a symbol and start, and whether that source's ``rows`` hold data for them.
 
     A range that ends at ``as_of`` holds data exactly if the symbol's last date up to then is not before its start. So
     the rows are reduced to one per symbol before they meet the catalog.

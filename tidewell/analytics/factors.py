@@ -26,7 +26,7 @@ MAX_PASSES = 50
 
 
 class FactorModel(NamedTuple):
-    """``factors`` has ``factor_no, month_start, value``; ``loadings`` has ``series_id, explained_share, factor_no, value``.
+    """The ``value`` of each ``factor_no`` per ``month_start`` (factors) and per ``series_id`` (loadings).
 
     Factors are uncorrelated, have a mean square of one and are numbered from 1 by strength. ``explained_share`` is the
     part of a series' variance that all factors together account for.
@@ -50,9 +50,10 @@ def monthly_scores(months: DataFrame) -> DataFrame:
     """
     series = Window.partitionBy("series_id")
     value, before, change = F.col("value"), F.lag("value").over(series.orderBy("month_start")), F.col("change")
+    relative_change = F.when(value == before, 0.0).otherwise((value - before) / (F.abs(value) + F.abs(before)))
     score = F.try_divide(change - F.avg(change).over(series), F.stddev_pop(change).over(series))
     return (
-        months.withColumn("change", F.when(value == before, 0.0).otherwise((value - before) / (F.abs(value) + F.abs(before))))
+        months.withColumn("change", relative_change)
         .where(change.between(-1, 1))
         .withColumn("score", F.when(F.count(change).over(series) >= MIN_CHANGES, score))
         .where("score is not null")
@@ -131,7 +132,12 @@ def _improve_factors(histories: DataFrame, months: np.ndarray, factors: np.ndarr
             sums[2:] += _normal_equations(fit.month, len(months), fit.loadings[fit.series], fit.score).ravel()
         yield pa.record_batch({"entry": np.arange(len(sums)), "amount": sums})
 
-    totals = histories.select("history").mapInArrow(add_up, "entry bigint, amount double").groupBy("entry").sum("amount")
+    totals = (
+        histories.select("history")
+        .mapInArrow(add_up, "entry bigint, amount double")
+        .groupBy("entry")
+        .sum("amount")
+    )
     sums = totals.toArrow().sort_by("entry").column(1).to_numpy()
     return _solve(sums[2:].reshape(shape)), 1 - sums[1] / sums[0]
 
@@ -148,7 +154,9 @@ def _factor_table(scores: DataFrame, months: np.ndarray, factors: np.ndarray) ->
     return (
         literal_table(scores.sparkSession, rows, "month_no int, factors array<double>")
         .selectExpr("month_no", "posexplode(factors) as (position, value)")
-        .selectExpr("position + 1 as factor_no", "make_date(month_no div 12, month_no % 12 + 1, 1) as month_start", "value")
+        .selectExpr(
+            "position + 1 as factor_no", "make_date(month_no div 12, month_no % 12 + 1, 1) as month_start", "value"
+        )
     )
 
 

@@ -23,6 +23,7 @@ def _with_steps(points: DataFrame) -> DataFrame:
     depth = len(LAGS) + 1
     by_month = Window.partitionBy("series_id").orderBy("date")
     sizes = ", ".join(f"abs(change_{lag})" for lag in LAGS)
+    steps = (f"greatest(-{MAX_STEP}, least({MAX_STEP}, change_{lag} / unit)) as step_{lag}" for lag in range(depth))
     return (
         points.where(F.dayofmonth("date") == 1)
         .withColumns(
@@ -33,7 +34,7 @@ def _with_steps(points: DataFrame) -> DataFrame:
         .selectExpr("*", *(f"value_{lag} - value_{lag + 1} as change_{lag}" for lag in range(depth)))
         .selectExpr("*", f"sort_array(array({sizes})) as sizes")
         .selectExpr("*", f"coalesce(nullifzero(sizes[{len(LAGS) // 2}]), nullifzero(array_max(sizes))) as unit")
-        .selectExpr("*", *(f"greatest(-{MAX_STEP}, least({MAX_STEP}, change_{lag} / unit)) as step_{lag}" for lag in range(depth)))
+        .selectExpr("*", *steps)
     )
 
 
@@ -61,6 +62,8 @@ def backtest(points: DataFrame, first_month: date, last_month: date) -> DataFram
     forecast = F.col("forecast")
     return (
         _with_steps(points.where(day.between(F.add_months(F.lit(first_month), -len(LAGS) - 1), last_month)))
-        .selectExpr("series_id", "date", "value as actual", "value_1 as previous", f"value_1 + unit * ({step}) as forecast")
+        .selectExpr(
+            "series_id", "date", "value as actual", "value_1 as previous", f"value_1 + unit * ({step}) as forecast"
+        )
         .withColumn("forecast", F.when(is_finite(forecast), forecast).otherwise(F.col("previous")))
     )

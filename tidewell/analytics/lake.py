@@ -31,7 +31,9 @@ def coverage(rows: DataFrame, symbol: str | None = None) -> DataFrame:
 
 def source_sizes(rows: DataFrame) -> DataFrame:
     """The exact number of distinct symbols, and the number of rows, of each source."""
-    return rows.groupBy("source").agg(F.count_distinct("symbol").alias("symbol_count"), F.count("*").alias("total_rows"))
+    return rows.groupBy("source").agg(
+        F.count_distinct("symbol").alias("symbol_count"), F.count("*").alias("total_rows")
+    )
 
 
 def source_sizes_with_total(rows: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def estimate_quantiles(rows: DataFrame) -> DataFrame:
 
 
 def reconcile(catalog: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every source and symbol that is listed or stored: in ``both``, ``catalog_only`` or ``lake_only``, and its rows."""
+    """Every listed or stored symbol of a source: in ``both``, ``catalog_only`` or ``lake_only``, and its rows."""
     listed = (
         catalog.dropna(subset=["source", "symbol"])
         .select(lake_source(F.col("source")).alias("source"), "symbol")
@@ -107,5 +109,10 @@ def reconcile(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     )
     status = F.when(F.isnull("listed"), "lake_only").when(F.isnull("row_count"), "catalog_only").otherwise("both")
     return listed.join(date_bounds(rows, ["source", "symbol"]), ["source", "symbol"], "full").select(
-        "source", "symbol", status.alias("status"), F.zeroifnull("row_count").alias("row_count"), "first_date", "last_date"
+        "source",
+        "symbol",
+        status.alias("status"),
+        F.zeroifnull("row_count").alias("row_count"),
+        "first_date",
+        "last_date",
     )

@@ -1,6 +1,6 @@
 """Finding series that are the same data under different names."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.operators.components import connected_components
@@ -12,24 +12,15 @@ def stretch_fingerprints(points: DataFrame, length: int, min_distinct: int) -> D
     """A 128-bit fingerprint (``print_a, print_b``) of the dates and values of every ``length`` consecutive points.
 
     Stretches with fewer than ``min_distinct`` values are left out, because flat series agree by chance. Among a
-    trillion stretches, the odds that any two different ones share a fingerprint are about 1 in 10^15. A series is
-    gathered into an array, which current points bound to one entry per calendar day.
+    trillion stretches, the odds that any two different ones share a fingerprint are about 1 in 10^15.
     """
-
-    def fingerprint(first: Column) -> Column:
-        dates, values = F.slice("dates", first, length), F.slice("values", first, length)
-        prints = F.struct(F.xxhash64(dates, values).alias("print_a"), F.xxhash64(values, dates).alias("print_b"))
-        return F.when(F.size(F.array_distinct(values)) >= min_distinct, prints)
-
+    stretch = Window.partitionBy("series_id").orderBy("date").rowsBetween(1 - length, 0)
     # Adding zero turns -0.0 into 0.0.
-    point = F.struct("date", (F.col("value") + 0.0).alias("value"))
+    values = F.collect_list(F.col("value") + 0.0).over(stretch)
     return (
-        points.groupBy("series_id")
-        .agg(F.sort_array(F.collect_list(point)).alias("history"))
-        .where(F.size("history") >= length)
-        .selectExpr("series_id", "history.date as dates", "history.value as values")
-        .select("series_id", F.inline(F.transform(F.sequence(F.lit(1), F.size("dates") - length + 1), fingerprint)))
-        .where("print_a is not null")
+        points.withColumns({"dates": F.collect_list("date").over(stretch), "values": values})
+        .where((F.size("values") == length) & (F.size(F.array_distinct("values")) >= min_distinct))
+        .selectExpr("series_id", "xxhash64(dates, values) as print_a", "xxhash64(values, dates) as print_b")
     )
 
 
@@ -49,4 +40,6 @@ def group_renamed_series(points: DataFrame, length: int = 12, min_distinct: int
     links = join_lookup(stretches, shared, fingerprint, spread_by=["series_id"]).select("series_id", "first_series")
     members = connected_components(links).toDF("series_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_lookup(members, sizes, ["group_id"], spread_by=["series_id"]).select("series_id", "group_id", "group_size")
+    return join_lookup(members, sizes, ["group_id"], spread_by=["series_id"]).select(
+        "series_id", "group_id", "group_size"
+    )

@@ -54,9 +54,11 @@ def triage_errors(log: DataFrame, max_attempts: int = 3, base_wait_seconds: int
 
 
 def run_outcomes(log: DataFrame) -> DataFrame:
-    """Per run and source: requests, retries, the identifiers that succeeded at least once or never, and the time span."""
+    """Per run and source: requests, retries, identifiers that succeeded at least once or never, and the time span."""
     return (
-        log.selectExpr("request_id", "run_id", "source", "identifier", "attempt", "requested_at", "message is null as ok")
+        log.selectExpr(
+            "request_id", "run_id", "source", "identifier", "attempt", "requested_at", "message is null as ok"
+        )
         .distinct()
         .groupBy("run_id", "source", "identifier")
         .agg(

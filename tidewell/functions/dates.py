@@ -34,11 +34,12 @@ def parse_date(text: Column) -> Column:
     """The first valid reading of trimmed text as ``Y-M-D``, ``Y/M/D``, ``M/D/Y``, ``D/M/Y`` or ``Y-M-D H:M:S``."""
     dashed = F.translate(trimmed(text), "/", "-")
     year_last = f"({_PART})-({_PART})-({_YEAR})"
+    month_first, day_first = (F.regexp_replace(dashed, year_last, order) for order in ("$3-$1-$2", "$3-$2-$1"))
     # A first part up to 12 that fails as a month cannot succeed as a day, because the second part is then no month.
     as_iso = (
         F.when(matches_trimmed(text, f"{_YEAR}(?:-{_PART}-{_PART}(?: {_CLOCK})?|/{_PART}/{_PART})"), dashed)
-        .when(matches_trimmed(text, f"(?:0?[1-9]|1[0-2])/{_PART}/{_YEAR}"), F.regexp_replace(dashed, year_last, "$3-$1-$2"))
-        .when(matches_trimmed(text, f"{_PART}/{_PART}/{_YEAR}"), F.regexp_replace(dashed, year_last, "$3-$2-$1"))
+        .when(matches_trimmed(text, f"(?:0?[1-9]|1[0-2])/{_PART}/{_YEAR}"), month_first)
+        .when(matches_trimmed(text, f"{_PART}/{_PART}/{_YEAR}"), day_first)
     )
     return as_iso.try_cast("date")
 

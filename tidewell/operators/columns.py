@@ -77,7 +77,8 @@ def clean_names(table: DataFrame) -> DataFrame:
 
 def clean_header(header: Column) -> Column:
     """:func:`clean_names` for headers that are data, as in a table of cells."""
-    return F.regexp_replace(F.translate(trimmed(header), _SEPARATORS + _BRACKETS, "_" * len(_SEPARATORS)), "%", _PERCENT)
+    separated = F.translate(trimmed(header), _SEPARATORS + _BRACKETS, "_" * len(_SEPARATORS))
+    return F.regexp_replace(separated, "%", _PERCENT)
 
 
 def names_a_date(header: Column) -> Column:
@@ -118,13 +119,11 @@ def select_numeric(table: DataFrame, exclude: Sequence[str] = ("date",)) -> Data
 def to_numeric(table: DataFrame, names: Sequence[str] = ("value",)) -> DataFrame:
     """Make those of the named columns that exist doubles; junk and NaN become null."""
     numeric = numeric_columns(table, exclude=())
-    return table.withColumns(
-        {
-            name: nan_to_null(column(name).cast("double")) if name in numeric else to_number(column(name).cast("string"))
-            for name in names
-            if name in table.columns
-        }
-    )
+
+    def converted(name: str) -> Column:
+        return nan_to_null(column(name).cast("double")) if name in numeric else to_number(column(name).cast("string"))
+
+    return table.withColumns({name: converted(name) for name in names if name in table.columns})
 
 
 def to_dates(table: DataFrame, names: Sequence[str] = ("date",), serials: bool = False) -> DataFrame:

@@ -71,7 +71,7 @@ def anchor_row(text: str) -> Column:
 
 
 def metric_row(pattern: str, exclude: str | None = None) -> Column:
-    """An aggregate of a sheet's cells: the first row whose label matches ``pattern`` and not ``exclude``, in any case."""
+    """An aggregate of a sheet's cells: the first row whose label, in any case, fits ``pattern``, not ``exclude``."""
     condition = F.col("val").rlike(f"(?iU){pattern}")
     if exclude:
         condition &= ~F.col("val").rlike(f"(?iU){exclude}")
@@ -89,7 +89,7 @@ def rows_after_anchor(cells: DataFrame, anchors: DataFrame) -> DataFrame:
 
 
 def find_year_header(cells: DataFrame) -> DataFrame:
-    """Per sheet, the first row with enough years after column 0 (``header_row``) and where they begin (``first_col``)."""
+    """Per sheet, the first row with enough years after column 0 (``header_row``), and their ``first_col``."""
     return (
         cells.where("col_no > 0")
         .where(contains_any(F.col("val"), CENTURIES) & matches_trimmed(F.col("val"), YEAR_TOKEN))
@@ -193,7 +193,7 @@ def profile_columns(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int
 
 
 def date_reason(name: Column) -> Column:
-    """Why a profiled column probably holds dates: its ``name``, the ``range`` of its numbers, or null if it does not."""
+    """Why a profiled column probably holds dates: its ``name`` or the ``range`` of its numbers; else null."""
     in_range = (F.col("min_value") >= LIKELY_SERIALS[0]) & (F.col("max_value") <= LIKELY_SERIALS[1])
     return F.when(names_a_date(name), "name").when(in_range, "range")
 
@@ -228,7 +228,11 @@ def standardize(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0
 def column_dates(cells: DataFrame, col_no: int = 0) -> DataFrame:
     """Each filled cell of one column as a ``date``, and whether it was ``read_as`` text, a serial or not at all."""
     val = F.col("val")
-    read_as = F.when(F.isnotnull("from_text"), "text").when(F.isnotnull("from_serial"), "serial").otherwise("unreadable")
+    read_as = (
+        F.when(F.isnotnull("from_text"), "text")
+        .when(F.isnotnull("from_serial"), "serial")
+        .otherwise("unreadable")
+    )
     return (
         filled(cells)
         .where(F.col("col_no") == col_no)

@@ -66,7 +66,7 @@ def standard_long(
     prefix: str = "",
     date_name: str = "date",
 ) -> DataFrame:
-    """The usual way from a wide table to long rows: prefix, drop shares, melt, order, type dates, drop missing values."""
+    """From a wide table to long rows: prefix, drop shares, type the dates, melt, order, and drop missing values."""
     return (
         table.transform(prefix_columns, prefix, exclude=ids)
         .transform(drop_percent_columns)
@@ -108,6 +108,7 @@ def union_tables(tables: Iterable[DataFrame]) -> DataFrame:
 def combine_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Append the long tables of several sources; each is labelled with its name unless it has a ``source`` column."""
     labelled = (
-        table if "source" in table.columns else table.withColumn("source", F.lit(name)) for name, table in tables.items()
+        table if "source" in table.columns else table.withColumn("source", F.lit(name))
+        for name, table in tables.items()
     )
     return order_columns(union_tables(labelled), COMBINED_FIRST_COLUMNS)

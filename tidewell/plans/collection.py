@@ -117,7 +117,7 @@ class CollectionRun:
             log.warning("Some inputs of %s could not be used; they are listed in %s", source, saved.path)
 
     def save_sources(self) -> dict[str, Outcome]:
-        """Save a snapshot of every chosen source. A missing or empty catalog stops the run before anything is written."""
+        """Save a snapshot of every chosen source. A missing or empty catalog stops the run before any write."""
         log.info("Collecting %s with a catalog of columns %s", ", ".join(self.sources), ", ".join(self.catalog.columns))
         outcomes = side_by_side(self.spark, *(partial(self._save_source, source) for source in self.sources))
         return dict(zip(self.sources, outcomes))

@@ -35,13 +35,18 @@ def merge_points(table: SeriesTable, points: DataFrame) -> DataFrame:
     """
     written = table.merge(points, _apply)
     untouched = set(table.folders.current().values()).difference(written)
-    kept = table.folders.read(untouched, SCHEMA).withColumns({"previous_value": F.col("value"), "action": F.lit("kept")})
-    return table.folders.read(written, SCHEMA).union(kept)
+    as_kept = {"previous_value": F.col("value"), "action": F.lit("kept")}
+    return table.folders.read(written, SCHEMA).union(table.folders.read(untouched, SCHEMA).withColumns(as_kept))
 
 
 def _apply(stored: DataFrame, points: DataFrame) -> DataFrame:
     new, old = F.col("value"), F.col("previous_value")
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(new == old, "unchanged").otherwise("updated")
+    action = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "kept")
+        .when(new == old, "unchanged")
+        .otherwise("updated")
+    )
     return (
         stored.selectExpr("symbol", "date", "value as previous_value")
         .join(points, ["symbol", "date"], "full")

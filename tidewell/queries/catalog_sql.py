@@ -77,7 +77,8 @@ with both_sides as (
     union all select source, symbol, date, true from snapshot_rows
 )
 select source, symbol,
-       case when bool_and(is_stored) then 'lake_only' when bool_or(is_stored) then 'both' else 'catalog_only' end as status,
+       case when bool_and(is_stored) then 'lake_only' when bool_or(is_stored) then 'both'
+            else 'catalog_only' end as status,
        count(*) filter (is_stored) as row_count, min(date) as first_date, max(date) as last_date
 from both_sides group by all
 """

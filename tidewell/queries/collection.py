@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.analytics.revisions import merge_downloads
 from tidewell.operators.profiles import newest_first
 from tidewell.operators.reshape import combine_sources, union_tables
-from tidewell.plans.collection import CATALOG_COLLECTORS, WORKBOOK_COLLECTORS, CollectionRun, entry_summary, run_collection
+from tidewell.plans.collection import (
+    CATALOG_COLLECTORS,
+    WORKBOOK_COLLECTORS,
+    CollectionRun,
+    entry_summary,
+    run_collection,
+)
 from tidewell.plans.loading import run_combine, run_load
 from tidewell.queries.catalog import fetch_plan
 from tidewell.queries.settings import AS_OF, RUN_STAMP
@@ -70,7 +76,7 @@ def index_earnings_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def farm_income_collect(spark: SparkSession, folder: str, **layout: str) -> DataFrame:
-    """Net farm income from every farm workbook, or another indicator given its ``sheet``, ``pattern`` and ``symbol``."""
+    """Net farm income from every farm workbook, or another indicator by ``sheet``, ``pattern`` and ``symbol``."""
     return _workbook_source(spark, folder, "usda", **layout)
 
 
@@ -105,7 +111,9 @@ def raw_collection_run(spark: SparkSession, folder: str, sources: str | None = N
     return run_collection(_run(spark, folder, sources=parse_sources(sources)))
 
 
-def collection_selected_sources(spark: SparkSession, folder: str, sources: str | None = " Yahoo,FRED , nosuch") -> DataFrame:
+def collection_selected_sources(
+    spark: SparkSession, folder: str, sources: str | None = " Yahoo,FRED , nosuch"
+) -> DataFrame:
     """Collect only the listed sources, and count the catalog entries that succeeded and failed."""
     run = _run(spark, folder, sources=parse_sources(sources))
     return entry_summary(run, run_collection(run))

@@ -42,7 +42,8 @@ with names as (
 ), parsed as (
     select response_id, {dated(trimmed("record[date_col + 1]"), "%Y-%m-%d", "%Y-%m", "%Y")} as date, series_id,
            {number("record[value_col + 1]")} as value
-    from (select response_id, series_id, unnest(records) as record from energy_responses) join chosen using (response_id)
+    from (select response_id, series_id, unnest(records) as record from energy_responses)
+    join chosen using (response_id)
 )
 select * from parsed where date is not null and value is not null
 """
@@ -53,7 +54,8 @@ ENERGY_SERIES_COLLECT = _listed(_ENERGY_RECORDS, "eia", "series_id")
 
 RIG_COUNTS_COLLECT = f"""
 with {CELLS}, own as (select * from cells where source = 'baker' and sheet_name = 'US Oil & Gas Split'),
-date_cols as (select sheet_id, min(col_no) as date_col from own where row_no = 6 and val in ('Date', 'date') group by all),
+date_cols as (select sheet_id, min(col_no) as date_col
+    from own where row_no = 6 and val in ('Date', 'date') group by all),
 days as (
     select sheet_id, row_no, coalesce({serial("number")}, {date_text("val")}) as date
     from own join date_cols using (sheet_id) where col_no = date_col
@@ -71,10 +73,11 @@ with {CELLS}, layouts as (
     select sheet_id, list(col_no) filter (row_no = 0 and val = 'Year-Month') as month_cols from cells
     where source = 'finra' and sheet_no = 0 group by all having max(col_no) = 3 and len(month_cols) = 1
 ), own as (select * from cells join layouts using (sheet_id) where row_no > 0),
-months as (select sheet_id, row_no, last_day({dated(trimmed("val"), "%Y-%m")}) as date from own where col_no = month_cols[1])
+months as (select sheet_id, row_no, last_day({dated(trimmed("val"), "%Y-%m")}) as date
+    from own where col_no = month_cols[1])
 select file_id, date,
-       ['FINRA_Margin_Debt', 'FINRA_Free_Credit_Cash', 'FINRA_Free_Credit_Margin'][col_no + (col_no < month_cols[1])::int]
-           as symbol,
+       ['FINRA_Margin_Debt', 'FINRA_Free_Credit_Cash', 'FINRA_Free_Credit_Margin']
+           [col_no + (col_no < month_cols[1])::int] as symbol,
        'value' as metric, number as value
 from own left join months using (sheet_id, row_no) where col_no <> month_cols[1] and number is not null
 """
@@ -122,7 +125,8 @@ OPTIONS_VOLUME_COLLECT = f"""
 with {TABLE_ROWS}, days as (
     select *, texts[1] as label, {dated("texts[1] || '/' || report_year", "%m/%d/%Y")} as date
     from table_rows join volume_pages using (page_id)
-    where table_count >= 2 and report_month between 1 and 12 and report_year * 100 + report_month between 200801 and 202506
+    where table_count >= 2 and report_month between 1 and 12 and report_year * 100 + report_month between 200801
+      and 202506
 ), figures as (
     select page_id, date,
            unnest(['OCC_Options_Equity_Volume', 'OCC_Options_Index_Volume', 'OCC_Options_Debt_Volume',
@@ -171,7 +175,8 @@ from {_EVERY_SOURCE} group by source
 """
 
 RAW_COLLECTION_RUN = f"""
-select source, if(count(metric) > 0, 'ok', 'empty') as status, if(count(metric) > 0, '20250704_060000', null) as snapshot_id,
+select source, if(count(metric) > 0, 'ok', 'empty') as status, if(count(metric) > 0, '20250704_060000', null)
+           as snapshot_id,
        count(metric) as row_count, min(date) as first_date, max(date) as last_date
 from {_EVERY_SOURCE} group by source
 """

@@ -61,7 +61,8 @@ SHOWN_HTML = "regexp_replace(html, '(?s)<!--.*?-->|<script.*?</script>', '', 'g'
 
 POINTS = """
 points as (
-    select series_id, date, arg_max(value, fetched_at) as value from econ_observations where isfinite(value) group by all
+    select series_id, date, arg_max(value, fetched_at) as value
+    from econ_observations where isfinite(value) group by all
 )"""
 
 DAILY_BARS = """

@@ -36,7 +36,12 @@ def series_slice(
 
 
 def series_probe(
-    spark: SparkSession, folder: str, source: str = "fred", symbol: str = POLICY_RATE, days: int = 30, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    source: str = "fred",
+    symbol: str = POLICY_RATE,
+    days: int = 30,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """A quick check of one series: count, range and first rows of its last days."""
     return probe_series(spark, folder, source, symbol, as_of, days)

@@ -18,7 +18,8 @@ from pull where date between {AS_OF} - 30 and {AS_OF} and not isnan(value) order
 
 BUSINESS_DAY_OFFSETS = """
 select series_id, date, weekdays[1] as plus_0, weekdays[2] as plus_1, weekdays[11] as plus_10 from (
-    select distinct series_id, date, [date + ahead::int for ahead in range(20) if isodow(date + ahead::int) < 6] as weekdays
+    select distinct series_id, date, [date + ahead::int for ahead in range(20) if isodow(date + ahead::int) < 6]
+           as weekdays
     from econ_observations
 )
 """
@@ -44,7 +45,8 @@ from gaps group by series_id
 
 MONTH_END_PANEL = f"""
 with {POINTS}, months as (
-    select series_id, last_day(unnest(generate_series(date_trunc('month', min(date)), {AS_OF}, interval 1 month))) as month_end
+    select series_id, last_day(unnest(generate_series(date_trunc('month', min(date)), {AS_OF}, interval 1 month)))
+           as month_end
     from points group by series_id
 )
 select m.series_id, month_end, date as observed_on, value
@@ -63,7 +65,8 @@ group by all
 
 YEAR_OVER_YEAR_CHANGE = f"""
 with {POINTS}, months as (
-    select series_id, date_trunc('month', date)::date as month_start, arg_max(value, date) as value from points group by all
+    select series_id, date_trunc('month', date)::date as month_start, arg_max(value, date) as value
+    from points group by all
 )
 select m.*, y.value as year_ago_value, 100 * (m.value - y.value) / nullif(abs(y.value), 0) as change_pct
 from months m left join months y on y.series_id = m.series_id and y.month_start = m.month_start - interval 1 year

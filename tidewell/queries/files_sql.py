@@ -56,7 +56,8 @@ with {DATA_LINES}, files as (
     select drop_id, lower(source) as source,
            case when lower(source) = 'yahoo' then ['date', 'symbol', 'open', 'high', 'low', 'close', 'volume']
                 when lower(source) in ('fred', 'eia') then ['date', 'series_id', 'value']
-                when lower(source) in ('baker', 'finra', 'sp500', 'usda', 'occ') then ['date', 'symbol', 'metric', 'value']
+                when lower(source) in ('baker', 'finra', 'sp500', 'usda', 'occ')
+                     then ['date', 'symbol', 'metric', 'value']
            end as required
     from landed_csv
 ), checked as (

@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.queries import catalog, collection, economy, files, lake, markets, pages, requests, sheets, stores, streams
+from tidewell.queries import (
+    catalog,
+    collection,
+    economy,
+    files,
+    lake,
+    markets,
+    pages,
+    requests,
+    sheets,
+    stores,
+    streams,
+)
 
 TOPICS = (collection, catalog, lake, stores, streams, sheets, pages, files, requests, economy, markets)
 

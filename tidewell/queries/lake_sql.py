@@ -5,7 +5,8 @@ from tidewell.queries.common_sql import present
 _VALUED = "date is not null and not isnan(value)"
 
 SERIES_COVERAGE = """
-select symbol, min(date) as start_date, max(date) as end_date, count(*) as data_points from snapshot_rows group by symbol
+select symbol, min(date) as start_date, max(date) as end_date, count(*) as data_points
+    from snapshot_rows group by symbol
 """
 
 SYMBOLS_PER_SOURCE = """
@@ -25,7 +26,8 @@ from snapshot_rows group by all
 
 NEWEST_ROWS_PREVIEW = f"""
 select source,
-       row_number() over (partition by source order by date desc, snapshot_at desc, symbol, metric, value)::int as place,
+       row_number() over (partition by source order by date desc, snapshot_at desc, symbol, metric, value)::int
+              as place,
        date, snapshot_at, symbol, metric, value
 from snapshot_rows where {_VALUED} qualify place <= 10
 """
@@ -55,7 +57,8 @@ where date is not null group by all
 LATEST_SNAPSHOT_READ = "select * from snapshot_rows qualify snapshot_at = max(snapshot_at) over (partition by source)"
 
 SNAPSHOT_DIFF = f"""
-with ranked as (select *, dense_rank() over (partition by source order by snapshot_at desc) as place from snapshot_rows),
+with ranked as (select *, dense_rank() over (partition by source order by snapshot_at desc) as place
+    from snapshot_rows),
 points as (select source, symbol, metric, date, place, max(value) as value from ranked where {_VALUED} group by all)
 select source, symbol, metric, date,
        case when o.value is null then 'added' when n.value is null then 'removed' else 'revised' end as change_type,
@@ -66,7 +69,8 @@ where o.value is distinct from n.value
 
 REVISION_HISTORY = f"""
 with points as (
-    select source, symbol, metric, date, snapshot_at, max(value) as value from snapshot_rows where {_VALUED} group by all
+    select source, symbol, metric, date, snapshot_at, max(value) as value
+    from snapshot_rows where {_VALUED} group by all
 ), changes as (
     select * from points
     qualify value is distinct from lag(value) over (partition by source, symbol, metric, date order by snapshot_at)

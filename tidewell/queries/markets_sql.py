@@ -4,7 +4,8 @@ from tidewell.queries.common_sql import DAILY_BARS, POINTS, present
 
 WIDE_TO_LONG_STANDARD = """
 select * from (
-    select date::date as date, symbol, 'PX_' || unnest(['open', 'high', 'low', 'close', 'volume', 'dividends']) as metric,
+    select date::date as date, symbol, 'PX_' || unnest(['open', 'high', 'low', 'close', 'volume', 'dividends'])
+           as metric,
            unnest([open, high, low, close, volume, dividends]) as value, fetched_at
     from price_bars
 ) where not isnan(value)

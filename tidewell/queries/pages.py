@@ -22,7 +22,11 @@ def options_volume_totals_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_fetch_plan(
-    spark: SparkSession, folder: str, start: date = volume.FIRST_MONTH, end: date = date(2025, 12, 31), as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    start: date = volume.FIRST_MONTH,
+    end: date = date(2025, 12, 31),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Every month of volume data that is due, and how often it has been captured."""
     return volume.plan_months(read_table(spark, folder, "volume_pages"), start, end, as_of)

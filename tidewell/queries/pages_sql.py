@@ -33,7 +33,8 @@ TABLE_ROWS = f"""
 
 _LINKS = f"""
 links as (
-    select page_id, link_no, {visible("link")} as link_text, {_attribute("href")} as href, {_attribute("class")} as classes
+    select page_id, link_no, {visible("link")} as link_text, {_attribute("href")} as href,
+           {_attribute("class")} as classes
     from (select page_id, {numbered(_inside(SHOWN_HTML, "a", 0), "link", "link_no")} from download_pages)
 )"""
 

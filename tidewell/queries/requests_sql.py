@@ -12,7 +12,8 @@ from fetch_log where message is not null
 
 FETCH_RUN_OUTCOMES = """
 select run_id, source, count(*) as requests, count(*) filter (attempt > 0) as retries,
-       count(distinct identifier) filter (message is null) as succeeded, count(distinct identifier) - succeeded as failed,
+       count(distinct identifier) filter (message is null) as succeeded,
+       count(distinct identifier) - succeeded as failed,
        min(requested_at) as started_at, max(requested_at) as ended_at
 from (select distinct * from fetch_log) group by run_id, source
 """

@@ -41,9 +41,11 @@ left join cells using (sheet_id, row_no, col_no) group by all
 
 SHEET_COLUMN_DETECTION = f"""
 with {CELLS}, columns as (
-    select h.sheet_id, h.col_no, h.val as column_name, count(d.val) > 0 and count(d.number) = count(d.val) as is_numeric,
+    select h.sheet_id, h.col_no, h.val as column_name, count(d.val) > 0
+      and count(d.number) = count(d.val) as is_numeric,
            min(d.number) as low, max(d.number) as high
-    from (from cells where row_no = header_row) h left join (from cells where row_no > header_row) d using (sheet_id, col_no)
+    from (from cells where row_no = header_row) h
+    left join (from cells where row_no > header_row) d using (sheet_id, col_no)
     group by all
 )
 select sheet_id, col_no, column_name, is_numeric, if(is_numeric, low, null) as min_value,
@@ -72,6 +74,7 @@ with readings as (
     from sheet_cells where col_no = 0 and val is not null
 )
 select sheet_id, row_no, coalesce(from_text, from_serial) as date,
-       case when from_text is not null then 'text' when from_serial is not null then 'serial' else 'unreadable' end as read_as
+       case when from_text is not null then 'text' when from_serial is not null then 'serial'
+            else 'unreadable' end as read_as
 from readings
 """

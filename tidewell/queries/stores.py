@@ -46,7 +46,9 @@ def observation_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_points(table, pulled_points(read_table(spark, folder, "econ_observations")))
 
 
-def options_volume_month_refresh(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 6, 20)) -> DataFrame:
+def options_volume_month_refresh(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 6, 20)
+) -> DataFrame:
     """Fill month folders from the pages fetched before ``cutoff``, then refresh them from the rest."""
     output_folder = work_folder(spark, "volume")
     pages = read_table(spark, folder, "volume_pages")

@@ -21,7 +21,8 @@ def stream_new_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_workbook_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The register of finished workbooks, with what each holds."""
     output_folder = work_folder(spark, "register")
-    arrivals.register_workbooks(stream_table(spark, folder, "stored_files"), Workbooks.read(spark, folder), output_folder)
+    files = stream_table(spark, folder, "stored_files")
+    arrivals.register_workbooks(files, Workbooks.read(spark, folder), output_folder)
     return arrivals.registered_workbooks(spark, output_folder)
 
 

@@ -50,12 +50,19 @@ def collect_index_earnings(workbooks: Workbooks, symbol_prefix: str = SYMBOL_PRE
     """
     books = workbooks.of_source(SOURCE)
     outlines = _outlines(books)
-    layouts = materialized(_quarterly_layouts(outlines).unionByName(_estimates_layouts(outlines, books.cells)), "layouts")
+    both_sheets = _quarterly_layouts(outlines).unionByName(_estimates_layouts(outlines, books.cells))
+    layouts = materialized(both_sheets, "layouts")
     columns = (
         layouts.where("problem is null")
         .select("*", F.posexplode("col_nos").alias("position", "col_no"))
         .selectExpr(
-            "sheet_id", "col_no", "header_row", "col_no = 0 as is_date", "file_id", "sheet_name", "get(names, position) as metric"
+            "sheet_id",
+            "col_no",
+            "header_row",
+            "col_no = 0 as is_date",
+            "file_id",
+            "sheet_name",
+            "get(names, position) as metric",
         )
         .transform(keep_metrics, sorted({*QUARTERLY_COLUMNS, *ESTIMATES_COLUMNS} - DISCARDED))
     )

@@ -47,7 +47,7 @@ def current_points(observations: DataFrame) -> DataFrame:
 
 
 def month_values(observations: DataFrame) -> DataFrame:
-    """Per series and ``month_start``, the ``value`` of the month's last current point and the day it was ``observed_on``.
+    """Per series and ``month_start``, the ``value`` and the date (``observed_on``) of the last current point.
 
     The pulls are reduced straight to months, so daily points are never shuffled.
     """

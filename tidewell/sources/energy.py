@@ -36,7 +36,10 @@ def locate_columns(responses: DataFrame) -> DataFrame:
         return (position != date_col) & F.get("header.dtype", position).isin(*NUMERIC_TYPES) & (name != "series_id")
 
     names = F.transform("header.name", lambda name: F.lower(F.coalesce(name, F.lit(""))))
-    dated = F.coalesce(position_of(F.col("names"), "date"), _first_column(lambda name, _: contains_any(name, DATE_WORDS)))
+    dated = F.coalesce(
+        position_of(F.col("names"), "date"),
+        _first_column(lambda name, _: contains_any(name, DATE_WORDS)),
+    )
     valued = F.coalesce(
         position_of(F.col("names"), "value"),
         _first_column(is_measure),
@@ -48,7 +51,7 @@ def locate_columns(responses: DataFrame) -> DataFrame:
 def energy_records(located: DataFrame) -> DataFrame:
     """The records of :func:`locate_columns` that have a period and a number; a period counts as its first day."""
     return (
-        located.select("response_id", "series_id", "fetched_at", "date_col", "value_col", F.explode("records").alias("record"))
+        located.withColumn("record", F.explode("records"))
         .selectExpr("*", "get(record, date_col) as period", "get(record, value_col) as figure")
         .transform(with_required, "date", period_start(F.col("period")))
         .transform(with_required, "value", to_number(F.col("figure")))
@@ -66,4 +69,5 @@ def collect_energy_series(plan: DataFrame, responses: DataFrame) -> Collected:
         .when(F.isnull("records") | (F.size("records") == 0), "no_records")
     )
     rows = select_planned(energy_records(located).drop("fetched_at"), plan, SOURCE, "series_id")
-    return Collected(rows, skipped_entries(plan, SOURCE).union(problems_of(located, "response", "response_id", problem)))
+    unusable = problems_of(located, "response", "response_id", problem)
+    return Collected(rows, skipped_entries(plan, SOURCE).union(unusable))

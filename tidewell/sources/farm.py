@@ -27,7 +27,7 @@ def collect_farm_income(
     symbol: str = NET_INCOME_SYMBOL,
     exclude: str | None = None,
 ) -> Collected:
-    """The annual series, dated January 1, in each sheet's first row whose label matches ``pattern`` but not ``exclude``."""
+    """The annual series, dated January 1, in each sheet's first row that fits ``pattern`` but not ``exclude``."""
     books = workbooks.of_source(SOURCE)
     metric_rows = books.cells.where("col_no = 0").groupBy("sheet_id").agg(grid.metric_row(pattern, exclude))
     layouts = books.chosen(sheet).join(grid.find_year_header(books.cells), "sheet_id", "left")

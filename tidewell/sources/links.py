@@ -89,7 +89,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     return (
         spread_if_small(pages, "page_id")
         .select("page_id", F.posexplode(_links()).alias("link_no", "link"))
-        .withColumns({"link_text": visible_text(link), "href": attribute(link, "href"), "classes": attribute(link, "class")})
+        .withColumns(
+            {"link_text": visible_text(link), "href": attribute(link, "href"), "classes": attribute(link, "class")}
+        )
         .drop("link")
     )
 
@@ -97,7 +99,8 @@ def page_links(pages: DataFrame) -> DataFrame:
 def find_links(pages: DataFrame, rule: LinkRule) -> DataFrame:
     """All links that ``rule`` accepts, and whether they have its phrase in the ``exact_case``."""
     text = F.col("link_text")
-    return page_links(pages).where(rule.accepts(text, F.col("href"))).withColumn("exact_case", text.contains(rule.phrase))
+    accepted = page_links(pages).where(rule.accepts(text, F.col("href")))
+    return accepted.withColumn("exact_case", text.contains(rule.phrase))
 
 
 def name_linked_files(pages: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def collect_rig_counts(workbooks: Workbooks, sheet: str | int = SHEET, header_ro
         .selectExpr("sheet_id", "file_id", "date_col", "inline(headers)")
         .withColumns({"header_row": F.lit(header_row), "is_date": F.expr("col_no = date_col")})
     )
-    rows = name_series(dated_numbers(books.cells, columns, sheet_date), F.concat(F.lit(SYMBOL_PREFIX), "header"), METRIC)
+    symbol = F.concat(F.lit(SYMBOL_PREFIX), "header")
+    rows = name_series(dated_numbers(books.cells, columns, sheet_date), symbol, METRIC)
     problems = books.lacking(sheet).union(workbook_problems(layouts.where("date_col is null"), "no_date_column"))
     return Collected(rows.select("file_id", *LONG_COLUMNS), problems)

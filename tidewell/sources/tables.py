@@ -1,4 +1,4 @@
-"""The landed input tables and their declared schemas. Each is the Parquet file or folder ``<folder>/<name>.parquet``."""
+"""The landed tables and their declared schemas. Each is the Parquet file or folder ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

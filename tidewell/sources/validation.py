@@ -38,7 +38,11 @@ REQUIREMENTS = {
 
 def _verdict(known: Column, complete: Column, numeric: Column, dated: Column, null_fields: Column) -> list[Column]:
     """The first failed check, or ``ok``. Nulls fail no check and are counted only if all the columns are there."""
-    unusable = F.when(F.col("row_count") == 0, "empty").when(~known, "unknown_source").when(~complete, "missing_columns")
+    unusable = (
+        F.when(F.col("row_count") == 0, "empty")
+        .when(~known, "unknown_source")
+        .when(~complete, "missing_columns")
+    )
     verdict = F.coalesce(unusable, F.when(~numeric, "not_numeric").when(~dated, "bad_dates").otherwise("ok"))
     return [verdict.alias("verdict"), F.col("row_count"), F.when(unusable.isNull(), null_fields).alias("null_fields")]
 

@@ -35,4 +35,5 @@ class SeriesTable:
         current = self.folders.current()
         touched = {(str(row[0]),) for row in changes.select(self._bucket).distinct().collect()} if current else set()
         stored = self.folders.read((current[bucket] for bucket in touched & current.keys()), self.schema)
-        return self.folders.write(resolve(stored, changes).withColumn("bucket", self._bucket).hint("rebalance", "bucket"))
+        merged = resolve(stored, changes).withColumn("bucket", self._bucket)
+        return self.folders.write(merged.hint("rebalance", "bucket"))

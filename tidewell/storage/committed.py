@@ -103,7 +103,7 @@ class CommittedFolders:
         return [folder for folder in self._list("*", None) if folder.write_id not in committed_ids]
 
     def superseded(self) -> list[Written]:
-        """Folders that a later write has replaced. A table that is read through :meth:`current` no longer needs them."""
+        """Folders that a later write has replaced. A table read through :meth:`current` no longer needs them."""
         committed = self.committed()
         newest = {folder.partition: folder for folder in committed}
         return [folder for folder in committed if newest[folder.partition] != folder]

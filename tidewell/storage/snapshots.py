@@ -36,9 +36,9 @@ class SnapshotStore:
         saved = literal_table(self.spark, self.folders.current(), f"{self.key} string, snapshot_id string")
         offered = rows.select(self.key, taken_at).distinct().withColumn("snapshot_id", snapshot_id(F.col(taken_at)))
         unsaved = inlined_if_few(offered).join(saved, keys, "left_anti")
-        keyed = join_lookup(rows, unsaved, [self.key, taken_at], spread_by=rows.columns).select(*rows.columns, "snapshot_id")
+        keyed = join_lookup(rows, unsaved, [self.key, taken_at], spread_by=rows.columns)
         # Rebalancing gives a small snapshot one file and cuts a large one into as many tasks as it needs.
-        return self.folders.write(keyed.hint("rebalance", *keys))
+        return self.folders.write(keyed.select(*rows.columns, "snapshot_id").hint("rebalance", *keys))
 
     def find(self, name: str, stamp: str | None = None) -> Written | None:
         """One complete snapshot: the one with this stamp, or else the latest."""

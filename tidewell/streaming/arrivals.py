@@ -15,7 +15,9 @@ LINE_SCHEMA = (
     "drop_id bigint, line_no int, source string, date date, symbol string, metric string, value double, "
     "line string, problem string, outcome string"
 )
-REGISTER_SCHEMA = "file_id bigint, source string, file_name string, created_at timestamp_ntz, sheets bigint, filled_cells bigint"
+REGISTER_SCHEMA = (
+    "file_id bigint, source string, file_name string, created_at timestamp_ntz, sheets bigint, filled_cells bigint"
+)
 
 
 def ingest_files(files: DataFrame, output_folder: str, every: str | None = None) -> StreamingQuery:
@@ -66,7 +68,8 @@ def register_workbooks(
         .join(materialized(contents, "workbook-contents"), "file_id", "left")
         .fillna(0, ["sheets", "filled_cells"])
     )
-    return start(register.writeStream.format("parquet").option("path", f"{output_folder}/register"), output_folder, every)
+    writer = register.writeStream.format("parquet").option("path", f"{output_folder}/register")
+    return start(writer, output_folder, every)
 
 
 def registered_workbooks(spark: SparkSession, output_folder: str) -> DataFrame:

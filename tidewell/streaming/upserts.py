@@ -1,4 +1,4 @@
-"""Streams that revise stored rows. The newest always wins, so late and replayed batches are harmless and no state is kept."""
+"""Streams that revise stored rows. The newest always wins, so late and replayed batches are harmless."""
 
 from datetime import date
 
@@ -14,7 +14,7 @@ from tidewell.streaming.triggers import start
 
 
 def current_values(spark: SparkSession, output_folder: str, buckets: int = DEFAULT_BUCKETS) -> SeriesTable:
-    """The table that :func:`upsert_observations` keeps: per series and date, the newest value and when it was fetched."""
+    """The table that :func:`upsert_observations` keeps: per series and date, the newest value and its time."""
     return SeriesTable(spark, f"{output_folder}/current", SCHEMAS["econ_observations"], "series_id", buckets)
 
 
