@@ -37,6 +37,11 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
 
+def _insist_on_success(failed_sources: list[str]) -> None:
+    if failed_sources:
+        raise JobFailed(f"These sources failed: {', '.join(failed_sources)}")
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save one snapshot per source and report."""
     sources = parse_sources(args.sources)
@@ -44,15 +49,16 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     summary = run_collection(run)
     _show(summary)
     _show(entry_summary(run, summary))
-    if failed := [row.source for row in summary.where("status = 'failed'").collect()]:
-        raise JobFailed(f"These sources failed: {', '.join(failed)}")
+    _insist_on_success([row.source for row in summary.where("status = 'failed'").collect()])
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect sources over one date range, combine them and, given a warehouse, upload them."""
     sources = parse_sources(args.sources, strict=True)
     run = CollectionRun(spark, args.input, args.output, args.as_of, args.stamp, sources, args.start, args.catalog)
-    _show(run_load(run, Warehouse(spark, args.upload_to) if args.upload_to else None))
+    summary, failed = run_load(run, Warehouse(spark, args.upload_to) if args.upload_to else None)
+    _show(summary)
+    _insist_on_success(failed)
 
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:

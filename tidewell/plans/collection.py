@@ -42,8 +42,6 @@ WORKBOOK_COLLECTORS = {
     "usda": collect_farm_income,
 }
 
-SUMMARY_SCHEMA = "source string, status string, snapshot_id string, row_count bigint, first_date date, last_date date"
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -58,7 +56,8 @@ class CollectionRun:
     """One run over landed inputs. Everything it writes is named after ``stamp``, so repeating it doubles nothing.
 
     Snapshots go to ``<output_folder>/raw`` and reports of unusable inputs to ``<output_folder>/problems``. ``start``
-    replaces the start of every catalog entry. The catalog is the landed table unless ``catalog_path`` names another.
+    replaces the start of every catalog entry and the first month of volume data; workbooks are always taken whole.
+    The catalog is the landed table unless ``catalog_path`` names another.
     """
 
     spark: SparkSession
@@ -80,13 +79,13 @@ class CollectionRun:
     def snapshot_id(self) -> str:
         return snapshot_id_at(self.stamp)
 
-    @cached_property
-    def catalog(self) -> DataFrame:
-        return read_catalog(self.spark, self.catalog_path or table_path(self.input_folder, "symbol_catalog"))
+    def read_catalog(self, allow_empty: bool = False) -> DataFrame:
+        path = self.catalog_path or table_path(self.input_folder, "symbol_catalog")
+        return read_catalog(self.spark, path, allow_empty)
 
     @cached_property
     def plan(self) -> DataFrame:
-        return plan_fetches(self.catalog, self.as_of, self.start)
+        return plan_fetches(self.read_catalog(allow_empty=True), self.as_of, self.start)
 
     @cached_property
     def snapshots(self) -> SnapshotStore:
@@ -104,7 +103,7 @@ class CollectionRun:
         if source in WORKBOOK_COLLECTORS:
             return WORKBOOK_COLLECTORS[source](Workbooks.read(self.spark, self.input_folder))
         pages = read_table(self.spark, self.input_folder, "volume_pages")
-        return volume.collect_options_volume(pages, self.as_of, max(self.start or date.min, volume.FIRST_MONTH))
+        return volume.collect_options_volume(pages, self.as_of, self.start or volume.FIRST_MONTH)
 
     def collect_all(self) -> dict[str, Collected]:
         """:meth:`collect` for every chosen source."""
@@ -118,15 +117,15 @@ class CollectionRun:
 
     def save_sources(self) -> dict[str, Outcome]:
         """Save a snapshot of every chosen source. A missing or empty catalog stops the run before any write."""
-        log.info("Collecting %s with a catalog of columns %s", ", ".join(self.sources), ", ".join(self.catalog.columns))
+        self.read_catalog()
         outcomes = side_by_side(self.spark, *(partial(self._save_source, source) for source in self.sources))
         return dict(zip(self.sources, outcomes))
 
     def _save_source(self, source: str) -> Outcome:
         try:
             rows, problems = self.collect(source)
-            self.report(source, problems)
-            snapshot = self.snapshots.save(source, self.snapshot_id, rows)
+            save = partial(self.snapshots.save, source, self.snapshot_id, rows)
+            snapshot, _ = side_by_side(self.spark, save, partial(self.report, source, problems))
         except Exception:
             log.exception("Source %s failed; the others go on", source)
             return Outcome("failed")
@@ -137,19 +136,12 @@ def run_collection(run: CollectionRun) -> DataFrame:
     """Do the run. Returns one row per chosen source, which describes its snapshot as it was read back."""
     outcomes = run.save_sources()
     saved = [outcome.snapshot for outcome in outcomes.values() if outcome.snapshot]
-    described = {row.source: row for row in run.snapshots.bounds(saved).collect()}
-    log.info(
-        "%d of %d sources had data: %d rows in %d snapshots",
-        len(described),
-        len(outcomes),
-        sum(row.row_count for row in described.values()),
-        len(saved),
-    )
-    summary = [
-        (source, outcome.status, *(described[source][1:] if outcome.snapshot else (None, 0, None, None)))
-        for source, outcome in outcomes.items()
-    ]
-    return literal_table(run.spark, summary, SUMMARY_SCHEMA)
+    described = run.snapshots.bounds(saved)
+    total_rows = described.agg(F.sum("row_count")).first()[0] or 0
+    log.info("%d of %d sources had data: %d rows in %d snapshots", len(saved), len(outcomes), total_rows, len(saved))
+    statuses = [(source, outcome.status) for source, outcome in outcomes.items()]
+    attempted = literal_table(run.spark, statuses, "source string, status string")
+    return attempted.join(described, "source", "left").fillna({"row_count": 0})
 
 
 def entry_summary(run: CollectionRun, summary: DataFrame) -> DataFrame:

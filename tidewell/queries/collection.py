@@ -7,22 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.analytics.revisions import merge_downloads
 from tidewell.operators.profiles import newest_first
 from tidewell.operators.reshape import combine_sources, union_tables
-from tidewell.plans.collection import (
-    CATALOG_COLLECTORS,
-    WORKBOOK_COLLECTORS,
-    CollectionRun,
-    entry_summary,
-    run_collection,
-)
+from tidewell.plans.collection import WORKBOOK_COLLECTORS, CollectionRun, entry_summary, run_collection
 from tidewell.plans.loading import run_combine, run_load
-from tidewell.queries.catalog import fetch_plan
 from tidewell.queries.settings import AS_OF, RUN_STAMP
 from tidewell.session import work_folder
-from tidewell.sources import volume
 from tidewell.sources.collected import Collected
+from tidewell.sources.farm import collect_farm_income
 from tidewell.sources.names import parse_sources
 from tidewell.sources.tables import read_table
 from tidewell.sources.validation import validate_table
+from tidewell.sources.volume import FIRST_MONTH
 from tidewell.sources.workbooks import Workbooks
 from tidewell.storage.warehouse import Warehouse
 
@@ -31,61 +25,53 @@ def _run(spark: SparkSession, folder: str, as_of: date = AS_OF, **choices) -> Co
     return CollectionRun(spark, folder, work_folder(spark, "collection"), as_of, RUN_STAMP, **choices)
 
 
-def _reported(spark: SparkSession, folder: str, source: str, collected: Collected) -> DataFrame:
-    _run(spark, folder).report(source, collected.problems)
-    return collected.rows
-
-
-def _catalog_source(spark: SparkSession, folder: str, source: str, as_of: date) -> DataFrame:
-    table, collect = CATALOG_COLLECTORS[source]
-    return _reported(spark, folder, source, collect(fetch_plan(spark, folder, as_of), read_table(spark, folder, table)))
-
-
-def _workbook_source(spark: SparkSession, folder: str, source: str, **layout) -> DataFrame:
-    return _reported(spark, folder, source, WORKBOOK_COLLECTORS[source](Workbooks.read(spark, folder), **layout))
+def _reported(run: CollectionRun, source: str, collected: Collected | None = None) -> DataFrame:
+    """A source's rows, once its unusable inputs have been saved and logged."""
+    rows, problems = collected or run.collect(source)
+    run.report(source, problems)
+    return rows
 
 
 def econ_series_collect(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Every catalogued economic series from its own start to the as-of date."""
-    return _catalog_source(spark, folder, "fred", as_of)
+    return _reported(_run(spark, folder, as_of), "fred")
 
 
 def energy_series_collect(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Every catalogued energy series from its own start to the as-of date."""
-    return _catalog_source(spark, folder, "eia", as_of)
+    return _reported(_run(spark, folder, as_of), "eia")
 
 
 def price_bars_collect(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The daily bars of every catalogued market symbol from its own start to the as-of date."""
-    return _catalog_source(spark, folder, "yahoo", as_of)
+    return _reported(_run(spark, folder, as_of), "yahoo")
 
 
 def rig_counts_collect(spark: SparkSession, folder: str) -> DataFrame:
     """The long rows of every rig-count workbook."""
-    return _workbook_source(spark, folder, "baker")
+    return _reported(_run(spark, folder), "baker")
 
 
 def margin_statistics_collect(spark: SparkSession, folder: str) -> DataFrame:
     """The month-end rows of every margin-statistics workbook."""
-    return _workbook_source(spark, folder, "finra")
+    return _reported(_run(spark, folder), "finra")
 
 
 def index_earnings_collect(spark: SparkSession, folder: str) -> DataFrame:
     """The long rows of both sheets of every index-earnings workbook, newest first."""
-    return newest_first(_workbook_source(spark, folder, "sp500"))
+    return newest_first(_reported(_run(spark, folder), "sp500"))
 
 
 def farm_income_collect(spark: SparkSession, folder: str, **layout: str) -> DataFrame:
     """Net farm income from every farm workbook, or another indicator by ``sheet``, ``pattern`` and ``symbol``."""
-    return _workbook_source(spark, folder, "usda", **layout)
+    return _reported(_run(spark, folder), "usda", collect_farm_income(Workbooks.read(spark, folder), **layout))
 
 
 def options_volume_collect(
-    spark: SparkSession, folder: str, first_month: date = volume.FIRST_MONTH, last_month: date = AS_OF
+    spark: SparkSession, folder: str, first_month: date = FIRST_MONTH, last_month: date = AS_OF
 ) -> DataFrame:
     """The daily options and futures volumes on every captured page of a range of months."""
-    collected = volume.collect_options_volume(read_table(spark, folder, "volume_pages"), last_month, first_month)
-    return _reported(spark, folder, volume.SOURCE, collected)
+    return _reported(_run(spark, folder, last_month, start=first_month), "occ")
 
 
 def workbook_history_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,4 +120,4 @@ def collect_and_load_run(
 ) -> DataFrame:
     """Collect sources over one date range, load them into a new warehouse, and count what it then holds."""
     run = _run(spark, folder, end, sources=parse_sources(sources, strict=True), start=start)
-    return run_load(run, Warehouse(spark, f"{run.output_folder}/warehouse") if upload else None)
+    return run_load(run, Warehouse(spark, f"{run.output_folder}/warehouse") if upload else None).summary

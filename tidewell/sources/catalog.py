@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -42,7 +42,7 @@ class CatalogError(ValueError):
     """The catalog is absent or has no entries."""
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, allow_empty: bool = False) -> DataFrame:
     """Load the catalog from Parquet (a path ending in ``.parquet``) or CSV; fail if it is absent or empty."""
     if not Folders(spark, path).exists(path):
         raise CatalogError(f"There is no symbol catalog at {path}")
@@ -50,7 +50,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
         catalog = spark.read.schema(SCHEMAS["symbol_catalog"]).parquet(path)
     else:
         catalog = _read_csv(spark, path)
-    if catalog.isEmpty():
+    if not allow_empty and catalog.isEmpty():
         raise CatalogError(f"The symbol catalog at {path} has no entries")
     return catalog
 
@@ -89,7 +89,7 @@ def with_standard_columns(catalog: DataFrame) -> DataFrame:
     """The catalog with text columns ``symbol``, ``source`` and ``date_series_start``, null if it lacks them."""
     present = catalog.columns
 
-    def first_present(*names: str):
+    def first_present(*names: str) -> Column:
         return next((F.col(name) for name in names if name in present), F.lit(None)).cast("string")
 
     return catalog.withColumns(
