@@ -39,11 +39,12 @@ def test_salting_never_changes_a_join(spark, monkeypatch, how):
     assert_rows(joins.join_salted(facts, lookup, ["key"], ["number"], how, 10), rows(facts.join(lookup, "key", how)))
 
 
-def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark):
-    facts = spark.range(30_000).withColumn("key", F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")))
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["different rows", "exact copies"])
+def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, spread_by):
+    facts = spark.range(30_000, numPartitions=60).selectExpr("id", "if(id % 3 = 0, 0, id) as key")
     lookup = spark.range(30_000).toDF("key")
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}):
-        joined = joins.join_salted(facts, lookup, ["key"], ["id"], "inner", 200)
+        joined = joins.join_salted(facts, lookup, ["key"], [spread_by], "inner", 200)
         per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 30_000 and max(per_task) < 3_000
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import month_index
+from tidewell.functions.numbers import nan_to_null
 from tidewell.session import literal_table, materialized, ship_with_tasks
 
 MIN_CHANGES = 3
@@ -29,7 +30,8 @@ class FactorModel(NamedTuple):
     """The ``value`` of each ``factor_no`` per ``month_start`` (factors) and per ``series_id`` (loadings).
 
     Factors are uncorrelated, have a mean square of one and are numbered from 1 by strength. ``explained_share`` is the
-    part of a series' variance that all factors together account for.
+    part of a series' variance that all factors together account for. A series without scores has no such share, and
+    its loadings are zero.
     """
 
     factors: DataFrame
@@ -46,29 +48,26 @@ class FactorModel(NamedTuple):
 def monthly_scores(months: DataFrame) -> DataFrame:
     """``series_id, month_no, score``: each change since the series' previous month with data, standardized and capped.
 
-    Changes are relative to the size of the values, so that a growing series weighs the same early and late.
+    Changes are relative to the size of the values, so that a growing series weighs the same early and late. The score
+    is null in a series' first month, and throughout a series that is too short or whose change never varies.
     """
     series = Window.partitionBy("series_id")
     value, before, change = F.col("value"), F.lag("value").over(series.orderBy("month_start")), F.col("change")
     relative_change = F.when(value == before, 0.0).otherwise((value - before) / (F.abs(value) + F.abs(before)))
     score = F.try_divide(change - F.avg(change).over(series), F.stddev_pop(change).over(series))
+    capped = F.signum("score") * F.least(F.abs("score"), F.lit(MAX_SCORE))
     return (
-        months.withColumn("change", relative_change)
-        .where(change.between(-1, 1))
+        months.withColumn("change", nan_to_null(relative_change))
         .withColumn("score", F.when(F.count(change).over(series) >= MIN_CHANGES, score))
-        .where("score is not null")
-        .select(
-            "series_id",
-            month_index(F.col("month_start")).alias("month_no"),
-            F.greatest(F.lit(-MAX_SCORE), F.least(F.lit(MAX_SCORE), "score")).alias("score"),
-        )
+        .select("series_id", month_index(F.col("month_start")).alias("month_no"), capped.alias("score"))
     )
 
 
 def fit_factors(scores: DataFrame, count: int = 3, seed: int = 1) -> FactorModel:
     """Fit ``count`` factors to :func:`monthly_scores`."""
     ship_with_tasks(__name__)
-    history = F.sort_array(F.collect_list(F.struct("month_no", "score"))).alias("history")
+    scored = F.when(F.isnotnull("score"), F.struct("month_no", "score"))
+    history = F.sort_array(F.collect_list(scored)).alias("history")
     histories = materialized(scores.groupBy("series_id").agg(history), "monthly-scores")
     months = np.sort(histories.selectExpr("explode(history.month_no)").distinct().toArrow().column(0).to_numpy())
 
@@ -116,7 +115,8 @@ def _fit_loadings(batch: pa.RecordBatch, months: np.ndarray, factors: np.ndarray
     month = np.searchsorted(months, month_no)
     loadings = _solve(_normal_equations(series, len(batch), factors[month], score))
     residual = score - (loadings[series] * factors[month]).sum(axis=1)
-    return _Fit(series, month, score, loadings, np.bincount(series, score**2), np.bincount(series, residual**2))
+    variance, unexplained = (np.bincount(series, part**2, len(batch)) for part in (score, residual))
+    return _Fit(series, month, score, loadings, variance, unexplained)
 
 
 def _improve_factors(histories: DataFrame, months: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, float]:
@@ -167,10 +167,11 @@ def _loading_table(histories: DataFrame, months: np.ndarray, factors: np.ndarray
         for batch in batches:
             fit = _fit_loadings(batch, months, factors)
             series, factor = np.divmod(np.arange(len(batch) * count, dtype=np.int32), count)
+            explained_share = 1 - fit.unexplained / np.where(fit.variance > 0, fit.variance, np.nan)
             yield pa.record_batch(
                 {
                     "series_id": batch["series_id"].take(series),
-                    "explained_share": (1 - fit.unexplained / fit.variance)[series],
+                    "explained_share": pa.array(explained_share[series], from_pandas=True),
                     "factor_no": factor + 1,
                     "value": (fit.loadings * sizes).ravel(),
                 }

@@ -14,7 +14,7 @@ from tidewell.functions.dates import parse_date, serial_date
 from tidewell.functions.numbers import to_number
 from tidewell.functions.text import contains_any, matches_trimmed
 from tidewell.operators.columns import LIKELY_SERIALS, clean_header, names_a_date, rename_positional, with_required
-from tidewell.operators.joins import join_lookup
+from tidewell.operators.joins import fits_broadcast, inlined_if_few, join_lookup
 from tidewell.session import materialized
 
 # A year from 1900 to 2099, perhaps marked by a letter as in "2024F". A header row has more than three of them.
@@ -50,6 +50,18 @@ def with_column_facts(cells: DataFrame, facts: DataFrame) -> DataFrame:
     return join_lookup(cells, facts, ["sheet_id", "col_no"], spread_by=["row_no"])
 
 
+def with_row_facts(cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """The cells of the rows in ``facts``, which names one ``row_no`` per ``sheet_id``, with its columns.
+
+    Headers lie in the same few rows of most sheets. So where the facts are too many to broadcast, their distinct row
+    numbers still keep most cells out of the shuffle.
+    """
+    if fits_broadcast(facts):
+        return cells.join(F.broadcast(facts), ["sheet_id", "row_no"])
+    row_numbers = inlined_if_few(facts.select("row_no").distinct())
+    return join_lookup(cells, row_numbers, ["row_no"], ["sheet_id"], "left_semi").join(facts, ["sheet_id", "row_no"])
+
+
 def along_row(is_key_cell: Column, key: Column) -> Column:
     """For every cell, the ``key`` read from the one cell of its row that ``is_key_cell``, such as its date or label."""
     return F.max(F.when(is_key_cell, key)).over(Window.partitionBy("sheet_id", "row_no"))
@@ -109,7 +121,7 @@ def year_columns(cells: DataFrame, headers: DataFrame) -> DataFrame:
     token = F.regexp_substr("val", F.lit(f"(?<!{_WORD_CHARACTER}){YEAR_TOKEN}(?!{_WORD_CHARACTER})"))
     header_rows = headers.withColumn("row_no", F.col("header_row"))
     return (
-        join_lookup(filled(cells), header_rows, ["sheet_id", "row_no"])
+        with_row_facts(filled(cells), header_rows)
         .where("col_no >= first_col")
         .transform(with_required, "token", F.when(~F.lower("val").contains("change"), token))
         .withColumn("year", F.substring("token", 1, 4).cast("int"))
@@ -128,7 +140,7 @@ def to_records(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0,
     cells_in_order = _dense(F.col("entries"), F.col("width"))
     layouts = first_rows.join(widths, "sheet_id")
     if header:
-        headers = _gather_rows(join_lookup(cells, first_rows, ["sheet_id", "row_no"], how="left_semi"))
+        headers = _gather_rows(with_row_facts(cells, first_rows))
         layouts = layouts.join(headers.drop("row_no"), "sheet_id", "left")
         names = F.transform(cells_in_order, lambda name, no: F.coalesce(name, F.format_string("Unnamed: %d", no)))
     else:
@@ -176,10 +188,12 @@ def to_table(records: DataFrame, names: Sequence[str] | None = None) -> DataFram
 
 def profile_columns(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0) -> DataFrame:
     """Per headed column: its ``header_row`` and ``column_name``, whether it ``is_numeric``, and then its bounds."""
-    located = with_sheet_facts(filled(cells), sheets.select("sheet_id", F.lit(skip_rows).alias("header_row")))
-    headers = located.where("row_no = header_row").selectExpr("sheet_id", "col_no", "header_row", "val as column_name")
+    header_rows = sheets.select("sheet_id", F.lit(skip_rows).alias("header_row"))
+    header_cells = with_row_facts(filled(cells), header_rows.withColumnRenamed("header_row", "row_no"))
+    headers = header_cells.selectExpr("sheet_id", "col_no", "row_no as header_row", "val as column_name")
     numeric = (
-        located.where("row_no > header_row")
+        with_sheet_facts(filled(cells), header_rows)
+        .where("row_no > header_row")
         .withColumn("number", to_number(F.col("val")))
         .groupBy("sheet_id", "col_no")
         .agg(

@@ -51,17 +51,17 @@ def has_many_values(rows: DataFrame, name: str) -> bool:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many facts to a lookup with few rows per key, whatever the sizes and however hot a key.
 
     A lookup that passes the size check is broadcast, and the facts do not move. A larger one takes
-    :func:`join_salted`, unless the facts are too few to need it or no key can be hot, which is said by leaving out
-    ``spread_by``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    :func:`join_salted`, unless the facts are too few to need it. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    if not spread_by or input_bytes(facts) < BYTES_PER_TASK:
+    if input_bytes(facts) < BYTES_PER_TASK:
         return facts.join(lookup, list(on), how)
     return join_salted(facts, lookup, on, spread_by, how, ROWS_PER_TASK)
 
@@ -72,8 +72,9 @@ def join_salted(
     """A shuffled join that cuts each hot key into parts of about ``rows_per_task`` facts.
 
     One pre-aggregated pass over the key columns finds the hot keys. Their facts are dealt out by a hash of
-    ``spread_by``, so a retried task deals them the same way, and only their lookup rows are repeated. A key that is
-    not listed as hot is simply joined in one part, so the result never depends on the list.
+    ``spread_by`` and of the input partition, which parts even exact copies and does not depend on row order, so a
+    retried task deals them the same way. Only the hot keys' lookup rows are repeated. A key that is not listed as hot
+    is simply joined in one part, so the result never depends on the list.
     """
     keys = list(on)
     hot_keys = F.broadcast(
@@ -84,7 +85,8 @@ def join_salted(
         .limit(MAX_LISTED_KEYS)
     )
     parts = F.coalesce("_parts", F.lit(1))
-    dealt = facts.join(hot_keys, keys, "left").withColumn("_part", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
+    salted = facts.withColumn("_part", F.hash(*spread_by, F.spark_partition_id()))
+    dealt = salted.join(hot_keys, keys, "left").withColumn("_part", F.pmod("_part", parts))
     repeated = lookup.join(hot_keys, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.drop("_parts").join(repeated.drop("_parts"), [*keys, "_part"], how).drop("_part")
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidewell.functions.dates import year_start
 from tidewell.functions.text import trimmed
 from tidewell.operators import grid
-from tidewell.operators.joins import join_lookup
 from tidewell.operators.reshape import LONG_COLUMNS, name_series
 from tidewell.session import materialized
 from tidewell.sources.collected import Collected
@@ -32,7 +31,7 @@ def collect_farm_income(
     metric_rows = books.cells.where("col_no = 0").groupBy("sheet_id").agg(grid.metric_row(pattern, exclude))
     layouts = books.chosen(sheet).join(grid.find_year_header(books.cells), "sheet_id", "left")
     layouts = materialized(layouts.join(metric_rows, "sheet_id", "left"), "layouts")
-    figures = join_lookup(books.cells, layouts.selectExpr("sheet_id", "metric_row as row_no"), ["sheet_id", "row_no"])
+    figures = grid.with_row_facts(books.cells, layouts.selectExpr("sheet_id", "metric_row as row_no"))
     rows = (
         grid.number_cells(figures)
         .join(grid.year_columns(books.cells, layouts), ["sheet_id", "col_no"])
