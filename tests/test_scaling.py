@@ -119,6 +119,7 @@ def test_number_of_shuffles(plan_of, name, shuffles):
 def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(series_id,POLRATE1D\).*LessThanOrEqual\(date", plan_of("series_slice"))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,2025-03-30\)", plan_of("trailing_month_summary"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(snapshot_at,2025", plan_of("latest_snapshot_read"))
     assert "ReadSchema: struct<symbol:string,date:date>" in plan_of("series_coverage")
 
 

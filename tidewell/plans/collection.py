@@ -124,8 +124,9 @@ class CollectionRun:
     def _save_source(self, source: str) -> Outcome:
         try:
             rows, problems = self.collect(source)
-            save = partial(self.snapshots.save, source, self.snapshot_id, rows)
-            snapshot, _ = side_by_side(self.spark, save, partial(self.report, source, problems))
+            # The snapshot comes last, so that a source that is reported as failed never becomes the latest.
+            self.report(source, problems)
+            snapshot = self.snapshots.save(source, self.snapshot_id, rows)
         except Exception:
             log.exception("Source %s failed; the others go on", source)
             return Outcome("failed")

@@ -89,7 +89,7 @@ class CommittedFolders:
         return written
 
     def committed(self, within: str | None = None) -> list[Written]:
-        """The folders of all complete writes, oldest first."""
+        """The folders of complete writes, oldest first. ``within`` is a value or glob of the first partition column."""
         committed_ids = self._committed_ids()
         return [folder for folder in self._list("*", within) if folder.write_id in committed_ids]
 

@@ -33,8 +33,10 @@ def record_requests(log: DataFrame, output_folder: str) -> None:
         error_kind(F.col("message")).alias("error_kind"),
         F.col("requested_at").cast("date").alias("day"),
     )
-    days = {tuple(row) for row in requests.selectExpr("string(day)").distinct().collect()}
-    seen = [folder for folder in ledger.committed() if folder.partition in days]
+    days = [day for (day,) in requests.selectExpr("string(day)").distinct().collect()]
+    if not days:
+        return
+    seen = ledger.committed(within="{" + ",".join(days) + "}")
     unseen = requests.distinct().join(ledger.read(seen, LEDGER_SCHEMA), "request_id", "left_anti")
     added = ledger.write(unseen.hint("rebalance", "day"))
     counts = (
