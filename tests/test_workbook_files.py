@@ -182,6 +182,7 @@ def test_unreadable_files_are_reported_and_give_no_cells(spark, tmp_path):
         "cut.xls": xls(5000)[:3000],
         "page.xlsx": b"<html>Access Denied</html>",
         "locked.xls": xls(extra=struct.pack("<HH", 0x002F, 0)),
+        "absurd.xlsx": xlsx(f'<row r="{"9" * 30}"><c><v>2</v></c></row>'),
         "breaks late.xlsx": xlsx("<row><c><v>2</v></c></row><row><c><v>junk</v></c></row>"),
     }
     ignored = {"a.xlsx.tmp": good, ".hidden.xlsx": good}

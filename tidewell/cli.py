@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.functions.dates import snapshot_id_at
@@ -175,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidewell").setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
-    except (ValueError, FileNotFoundError, JobFailed) as error:
+    except (ValueError, FileNotFoundError, AnalysisException, JobFailed) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and lists fall back to sorting their whole input once a task has met this many groups; Spark's is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A run over all sources generates several hundred classes, and Spark keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
