@@ -33,7 +33,10 @@ def land(folder, name, records):
     path = Path(table_path(str(folder), name))
     path.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist([dict(zip(schema.names, record, strict=True)) for record in records], schema)
-    pq.write_table(data, path / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    draft = path / f".{uuid.uuid4().hex}.parquet"
+    pq.write_table(data, draft)
+    draft.rename(path / draft.name[1:])
 
 
 def sheet_records(source, *sheets):

@@ -18,14 +18,14 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def dirty_folder(tmp_path_factory):
+def dirty_folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("dirty")
     land_dirty_tables(folder, seed=1)
     return str(folder)
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
+def empty_folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         land(folder, name, [])

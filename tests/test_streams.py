@@ -131,3 +131,18 @@ def test_requests_count_once_across_batches_and_stops(spark, tmp_path):
     forget_last_commit(output)
     run()
     assert_rows(monitor.hourly_counts(spark, str(output)), [("fred", june(2, 23), 3, 2, 1), ("fred", june(9), 1, 0, 0)])
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    output = str(tmp_path / "out")
+    land(tmp_path, "econ_observations", [("A", DAY, 1.0, june(1))])
+    observations = stream_table(spark, str(tmp_path), "econ_observations")
+    query = upserts.upsert_observations(observations, output, every="1 second")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, "econ_observations", [("A", DAY, 2.0, june(2))])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_rows(upserts.current_values(spark, output).read(), [("A", DAY, 2.0, june(2))])

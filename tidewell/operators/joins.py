@@ -102,8 +102,12 @@ def inlined_if_few(keys: DataFrame, max_rows: int = MAX_LISTED_KEYS) -> DataFram
 
 
 def spread_if_small(documents: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to all cores before costly parsing. A large one has splits enough and is not shuffled."""
-    if not documents.isStreaming and input_bytes(documents) < BYTES_PER_TASK:
+    """Deal a small input out to all cores before costly parsing.
+
+    A few tasks' worth of bytes may be a single Parquet row group, which one task would have to parse alone. A larger
+    input has splits enough and is not shuffled.
+    """
+    if input_bytes(documents) < 8 * BYTES_PER_TASK:
         return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, key)
     return documents
 

@@ -10,6 +10,7 @@ from tidewell.functions.delimited import position_of
 from tidewell.functions.numbers import to_number
 from tidewell.functions.text import contains_any
 from tidewell.operators.columns import with_required
+from tidewell.operators.joins import spread_if_small
 from tidewell.sources.catalog import select_planned, skipped_entries
 from tidewell.sources.collected import Collected, problems_of
 
@@ -61,7 +62,7 @@ def energy_records(located: DataFrame) -> DataFrame:
 
 def collect_energy_series(plan: DataFrame, responses: DataFrame) -> Collected:
     """The records of every planned series within its own range. All responses count and repeats stay."""
-    located = locate_columns(responses)
+    located = locate_columns(spread_if_small(responses, "response_id"))
     problem = (
         F.when(F.isnull("header"), "no_header")
         .when(F.isnull("date_col"), "no_date_column")
@@ -69,5 +70,5 @@ def collect_energy_series(plan: DataFrame, responses: DataFrame) -> Collected:
         .when(F.isnull("records") | (F.size("records") == 0), "no_records")
     )
     rows = select_planned(energy_records(located).drop("fetched_at"), plan, SOURCE, "series_id")
-    unusable = problems_of(located, "response", "response_id", problem)
+    unusable = problems_of(locate_columns(responses), "response", "response_id", problem)
     return Collected(rows, skipped_entries(plan, SOURCE).union(unusable))

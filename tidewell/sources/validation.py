@@ -9,6 +9,7 @@ from tidewell.functions.dates import is_date
 from tidewell.functions.delimited import field_text, position_of, raw_fields
 from tidewell.functions.numbers import is_number
 from tidewell.operators.columns import is_filled, numeric_columns
+from tidewell.operators.joins import spread_if_small
 from tidewell.session import literal_table
 from tidewell.sources.landed import with_header
 
@@ -61,7 +62,7 @@ def validate_files(files: DataFrame) -> DataFrame:
 
     text, check = F.col("text"), F.col("check")
     counts = (
-        with_header(files.withColumn("source", F.lower("source")))
+        with_header(spread_if_small(files, "drop_id").withColumn("source", F.lower("source")))
         .join(F.broadcast(rules), "source", "left")
         .select(
             "drop_id",
