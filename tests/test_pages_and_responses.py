@@ -37,6 +37,16 @@ def test_volume_rows_pair_in_every_combination(spark):
     assert volume.collect_options_volume(captured, AS_OF, first_month=date(2024, 3, 1)).rows.isEmpty()
 
 
+def test_cells_keep_their_places_among_other_markup(spark):
+    page = (
+        '<p>Intro</p><table title="a > b"><caption>Volume</caption><thead><tr></tr></thead>\n'
+        '<tbody><tr class="x"><th>A&nbsp;b</th> <td colspan="2"></td><td><i>1</i>,000</td></tr></tbody></table>'
+        "<p>Between</p><table><tr><td>cut short"
+    )
+    cells = volume.table_cells(table(spark, "volume_pages", [(1, 2024, 2, FETCHED, page)])).drop("page_id")
+    assert_rows(cells, [(0, 1, 0, "A b"), (0, 1, 1, None), (0, 1, 2, "1,000"), (1, 0, 0, "cut short")])
+
+
 class LinkReader(HTMLParser):
     """Collects ``[href, text]`` of every link with a real parser."""
 

@@ -39,14 +39,19 @@ def _with_steps(points: DataFrame) -> DataFrame:
 
 
 def learn_weights(points: DataFrame) -> list[float]:
-    """The weight of each lag. Spark sums the normal equations; only that one row of sums is collected."""
-    pairs = [(row, col) for row in LAGS for col in range(row + 1)]
-    examples = _with_steps(points).where(is_finite(F.col("unit")))
-    sums = examples.selectExpr(*(f"sum(step_{row} * step_{col})" for row, col in pairs)).first()
-    products = np.zeros((len(LAGS) + 1, len(LAGS) + 1))
-    for (row, col), total in zip(pairs, sums):
-        products[row, col] = products[col, row] = total or 0.0
-    weights = np.linalg.solve(products[1:, 1:] + RIDGE * np.eye(len(LAGS)), products[1:, 0])
+    """The weight of each lag. Spark sums the normal equations, and only their one row per lag is collected."""
+    steps = [f"step_{lag}" for lag in (0, *LAGS)]
+    predictors = F.when(is_finite(F.col("unit")), F.array(*steps[1:]))
+    equations = (
+        _with_steps(points)
+        .select(*steps, F.posexplode(predictors).alias("position", "predictor"))
+        .groupBy("position")
+        .agg(*(F.expr(f"sum(predictor * {step})") for step in steps))
+    )
+    products = np.zeros((len(LAGS), len(steps)))
+    for position, *sums in equations.collect():
+        products[position] = sums
+    weights = np.linalg.solve(products[:, 1:] + RIDGE * np.eye(len(LAGS)), products[:, 0])
     # Rounding hides the order in which tasks added up the sums, so the same history gives the same model.
     return weights.round(6).tolist()
 

@@ -40,6 +40,5 @@ def group_renamed_series(points: DataFrame, length: int = 12, min_distinct: int
     links = join_lookup(stretches, shared, fingerprint, spread_by=["series_id"]).select("series_id", "first_series")
     members = connected_components(links).toDF("series_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_lookup(members, sizes, ["group_id"], spread_by=["series_id"]).select(
-        "series_id", "group_id", "group_size"
-    )
+    sized = join_lookup(members, sizes, ["group_id"], spread_by=["series_id"])
+    return sized.select("series_id", "group_id", "group_size")

@@ -79,7 +79,7 @@ def summarize_recent(points: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def judge_staleness(points: DataFrame, as_of: date, patience: int = 3) -> DataFrame:
+def flag_stale(points: DataFrame, as_of: date, patience: int = 3) -> DataFrame:
     """Whether a series has been silent for more than ``patience`` times its usual (lower median) gap between dates."""
     previous = F.lag("date").over(Window.partitionBy("series_id").orderBy("date"))
     return (

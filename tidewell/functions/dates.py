@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewell.functions.numbers import to_number
+from tidewell.functions.numbers import is_number
 from tidewell.functions.text import matches, matches_trimmed, trimmed
 
 # Spreadsheets count days after this origin; the last serial is 9999-12-31.
@@ -25,6 +25,10 @@ _CLOCK = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 _A_MONDAY = date(1970, 1, 5)
 
 
+def _dashed(text: Column) -> Column:
+    return F.replace(text, F.lit("/"), F.lit("-"))
+
+
 def iso_date(text: Column) -> Column:
     """Untrimmed ``Y-M-D`` text as a date; month and day have one or two digits."""
     return F.when(matches(text, f"{_YEAR}-{_PART}-{_PART}"), text.try_cast("date"))
@@ -32,7 +36,7 @@ def iso_date(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """The first valid reading of trimmed text as ``Y-M-D``, ``Y/M/D``, ``M/D/Y``, ``D/M/Y`` or ``Y-M-D H:M:S``."""
-    dashed = F.translate(trimmed(text), "/", "-")
+    dashed = _dashed(trimmed(text))
     year_last = f"({_PART})-({_PART})-({_YEAR})"
     month_first, day_first = (F.regexp_replace(dashed, year_last, order) for order in ("$3-$1-$2", "$3-$2-$1"))
     # A first part up to 12 that fails as a month cannot succeed as a day, because the second part is then no month.
@@ -57,7 +61,7 @@ def serial_date(number: Column) -> Column:
 
 def sheet_date(text: Column) -> Column:
     """A spreadsheet cell as a date, whether it holds date text or a serial."""
-    return F.coalesce(parse_date(text), serial_date(to_number(text)))
+    return F.when(is_number(text), serial_date(text.try_cast("double"))).otherwise(parse_date(text))
 
 
 def period_start(text: Column) -> Column:
@@ -77,7 +81,7 @@ def month_end_of(year: Column, month: Column) -> Column:
 
 def month_day(text: Column, year: Column) -> Column:
     """``M/D`` text as a day of ``year``."""
-    return iso_date(F.when(matches(text, f"{_PART}/{_PART}"), F.concat_ws("-", year, F.translate(text, "/", "-"))))
+    return iso_date(F.when(matches(text, f"{_PART}/{_PART}"), F.concat_ws("-", year, _dashed(text))))
 
 
 def year_start(year: Column) -> Column:

@@ -39,6 +39,15 @@ def contents(html: Column, tag: str) -> Column:
     return F.regexp_extract_all(html, F.lit(_element_pattern(tag)), 1)
 
 
+def sections(html: Column, tag: str) -> Column:
+    """The markup cut after every ``tag`` element, so that each piece ends with one.
+
+    This is several times faster than :func:`contents`. It serves for tables and rows, whose cells cannot occur in
+    the markup before them.
+    """
+    return F.filter(F.split(html, f"</{tag}>"), lambda piece: piece.contains(f"<{tag}"))
+
+
 def raw_attribute(element: Column, name: str) -> Column:
     """The undecoded attribute of an element's opening tag that has exactly this name; null if it has none."""
     pattern = rf'\A<(?:"[^"]*+"|[^\s>"]++|\s(?!{name}[\s=>/]))*+\s{name}(?:\s*=\s*"([^"]*+)")?'

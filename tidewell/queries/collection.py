@@ -9,7 +9,7 @@ from tidewell.operators.profiles import newest_first
 from tidewell.operators.reshape import combine_sources, union_tables
 from tidewell.plans.collection import WORKBOOK_COLLECTORS, CollectionRun, entry_summary, run_collection
 from tidewell.plans.loading import run_combine, run_load
-from tidewell.queries.settings import AS_OF, RUN_STAMP
+from tidewell.queries.settings import AS_OF, RUN_STAMP, TYPED_SOURCES
 from tidewell.session import work_folder
 from tidewell.sources.collected import Collected
 from tidewell.sources.farm import collect_farm_income
@@ -97,9 +97,7 @@ def raw_collection_run(spark: SparkSession, folder: str, sources: str | None = N
     return run_collection(_run(spark, folder, sources=parse_sources(sources)))
 
 
-def collection_selected_sources(
-    spark: SparkSession, folder: str, sources: str | None = " Yahoo,FRED , nosuch"
-) -> DataFrame:
+def collection_selected_sources(spark: SparkSession, folder: str, sources: str | None = TYPED_SOURCES) -> DataFrame:
     """Collect only the listed sources, and count the catalog entries that succeeded and failed."""
     run = _run(spark, folder, sources=parse_sources(sources))
     return entry_summary(run, run_collection(run))

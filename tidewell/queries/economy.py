@@ -59,7 +59,7 @@ def trailing_month_summary(spark: SparkSession, folder: str, as_of: date = AS_OF
 
 def stale_series(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each series' usual spacing, and whether it has stopped updating."""
-    return series.judge_staleness(_points(spark, folder), as_of)
+    return series.flag_stale(_points(spark, folder), as_of)
 
 
 def month_end_panel(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -7,3 +7,6 @@ RUN_STAMP = datetime(2025, 7, 4, 6)
 
 POLICY_RATE = "POLRATE1D"
 MARKET_INDEX = "^BROADMKT"
+
+# A list of sources as someone might type it. Case, padding and unknown names do not matter.
+TYPED_SOURCES = " Yahoo,FRED , nosuch"

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import month_day
-from tidewell.functions.markup import contents, plain_text, visible_text, without_hidden
+from tidewell.functions.markup import contents, plain_text, sections, visible_text, without_hidden
 from tidewell.functions.numbers import to_number
-from tidewell.functions.text import empty_to_null, evaluated_once, matches, trimmed
+from tidewell.functions.text import empty_to_null, evaluated_once, matches, matches_trimmed, trimmed
+from tidewell.operators.columns import with_required
 from tidewell.operators.joins import spread_if_small
 from tidewell.operators.reshape import LONG_COLUMNS
 from tidewell.sources.collected import Collected, problems_of
@@ -45,15 +46,17 @@ class Capture(NamedTuple):
 
 
 def _tables(count: int) -> Column:
-    return F.slice(contents(without_hidden(F.col("html")), "table"), 1, count)
+    return F.slice(sections(without_hidden(F.col("html")), "table"), 1, count)
 
 
 def _cell_texts(row: Column, count: int) -> Column:
-    return F.transform(F.slice(contents(row, "t[dh]"), 1, count), lambda cell: trimmed(plain_text(cell)))
+    return F.transform(F.slice(contents(row, "t[dh]"), 1, count), plain_text)
 
 
-def _row_texts(table: Column) -> Column:
-    return F.transform(contents(table, "tr"), lambda row: _cell_texts(row, 1 + len(OPTIONS_METRICS)))
+def _labelled_rows(table: Column) -> Column:
+    """A table's rows, each with its untrimmed ``cells`` and the trimmed first one as its ``label``."""
+    rows = F.transform(sections(table, "tr"), lambda row: _cell_texts(row, 1 + len(OPTIONS_METRICS)))
+    return F.transform(rows, lambda cells: F.struct(trimmed(F.get(cells, 0)).alias("label"), cells.alias("cells")))
 
 
 def _month_number(day: date) -> int:
@@ -73,7 +76,7 @@ def table_cells(pages: DataFrame, max_tables: int = 2) -> DataFrame:
     return (
         spread_if_small(pages, "page_id")
         .select("page_id", F.posexplode(_tables(max_tables)).alias("table_no", "table"))
-        .select("page_id", "table_no", F.posexplode(contents(F.col("table"), "tr")).alias("row_no", "row"))
+        .select("page_id", "table_no", F.posexplode(sections(F.col("table"), "tr")).alias("row_no", "row"))
         .select("page_id", "table_no", "row_no", F.posexplode(contents(F.col("row"), "t[dh]")).alias("col_no", "val"))
         .withColumn("val", empty_to_null(visible_text(F.col("val"))))
     )
@@ -87,19 +90,18 @@ def daily_volumes(pages: DataFrame) -> DataFrame:
     """
 
     def pair_up(label: Column) -> Column:
-        options, futures = (F.filter(F.get("tables", no), lambda row: F.get(row, 0) == label) for no in (0, 1))
+        options, futures = (F.filter(F.get("tables", no), lambda row: row["label"] == label) for no in (0, 1))
         return F.struct(label.alias("label"), options.alias("options"), futures.alias("futures"))
 
-    labels = F.array_distinct(F.transform(F.flatten("tables"), lambda row: F.get(row, 0)))
+    labels = F.array_distinct(F.transform(F.flatten("tables"), lambda row: row["label"]))
     days = F.transform(F.filter(labels, lambda label: matches(label, DAY_LABEL)), pair_up)
-    figures = [f"get(options, {no}) as {metric}" for no, metric in enumerate(OPTIONS_METRICS, 1)]
-    figures += [f"get(futures, {no}) as {metric}" for no, metric in enumerate(FUTURES_METRICS, 1)]
+    figures = [f"get(options.cells, {no}) as {metric}" for no, metric in enumerate(OPTIONS_METRICS, 1)]
+    figures += [f"get(futures.cells, {no}) as {metric}" for no, metric in enumerate(FUTURES_METRICS, 1)]
     return (
         spread_if_small(pages, "page_id")
-        .select(*PAGE, F.transform(_tables(2), _row_texts).alias("tables"))
+        .select(*PAGE, F.transform(_tables(2), _labelled_rows).alias("tables"))
         .select(*PAGE, F.inline(F.when(F.size("tables") == 2, days)))
-        .withColumn("date", month_day(F.col("label"), F.col("report_year")))
-        .where("date is not null")
+        .transform(with_required, "date", month_day(F.col("label"), F.col("report_year")))
         .withColumn("options", F.explode_outer("options"))
         .withColumn("futures", F.explode_outer("futures"))
         .selectExpr(*PAGE, "date", *figures)
@@ -113,16 +115,16 @@ def page_problem() -> Column:
     """Why a page gives no rows, or null if it gives some. Reading stops at the first real day."""
 
     def is_daily(row: Column) -> Column:
-        return F.exists(_cell_texts(row, 1), lambda label: month_day(label, F.col("report_year")).isNotNull())
+        return F.exists(_cell_texts(row, 1), lambda cell: month_day(trimmed(cell), F.col("report_year")).isNotNull())
 
-    def judge(tables: Column) -> Column:
+    def problem_with(tables: Column) -> Column:
         return (
             F.when(tables.isNull(), "no_html")
             .when(F.size(tables) < 2, "too_few_tables")
-            .when(~F.exists(tables, lambda table: F.exists(contents(table, "tr"), is_daily)), "no_daily_rows")
+            .when(~F.exists(tables, lambda table: F.exists(sections(table, "tr"), is_daily)), "no_daily_rows")
         )
 
-    return evaluated_once(_tables(2), judge)
+    return evaluated_once(_tables(2), problem_with)
 
 
 def collect_options_volume(pages: DataFrame, last_month: date, first_month: date = FIRST_MONTH) -> Collected:
@@ -162,16 +164,16 @@ def check_totals(pages: DataFrame) -> DataFrame:
     """Per page with a total row and per figure column of its first table: whether the days add up to that total."""
 
     def figure(row: Column) -> Column:
-        digits = F.replace(F.get(row, "col_no"), F.lit(","))
-        return F.when(matches(digits, "[0-9]{1,15}"), digits.try_cast("bigint"))
+        cell = F.get(row["cells"], "col_no")
+        return F.when(matches_trimmed(cell, "(?:,*+[0-9]){1,15},*+"), F.replace(cell, F.lit(",")).try_cast("bigint"))
 
-    total = F.get(F.filter("rows", lambda row: F.get(row, 0) == TOTAL_LABEL), 0)
-    days = F.filter("rows", lambda row: matches(F.get(row, 0), DAY_LABEL))
+    total = F.get(F.filter("rows", lambda row: row["label"] == TOTAL_LABEL), 0)
+    days = F.filter("rows", lambda row: matches(row["label"], DAY_LABEL))
     col_nos = F.when(F.isnotnull("total"), F.sequence(F.lit(1), F.lit(len(OPTIONS_METRICS))))
     daily_sum = F.aggregate("days", F.lit(0).cast("bigint"), lambda so_far, row: so_far + F.zeroifnull(figure(row)))
     return (
         spread_if_small(pages, "page_id")
-        .select("page_id", _row_texts(F.get(_tables(1), 0)).alias("rows"))
+        .select("page_id", _labelled_rows(F.get(_tables(1), 0)).alias("rows"))
         .select("page_id", total.alias("total"), days.alias("days"))
         .withColumn("col_no", F.explode(col_nos))
         .select("page_id", "col_no", daily_sum.alias("daily_sum"), figure(F.col("total")).alias("stated_total"))
