@@ -5,7 +5,8 @@ dictionary, and the one that makes it smallest names its language. The dictionar
 is one pass over the texts without a shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,12 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 # A text is compressed in blocks of this many bytes; in one stream its own past would soon outweigh any dictionary.
 BLOCK_BYTES = 4096
-# A lead of fewer bytes than this is measured again with the slow search for matches.
+# A lead of fewer bytes than this is measured again, more finely.
 CLOSE_CALL_BYTES = 16
 QUICK_SEARCH = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 4, "hash_log": 16, "chain_log": 16}
-SLOW_SEARCH = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "hash_log": 17, "chain_log": 18, "search_log": 6}
+FINE_SEARCH = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "hash_log": 17, "chain_log": 20, "search_log": 6}
+# The dictionaries are indexed anew for so many bytes of text.
+BATCH_BYTES = 64 << 20
 
 _ONLY_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 _VERDICT = "struct<lang_pred: string, score: double, margin: double, rejected: boolean>"
@@ -63,15 +66,16 @@ def language_of(text: Column, dictionaries: Mapping[str, bytes], min_margin: flo
     names = np.array([*dictionaries, UNDETERMINED], object)
 
     def judge(texts: pa.Array) -> pa.Array:
-        quick, slow = (_compressors(dictionaries, search) for search in (QUICK_SEARCH, SLOW_SEARCH))
+        quick = _compressors(dictionaries.values(), QUICK_SEARCH)
+        fine = _compressors(map(_widened, dictionaries.values()), FINE_SEARCH)
         best, score, margin = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         for row, content in enumerate(texts.cast(pa.large_binary()).to_pylist()):
             if content is not None and dictionaries:
-                best[row], score[row], margin[row] = _choose(_folded(content), quick, slow)
+                best[row], score[row], margin[row] = _choose(_folded(content), quick, fine)
         fields = [pa.array(names[best], pa.string()), score, margin, (best < 0) | (margin < min_margin)]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "margin", "rejected"])
 
-    return sliced_udf(judge, _VERDICT)(F.when(_has_letter(text), text))
+    return sliced_udf(judge, _VERDICT, BATCH_BYTES)(F.when(_has_letter(text), text))
 
 
 def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
@@ -90,9 +94,14 @@ def _folded(content: bytes) -> bytes:
     return b" " + b" ".join(words) + b" "
 
 
-def _compressors(dictionaries: Mapping[str, bytes], search: Mapping[str, int]) -> list[zstandard.ZstdCompressor]:
+def _widened(content: bytes) -> bytes:
+    """Each byte as two. A match of two letters then pays, and even a single word is no longer stored as it is."""
+    return (np.frombuffer(content, np.uint8).astype("<u2") * np.uint16(0x9E37)).tobytes()
+
+
+def _compressors(dictionaries: Iterable[bytes], search: Mapping[str, int]) -> list[zstandard.ZstdCompressor]:
     compressors = []
-    for content in dictionaries.values():
+    for content in dictionaries:
         window = (len(content) + BLOCK_BYTES).bit_length()
         settings = zstandard.ZstdCompressionParameters(window_log=window, target_length=32, **search)
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
@@ -101,12 +110,18 @@ def _compressors(dictionaries: Mapping[str, bytes], search: Mapping[str, int]) -
     return compressors
 
 
-def _choose(content: bytes, *searches: list[zstandard.ZstdCompressor]) -> tuple[int, float, float]:
-    """The best dictionary's position, score and margin, by the first search that gives a clear lead or the last."""
+def _sizes(content: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[float]:
+    """The compressed sizes in bytes, without the unused bits of each frame's last byte."""
     blocks = [content[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES)]
-    for compressors in searches:
-        sizes = [sum(len(compressor.compress(block)) for block in blocks) for compressor in compressors]
-        least, runner_up = sorted([*sizes, float("inf")])[:2]
-        if runner_up - least >= CLOSE_CALL_BYTES:
-            break
+    frames = (map(compressor.compress, blocks) for compressor in compressors)
+    return [sum(len(frame) - 1 + frame[-1].bit_length() / 8 for frame in own) for own in frames]
+
+
+def _choose(content: bytes, quick: list, fine: list) -> tuple[int, float, float]:
+    """The best dictionary's position, its score and its margin."""
+    sizes = _sizes(content, quick)
+    if sum(size < min(sizes) + CLOSE_CALL_BYTES for size in sizes) > 1:
+        without_stutters = _folded(b" ".join(word for word, _ in groupby(content.split())))
+        sizes = _sizes(_widened(without_stutters), fine)
+    least, runner_up = sorted([*sizes, float("inf")])[:2]
     return sizes.index(least), 1 / sum(0.5 ** (size - least) for size in sizes), 1 - least / runner_up
