@@ -139,6 +139,7 @@ def test_entities_are_decoded_once(spark):
     texts = [
         "a &amp;lt; b", "&eacute;&euro;&apos;&quot;&nbsp;", "&#65;&#x1F600;&#X41;", "R&D && more &", "&nosuch; #65;", ""
     ]
+    texts += ["&lpar;&AMP;&NotEqualTilde;&comma;&colon;&NewLine;", "&#150;&#x80;&#129;"]
     check(spark, markup.decode_entities, {text: html.unescape(text) for text in texts})
     check(
         spark,
@@ -216,6 +217,8 @@ def test_file_names_from_addresses(spark):
         urls.percent_decode,
         {"r%C3%a9+%2F%25": "ré+/%", "100%_a%2": "100%_a%2", "%%41%E9%": "%A%E9%", "%2541": "%41"},
     )
+    not_utf8 = ["%C0%80", "%ED%A0%80", "%E0%9F%BF", "%F0%8F%BF%BF", "%F4%90%80%80"]
+    check(spark, urls.percent_decode, {text: text for text in not_utf8} | {"%ED%9F%BF%F0%9F%98%80": "\ud7ff😀"})
     names = {
         "//h.example/a%20b.XLS?x=c.d#e": "a b.XLS", "https://h.example": "downloaded_file", "a.b/": "downloaded_file"
     }

@@ -47,6 +47,51 @@ def test_cells_keep_their_places_among_other_markup(spark):
     assert_rows(cells, [(0, 1, 0, "A b"), (0, 1, 1, None), (0, 1, 2, "1,000"), (1, 0, 0, "cut short")])
 
 
+class TableReader(HTMLParser):
+    """Collects the text of every cell of every row of every table with a real parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.tables, self.inside = [], False
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table":
+            self.tables.append([])
+        elif tag == "tr":
+            self.tables[-1].append([])
+        elif tag in ("td", "th"):
+            self.tables[-1][-1].append("")
+            self.inside = True
+
+    def handle_endtag(self, tag):
+        self.inside &= tag not in ("td", "th")
+
+    def handle_data(self, data):
+        if self.inside:
+            self.tables[-1][-1][-1] += data
+
+
+def test_tables_against_a_real_parser(spark, sample_folder):
+    one = html_tables([["2/1", "1"]])
+    odd = [
+        f"{one}<table-note>Revised</table-note>",
+        f'<p title="<!--">{one}<script-note></script-note>{one}<!-- {one} -->',
+        "<table><tr><td>&lpar;1&#150;2&rpar; 1 < 2</td></tr><track></table><script>a < b</script>",
+    ]
+    built = table(spark, "volume_pages", [(-number, 2024, 2, FETCHED, page) for number, page in enumerate(odd, 1)])
+    pages = read_table(spark, sample_folder, "volume_pages").union(built)
+    expected = [
+        (page_id, table_no, row_no, col_no, " ".join(text.split()) or None)
+        for page_id, *_, page in rows(pages)
+        for table_no, grid in enumerate(TableReader(page or "").tables[:2])
+        for row_no, row in enumerate(grid)
+        for col_no, text in enumerate(row)
+    ]
+    assert_rows(volume.table_cells(pages), expected)
+    assert_rows(volume.daily_volumes(built).select("page_id"), [(-2,)] * 7)
+
+
 class LinkReader(HTMLParser):
     """Collects ``[href, text]`` of every link with a real parser."""
 
@@ -93,6 +138,7 @@ def test_download_links_against_a_real_parser(spark, sample_folder):
         ("usda", f'<a>{farm}</a><a href="a.XLSX">{farm}</a><a title="a > b" href="../x/a%2Fb+c%.xls">{farm}</a>'),
         ("finra", '<!-- <a href="old.xlsx">Download the data</a> --><a href="?v=1&amp;w=2">download THE data</a>'),
         ("finra", '<a href="">Download the data</a>'),
+        ("finra", '<p title="<!--" class="<script>"><a href="new.xlsx">Download the data</a><!-- end -->'),
         ("baker", '<a href="a.xlsb">north america rotary rig count (2024)</a>'),
         ("baker", None),
         ("other", '<a href="a.xlsx">Download the data</a>'),

@@ -4,7 +4,7 @@ Pages are expected as a browser writes them out: lower-case tags, closed element
 Repetitions in the patterns are possessive, so a long page neither backtracks nor exhausts the stack.
 """
 
-from html.entities import name2codepoint
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +14,21 @@ from tidewell.functions.text import contains_any, evaluated_once
 # The rest of a tag after its name; a quoted attribute may hold ">".
 _TAG_REST = r'(?:[^>"]++|"[^"]*+")*+>'
 _ANY_TAG = f"<[a-zA-Z/!]{_TAG_REST}"
-_HIDDEN = r"(?s)<(?:!--.*?(?:-->|\z)|script(?=[\s>]).*?(?:</script\s*>|\z))"
+# Text and whole tags up to the next comment or script, and that comment or script.
+_SHOWN = rf"(?:[^<]++|<(?!!--|script[\s>])(?:[a-zA-Z]{_TAG_REST})?+)*+"
+_HIDDEN = r"<(?:!--.*?(?:-->|\z)|script.*?(?:</script\s*>|\z))"
 
 _ENTITY_OR_TEXT = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[a-zA-Z][a-zA-Z0-9]*+);|&|[^&]++"
-_NAMED_ENTITIES = {"apos": ord("'"), **name2codepoint}
+# Spark searches a map from its start, so the long-established names come first.
+_NAMED_ENTITIES = {f"&{name}": html5[name] for name in (*(f"{old};" for old in name2codepoint), *html5) if ";" in name}
+# HTML reads the numbers of these control characters as bytes of Windows-1252, where that encoding has them.
+_WINDOWS_CHARACTERS = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)}
 
 
 def without_hidden(html: Column) -> Column:
     """A page without its comments and scripts, which hold no elements."""
-    return F.when(contains_any(html, ("<!--", "<script")), F.regexp_replace(html, _HIDDEN, "")).otherwise(html)
+    shown = F.regexp_replace(html, rf"(?s)\G({_SHOWN})(?:{_HIDDEN}|\z)", "$1")
+    return F.when(contains_any(html, ("<!--", "<script")), shown).otherwise(html)
 
 
 def _element_pattern(tag: str) -> str:
@@ -45,7 +51,7 @@ def sections(html: Column, tag: str) -> Column:
     This is several times faster than :func:`contents`. It serves for tables and rows, whose cells cannot occur in
     the markup before them.
     """
-    return F.filter(F.split(html, f"</{tag}>"), lambda piece: piece.contains(f"<{tag}"))
+    return F.filter(F.split(html, f"</{tag}>"), lambda piece: piece.contains(f"<{tag}>") | piece.rlike(rf"<{tag}\s"))
 
 
 def raw_attribute(element: Column, name: str) -> Column:
@@ -66,22 +72,22 @@ def character(code_point: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Replace numeric and HTML 4 named entities once; unknown ones stay as they are written."""
+    """Replace numeric and named entities once; unknown ones stay as they are written."""
     return _decoded_part(text, text)
 
 
 def _decoded_part(markup: Column, part: Column) -> Column:
     """Decode ``part``, which is cut from ``markup``. Most markup has no ampersand and skips the decoder."""
-    by_name = F.str_to_map(F.lit(",".join(f"&{name};:{code}" for name, code in _NAMED_ENTITIES.items())))
+    listed = "\0".join(f"{name}\1{text}" for name, text in _NAMED_ENTITIES.items())
+    by_name = F.str_to_map(F.lit(listed), F.lit("\0"), F.lit("\1"))
 
     def decode(piece: Column) -> Column:
         digits = F.btrim(piece, F.lit("&#xX;"))
-        code_point = (
-            F.when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10))
-            .when(piece.startswith("&#"), digits)
-            .when(piece.startswith("&"), F.try_element_at(by_name, piece))
-        )
-        return F.coalesce(evaluated_once(code_point.try_cast("int"), character), piece)
+        code_point = F.when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+        numbered = evaluated_once(code_point, character)
+        numbered = F.translate(numbered, "".join(_WINDOWS_CHARACTERS), "".join(_WINDOWS_CHARACTERS.values()))
+        known = F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), F.try_element_at(by_name, piece))
+        return F.coalesce(known, piece)
 
     decoded = F.array_join(F.transform(F.regexp_extract_all(part, F.lit(_ENTITY_OR_TEXT), 0), decode), "")
     return F.when(markup.contains("&"), decoded).otherwise(part)
