@@ -206,9 +206,17 @@ def test_series_that_move_together_load_together(spark):
     points += monthly("flat", [0] * 48) + monthly("short", [1, 2]) + [("with 1", month(0) - timedelta(40), 100.0)]
     pulls = table(spark, "econ_observations", [(*point, datetime(2025, 6, 2)) for point in points])
     model = factors.fit_factors(factors.monthly_scores(month_values(pulls)), count=1)
-    assert_rows(model.loadings.where("explained_share is null"), [("flat", None, 1, 0.0), ("short", None, 1, 0.0)])
+    assert_rows(model.loadings.where("explained_share is null"), [("flat", None, 1, None), ("short", None, 1, None)])
     by_sign = defaultdict(set)
     for series_id, explained_share, _, loading in rows(model.loadings.dropna()):
         by_sign[loading > 0].add(series_id)
         assert explained_share > 0.9
     assert sorted(by_sign.values(), key=len) == [{"against"}, {f"with {n}" for n in range(1, 9)}]
+
+
+def test_models_that_fall_short_say_so(spark, caplog):
+    scores = literal_table(spark, [("A", 24_000, 1.0)], "series_id string, month_no int, score double")
+    factors.fit_factors(scores, count=1, max_passes=1)
+    closes = monthly("calm", [7] * 25) + monthly("wild", [1, 2] * 13)
+    cluster_symbols(literal_table(spark, closes, CLOSE_SCHEMA))
+    assert "not settled after 1 passes" in caplog.text and "Only 2 of 5 clusters" in caplog.text

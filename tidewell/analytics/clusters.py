@@ -1,5 +1,7 @@
 """Grouping market symbols by how their prices behave."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from tidewell.analytics.markets import close_ratios
 from tidewell.session import materialized
 
+log = logging.getLogger(__name__)
+
 TRAITS = ("mean_return", "volatility")
 
 # Seeding passes for successive tries. A few far-off symbols can use up the first passes and leave a cluster empty.
@@ -45,6 +49,7 @@ def _fit(positioned: DataFrame, clusters: int, seed: int) -> KMeansModel:
     for passes in SEEDING_PASSES:
         means = KMeans(k=clusters, seed=seed, initSteps=passes, maxIter=200, predictionCol="cluster_no")
         model = means.fit(positioned)
-        if all(model.summary.clusterSizes):
-            break
+        if sum(map(bool, model.summary.clusterSizes)) == clusters:
+            return model
+    log.warning("Only %d of %d clusters have symbols", sum(map(bool, model.summary.clusterSizes)), clusters)
     return model

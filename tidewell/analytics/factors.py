@@ -6,6 +6,7 @@ task solves the loadings of its own series and adds up normal equations per mont
 collected, and their size depends on the calendar, not on the number of series.
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from tidewell.functions.dates import month_index
 from tidewell.functions.numbers import nan_to_null
 from tidewell.session import literal_table, materialized, ship_with_tasks
 
+log = logging.getLogger(__name__)
+
 MIN_CHANGES = 3
 MAX_SCORE = 4.0
 RIDGE = 2.0
@@ -31,7 +34,7 @@ class FactorModel(NamedTuple):
 
     Factors are uncorrelated, have a mean square of one and are numbered from 1 by strength. ``explained_share`` is the
     part of a series' variance that all factors together account for. A series without scores has no such share, and
-    its loadings are zero.
+    its loadings are null.
     """
 
     factors: DataFrame
@@ -45,26 +48,27 @@ class FactorModel(NamedTuple):
         return both.select("kind", "factor_no", "month_start", "series_id", "value", "explained_share")
 
 
-def monthly_scores(months: DataFrame) -> DataFrame:
+def monthly_scores(months: DataFrame, min_changes: int = MIN_CHANGES, max_score: float = MAX_SCORE) -> DataFrame:
     """``series_id, month_no, score``: each change since the series' previous month with data, standardized and capped.
 
     Changes are relative to the size of the values, so that a growing series weighs the same early and late. The score
-    is null in a series' first month, and throughout a series that is too short or whose change never varies.
+    is null in a series' first month, and throughout a series that has fewer than ``min_changes`` or whose change never
+    varies. A ``max_score`` of infinity caps nothing.
     """
     series = Window.partitionBy("series_id")
     value, before, change = F.col("value"), F.lag("value").over(series.orderBy("month_start")), F.col("change")
     relative_change = F.when(value == before, 0.0).otherwise((value - before) / (F.abs(value) + F.abs(before)))
     score = F.try_divide(change - F.avg(change).over(series), F.stddev_pop(change).over(series))
-    capped = F.signum("score") * F.least(F.abs("score"), F.lit(MAX_SCORE))
+    capped = F.signum("score") * F.least(F.abs("score"), F.lit(max_score))
     return (
         months.withColumn("change", nan_to_null(relative_change))
-        .withColumn("score", F.when(F.count(change).over(series) >= MIN_CHANGES, score))
+        .withColumn("score", F.when(F.count(change).over(series) >= min_changes, score))
         .select("series_id", month_index(F.col("month_start")).alias("month_no"), capped.alias("score"))
     )
 
 
-def fit_factors(scores: DataFrame, count: int = 3, seed: int = 1) -> FactorModel:
-    """Fit ``count`` factors to :func:`monthly_scores`."""
+def fit_factors(scores: DataFrame, count: int = 3, seed: int = 1, max_passes: int = MAX_PASSES) -> FactorModel:
+    """Fit ``count`` factors to :func:`monthly_scores`, with a warning if ``max_passes`` do not settle them."""
     ship_with_tasks(__name__)
     scored = F.when(F.isnotnull("score"), F.struct("month_no", "score"))
     history = F.sort_array(F.collect_list(scored)).alias("history")
@@ -72,14 +76,7 @@ def fit_factors(scores: DataFrame, count: int = 3, seed: int = 1) -> FactorModel
     months = np.sort(histories.selectExpr("explode(history.month_no)").distinct().toArrow().column(0).to_numpy())
 
     factors = np.random.default_rng(seed).standard_normal((len(months), count))
-    explained = -np.inf
-    for _ in range(MAX_PASSES if len(months) else 0):
-        explained_before = explained
-        factors, explained = _improve_factors(histories, months, factors)
-        if abs(explained - explained_before) < TOLERANCE:
-            break
-
-    factors = _rotated(factors)
+    factors = _rotated(_settled(histories, months, factors, max_passes) if len(months) else factors)
     sizes = np.linalg.norm(factors, axis=0) / np.sqrt(max(len(months), 1))
     return FactorModel(
         _factor_table(scores, months, factors / np.where(sizes > 0, sizes, 1.0)),
@@ -142,6 +139,17 @@ def _improve_factors(histories: DataFrame, months: np.ndarray, factors: np.ndarr
     return _solve(sums[2:].reshape(shape)), 1 - sums[1] / sums[0]
 
 
+def _settled(histories: DataFrame, months: np.ndarray, factors: np.ndarray, max_passes: int) -> np.ndarray:
+    explained = -np.inf
+    for _ in range(max_passes):
+        explained_before = explained
+        factors, explained = _improve_factors(histories, months, factors)
+        if abs(explained - explained_before) < TOLERANCE:
+            return factors
+    log.warning("The factors have not settled after %d passes; allow more", max_passes)
+    return factors
+
+
 def _rotated(factors: np.ndarray) -> np.ndarray:
     """The same model with uncorrelated factors, the strongest first, each positive where it is largest."""
     _, axes = np.linalg.eigh(factors.T @ factors)
@@ -173,7 +181,7 @@ def _loading_table(histories: DataFrame, months: np.ndarray, factors: np.ndarray
                     "series_id": batch["series_id"].take(series),
                     "explained_share": pa.array(explained_share[series], from_pandas=True),
                     "factor_no": factor + 1,
-                    "value": (fit.loadings * sizes).ravel(),
+                    "value": pa.array((fit.loadings * sizes).ravel(), mask=np.isnan(explained_share[series])),
                 }
             )
 

@@ -18,12 +18,13 @@ MAX_STEP = 4.0
 RIDGE = 20.0
 
 
-def _with_steps(points: DataFrame) -> DataFrame:
+def _with_steps(points: DataFrame, max_step: float) -> DataFrame:
     """Monthly points with an unbroken history, and their scaled changes: ``step_0`` (their own) to ``step_12``."""
     depth = len(LAGS) + 1
     by_month = Window.partitionBy("series_id").orderBy("date")
     sizes = ", ".join(f"abs(change_{lag})" for lag in LAGS)
-    steps = (f"greatest(-{MAX_STEP}, least({MAX_STEP}, change_{lag} / unit)) as step_{lag}" for lag in range(depth))
+    cap = f"double('{max_step}')"
+    steps = (f"greatest(-{cap}, least({cap}, change_{lag} / unit)) as step_{lag}" for lag in range(depth))
     return (
         points.where(F.dayofmonth("date") == 1)
         .withColumns(
@@ -38,12 +39,12 @@ def _with_steps(points: DataFrame) -> DataFrame:
     )
 
 
-def learn_weights(points: DataFrame) -> list[float]:
+def learn_weights(points: DataFrame, max_step: float = MAX_STEP) -> list[float]:
     """The weight of each lag. Spark sums the normal equations, and only their one row per lag is collected."""
     steps = [f"step_{lag}" for lag in (0, *LAGS)]
     predictors = F.when(is_finite(F.col("unit")), F.array(*steps[1:]))
     equations = (
-        _with_steps(points)
+        _with_steps(points, max_step)
         .select(*steps, F.posexplode(predictors).alias("position", "predictor"))
         .groupBy("position")
         .agg(*(F.expr(f"sum(predictor * {step})") for step in steps))
@@ -56,17 +57,18 @@ def learn_weights(points: DataFrame) -> list[float]:
     return weights.round(6).tolist()
 
 
-def backtest(points: DataFrame, first_month: date, last_month: date) -> DataFrame:
+def backtest(points: DataFrame, first_month: date, last_month: date, max_step: float = MAX_STEP) -> DataFrame:
     """Learn from the points before ``first_month``, then forecast each month up to ``last_month`` from its own past.
 
-    Points dated the first of a month count, and only those whose series has one in each of the 13 months before.
+    Points dated the first of a month count, and only those whose series has one in each of the 13 months before. The
+    model sees a change as at most ``max_step`` usual changes; infinity caps nothing. Returned values are never capped.
     """
     day = F.col("date")
-    weights = learn_weights(points.where(day < first_month))
+    weights = learn_weights(points.where(day < first_month), max_step)
     step = " + ".join(f"{weight:.6f}d * step_{lag}" for lag, weight in zip(LAGS, weights))
     forecast = F.col("forecast")
     return (
-        _with_steps(points.where(day.between(F.add_months(F.lit(first_month), -len(LAGS) - 1), last_month)))
+        _with_steps(points.where(day.between(F.add_months(F.lit(first_month), -len(LAGS) - 1), last_month)), max_step)
         .selectExpr(
             "series_id", "date", "value as actual", "value_1 as previous", f"value_1 + unit * ({step}) as forecast"
         )

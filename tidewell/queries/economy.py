@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.analytics import series
-from tidewell.analytics.factors import fit_factors, monthly_scores
-from tidewell.analytics.forecasts import backtest
+from tidewell.analytics.factors import MAX_SCORE, MIN_CHANGES, fit_factors, monthly_scores
+from tidewell.analytics.forecasts import MAX_STEP, backtest
 from tidewell.analytics.outliers import clip_outliers
 from tidewell.analytics.renames import group_renamed_series
 from tidewell.plans.probe import probe_series
@@ -94,12 +94,19 @@ def renamed_series_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_forecast_backtest(
-    spark: SparkSession, folder: str, first_month: date = date(2024, 7, 1), last_month: date = date(2025, 6, 1)
+    spark: SparkSession,
+    folder: str,
+    first_month: date = date(2024, 7, 1),
+    last_month: date = date(2025, 6, 1),
+    max_step: float = MAX_STEP,
 ) -> DataFrame:
     """One-month-ahead forecasts for a year that the model has not seen, beside what happened."""
-    return backtest(_points(spark, folder), first_month, last_month)
+    return backtest(_points(spark, folder), first_month, last_month, max_step)
 
 
-def common_macro_factors(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
-    """A few monthly factors common to all series, and each series' loadings on them."""
-    return fit_factors(monthly_scores(month_values(_observations(spark, folder))), count).as_table()
+def common_macro_factors(
+    spark: SparkSession, folder: str, count: int = 3, min_changes: int = MIN_CHANGES, max_score: float = MAX_SCORE
+) -> DataFrame:
+    """A few monthly factors common to all series, and each series' loadings on them; null for a series too short."""
+    scores = monthly_scores(month_values(_observations(spark, folder)), min_changes, max_score)
+    return fit_factors(scores, count).as_table()
