@@ -27,9 +27,9 @@ def table(spark, name, records):
     return literal_table(spark, records, SCHEMAS[name])
 
 
-def land(folder, name, records):
-    """Add one Parquet file to a landed table's folder."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+def land(folder, name, records, columns=None):
+    """Add one Parquet file to a landed table's folder, with the declared columns unless others are given."""
+    schema = to_arrow_schema(StructType.fromDDL(columns or SCHEMAS[name]))
     path = Path(table_path(str(folder), name))
     path.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist([dict(zip(schema.names, record, strict=True)) for record in records], schema)
@@ -138,15 +138,19 @@ class Stopped(BaseException):
     """Stands for a process being killed, which no ``except Exception`` can catch."""
 
 
+def _commits_raising(error):
+    return mock.patch.multiple(Folders, touch=mock.Mock(side_effect=error), publish=mock.Mock(side_effect=error))
+
+
 @contextmanager
 def stopped_before_commit():
     """Inside the block a store writes its files, and the process then dies before it can mark them complete."""
-    with mock.patch.object(Folders, "touch", side_effect=Stopped), pytest.raises(Stopped):
+    with _commits_raising(Stopped), pytest.raises(Stopped):
         yield
 
 
 @contextmanager
 def stream_failing_before_commit():
     """The same for a stream, whose batch function can only hand an ordinary exception back to Spark."""
-    with mock.patch.object(Folders, "touch", side_effect=OSError), pytest.raises(StreamingQueryException):
+    with _commits_raising(OSError), pytest.raises(StreamingQueryException):
         yield

@@ -92,6 +92,7 @@ def test_each_listing_gets_its_own_range_and_bad_starts_are_reported(spark):
     )
     collected = collect_economic_series(catalog.plan_fetches(listed, AS_OF), observations)
     assert_rows(collected.rows, [(day, "A", 1.0, pulled) for day in (days[1], AS_OF, AS_OF)])
-    assert_rows(collected.problems, [("catalog_entry", None, "no_symbol"), ("catalog_entry", "A", "bad_start")])
+    nameless = '{"source":"FRED","date_series_start":"2020-01-01"}'
+    assert_rows(collected.problems, [("catalog_entry", nameless, "no_symbol"), ("catalog_entry", "A", "bad_start")])
     with pytest.raises(ValueError, match="after"):
         slice_series(observations, "A", AS_OF, days[0])

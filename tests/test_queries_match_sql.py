@@ -6,6 +6,7 @@ import pytest
 
 from tests.dirty_tables import land_dirty_tables
 from tests.support import assert_matches_sql, land
+from tidewell.queries.collection_sql import COLLECTED_TABLE_SIZES
 from tidewell.queries.index import all_queries
 from tidewell.sources.tables import SCHEMAS
 
@@ -40,7 +41,15 @@ def test_query_matches_its_sql(spark, request, tables, name):
     assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+@pytest.mark.parametrize("tables", ["sample_folder", "dirty_folder", "empty_folder"])
+def test_validated_tables_have_the_sizes_that_sql_gives(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    verdicts = QUERIES["collected_table_validation"](spark, folder)
+    sizes = verdicts.selectExpr("source", "verdict = 'empty' as is_empty", "row_count", "null_fields")
+    assert_matches_sql(sizes, folder, COLLECTED_TABLE_SIZES)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"collected_table_validation"}))
 def test_query_without_sql_survives_dirty_and_empty_tables(spark, dirty_folder, empty_folder, name):
     dirty, empty = (QUERIES[name](spark, folder).toArrow() for folder in (dirty_folder, empty_folder))
     assert dirty.schema.types == empty.schema.types

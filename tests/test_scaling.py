@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, land, rows, settings
@@ -83,7 +84,7 @@ def test_queries_give_the_same_result_through_salted_joins(spark, sample_folder,
         assert_matches_sql(QUERIES[name](spark, sample_folder), sample_folder, STATEMENTS[name])
 
 
-def test_long_revision_histories_are_mended_across_days(spark, tmp_path, monkeypatch):
+def test_long_revision_histories(spark, tmp_path):
     dice = random.Random(1)
     times = [datetime(2025, 5, 1) + timedelta(hours=5 * step) for step in range(200)]
     saved = [
@@ -92,8 +93,6 @@ def test_long_revision_histories_are_mended_across_days(spark, tmp_path, monkeyp
         for at in dice.choices(times, k=150)
     ]
     land(tmp_path, "snapshot_rows", saved)
-    monkeypatch.setattr(joins, "BYTES_PER_TASK", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
     assert_matches_sql(QUERIES["revision_history"](spark, str(tmp_path)), tmp_path, STATEMENTS["revision_history"])
 
 
@@ -105,9 +104,10 @@ def test_long_revision_histories_are_mended_across_days(spark, tmp_path, monkeyp
         ("download_link_resolution", 0),
         ("price_bars_collect", 0),
         ("latest_snapshot_read", 0),
-        ("rig_counts_collect", 1),
+        ("rig_counts_collect", 0),
+        ("farm_income_collect", 0),
         ("snapshot_diff", 1),
-        ("index_earnings_collect", 2),
+        ("index_earnings_collect", 1),
         ("month_end_panel", 2),
         ("outlier_clipping", 2),
     ],
@@ -123,6 +123,34 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<symbol:string,date:date>" in plan_of("series_coverage")
 
 
+@pytest.mark.parametrize("name", ["econ_series_collect", "price_bars_collect", "newest_rows_preview"])
+def test_date_bounds_reach_the_scan(plan_of, name):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["monthly_price_bars", "year_over_year_change", "lake_as_known_at"])
+def test_newest_rows_are_chosen_without_sorting_the_table(plan_of, name):
+    assert "SortAggregate" not in plan_of(name)
+
+
+def test_latest_values_sort_only_the_rows_past_a_cutoff(plan_of):
+    assert re.search(r"Sort \(\d+\)\n.*Project.*\n.*BroadcastHashJoin", plan_of("latest_value_per_symbol"))
+
+
+def test_a_run_reads_the_cells_in_one_statement(spark, sample_folder, monkeypatch):
+    written_from, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        written_from.append(" ".join(writer._df.inputFiles()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    with settings(spark, NO_BROADCAST):
+        summary = QUERIES["raw_collection_run"](spark, sample_folder, "baker,finra,sp500,usda")
+    assert_rows(summary.select("status"), [("ok",)] * 4)
+    assert sum("sheet_cells" in inputs for inputs in written_from) == 1
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -71,7 +71,7 @@ def test_archiving_again_adds_only_new_snapshots(spark, tmp_path):
     assert_rows(archive.versions(), [*expected, ("fred", "20250502_060000", 2, "Unknown", True)])
 
 
-def test_merges_are_atomic_repeatable_and_touch_only_their_buckets(spark, tmp_path):
+def test_merges_are_atomic_repeatable_and_write_only_their_points(spark, tmp_path):
     def points(**by_symbol):
         return literal_table(
             spark,
@@ -79,7 +79,7 @@ def test_merges_are_atomic_repeatable_and_touch_only_their_buckets(spark, tmp_pa
             "symbol string, date date, value double",
         )
 
-    stored = point_table(spark, str(tmp_path), buckets=1000)
+    stored = point_table(spark, str(tmp_path))
     merge_points(stored, points(a=1.0, b=2.0, c=3.0))
     changes = points(a=1.0, b=9.0, d=4.0)
     with stopped_before_commit():
@@ -98,12 +98,25 @@ def test_merges_are_atomic_repeatable_and_touch_only_their_buckets(spark, tmp_pa
     )
     again = merge_points(stored, changes).select("symbol", "value", "action")
     assert_rows(again, [("a", 1.0, "unchanged"), ("b", 9.0, "unchanged"), ("c", 3.0, "kept"), ("d", 4.0, "unchanged")])
-    assert sorted(folder.write_id[:8] for folder in stored.folders.current().values()) == ["00000001"] + [
-        "00000003"
-    ] * 3
-    assert len(stored.folders.superseded()) == 5
-    with pytest.raises(ValueError, match="was created with"):
-        point_table(spark, str(tmp_path), buckets=4)
+    assert_rows(stored.read().select("symbol", "value"), [("a", 1.0), ("b", 9.0), ("c", 3.0), ("d", 4.0)])
+    assert list(stored.layers().values()) == [3, 3, 3] and len(stored.unused()) == 1
+
+
+def test_many_small_changes_leave_few_layers_and_never_rewrite_a_large_one(spark, tmp_path):
+    def points(first, count, value):
+        columns = "string(id) as symbol", f"date'{DAY}' as date", f"{value}d as value", f"{value}L as revision"
+        return spark.range(first, first + count, numPartitions=1).selectExpr(*columns)
+
+    stored = point_table(spark, str(tmp_path))
+    stored.append(points(0, 100_000, 0))
+    (base,) = stored.layers()
+    for batch in range(1, 51):
+        stored.append(points(30 * batch, 60, batch))
+        assert base in stored.layers() and len(stored.layers()) <= 10
+    written = sum(pq.ParquetFile(file).metadata.num_rows for file in data_files(tmp_path))
+    assert written - 100_000 < 4 * 50 * 60
+    changed = [(str(number), float(min(number // 30, 50))) for number in range(30, 1560)]
+    assert_rows(stored.read().where("value > 0").select("symbol", "value"), changed)
 
 
 def test_months_are_replaced_whole_by_newer_usable_captures(spark, tmp_path):
@@ -118,7 +131,8 @@ def test_months_are_replaced_whole_by_newer_usable_captures(spark, tmp_path):
         return month_store(spark, str(tmp_path)).read().groupBy("report_month", "page_id").agg({"*": "count"})
 
     assert refresh(capture(1, 1, 2, 2, 3), capture(2, 2, 2, 5), stamp=datetime(2025, 6, 3)) == [(2024, 1), (2024, 2)]
-    february = data_files(tmp_path / "months/report_year=2024/report_month=2")
+    february = tmp_path / "months/2024/02/2024_02.csv"
+    first_written = february.stat().st_mtime_ns
     again = [capture(3, 1, 4, 9), capture(4, 1, 4, 2), capture(5, 1, 9), capture(6, 2, 1, 5, 6), capture(7, 3, 9)]
     with stopped_before_commit():
         refresh(*again)
@@ -127,8 +141,10 @@ def test_months_are_replaced_whole_by_newer_usable_captures(spark, tmp_path):
     assert refresh(*again) == [(2024, 1)]
     assert refresh(*again) == []
     assert_rows(stored(), [(1, 4, 7), (2, 2, 7)])
-    assert data_files(tmp_path / "months/report_year=2024/report_month=2") == february
-    assert february.pop().read_text().startswith("page_id,fetched_at,date,symbol,metric,value\n")
+    assert february.stat().st_mtime_ns == first_written
+    assert february.read_text().startswith("report_year,report_month,page_id,fetched_at,date,symbol,metric,value\n")
+    plain = spark.read.csv(str(tmp_path / "months"), header=True, recursiveFileLookup=True)
+    assert_rows(plain.groupBy("report_month", "page_id").count(), [("1", "4", 7), ("2", "2", 7)])
     assert month_store(spark, str(tmp_path)).read().where("value is null").count() == 12
     assert SnapshotStore(spark, f"{tmp_path}/passes").read("occ").count() == 21
 
@@ -145,12 +161,15 @@ def test_uploads_append_sorted_rows_and_quarantine_the_rest(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for upload_id in ("first", "second", "second"):
             assert upload_file(spark, f"{tmp_path}/saved", warehouse, upload_id)
+    literal_table(spark, good, schema).write.parquet(f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="upload/second"):
+        upload_file(spark, f"{tmp_path}/other", warehouse, "second")
 
     assert_rows(
         warehouse.facts.read(), [(day, symbol, 1.0, "fred", None, None, None, None) for _, symbol, day, *_ in good] * 2
     )
     assert_rows(warehouse.facts.quarantined().select("problem"), [("no_date",), ("no_value",)] * 2)
-    files = sorted(data_files(tmp_path / "warehouse/facts/upload_id=first"))
+    files = sorted(data_files(tmp_path / "warehouse/facts/upload_id=first/outcome=loaded"))
     keys = [(row["date"], row["symbol"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert len(files) > 1 and keys == sorted(keys)
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import NAN, assert_rows, html_tables, land, stream_failing_before_commit, workbooks
+from tests.support import NAN, assert_rows, html_tables, land, sheet_records, stream_failing_before_commit, table
 from tidewell.plans.months import month_store
 from tidewell.sources.landed import read_landing_folder
 from tidewell.sources.tables import stream_table
@@ -69,15 +69,34 @@ def test_a_download_is_ingested_once_it_has_its_final_name(spark, tmp_path):
 
 def test_workbooks_are_registered_exactly_once(spark, tmp_path):
     output = tmp_path / "out"
-    books = workbooks(spark, "baker", (1, "Data", [["a", None, "c"]]), (1, "Blank", []))
+    sheets, cells = sheet_records("baker", (1, "Data", [["a", None, "c"]]), (1, "Blank", []))
+    land(tmp_path, "workbook_sheets", sheets)
+    land(tmp_path, "sheet_cells", cells)
     for file_id, name in enumerate(["a.XLSX", "b.xls", "c.xlsx.tmp"], 1):
         land(tmp_path, "stored_files", [(file_id, "baker", name, 1, june(9 - file_id), june(1))])
-        arrivals.register_workbooks(stream_table(spark, str(tmp_path), "stored_files"), books, str(output))
+        arrivals.register_workbooks(stream_table(spark, str(tmp_path), "stored_files"), str(tmp_path), str(output))
         forget_last_commit(output)
     register = arrivals.registered_workbooks(spark, str(output))
     assert_rows(register.select("file_id", "sheets", "filled_cells"), [(1, 2, 2), (2, 0, 0)])
 
 
+def test_a_workbook_that_lands_while_the_stream_runs_gets_its_true_counts(spark, tmp_path):
+    output = str(tmp_path / "out")
+    for name in ("workbook_sheets", "sheet_cells", "stored_files"):
+        land(tmp_path, name, [])
+    files = stream_table(spark, str(tmp_path), "stored_files")
+    query = arrivals.register_workbooks(files, str(tmp_path), output, every="1 second")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, "workbook_sheets", [(5, 1, "baker", 0, "Data")])
+        land(tmp_path, "sheet_cells", [(5, 0, 0, "x")])
+        land(tmp_path, "stored_files", [(1, "baker", "late.xlsx", 1, june(9), june(9))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(arrivals.registered_workbooks(spark, output).select("sheets", "filled_cells"), [(1, 1)])
+
+
 def test_late_pulls_add_dates_but_never_overwrite(spark, tmp_path):
     output = tmp_path / "out"
 
@@ -109,7 +128,7 @@ def test_a_late_capture_never_replaces_a_newer_month(spark, tmp_path):
         forget_last_commit(output)
     store = month_store(spark, str(output))
     assert_rows(store.read().groupBy("report_month", "page_id").count(), [(1, 1, 7), (2, 4, 7)])
-    assert len(store.folders.committed()) == 3
+    assert sorted(file.name for file in (output / "months").rglob("*.*")) == ["2024_01.csv", "2024_02.csv"]
 
 
 def test_requests_count_once_across_batches_and_stops(spark, tmp_path):
@@ -133,6 +152,15 @@ def test_requests_count_once_across_batches_and_stops(spark, tmp_path):
     assert_rows(monitor.hourly_counts(spark, str(output)), [("fred", june(2, 23), 3, 2, 1), ("fred", june(9), 1, 0, 0)])
 
 
+def test_a_batch_of_requests_reads_only_its_own_hours_also_after_merging(spark, tmp_path):
+    for hour in range(6):
+        log = [(number, 1, "fred", "A", 0, june(2, number), None) for number in range(max(hour - 1, 0), hour + 1)]
+        monitor.record_requests(table(spark, "fetch_log", log), str(tmp_path))
+    ledger = monitor.request_ledger(spark, str(tmp_path))
+    assert len(ledger.layers()) < 6 and len(ledger.stored(["20250602_030000"]).inputFiles()) == 1
+    assert_rows(monitor.hourly_counts(spark, str(tmp_path)), [("fred", june(2, hour), 1, 0, 0) for hour in range(6)])
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     output = str(tmp_path / "out")
     land(tmp_path, "econ_observations", [("A", DAY, 1.0, june(1))])

@@ -133,4 +133,5 @@ def test_profiles_of_a_whole_table(spark):
     ],
 )
 def test_typed_tables_are_validated(spark, source, schema, records, expected):
-    assert_rows(validate_table(literal_table(spark, records, schema), source), [(source, *expected)])
+    unreadable = 0, int(expected[0] == "bad_dates")
+    assert_rows(validate_table(literal_table(spark, records, schema), source), [(source, *expected, *unreadable)])

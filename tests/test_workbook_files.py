@@ -9,7 +9,8 @@ import pytest
 
 from tests.support import assert_rows, rows
 from tidewell.cli import main
-from tidewell.sources.files import inventory, list_raw_folder, past_retention
+from tidewell.sources.files import inventory, past_retention
+from tidewell.sources.tables import read_table, table_path
 from tidewell.sources.workbook_files import read_workbook_folder
 from tidewell.sources.workbooks import Workbooks
 
@@ -178,6 +179,7 @@ def test_xls_cells(spark, tmp_path, padding):
 def test_unreadable_files_are_reported_and_give_no_cells(spark, tmp_path):
     good = xlsx("<row><c><v>1</v></c></row>")
     unreadable = {
+        "empty.xlsx": b"",
         "cut.xlsx": good[:200],
         "cut.xls": xls(5000)[:3000],
         "page.xlsx": b"<html>Access Denied</html>",
@@ -186,9 +188,9 @@ def test_unreadable_files_are_reported_and_give_no_cells(spark, tmp_path):
         "breaks late.xlsx": xlsx("<row><c><v>2</v></c></row><row><c><v>junk</v></c></row>"),
     }
     ignored = {"a.xlsx.tmp": good, ".hidden.xlsx": good}
-    files, workbooks = decoded(spark, tmp_path, {"good.xlsx": good, **unreadable, **ignored})
+    files, workbooks = decoded(spark, tmp_path, {"_2024.xlsx": good, **unreadable, **ignored})
     reported = {name: problem is not None for name, problem in rows(files.select("file_name", "problem"))}
-    assert reported == {"good.xlsx": False} | dict.fromkeys(unreadable, True)
+    assert reported == {"_2024.xlsx": False} | dict.fromkeys(unreadable, True)
     assert (workbooks.sheets.count(), rows(workbooks.cells.select("val"))) == (2, [("1",)])
 
 
@@ -198,7 +200,7 @@ def test_decoded_and_listed_files_share_their_ids(spark, tmp_path):
     (raw / "usda" / "a 100%.xlsx").write_bytes(xlsx("<row><c><v>1</v></c></row>"))
     (raw / "usda" / "notes").write_text("x")
     assert main(["decode", "--input", str(raw), "--output", tables]) == 0
-    listing = list_raw_folder(spark, str(raw))
+    listing = read_table(spark, tables, "stored_files")
     sheets, cells = Workbooks.read(spark, tables)
     joined = inventory(listing).join(sheets, ["file_id", "source"]).join(cells, "sheet_id")
     assert_rows(joined.select("source", "file_name", "val"), [("usda", "a 100%.xlsx", "1")])
@@ -206,3 +208,12 @@ def test_decoded_and_listed_files_share_their_ids(spark, tmp_path):
     assert (
         past_retention(listing, next_month).count(), past_retention(listing, next_month, extensions=None).count()
     ) == (1, 2)
+
+
+def test_every_unreadable_workbook_is_in_the_saved_report(spark, tmp_path):
+    (tmp_path / "raw" / "usda").mkdir(parents=True)
+    for size in range(60):
+        (tmp_path / "raw" / "usda" / f"{size}.xlsx").write_bytes(b"x" * size)
+    assert main(["decode", "--input", str(tmp_path / "raw"), "--output", str(tmp_path)]) == 0
+    report = spark.read.parquet(table_path(str(tmp_path), "unreadable_workbooks"))
+    assert_rows(report.select("file_name"), [(f"{size}.xlsx",) for size in range(60)])

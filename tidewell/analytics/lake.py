@@ -14,6 +14,8 @@ SERIES = ("source", "symbol", "metric")
 SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
+# The most cutoff dates that are broadcast.
+MAX_CUTOFFS = 1 << 20
 
 
 def dated_values(rows: DataFrame) -> DataFrame:
@@ -43,10 +45,18 @@ def source_sizes_with_total(rows: DataFrame) -> DataFrame:
 
 
 def latest_values(rows: DataFrame) -> DataFrame:
-    """Each symbol's last date with a value, and that value: the newest snapshot's, and there the greatest."""
+    """Each symbol's last date with a value, and that value: the newest snapshot's, and there the greatest.
+
+    Ranking by three columns needs a sort, so a hash aggregate first finds the dates before which rows cannot matter.
+    Symbols share a fixed number of such cutoffs, which bounds the broadcast however many symbols there are.
+    """
     order = [name for name in ("date", "snapshot_at", "value") if name in rows.columns]
+    valued = dated_values(rows).withColumn("lot", F.pmod(F.hash("symbol"), F.lit(MAX_CUTOFFS)))
+    last_dates = valued.groupBy("lot", "symbol").agg(F.max("date").alias("date"))
+    cutoffs = last_dates.groupBy("lot").agg(F.min("date").alias("cutoff"))
     return (
-        dated_values(rows)
+        valued.join(F.broadcast(cutoffs), "lot")
+        .where("date >= cutoff")
         .groupBy("symbol")
         .agg(F.max(F.struct(*order)).alias("latest"))
         .selectExpr("symbol", "latest.date as latest_date", "latest.value as latest_value")
@@ -67,11 +77,13 @@ def list_series(rows: DataFrame) -> DataFrame:
 def newest_rows(rows: DataFrame, count: int = 10) -> DataFrame:
     """Each source's ``count`` newest rows that have a value, in a fixed order.
 
-    They all lie on the source's ``count`` newest dates. Finding those first spares the other rows a sort.
+    They all lie on the source's ``count`` newest dates. Finding those first spares the other rows a sort, and the
+    earliest of them reaches the scan.
     """
     valued = dated_values(rows)
     newest_dates = first_rows(valued.select("source", "date").distinct(), ["source"], [F.desc("date")], count)
     cutoffs = inlined_if_few(newest_dates.groupBy("source").agg(F.min("date").alias("cutoff")))
+    valued = valued.where(F.col("date") >= cutoffs.agg(F.min("cutoff")).first()[0])
     recent = join_lookup(valued, cutoffs, ["source"], spread_by=["symbol", "date"]).where("date >= cutoff")
     newest = first_rows(recent, ["source"], [F.desc("date"), F.desc("snapshot_at"), "symbol", "metric", "value"], count)
     return newest.select("source", "place", "date", "snapshot_at", "symbol", "metric", "value")

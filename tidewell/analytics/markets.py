@@ -1,7 +1,7 @@
 """Roll-ups, gaps and co-movement of market prices.
 
 Unless a docstring says otherwise these take daily bars, which have one row per symbol and calendar day. That bounds
-every window over a symbol, and the size of any single series that is broadcast.
+every window over a symbol.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.dates import business_day_at, business_day_index, date_range
 from tidewell.functions.numbers import is_present, nan_to_null
+from tidewell.operators.joins import inlined_if_few, join_lookup
 
 
 def roll_up_months(bars: DataFrame) -> DataFrame:
@@ -46,21 +47,19 @@ def business_day_gaps(raw_bars: DataFrame) -> DataFrame:
 def attach_rate(bars: DataFrame, points: DataFrame, rate_series: str) -> DataFrame:
     """Each close with the ``rate`` in force on its day and the ``rate_date`` it was set; null before the first rate.
 
-    The one rate series is filled out to a row per calendar day and broadcast, which makes this as-of join an equality
-    lookup that does not move the bars. Days after the last rate look up that last day.
+    The one rate series is filled out to a row for each calendar day that the bars span, which makes this as-of join an
+    equality lookup that does not move the bars.
     """
-    rates = points.where(F.col("series_id") == rate_series)
+    first_day, last_day = (F.lit(day).cast("date") for day in bars.agg(F.min("date"), F.max("date")).first())
     following = F.lead("date").over(Window.partitionBy("series_id").orderBy("date"))
     calendar = (
-        rates.withColumn("holds_until", F.coalesce(F.date_sub(following, 1), "date"))
-        .withColumn("day", F.explode(date_range(F.col("date"), F.col("holds_until"), "D")))
-        .selectExpr("day", "date as rate_date", "value as rate")
-    )
-    return (
-        bars.withColumn("day", F.least("date", rates.agg(F.max("date")).scalar()))
-        .join(F.broadcast(calendar), "day", "left")
-        .select("symbol", "date", "close", "rate_date", "rate")
+        points.where((F.col("series_id") == rate_series) & (F.col("date") <= last_day))
+        .withColumn("holds_until", F.coalesce(F.date_sub(following, 1), last_day))
+        .withColumn("day", F.explode(date_range(F.greatest("date", first_day), F.col("holds_until"), "D")))
+        .selectExpr("day as date", "date as rate_date", "value as rate")
     )
+    rated = join_lookup(bars, inlined_if_few(calendar), ["date"], ["symbol"], "left")
+    return rated.select("symbol", "date", "close", "rate_date", "rate")
 
 
 def close_ratios(bars: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def correlate_with(bars: DataFrame, benchmark: str, min_pairs: int = 20) -> Data
     correlation = F.try_divide(covariance, F.stddev_pop("own") * F.stddev_pop("market"))
     return (
         returns.where(F.col("symbol") != benchmark)
-        .join(F.broadcast(market), ["date", "previous_date"])
+        .transform(join_lookup, inlined_if_few(market), ["date", "previous_date"], ["symbol"])
         .groupBy("symbol")
         .agg(
             F.count("*").alias("pairs"),
@@ -92,3 +91,36 @@ def correlate_with(bars: DataFrame, benchmark: str, min_pairs: int = 20) -> Data
         )
         .where(F.col("pairs") >= min_pairs)
     )
+
+
+def worst_drawdowns(bars: DataFrame) -> DataFrame:
+    """Per symbol: its span, its total return, and its deepest fall from the highest close until then.
+
+    The fall runs from the last day at that peak to the first day at its depth, and has been recovered on the first
+    later day that closes at the peak or above. A symbol that never fell has none of these dates.
+    """
+    forwards, backwards = (
+        Window.partitionBy("symbol").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        for order in (F.asc("date"), F.desc("date"))
+    )
+    day_at_peak = F.when(F.col("close") == F.col("peak"), F.col("date"))
+    fall = F.struct(
+        F.max(day_at_peak).over(forwards).alias("peak_date"),
+        F.col("date").alias("trough_date"),
+        F.min(day_at_peak).over(backwards).alias("recovered_on"),
+    )
+    deepest_first = F.when(F.col("drawdown") > 0, F.struct(-F.col("drawdown"), "date"))
+    return (
+        bars.withColumn("peak", F.max("close").over(forwards))
+        .withColumns({"drawdown": 1 - F.col("close") / F.col("peak"), "fall": fall})
+        .groupBy("symbol")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            (F.max_by("close", "date") / F.min_by("close", "date") - 1).alias("total_return"),
+            F.max("drawdown").alias("max_drawdown"),
+            F.min_by("fall", deepest_first).alias("fall"),
+        )
+        .select("*", "fall.*")
+        .drop("fall")
+    )

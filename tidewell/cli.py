@@ -1,7 +1,9 @@
 """The command line: one subcommand per job. This is the only place that reads the clock, for default dates."""
 
 import argparse
+import inspect
 import logging
+import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -10,37 +12,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.functions.dates import snapshot_id_at
 from tidewell.plans.collection import CollectionRun, entry_summary, run_collection
-from tidewell.plans.loading import run_load, upload_file
+from tidewell.plans.export import export_months
+from tidewell.plans.ingestion import ingest_folder
+from tidewell.plans.loading import JobFailed, insist_on_success, read_lake, run_load, upload_combined, upload_file
 from tidewell.plans.merging import merge_points, point_table, pulled_points
 from tidewell.plans.months import refresh_months
 from tidewell.plans.probe import probe_series
+from tidewell.plans.refining import refine_lake
 from tidewell.queries.index import all_queries
 from tidewell.session import build_session
+from tidewell.sources.files import WORKBOOK_ENDINGS
 from tidewell.sources.names import ALL_SOURCES, parse_sources
+from tidewell.sources.raw_folder import RawFolder
 from tidewell.sources.tables import read_table, stream_table, table_path
 from tidewell.sources.volume import FIRST_MONTH
-from tidewell.sources.workbook_files import read_workbook_folder
-from tidewell.sources.workbooks import Workbooks
-from tidewell.storage.buckets import DEFAULT_BUCKETS
-from tidewell.storage.warehouse import FACT_TABLE, Warehouse
+from tidewell.sources.workbook_files import decode_workbooks
+from tidewell.storage.warehouse import FACT_TABLE, SYMBOL_SUMMARY, Warehouse
 from tidewell.streaming import arrivals, monitor, upserts
 
 log = logging.getLogger(__name__)
 
+# A longer result is only previewed on the screen; the commands that can have one save it whole.
 ROWS_SHOWN = 50
 
 
-class JobFailed(Exception):
-    """A job ran, but not all of it succeeded."""
-
-
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
 
-def _insist_on_success(failed_sources: list[str]) -> None:
-    if failed_sources:
-        raise JobFailed(f"These sources failed: {', '.join(failed_sources)}")
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _typed_settings(query: Callable, settings: dict[str, str]) -> dict[str, object]:
+    """Read each text as the type that the query declares for that parameter."""
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    declared = {parameter.name: parameter.annotation for parameter in parameters}
+    if unknown := settings.keys() - declared.keys():
+        raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}. There are: {', '.join(declared) or 'none'}")
+    return {name: _typed(text, typing.get_args(declared[name]) or [declared[name]]) for name, text in settings.items()}
+
+
+def _typed(text: str, kinds: Sequence[type]) -> object:
+    if bool in kinds:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"{text!r} is neither true nor false")
+        return text.lower() == "true"
+    kind = int if int in kinds and text.isdecimal() else kinds[0]
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,7 +72,7 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     summary = run_collection(run)
     _show(summary)
     _show(entry_summary(run, summary))
-    _insist_on_success([row.source for row in summary.where("status = 'failed'").collect()])
+    insist_on_success([row.source for row in summary.where("status = 'failed'").collect()])
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,19 +81,40 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     run = CollectionRun(spark, args.input, args.output, args.as_of, args.stamp, sources, args.start, args.catalog)
     summary, failed = run_load(run, Warehouse(spark, args.upload_to) if args.upload_to else None)
     _show(summary)
-    _insist_on_success(failed)
+    insist_on_success(failed)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Combine the CSV and workbook files in INPUT/<source>/, report on them and, given a warehouse, upload them."""
+    warehouse = Warehouse(spark, args.upload_to) if args.upload_to else None
+    ingest_folder(spark, args.input, args.output, args.stamp, warehouse, args.date_format)
 
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append a saved Parquet file or folder of long rows to a warehouse table."""
-    if not upload_file(spark, args.file, Warehouse(spark, args.warehouse, args.table), snapshot_id_at(args.stamp)):
+    """Append saved long rows to a warehouse table: a Parquet FILE, or else the lake's latest combined snapshot."""
+    warehouse = Warehouse(spark, args.warehouse, args.table)
+    if args.file:
+        uploaded = upload_file(spark, args.file, warehouse, snapshot_id_at(args.stamp))
+    else:
+        uploaded = upload_combined(spark, args.lake, warehouse)
+    if not uploaded:
         raise JobFailed("Nothing was uploaded")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the landed economic observations into a table of current values."""
     pulled = pulled_points(read_table(spark, args.input, "econ_observations"))
-    _show(merge_points(point_table(spark, args.output, args.buckets), pulled).groupBy("action").count())
+    _show(merge_points(point_table(spark, args.output), pulled).groupBy("action").count())
+
+
+def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the clean layer and the feature layer from the lake."""
+    refine_lake(read_lake(spark, args.lake), args.clean, args.features, args.average_points, args.smoothing_points)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the newest snapshots as plain files OUTPUT/<source>/<year>/<year>_<month>.csv."""
+    print(f"Exported {len(export_months(read_lake(spark, args.lake), args.output, args.sources))} files")
 
 
 def _refresh_months(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,11 +125,14 @@ def _refresh_months(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _decode(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Decode the workbooks in INPUT/<source>/ into new sheet and cell tables, and list the unreadable ones."""
-    files, (sheets, cells) = read_workbook_folder(spark, args.input)
-    sheets.write.parquet(table_path(args.output, "workbook_sheets"))
-    cells.write.parquet(table_path(args.output, "sheet_cells"))
-    _show(files.where("problem is not null"))
+    """Turn INPUT/<source>/ into new tables of stored files, sheets, cells and unreadable workbooks."""
+    raw = RawFolder(spark, args.input)
+    files, (sheets, cells) = decode_workbooks(raw.contents(WORKBOOK_ENDINGS))
+    unreadable = files.where("problem is not null")
+    tables = {"stored_files": raw.listing(), "workbook_sheets": sheets, "sheet_cells": cells}
+    for name, rows in (tables | {"unreadable_workbooks": unreadable}).items():
+        rows.write.parquet(table_path(args.output, name))
+    print(f"{unreadable.count()} unreadable workbooks are listed in {table_path(args.output, 'unreadable_workbooks')}")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,11 +141,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.landed == "landed_csv":
         query = arrivals.ingest_files(landed, args.output, args.every)
     elif args.landed == "stored_files":
-        query = arrivals.register_workbooks(landed, Workbooks.read(spark, args.input), args.output, args.every)
+        query = arrivals.register_workbooks(landed, args.input, args.output, args.every)
     elif args.landed == "volume_pages":
         query = upserts.follow_months(landed, args.output, date.max, every=args.every)
     elif args.landed == "econ_observations":
-        query = upserts.upsert_observations(landed, args.output, args.buckets, args.every)
+        query = upserts.upsert_observations(landed, args.output, args.every)
     else:
         query = monitor.monitor_requests(landed, args.output, args.every)
     query.awaitTermination()
@@ -112,7 +158,8 @@ def _probe(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query; show its first rows, or save them all as Parquet."""
-    rows = all_queries()[args.name](spark, args.input)
+    query = all_queries()[args.name]
+    rows = query(spark, args.input, **_typed_settings(query, dict(args.set)))
     if args.save_to:
         rows.write.parquet(args.save_to)
     else:
@@ -120,9 +167,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL over a warehouse's tables, facts and symbols."""
-    Warehouse(spark, args.warehouse).register_views()
-    _show(spark.sql(args.statement))
+    """Run Spark SQL over a warehouse's tables, facts and symbols; show its first rows, and perhaps save them all."""
+    _show(Warehouse(spark, args.warehouse).answer(args.statement, dict(args.set), args.save_to))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -138,10 +184,18 @@ def _parser() -> argparse.ArgumentParser:
         "--upload-to": {"metavar": "WAREHOUSE", "help": "warehouse folder (default: no upload)"},
         "--warehouse": {"required": True, "help": "warehouse folder"},
         "--table": {"default": FACT_TABLE, "help": "name of the fact table"},
-        "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "fixed when the table is created"},
+        "--lake": {"default": ".", "help": "output folder of earlier runs (default: the current folder)"},
+        "--clean": {"required": True, "help": "folder of the clean layer"},
+        "--features": {"required": True, "help": "folder of the feature layer"},
+        "--average-points": {"type": int, "default": 12, "help": "length of the moving average"},
+        "--smoothing-points": {"type": int, "default": 13, "help": "odd length of the smoothing window"},
+        "--date-format": {"action": "append", "default": [], "help": "a further format, such as 'MMM d, yyyy'"},
+        "--set": {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE", "help": "a parameter"},
         "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
         "--days": {"type": int, "default": 30, "help": "how far to look back"},
         "--save-to": {"help": "new folder for the whole result"},
+        "file": {"nargs": "?", "metavar": "FILE"},
+        "statement": {"nargs": "?", "default": SYMBOL_SUMMARY, "help": "default: each symbol from :start to :end"},
         "landed": {"choices": ["landed_csv", "stored_files", "volume_pages", "econ_observations", "fetch_log"]},
         "source": {"choices": ALL_SOURCES, "type": str.lower},
         "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -158,14 +212,17 @@ def _parser() -> argparse.ArgumentParser:
     run = ("--input", "--output", "--as-of", "--stamp")
     command("collect", _collect, *run, "--sources", "--catalog")
     command("load", _load, *run, "--sources", "--catalog", "--start", "--upload-to")
-    command("upload", _upload, "file", "--warehouse", "--table", "--stamp")
-    command("merge", _merge, "--input", "--output", "--buckets")
+    command("ingest", _ingest, "--input", "--output", "--stamp", "--upload-to", "--date-format")
+    command("upload", _upload, "file", "--lake", "--warehouse", "--table", "--stamp")
+    command("merge", _merge, "--input", "--output")
+    command("refine", _refine, "--lake", "--clean", "--features", "--average-points", "--smoothing-points")
+    command("export", _export, "--lake", "--output", "--sources")
     command("refresh-months", _refresh_months, *run, "--first-month")
     command("decode", _decode, "--input", "--output")
-    command("stream", _stream, "landed", "--input", "--output", "--every", "--buckets")
+    command("stream", _stream, "landed", "--input", "--output", "--every")
     command("probe", _probe, "source", "symbol", "--input", "--days", "--as-of")
-    command("query", _query, "name", "--input", "--save-to")
-    command("sql", _sql, "statement", "--warehouse")
+    command("query", _query, "name", "--input", "--set", "--save-to")
+    command("sql", _sql, "statement", "--warehouse", "--set", "--save-to")
     return parser
 
 

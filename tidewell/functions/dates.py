@@ -4,7 +4,7 @@ Text that is not a date gives null rather than an error, and each value is judge
 session's time zone or on the clock.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -34,8 +34,15 @@ def iso_date(text: Column) -> Column:
     return F.when(matches(text, f"{_YEAR}-{_PART}-{_PART}"), text.try_cast("date"))
 
 
-def parse_date(text: Column) -> Column:
-    """The first valid reading of trimmed text as ``Y-M-D``, ``Y/M/D``, ``M/D/Y``, ``D/M/Y`` or ``Y-M-D H:M:S``."""
+def _or_formatted(day: Column, text: Column, formats: Sequence[str]) -> Column:
+    return F.coalesce(day, *(F.try_to_date(trimmed(text), pattern) for pattern in formats))
+
+
+def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The first valid reading of trimmed text as ``Y-M-D``, ``Y/M/D``, ``M/D/Y``, ``D/M/Y`` or ``Y-M-D H:M:S``.
+
+    After those, any further Spark datetime ``formats`` are tried, such as ``MMM d, yyyy`` for ``Mar 31, 2024``.
+    """
     dashed = _dashed(trimmed(text))
     year_last = f"({_PART})-({_PART})-({_YEAR})"
     month_first, day_first = (F.regexp_replace(dashed, year_last, order) for order in ("$3-$1-$2", "$3-$2-$1"))
@@ -45,7 +52,7 @@ def parse_date(text: Column) -> Column:
         .when(matches_trimmed(text, f"(?:0?[1-9]|1[0-2])/{_PART}/{_YEAR}"), month_first)
         .when(matches_trimmed(text, f"{_PART}/{_PART}/{_YEAR}"), day_first)
     )
-    return as_iso.try_cast("date")
+    return _or_formatted(as_iso.try_cast("date"), text, formats)
 
 
 def is_date(text: Column) -> Column:
@@ -59,9 +66,9 @@ def serial_date(number: Column) -> Column:
     return F.date_add(F.lit(SERIAL_ORIGIN), days)
 
 
-def sheet_date(text: Column) -> Column:
+def sheet_date(text: Column, formats: Sequence[str] = ()) -> Column:
     """A spreadsheet cell as a date, whether it holds date text or a serial."""
-    return F.when(is_number(text), serial_date(text.try_cast("double"))).otherwise(parse_date(text))
+    return F.when(is_number(text), serial_date(text.try_cast("double"))).otherwise(parse_date(text, formats))
 
 
 def period_start(text: Column) -> Column:
@@ -69,9 +76,10 @@ def period_start(text: Column) -> Column:
     return F.when(matches_trimmed(text, f"{_YEAR}(?:-{_PART}){{0,2}}"), trimmed(text).try_cast("date"))
 
 
-def month_end(text: Column) -> Column:
-    """The last day of a month written as trimmed ``Y-M``."""
-    return F.last_day(F.when(matches_trimmed(text, f"{_YEAR}-{_PART}"), trimmed(text).try_cast("date")))
+def month_end(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The last day of a month written as trimmed ``Y-M``, or in one of the further ``formats``."""
+    first_day = F.when(matches_trimmed(text, f"{_YEAR}-{_PART}"), trimmed(text).try_cast("date"))
+    return F.last_day(_or_formatted(first_day, text, formats))
 
 
 def month_end_of(year: Column, month: Column) -> Column:
@@ -195,3 +203,13 @@ def midnight(moment: Column) -> Column:
 def hour_start(moment: Column) -> Column:
     """The beginning of the clock hour. ``date_trunc`` would pass through the session's zone and its clock changes."""
     return midnight(moment) + F.make_dt_interval(hours=F.hour(moment))
+
+
+def time_order(first: Column, then: Column) -> Column:
+    """One exact number that sorts as two dates or zoneless timestamps do, the second deciding ties of the first.
+
+    Unlike a struct it has a fixed width, so an aggregate that ranks by it can hash its input instead of sorting it.
+    """
+    epoch = wall_time(datetime(1970, 1, 1))
+    major, minor = ((moment.cast("timestamp_ntz") - epoch).cast("decimal(18,6)") for moment in (first, then))
+    return major * F.lit(10**18).cast("decimal(19,0)") + minor

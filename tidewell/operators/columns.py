@@ -38,13 +38,18 @@ def select_names(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table.select(*map(column, names))
 
 
-def with_required(table: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column and drop the rows in which it is null.
+def with_costly(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed here and only once, whatever later filters say about it.
 
     A plain filter would be pushed below the joins before it, to compute the value for rows that they discard, and
     twice for those they keep. A filter cannot pass the generator that makes its column.
     """
-    return table.withColumn(name, F.explode(F.array(value))).where(column(name).isNotNull())
+    return table.withColumn(name, F.explode(F.array(value)))
+
+
+def with_required(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column and drop the rows in which it is null."""
+    return with_costly(table, name, value).where(column(name).isNotNull())
 
 
 def order_columns(table: DataFrame, expected: Sequence[str]) -> DataFrame:

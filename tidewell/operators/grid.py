@@ -7,13 +7,13 @@ joined back with :func:`join_lookup`. The most that is ever gathered in one plac
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import parse_date, serial_date
 from tidewell.functions.numbers import to_number
 from tidewell.functions.text import contains_any, matches_trimmed
-from tidewell.operators.columns import LIKELY_SERIALS, clean_header, names_a_date, rename_positional, with_required
+from tidewell.operators.columns import LIKELY_SERIALS, clean_header, names_a_date, rename_positional
 from tidewell.operators.joins import fits_broadcast, inlined_if_few, join_lookup
 from tidewell.session import materialized
 
@@ -62,14 +62,20 @@ def with_row_facts(cells: DataFrame, facts: DataFrame) -> DataFrame:
     return join_lookup(cells, row_numbers, ["row_no"], ["sheet_id"], "left_semi").join(facts, ["sheet_id", "row_no"])
 
 
-def along_row(is_key_cell: Column, key: Column) -> Column:
-    """For every cell, the ``key`` read from the one cell of its row that ``is_key_cell``, such as its date or label."""
-    return F.max(F.when(is_key_cell, key)).over(Window.partitionBy("sheet_id", "row_no"))
+def gather_rows(cells: DataFrame, sheet_columns: Sequence[str] = ("sheet_id",)) -> DataFrame:
+    """Each sheet's rows, with their filled ``cells`` as ``col_no, val`` pairs from left to right."""
+    pairs = F.sort_array(F.collect_list(F.struct("col_no", "val")))
+    return filled(cells).groupBy(*sheet_columns, "row_no").agg(pairs.alias("cells"))
 
 
-def number_cells(cells: DataFrame) -> DataFrame:
-    """The cells that hold a number, with that number as ``value``."""
-    return with_required(cells, "value", to_number(F.col("val")))
+def cell_in(cells: str, col_no: Column | int) -> Column:
+    """The text that a row's ``cells`` have in one column; null if it is empty."""
+    return F.get(f"{cells}.val", (F.array_position(f"{cells}.col_no", col_no) - 1).cast("int"))
+
+
+def as_cells(col_nos: Column, texts: Column) -> Column:
+    """Pair up column numbers and texts, in order, as the cells of a row."""
+    return F.arrays_zip(col_nos.alias("col_no"), texts.alias("val"))
 
 
 def width() -> Column:
@@ -79,54 +85,43 @@ def width() -> Column:
 
 def anchor_row(text: str) -> Column:
     """An aggregate of a sheet's cells: its ``anchor_row``, the first below the title row labelled exactly ``text``."""
-    return _first_labelled_row((F.col("row_no") > 0) & (F.col("val") == text)).alias("anchor_row")
+    is_anchor = (F.col("col_no") == 0) & (F.col("row_no") > 0) & (F.col("val") == text)
+    return F.min(F.when(is_anchor, F.col("row_no"))).alias("anchor_row")
 
 
 def metric_row(pattern: str, exclude: str | None = None) -> Column:
-    """An aggregate of a sheet's cells: the first row whose label, in any case, fits ``pattern``, not ``exclude``."""
-    condition = F.col("val").rlike(f"(?iU){pattern}")
-    if exclude:
-        condition &= ~F.col("val").rlike(f"(?iU){exclude}")
-    return _first_labelled_row(condition).alias("metric_row")
+    """An aggregate of a sheet's rows: the first whose label, in any case, fits ``pattern`` but not ``exclude``."""
+    label = cell_in("cells", 0)
+    return _first_row(label.rlike(f"(?iU){pattern}") & (~label.rlike(f"(?iU){exclude}") if exclude else True))
 
 
-def _first_labelled_row(condition: Column) -> Column:
-    return F.min(F.when((F.col("col_no") == 0) & condition, F.col("row_no")))
+def year_header() -> Column:
+    """An aggregate of a sheet's rows: the first with enough years after column 0."""
+    return _first_row(F.size(F.filter("cells", _is_year)) >= FEWEST_HEADER_YEARS)
 
 
-def rows_after_anchor(cells: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The filled cells below each sheet's ``anchor_row`` in rows that begin with date text, with that ``date``."""
-    below = with_sheet_facts(filled(cells), anchors).where("row_no > anchor_row")
-    return below.withColumn("date", along_row(F.col("col_no") == 0, parse_date(F.col("val")))).where("date is not null")
+def year_tokens(header_cells: Column) -> Column:
+    """The cells of a year header from its first plain year on, each reduced to its token, such as ``2024F``, or null.
 
+    A token must be a whole word of the cell. Columns that show a change between years have none.
+    """
+    whole_word = F.lit(f"(?<!{_WORD_CHARACTER}){YEAR_TOKEN}(?!{_WORD_CHARACTER})")
 
-def find_year_header(cells: DataFrame) -> DataFrame:
-    """Per sheet, the first row with enough years after column 0 (``header_row``), and their ``first_col``."""
-    return (
-        cells.where("col_no > 0")
-        .where(contains_any(F.col("val"), CENTURIES) & matches_trimmed(F.col("val"), YEAR_TOKEN))
-        .groupBy("sheet_id", "row_no")
-        .agg(F.count("*").alias("years"), F.min("col_no").alias("first_col"))
-        .where(F.col("years") >= FEWEST_HEADER_YEARS)
-        .groupBy("sheet_id")
-        .agg(F.min("row_no").alias("header_row"), F.min_by("first_col", "row_no").alias("first_col"))
-    )
+    def reduced(cell: Column) -> Column:
+        token = F.when(~F.lower(cell["val"]).contains("change"), F.regexp_substr(cell["val"], whole_word))
+        return cell.withField("val", token)
 
+    first = F.array_position(F.transform(header_cells, _is_year), True).cast("int")
+    return F.transform(F.slice(header_cells, first, F.size(header_cells)), reduced)
 
-def year_columns(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """The columns that stand for a ``year``, with its ``token`` and the columns of ``headers``.
 
-    A token must be a whole word of the header cell. Columns that show a change between years are left out.
-    """
-    token = F.regexp_substr("val", F.lit(f"(?<!{_WORD_CHARACTER}){YEAR_TOKEN}(?!{_WORD_CHARACTER})"))
-    header_rows = headers.withColumn("row_no", F.col("header_row"))
-    return (
-        with_row_facts(filled(cells), header_rows)
-        .where("col_no >= first_col")
-        .transform(with_required, "token", F.when(~F.lower("val").contains("change"), token))
-        .withColumn("year", F.substring("token", 1, 4).cast("int"))
-        .drop("row_no", "val", "first_col")
-    )
+def _is_year(cell: Column) -> Column:
+    return (cell["col_no"] > 0) & contains_any(cell["val"], CENTURIES) & matches_trimmed(cell["val"], YEAR_TOKEN)
+
+
+def _first_row(condition: Column) -> Column:
+    """The ``row_no`` and ``cells`` of the first row that meets the condition."""
+    return F.min(F.when(condition, F.struct("row_no", "cells")))
 
 
 def to_records(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0, header: bool = True) -> DataFrame:
@@ -137,27 +132,22 @@ def to_records(cells: DataFrame, sheets: DataFrame, skip_rows: Column | int = 0,
     """
     widths = filled(cells).groupBy("sheet_id").agg(width())
     first_rows = sheets.select("sheet_id", F.lit(skip_rows).alias("row_no"))
-    cells_in_order = _dense(F.col("entries"), F.col("width"))
+    cells_in_order = _dense(F.col("cells"), F.col("width"))
     layouts = first_rows.join(widths, "sheet_id")
     if header:
-        headers = _gather_rows(with_row_facts(cells, first_rows))
+        headers = gather_rows(with_row_facts(cells, first_rows))
         layouts = layouts.join(headers.drop("row_no"), "sheet_id", "left")
         names = F.transform(cells_in_order, lambda name, no: F.coalesce(name, F.format_string("Unnamed: %d", no)))
     else:
         names = F.sequence(F.lit(0), F.col("width") - 1).cast("array<string>")
     layouts = layouts.select("sheet_id", "width", (F.col("row_no") + int(header)).alias("start"), names.alias("names"))
     return (
-        with_sheet_facts(_gather_rows(cells), materialized(layouts, "layouts"))
+        with_sheet_facts(gather_rows(cells), materialized(layouts, "layouts"))
         .where("row_no >= start")
         .select("sheet_id", "row_no", "names", cells_in_order.alias("cells"))
     )
 
 
-def _gather_rows(cells: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("col_no", "val")))
-    return filled(cells).groupBy("sheet_id", "row_no").agg(entries.alias("entries"))
-
-
 def _dense(entries: Column, length: Column) -> Column:
     """Sorted ``(col_no, val)`` pairs as ``length`` values with nulls in the gaps, in linear time."""
     blank = F.lit(None).cast("string")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.columns import column
@@ -45,13 +45,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= TINY_ESTIMATE_BYTES or measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
-def has_many_values(rows: DataFrame, name: str) -> bool:
-    """Whether a column has more distinct values than one task should take. Only a large input needs a job to tell."""
-    return input_bytes(rows) >= BYTES_PER_TASK and rows.agg(F.approx_count_distinct(name)).first()[0] > ROWS_PER_TASK
-
-
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
     """Join many facts to a lookup with few rows per key, whatever the sizes and however hot a key.
 
@@ -67,7 +62,12 @@ def join_lookup(
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str, rows_per_task: int
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str,
+    rows_per_task: int,
 ) -> DataFrame:
     """A shuffled join that cuts each hot key into parts of about ``rows_per_task`` facts.
 

@@ -1,39 +1,48 @@
 """The collection job: read the catalog, normalise each source, save one snapshot per source, and report."""
 
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import cached_property, partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.analytics.entries import entry_outcomes, success_counts
 from tidewell.functions.dates import require_range, snapshot_id_at
 from tidewell.session import literal_table, side_by_side
 from tidewell.sources import volume
-from tidewell.sources.catalog import plan_fetches, read_catalog
-from tidewell.sources.collected import Collected
+from tidewell.sources.catalog import plan_fetches, read_catalog, stray_entries, with_standard_columns
+from tidewell.sources.collected import Collected, kept_rows
 from tidewell.sources.earnings import collect_index_earnings
 from tidewell.sources.economic import collect_economic_series
 from tidewell.sources.energy import collect_energy_series
 from tidewell.sources.farm import collect_farm_income
 from tidewell.sources.margin import collect_margin_statistics
-from tidewell.sources.names import ALL_SOURCES, CATALOG_SOURCES
+from tidewell.sources.names import ALL_SOURCES, CATALOG_SOURCES, DIRECT_SOURCES, lake_source
 from tidewell.sources.prices import collect_price_bars
 from tidewell.sources.rig_counts import collect_rig_counts
-from tidewell.sources.tables import read_table, table_path
-from tidewell.sources.workbooks import Workbooks
+from tidewell.sources.tables import read_table, read_vendor_table, table_path
+from tidewell.sources.validation import table_counts, table_verdict
+from tidewell.sources.workbooks import SheetRows, Workbooks
 from tidewell.storage.committed import Written
+from tidewell.storage.folders import Folders
 from tidewell.storage.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
 
-# For each catalog source, the table its answers land in and the function that collects them.
+# Under this name are reported the catalog entries that belong to no source.
+CATALOG = "catalog"
+SUMMARY_SCHEMA = "source string, status string, snapshot_id string, row_count bigint, first_date date, last_date date"
+
+# For each catalog source, how its landed answers are read and how they are collected.
 CATALOG_COLLECTORS = {
-    "yahoo": ("price_bars", collect_price_bars),
-    "fred": ("econ_observations", collect_economic_series),
-    "eia": ("energy_responses", collect_energy_series),
+    "yahoo": (partial(read_vendor_table, name="price_bars"), collect_price_bars),
+    "fred": (partial(read_table, name="econ_observations"), collect_economic_series),
+    "eia": (partial(read_table, name="energy_responses"), collect_energy_series),
 }
 WORKBOOK_COLLECTORS = {
     "baker": collect_rig_counts,
@@ -55,9 +64,9 @@ class Outcome:
 class CollectionRun:
     """One run over landed inputs. Everything it writes is named after ``stamp``, so repeating it doubles nothing.
 
-    Snapshots go to ``<output_folder>/raw`` and reports of unusable inputs to ``<output_folder>/problems``. ``start``
-    replaces the start of every catalog entry and the first month of volume data; workbooks are always taken whole.
-    The catalog is the landed table unless ``catalog_path`` names another.
+    Under ``output_folder``, snapshots go to ``raw``, their verdicts to ``validation`` and reports of unusable inputs
+    to ``problems``. ``start`` replaces the start of every catalog entry and the first month of volume data; workbooks
+    are always taken whole. The catalog is the landed table unless ``catalog_path`` names another.
     """
 
     spark: SparkSession
@@ -95,19 +104,20 @@ class CollectionRun:
     def problems(self) -> SnapshotStore:
         return SnapshotStore(self.spark, f"{self.output_folder}/problems")
 
-    def collect(self, source: str) -> Collected:
+    def collect(self, source: str, workbooks: "_SharedWorkbooks | None" = None) -> Collected:
         """One source's rows and problems. Only that source's inputs are opened."""
         if source in CATALOG_COLLECTORS:
-            table, collect = CATALOG_COLLECTORS[source]
-            return collect(self.plan, read_table(self.spark, self.input_folder, table))
+            read, collect = CATALOG_COLLECTORS[source]
+            return collect(self.plan, read(self.spark, self.input_folder))
         if source in WORKBOOK_COLLECTORS:
-            return WORKBOOK_COLLECTORS[source](Workbooks.read(self.spark, self.input_folder))
+            return WORKBOOK_COLLECTORS[source]((workbooks or _SharedWorkbooks(self, [source])).rows())
         pages = read_table(self.spark, self.input_folder, "volume_pages")
         return volume.collect_options_volume(pages, self.as_of, self.start or volume.FIRST_MONTH)
 
     def collect_all(self) -> dict[str, Collected]:
         """:meth:`collect` for every chosen source."""
-        collected = side_by_side(self.spark, *(partial(self.collect, source) for source in self.sources))
+        workbooks = _SharedWorkbooks(self, self.sources)
+        collected = side_by_side(self.spark, *(partial(self.collect, source, workbooks) for source in self.sources))
         return dict(zip(self.sources, collected))
 
     def report(self, source: str, problems: DataFrame) -> None:
@@ -115,38 +125,80 @@ class CollectionRun:
         if saved := self.problems.save(source, self.snapshot_id, problems):
             log.warning("Some inputs of %s could not be used; they are listed in %s", source, saved.path)
 
+    def report_stray_entries(self) -> None:
+        """Report the catalog entries that no source will ever collect, such as those with a misspelt source."""
+        self.report(CATALOG, stray_entries(self.plan))
+
     def save_sources(self) -> dict[str, Outcome]:
-        """Save a snapshot of every chosen source. A missing or empty catalog stops the run before any write."""
-        self.read_catalog()
-        outcomes = side_by_side(self.spark, *(partial(self._save_source, source) for source in self.sources))
-        return dict(zip(self.sources, outcomes))
+        """Save a snapshot of every chosen source that has none with this stamp yet; the others' inputs are not read.
 
-    def _save_source(self, source: str) -> Outcome:
+        A missing or empty catalog stops the run before any write.
+        """
+        self.read_catalog()
+        finished = {source: self.snapshots.find(source, self.snapshot_id) for source in self.sources}
+        pending = [source for source, snapshot in finished.items() if not snapshot]
+        workbooks = _SharedWorkbooks(self, pending)
+        saves = (partial(self._save_source, source, workbooks) for source in pending)
+        outcomes = dict(zip(pending, side_by_side(self.spark, *saves, self.report_stray_entries)))
+        return {source: outcomes.get(source, Outcome("ok", snapshot)) for source, snapshot in finished.items()}
+
+    def _save_source(self, source: str, workbooks: "_SharedWorkbooks") -> Outcome:
         try:
-            rows, problems = self.collect(source)
+            collected, counts = self.collect(source, workbooks), Observation()
             # The snapshot comes last, so that a source that is reported as failed never becomes the latest.
-            self.report(source, problems)
-            snapshot = self.snapshots.save(source, self.snapshot_id, rows)
+            self.report(source, collected.problems)
+            rows = kept_rows(collected.parsed.observe(counts, *table_counts(collected.parsed, source)))
+            validate = partial(self._record_verdict, source, collected.parsed, counts)
+            snapshot = self.snapshots.write(source, self.snapshot_id, rows, before_commit=validate)
         except Exception:
             log.exception("Source %s failed; the others go on", source)
             return Outcome("failed")
         return Outcome("ok" if snapshot else "empty", snapshot)
 
+    def _record_verdict(self, source: str, parsed: DataFrame, observed: Observation) -> None:
+        """Judge a source by what was counted while its rows were written. Dirty rows are reported, not refused."""
+        counts = observed.get
+        schema = ", ".join(f"{name} bigint" for name in counts)
+        verdict = table_verdict(literal_table(self.spark, [counts.values()], schema), parsed, source).first().asDict()
+        path = f"{self.output_folder}/validation/{source}/{self.snapshot_id}.json"
+        Folders(self.spark, path).write_text(path, json.dumps(verdict))
+        if verdict["verdict"] != "ok":
+            log.warning("Validation of %s found faults: %s", source, verdict)
+
+
+class _SharedWorkbooks:
+    """The sheet rows of some sources, gathered in one scan by whichever of them asks first."""
+
+    def __init__(self, run: CollectionRun, sources: Sequence[str]):
+        self._run = run
+        self._sources = [source for source in sources if source in WORKBOOK_COLLECTORS]
+        self._lock = Lock()
+        self._rows = None
+
+    def rows(self) -> SheetRows:
+        with self._lock:
+            if self._rows is None:
+                self._rows = Workbooks.read(self._run.spark, self._run.input_folder).gathered(self._sources)
+            return self._rows
+
 
 def run_collection(run: CollectionRun) -> DataFrame:
     """Do the run. Returns one row per chosen source, which describes its snapshot as it was read back."""
     outcomes = run.save_sources()
     saved = [outcome.snapshot for outcome in outcomes.values() if outcome.snapshot]
-    described = run.snapshots.bounds(saved)
-    total_rows = described.agg(F.sum("row_count")).first()[0] or 0
+    described = {source: facts for source, *facts in run.snapshots.bounds(saved).collect()}
+    total_rows = sum(row_count for _, row_count, *_ in described.values())
     log.info("%d of %d sources had data: %d rows in %d snapshots", len(saved), len(outcomes), total_rows, len(saved))
-    statuses = [(source, outcome.status) for source, outcome in outcomes.items()]
-    attempted = literal_table(run.spark, statuses, "source string, status string")
-    return attempted.join(described, "source", "left").fillna({"row_count": 0})
+    nothing = None, 0, None, None
+    summary = [(source, outcome.status, *described.get(source, nothing)) for source, outcome in outcomes.items()]
+    return literal_table(run.spark, summary, SUMMARY_SCHEMA)
 
 
 def entry_summary(run: CollectionRun, summary: DataFrame) -> DataFrame:
-    """After a run, per chosen source with catalog entries: how many yielded rows, and what was saved."""
+    """After a run, per chosen source with catalog entries: how many yielded rows, and what was saved.
+
+    A direct source delivers all its series at once, so its entries succeed together, if it gave any rows.
+    """
 
     def saved_rows(source: str) -> DataFrame:
         if source in run.sources and run.snapshots.find(source, run.snapshot_id):
@@ -155,4 +207,7 @@ def entry_summary(run: CollectionRun, summary: DataFrame) -> DataFrame:
 
     chosen = run.plan.where(F.col("source").isin(run.sources))
     outcomes = entry_outcomes(chosen, {source: saved_rows(source) for source in CATALOG_SOURCES}, run.as_of)
+    listed = with_standard_columns(run.read_catalog()).groupBy(lake_source(F.col("source")).alias("source")).count()
+    direct = listed.join(summary.where(F.col("source").isin(*DIRECT_SOURCES)), "source")
+    outcomes = outcomes.unionByName(direct.selectExpr("source", "count as entries", "row_count > 0 as has_data"), True)
     return success_counts(outcomes).join(summary.drop("status", "snapshot_id"), "source")

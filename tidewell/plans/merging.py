@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.analytics.lake import dated_values
+from tidewell.session import materialized
 from tidewell.sources.economic import newest_pulls, valued_observations
-from tidewell.storage.buckets import DEFAULT_BUCKETS, SeriesTable
+from tidewell.storage.layers import LayeredTable
 
-SCHEMA = "symbol string, date date, value double, previous_value double, action string"
+SCHEMA = "symbol string, date date, value double, revision bigint"
+POINT = ["symbol", "date"]
 
 
-def point_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> SeriesTable:
-    """Open or create a table with one value per symbol and date."""
-    return SeriesTable(spark, root, SCHEMA, "symbol", buckets)
+def point_table(spark: SparkSession, root: str) -> LayeredTable:
+    """Open or create a table with one value per symbol and date: that of the last merge that changed it."""
+
+    def last_revision(rows: DataFrame) -> DataFrame:
+        value = F.max_by("value", "revision").alias("value")
+        return rows.groupBy(POINT).agg(value, F.max("revision").alias("revision"))
+
+    return LayeredTable(spark, root, SCHEMA, last_revision)
 
 
 def snapshot_points(lake: DataFrame, source: str) -> DataFrame:
@@ -27,28 +34,19 @@ def pulled_points(observations: DataFrame) -> DataFrame:
     return newest_pulls(valued_observations(observations)).selectExpr("series_id as symbol", "date", "value")
 
 
-def merge_points(table: SeriesTable, points: DataFrame) -> DataFrame:
+def merge_points(table: LayeredTable, points: DataFrame) -> DataFrame:
     """Upsert ``points``, which have one row per symbol and date, and return the whole table. Nothing is deleted.
 
-    ``previous_value`` is the value before this merge, and ``action`` says whether the point was ``inserted``,
-    ``updated``, confirmed ``unchanged``, or ``kept`` because the changes do not mention it.
+    Only the points are written; the stored rows are not read until the result is used. There ``previous_value`` is the
+    value before this merge, and ``action`` says whether the point was ``inserted``, ``updated``, confirmed
+    ``unchanged``, or ``kept`` because the changes do not mention it.
     """
-    written = table.merge(points, _apply)
-    untouched = set(table.folders.current().values()).difference(written)
-    as_kept = {"previous_value": F.col("value"), "action": F.lit("kept")}
-    return table.folders.read(written, SCHEMA).union(table.folders.read(untouched, SCHEMA).withColumns(as_kept))
-
-
-def _apply(stored: DataFrame, points: DataFrame) -> DataFrame:
+    before = table.read().selectExpr(*POINT, "value as previous_value")
+    points = materialized(points, "points")
+    table.append(points.withColumn("revision", F.lit(table.next_number()).cast("bigint")))
     new, old = F.col("value"), F.col("previous_value")
     action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "kept")
-        .when(new == old, "unchanged")
-        .otherwise("updated")
-    )
-    return (
-        stored.selectExpr("symbol", "date", "value as previous_value")
-        .join(points, ["symbol", "date"], "full")
-        .select("symbol", "date", F.coalesce(new, old).alias("value"), old, action.alias("action"))
+        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(new == old, "unchanged").otherwise("updated")
     )
+    compared = before.join(points, POINT, "full")
+    return compared.select(*POINT, F.coalesce(new, old).alias("value"), old, action.alias("action"))

@@ -10,6 +10,7 @@ from tidewell.operators.reshape import clean_required
 from tidewell.plans.collection import WORKBOOK_COLLECTORS
 from tidewell.plans.loading import as_long
 from tidewell.sources import volume
+from tidewell.sources.collected import kept_rows
 from tidewell.sources.economic import slice_series
 from tidewell.sources.energy import energy_records, locate_columns
 from tidewell.sources.prices import standardize_bars
@@ -24,7 +25,7 @@ def landed_rows(spark: SparkSession, input_folder: str, source: str) -> DataFram
     readers = {
         "yahoo": ("price_bars", standardize_bars),
         "fred": ("econ_observations", lambda observations: observations),
-        "eia": ("energy_responses", lambda responses: energy_records(locate_columns(responses))),
+        "eia": ("energy_responses", lambda responses: kept_rows(energy_records(locate_columns(responses)))),
         "occ": ("volume_pages", lambda pages: volume.daily_volumes(pages).drop("fetched_at")),
     }
     if source not in readers:

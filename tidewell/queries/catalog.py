@@ -11,11 +11,11 @@ from tidewell.queries.settings import AS_OF
 from tidewell.sources import catalog
 from tidewell.sources.economic import valued_observations
 from tidewell.sources.prices import standardize_bars
-from tidewell.sources.tables import read_table
+from tidewell.sources.tables import read_table, table_path
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "symbol_catalog")
+    return catalog.read_catalog(spark, table_path(folder, catalog.TABLE), allow_empty=True)
 
 
 def catalog_prepare(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def catalog_prepare(spark: SparkSession, folder: str, source: str | None = None)
 
 def fetch_plan(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The request to make for every symbol-driven entry, or why none can be made."""
-    return catalog.plan_fetches(_catalog(spark, folder), as_of)
+    return catalog.plan_fetches(_catalog(spark, folder), as_of).drop("entry")
 
 
 def catalog_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,4 +54,4 @@ def series_without_data(spark: SparkSession, folder: str, as_of: date = AS_OF) -
 
 def catalog_lake_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Which symbols are listed, which are stored, and over what dates."""
-    return reconcile(_catalog(spark, folder), read_table(spark, folder, "snapshot_rows"))
+    return reconcile(catalog.with_standard_columns(_catalog(spark, folder)), read_table(spark, folder, "snapshot_rows"))

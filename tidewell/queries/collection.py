@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.analytics.revisions import merge_downloads
 from tidewell.operators.profiles import newest_first
 from tidewell.operators.reshape import combine_sources, union_tables
-from tidewell.plans.collection import WORKBOOK_COLLECTORS, CollectionRun, entry_summary, run_collection
-from tidewell.plans.loading import run_combine, run_load
+from tidewell.plans.collection import CATALOG, WORKBOOK_COLLECTORS, CollectionRun, entry_summary, run_collection
+from tidewell.plans.loading import insist_on_success, run_combine, run_load
 from tidewell.queries.settings import AS_OF, RUN_STAMP, TYPED_SOURCES
 from tidewell.session import work_folder
+from tidewell.sources import farm
+from tidewell.sources.catalog import stray_entries
 from tidewell.sources.collected import Collected
-from tidewell.sources.farm import collect_farm_income
 from tidewell.sources.names import parse_sources
 from tidewell.sources.tables import read_table
 from tidewell.sources.validation import validate_table
@@ -27,9 +28,9 @@ def _run(spark: SparkSession, folder: str, as_of: date = AS_OF, **choices) -> Co
 
 def _reported(run: CollectionRun, source: str, collected: Collected | None = None) -> DataFrame:
     """A source's rows, once its unusable inputs have been saved and logged."""
-    rows, problems = collected or run.collect(source)
-    run.report(source, problems)
-    return rows
+    collected = collected or run.collect(source)
+    run.report(source, collected.problems)
+    return collected.rows
 
 
 def econ_series_collect(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -62,9 +63,17 @@ def index_earnings_collect(spark: SparkSession, folder: str) -> DataFrame:
     return newest_first(_reported(_run(spark, folder), "sp500"))
 
 
-def farm_income_collect(spark: SparkSession, folder: str, **layout: str) -> DataFrame:
+def farm_income_collect(
+    spark: SparkSession,
+    folder: str,
+    sheet: str | int = farm.SHEET,
+    pattern: str = farm.NET_INCOME_PATTERN,
+    symbol: str = farm.NET_INCOME_SYMBOL,
+    exclude: str | None = None,
+) -> DataFrame:
     """Net farm income from every farm workbook, or another indicator by ``sheet``, ``pattern`` and ``symbol``."""
-    return _reported(_run(spark, folder), "usda", collect_farm_income(Workbooks.read(spark, folder), **layout))
+    collected = farm.collect_farm_income(Workbooks.read(spark, folder), sheet, pattern, symbol, exclude)
+    return _reported(_run(spark, folder), farm.SOURCE, collected)
 
 
 def options_volume_collect(
@@ -78,18 +87,23 @@ def workbook_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """One current history per series from all overlapping workbook downloads."""
     collected = _run(spark, folder, sources=list(WORKBOOK_COLLECTORS)).collect_all()
     rows = combine_sources({source: result.rows for source, result in collected.items()})
-    return merge_downloads(rows, read_table(spark, folder, "stored_files"))
+    return merge_downloads(rows, read_table(spark, folder, "stored_files")).drop("metric")
 
 
 def unusable_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every catalog entry, response, workbook and page that a run would have to skip, and why."""
-    return combine_sources({source: result.problems for source, result in _run(spark, folder).collect_all().items()})
+    """Every catalog entry, response, workbook and page that a run would have to skip, and why.
+
+    Entries whose source is unknown are listed under ``catalog``.
+    """
+    run = _run(spark, folder)
+    problems = {source: result.problems for source, result in run.collect_all().items()}
+    return combine_sources(problems | {CATALOG: stray_entries(run.plan)})
 
 
 def collected_table_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict on each source's normalised rows, with their count and their missing fields, before they are saved."""
+    """The verdict that a run records for each source: its rows, its missing fields and what could not be read."""
     collected = _run(spark, folder).collect_all()
-    return union_tables(validate_table(result.rows, source) for source, result in collected.items())
+    return union_tables(validate_table(result.parsed, source) for source, result in collected.items())
 
 
 def raw_collection_run(spark: SparkSession, folder: str, sources: str | None = None) -> DataFrame:
@@ -116,6 +130,11 @@ def collect_and_load_run(
     end: date = AS_OF,
     upload: bool = True,
 ) -> DataFrame:
-    """Collect sources over one date range, load them into a new warehouse, and count what it then holds."""
+    """Collect sources over one date range, load them into a new warehouse, and count what it then holds.
+
+    If a source fails, the others are loaded, and an error takes the place of a total that would be too small.
+    """
     run = _run(spark, folder, end, sources=parse_sources(sources, strict=True), start=start)
-    return run_load(run, Warehouse(spark, f"{run.output_folder}/warehouse") if upload else None).summary
+    summary, failed = run_load(run, Warehouse(spark, f"{run.output_folder}/warehouse") if upload else None)
+    insist_on_success(failed)
+    return summary

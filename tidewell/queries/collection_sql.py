@@ -167,8 +167,8 @@ _EVERY_SOURCE = f"""
 left join ({COMBINE_SOURCES_LONG}) using (source)
 """
 
-COLLECTED_TABLE_VALIDATION = f"""
-select source, if(count(metric) > 0, 'ok', 'empty') as verdict, count(metric) as row_count,
+COLLECTED_TABLE_SIZES = f"""
+select source, count(metric) = 0 as is_empty, count(metric) as row_count,
        if(source = 'yahoo', 6, 2) * nullif(count(metric), 0)
            - count(date) - count(value) - count(volume) - count(open) - count(high) - count(low) as null_fields
 from {_EVERY_SOURCE} group by source

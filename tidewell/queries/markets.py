@@ -1,14 +1,18 @@
 """Queries about market prices."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.analytics import markets
 from tidewell.analytics.clusters import cluster_symbols
 from tidewell.operators.reshape import standard_long
-from tidewell.queries.settings import MARKET_INDEX, POLICY_RATE
+from tidewell.queries.settings import AS_OF, MARKET_INDEX, POLICY_RATE
+from tidewell.sources import catalog
 from tidewell.sources.economic import current_points
-from tidewell.sources.prices import BAR_IDS, daily_bars
-from tidewell.sources.tables import read_table
+from tidewell.sources.prices import BAR_IDS, SOURCE, daily_bars
+from tidewell.sources.tables import read_table, table_path
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +48,10 @@ def benchmark_correlation(spark: SparkSession, folder: str, benchmark: str = MAR
 def price_behaviour_clusters(spark: SparkSession, folder: str, clusters: int = 5) -> DataFrame:
     """Symbols grouped by average daily return and volatility."""
     return cluster_symbols(daily_bars(_bars(spark, folder)), clusters)
+
+
+def fund_drawdown_report(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Every symbol's total return, worst fall from a peak and recovery, beside its expense ratio if it has one."""
+    bars = daily_bars(_bars(spark, folder)).where(F.col("date") <= as_of)
+    entries = catalog.read_catalog(spark, table_path(folder, catalog.TABLE), allow_empty=True)
+    return markets.worst_drawdowns(bars).join(catalog.expense_ratios(entries, SOURCE), "symbol", "left")

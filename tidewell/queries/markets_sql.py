@@ -1,6 +1,6 @@
 """What the market queries return, in DuckDB SQL."""
 
-from tidewell.queries.common_sql import DAILY_BARS, POINTS, present
+from tidewell.queries.common_sql import AS_OF, DAILY_BARS, POINTS, present
 
 WIDE_TO_LONG_STANDARD = """
 select * from (
@@ -45,3 +45,23 @@ select own.symbol, count(*) as pairs,
 from changes own join changes market using (date, previous_date)
 where market.symbol = '^BROADMKT' and own.symbol <> '^BROADMKT' group by own.symbol having count(*) >= 20
 """
+
+FUND_DRAWDOWN_REPORT = f"""
+with {DAILY_BARS}, days as (
+    select symbol, date, close, max(close) over (partition by symbol order by date) as peak, 1 - close / peak as fall
+    from bars where date <= {AS_OF}
+), spans as (
+    select symbol, min(date) as first_date, max(date) as last_date,
+           arg_max(close, date) / arg_min(close, date) - 1 as total_return, max(fall) as max_drawdown,
+           first(date order by fall desc, date) filter (fall > 0) as trough_date,
+           first(peak order by fall desc, date) as top
+    from days group by symbol
+)
+select symbol, first_date, last_date, total_return, max_drawdown,
+       (select max(date) from days d where d.symbol = s.symbol and date < trough_date and close = top) as peak_date,
+       trough_date,
+       (select min(date) from days d where d.symbol = s.symbol and date > trough_date and close >= top) as recovered_on,
+       (select max(float_expense_ratio) from symbol_catalog c where c.symbol = s.symbol and lower(source) = 'yahoo'
+            and isfinite(float_expense_ratio) and float_expense_ratio >= 0) as expense_ratio
+from spans s
+"""

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import snapshot_id_at, wall_time
+from tidewell.plans.export import export_months, read_export
 from tidewell.plans.loading import upload_file
 from tidewell.plans.merging import merge_points, point_table, pulled_points, snapshot_points
 from tidewell.plans.months import month_store, refresh_months
+from tidewell.plans.refining import refine_lake
 from tidewell.queries.settings import AS_OF, RUN_STAMP
 from tidewell.session import work_folder
+from tidewell.sources import catalog
 from tidewell.sources.tables import read_table, table_path
 from tidewell.storage.snapshots import SnapshotStore
 from tidewell.storage.warehouse import Warehouse
@@ -35,7 +38,8 @@ def warehouse_fact_load(spark: SparkSession, folder: str, cutoff: datetime = dat
 def warehouse_symbols_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the catalog into a new symbols table."""
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    warehouse.load_symbols(read_table(spark, folder, "symbol_catalog"), snapshot_id_at(RUN_STAMP))
+    entries = catalog.read_catalog(spark, table_path(folder, catalog.TABLE), allow_empty=True)
+    warehouse.load_symbols(catalog.with_standard_columns(entries), snapshot_id_at(RUN_STAMP))
     return warehouse.symbols.read()
 
 
@@ -56,3 +60,19 @@ def options_volume_month_refresh(
     refresh_months(pages.where(earlier), output_folder, AS_OF, stamp=cutoff)
     refresh_months(pages.where(~earlier), output_folder, AS_OF, stamp=RUN_STAMP)
     return month_store(spark, output_folder).read().drop("fetched_at")
+
+
+def lake_layers_run(
+    spark: SparkSession, folder: str, average_points: int = 12, smoothing_points: int = 13
+) -> DataFrame:
+    """Refine the lake into a clean layer and a feature layer, and read the latter back."""
+    output_folder = work_folder(spark, "layers")
+    raw = read_table(spark, folder, "snapshot_rows")
+    return refine_lake(raw, f"{output_folder}/clean", f"{output_folder}/features", average_points, smoothing_points)
+
+
+def lake_csv_export(spark: SparkSession, folder: str, sources: str | None = None) -> DataFrame:
+    """Publish each source's newest snapshot as one plain CSV file per month, and read those files back."""
+    export_folder = work_folder(spark, "export")
+    export_months(read_table(spark, folder, "snapshot_rows"), export_folder, sources)
+    return read_export(spark, export_folder)

@@ -42,3 +42,33 @@ select report_year, report_month, page_id, date, symbol, metric, value
 from ({OPTIONS_VOLUME_COLLECT}) join volume_pages using (page_id)
 qualify rank() over (partition by report_year, report_month order by fetched_at desc, page_id desc) = 1
 """
+
+LAKE_LAYERS_RUN = """
+with clean as (
+    select source, symbol, metric, date, first(value order by snapshot_at desc, value desc) as value
+    from snapshot_rows where date is not null and isfinite(value) group by source, symbol, metric, date
+), placed as (
+    select *, row_number() over series as place, count(*) over (partition by source, symbol, metric) as points,
+           value - lag(value) over series as change, least(greatest(place, 7), points - 6) as centre,
+           if(place >= 12, avg(value) over (series rows 11 preceding), null) as moving_average
+    from clean window series as (partition by source, symbol, metric order by date)
+), around as (
+    select p.source, p.symbol, p.metric, p.date, p.place - p.centre as here, q.place - p.centre as there, q.value
+    from placed p join placed q using (source, symbol, metric)
+    where p.points >= 13 and q.place between p.centre - 6 and p.centre + 6
+), fitted as (
+    -- Over 13 points, 1, x and x * x - 14 are orthogonal, and their squares add up to 13, 182 and 2002.
+    select source, symbol, metric, date,
+           sum(value * (1 / 13 + here * there / 182 + (here * here - 14) * (there * there - 14) / 2002)) as smoothed
+    from around group by all
+)
+select source, symbol, metric, date, value, change, moving_average, smoothed
+from placed left join fitted using (source, symbol, metric, date)
+"""
+
+LAKE_CSV_EXPORT = rf"""
+select if(regexp_full_match(source, '[^._/\\:][^/\\:]*'), source, '0x' || hex(source))
+           || strftime(date, '/%Y/%Y_%m.csv') as month_file,
+       date, symbol, metric, {present("value")} as value
+from snapshot_rows qualify snapshot_at = max(snapshot_at) over (partition by source) and date is not null
+"""

@@ -7,7 +7,6 @@ from tidewell.plans.months import month_store
 from tidewell.queries.settings import AS_OF
 from tidewell.session import work_folder
 from tidewell.sources.tables import stream_table
-from tidewell.sources.workbooks import Workbooks
 from tidewell.streaming import arrivals, monitor, upserts
 
 
@@ -21,8 +20,7 @@ def stream_new_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_workbook_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The register of finished workbooks, with what each holds."""
     output_folder = work_folder(spark, "register")
-    files = stream_table(spark, folder, "stored_files")
-    arrivals.register_workbooks(files, Workbooks.read(spark, folder), output_folder)
+    arrivals.register_workbooks(stream_table(spark, folder, "stored_files"), folder, output_folder)
     return arrivals.registered_workbooks(spark, output_folder)
 
 

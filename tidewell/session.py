@@ -53,13 +53,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tidewell-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame, purpose: str) -> DataFrame:
+def materialized(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The copy outlives lost executors, cuts the lineage, and gives the optimizer a measured size for later joins.
     """
     path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewell.functions.dates import date_range, format_range, iso_date, parse_date, range_status
-from tidewell.functions.numbers import nan_to_null
+from tidewell.functions.numbers import is_finite, nan_to_null
 from tidewell.functions.text import mapped
+from tidewell.operators.columns import column
 from tidewell.operators.joins import join_lookup
 from tidewell.session import literal_table
-from tidewell.sources.collected import problems_of
+from tidewell.sources.collected import KEPT, problems_of
 from tidewell.sources.names import CATALOG_ALIASES, CATALOG_SOURCES, DIRECT_SOURCES, lake_source
-from tidewell.sources.tables import SCHEMAS
+from tidewell.sources.tables import SCHEMAS, stored_columns, with_declared_types
 from tidewell.storage.folders import Folders
 
+TABLE = "symbol_catalog"
+
 # Names that a catalog's source column may have, in order of preference.
 SOURCE_COLUMNS = ("source", "string_source", "data_source")
 
@@ -43,11 +46,14 @@ class CatalogError(ValueError):
 
 
 def read_catalog(spark: SparkSession, path: str, allow_empty: bool = False) -> DataFrame:
-    """Load the catalog from Parquet (a path ending in ``.parquet``) or CSV; fail if it is absent or empty."""
+    """Load the catalog from Parquet (a path ending in ``.parquet``) or CSV; fail if it is absent or empty.
+
+    The catalog is kept by hand, so it has the file's own columns, and the declared types are matched to them by name.
+    """
     if not Folders(spark, path).exists(path):
         raise CatalogError(f"There is no symbol catalog at {path}")
     if path.rstrip("/").endswith(".parquet"):
-        catalog = spark.read.schema(SCHEMAS["symbol_catalog"]).parquet(path)
+        catalog = spark.read.schema(with_declared_types(stored_columns(spark, path), TABLE)).parquet(path)
     else:
         catalog = _read_csv(spark, path)
     if not allow_empty and catalog.isEmpty():
@@ -56,13 +62,9 @@ def read_catalog(spark: SparkSession, path: str, allow_empty: bool = False) -> D
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The file is kept by hand, so the declared types are matched to its header by name.
-
-    Quoted fields may span lines. In a file whose lines end in CRLF, those line breaks are read as LF.
-    """
-    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["symbol_catalog"])}
-    header = spark.read.csv(path, multiLine=True, **_CSV_OPTIONS).columns or declared
-    schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
+    """Quoted fields may span lines. In a file whose lines end in CRLF, those line breaks are read as LF."""
+    header = spark.read.csv(path, multiLine=True, **_CSV_OPTIONS).columns or StructType.fromDDL(SCHEMAS[TABLE]).names
+    schema = with_declared_types((StructField(name, StringType()) for name in header), TABLE)
     catalog = spark.read.csv(path, schema, multiLine=True, enforceSchema=False, **_CSV_OPTIONS)
     if "float_expense_ratio" not in header:
         return catalog
@@ -79,6 +81,13 @@ def with_expense_ratio(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("expense_ratio", F.nullif("float_expense_ratio", F.lit(NOT_APPLICABLE)))
 
 
+def expense_ratios(catalog: DataFrame, source: str) -> DataFrame:
+    """The greatest finite, non-negative ``expense_ratio`` that one source's entries give each symbol."""
+    ratio = F.col("float_expense_ratio") if "float_expense_ratio" in catalog.columns else F.lit(None).cast("double")
+    stated = catalog_for_source(catalog, source).where(is_finite(ratio) & (ratio >= 0))
+    return stated.groupBy("symbol").agg(F.max(ratio).alias("expense_ratio"))
+
+
 def catalog_of(spark: SparkSession, source: str, symbols: Iterable[str], start: date) -> DataFrame:
     """A catalog for a hand-picked list of symbols that share a source and a start."""
     entries = [(symbol, source, start.isoformat()) for symbol in symbols]
@@ -86,19 +95,14 @@ def catalog_of(spark: SparkSession, source: str, symbols: Iterable[str], start:
 
 
 def with_standard_columns(catalog: DataFrame) -> DataFrame:
-    """The catalog with text columns ``symbol``, ``source`` and ``date_series_start``, null if it lacks them."""
+    """The catalog with text columns for symbol, source, description and both dates; null where it lacks one."""
     present = catalog.columns
 
     def first_present(*names: str) -> Column:
         return next((F.col(name) for name in names if name in present), F.lit(None)).cast("string")
 
-    return catalog.withColumns(
-        {
-            "symbol": first_present("symbol"),
-            "source": first_present(*SOURCE_COLUMNS),
-            "date_series_start": first_present("date_series_start"),
-        }
-    )
+    named = {name: first_present(name) for name in ("symbol", "description", "date_series_start", "date_series_end")}
+    return catalog.withColumns(named | {"source": first_present(*SOURCE_COLUMNS)})
 
 
 def catalog_for_source(catalog: DataFrame, source: str) -> DataFrame:
@@ -138,7 +142,8 @@ def prepare_catalog(catalog: DataFrame, source: str | None = None, default_start
 def plan_fetches(catalog: DataFrame, as_of: date, start: date | None = None) -> DataFrame:
     """The range to request for every symbol-driven entry, or the ``status`` that says why there is none.
 
-    An entry's start must be a plain ``Y-M-D``. If ``start`` is given, it replaces every entry's own.
+    An entry's start must be a plain ``Y-M-D``. If ``start`` is given, it replaces every entry's own. ``entry`` lets
+    a person find the entry: it is the symbol, else the description, else all that the entry holds.
     """
     first_day = F.lit(start) if start else iso_date(F.col("date_series_start"))
     status = (
@@ -148,10 +153,11 @@ def plan_fetches(catalog: DataFrame, as_of: date, start: date | None = None) ->
         .otherwise("planned")
     )
     planned = F.col("status") == "planned"
+    entry = F.coalesce("symbol", "description", F.to_json(F.struct("*"))).alias("entry")
     return (
         symbol_driven(catalog)
-        .select(F.lower("source").alias("source"), "symbol", first_day.alias("start_date"))
-        .select("source", "symbol", status.alias("status"), "start_date")
+        .select(F.lower("source").alias("source"), "symbol", first_day.alias("start_date"), entry)
+        .select("entry", "source", "symbol", status.alias("status"), "start_date")
         .withColumns({"start_date": F.when(planned, F.col("start_date")), "end_date": F.when(planned, F.lit(as_of))})
     )
 
@@ -164,20 +170,32 @@ def planned_entries(plan: DataFrame, source: str) -> DataFrame:
 def skipped_entries(plan: DataFrame, source: str) -> DataFrame:
     """One source's entries that cannot be fetched, as problems."""
     skipped = plan.where(F.col("source") == source).where("status <> 'planned'")
-    return problems_of(skipped, "catalog_entry", "symbol", F.col("status"))
+    return problems_of(skipped, "catalog_entry", "entry", F.col("status"))
+
+
+def stray_entries(plan: DataFrame) -> DataFrame:
+    """The entries that belong to no known source, as problems."""
+    return problems_of(plan.where("status = 'unknown_source'"), "catalog_entry", "entry", F.col("status"))
 
 
 def select_planned(observations: DataFrame, plan: DataFrame, source: str, id_name: str) -> DataFrame:
-    """The observations that each planned entry asks for. A symbol listed twice gets its rows once per listing."""
+    """The observations that each planned entry asks for. A symbol listed twice gets its rows once per listing.
+
+    The widest range of all entries is a literal condition, which reaches the scan. Parsed rows that have no date lie
+    in no range, but stay for validation to count.
+    """
     entries = planned_entries(plan, source).withColumnRenamed("symbol", id_name)
-    paired = join_lookup(observations, entries, [id_name], spread_by=observations.columns)
-    return paired.where("date between start_date and end_date").select(observations["*"])
+    earliest, latest = entries.agg(F.min("start_date"), F.max("end_date")).first()
+    undated = F.isnull("date") if KEPT in observations.columns else F.lit(False)
+    bounded = observations.where(F.col("date").between(earliest, latest) | undated)
+    paired = join_lookup(bounded, entries, [id_name], spread_by=[column(name) for name in observations.columns])
+    return paired.where(F.expr("date between start_date and end_date") | undated).select(bounded["*"])
 
 
 def check_ranges(catalog: DataFrame) -> DataFrame:
     """Every entry's start and end as dates, with whether they make a range and how it reads."""
     start, end = F.col("start_date"), F.col("end_date")
-    return catalog.select(
+    return with_standard_columns(catalog).select(
         "symbol",
         "source",
         parse_date(F.col("date_series_start")).alias("start_date"),
@@ -189,7 +207,8 @@ def count_entries(catalog: DataFrame) -> DataFrame:
     """Entries per source as it is written, beside the catalog's size and the names of its date columns."""
     date_columns = ",".join(name for name in catalog.columns if "date" in name.lower())
     return (
-        catalog.where("source is not null")
+        with_standard_columns(catalog)
+        .where("source is not null")
         .groupBy("source")
         .agg(F.count("*").alias("entries"))
         .withColumns({"total_entries": catalog.agg(F.count("*")).scalar(), "date_columns": F.lit(date_columns)})

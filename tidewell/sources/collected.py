@@ -1,19 +1,45 @@
 """What collecting a source yields: its rows, and the inputs that could not be used."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators.columns import with_required
+from tidewell.functions.numbers import to_number
+from tidewell.functions.text import trimmed
+from tidewell.operators.columns import with_costly, with_required
 
+# Marks on rows that were read from text: the figure is no number, and the row belongs to the source's result.
+JUNK, KEPT = "_junk", "_kept"
 
-class Collected(NamedTuple):
-    """Both tables are lazy. An unusable input adds a row to ``problems`` and never stops the others."""
 
-    rows: DataFrame
+@dataclass(frozen=True)
+class Collected:
+    """All tables are lazy. An unusable input adds a row to ``problems`` and never stops the others.
+
+    ``parsed`` also holds the rows that were lost in converting text, so that validation can count them.
+    """
+
+    parsed: DataFrame
     problems: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        return kept_rows(self.parsed)
+
+
+def parse_figures(table: DataFrame, figure: Column, names: Sequence[str], kept: Column | None = None) -> DataFrame:
+    """The named columns, with ``figure`` read as ``value``, and both marks. By default, rows with a value are kept."""
+    junk = F.isnull("value") & (trimmed(figure) != "")
+    marks = junk.alias(JUNK), (F.isnotnull("value") if kept is None else kept).alias(KEPT)
+    return with_costly(table, "value", to_number(figure)).select(*names, *marks)
+
+
+def kept_rows(parsed: DataFrame) -> DataFrame:
+    """The rows that belong to the result, without marks."""
+    return parsed.where(KEPT).drop(JUNK, KEPT) if KEPT in parsed.columns else parsed
+
 
 def problems_of(inputs: DataFrame, kind: str, id_name: str, problem: Column | str) -> DataFrame:
     """One row for each input whose ``problem``, a constant or an expression, is not null."""

@@ -1,14 +1,18 @@
 """Index earnings (``sp500``): a quarterly sheet and an estimates sheet, whose metrics are known by their position."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import parse_date
 from tidewell.operators import grid
-from tidewell.operators.reshape import LONG_COLUMNS, keep_metrics, union_tables
+from tidewell.operators.columns import with_costly
+from tidewell.operators.reshape import LONG_COLUMNS, keep_metrics, name_series, union_tables
 from tidewell.session import materialized
-from tidewell.sources.collected import Collected
-from tidewell.sources.workbooks import Workbooks, dated_numbers, workbook_problems
+from tidewell.sources.collected import Collected, parse_figures
+from tidewell.sources.workbooks import SheetRows, Workbooks, dated_cells, workbook_problems
 
 SOURCE = "sp500"
 SYMBOL_PREFIX = "SP500_"
@@ -42,47 +46,50 @@ ESTIMATES_COLUMNS = [
 DISCARDED = {"price", "divisor"}
 
 
-def collect_index_earnings(workbooks: Workbooks, symbol_prefix: str = SYMBOL_PREFIX) -> Collected:
+def collect_index_earnings(
+    workbooks: Workbooks | SheetRows, symbol_prefix: str = SYMBOL_PREFIX, date_formats: Sequence[str] = ()
+) -> Collected:
     """One long row per number of either sheet, with its ``sheet_name``; a metric that both have appears twice.
 
     A quarterly row without a readable date stays, undated. On the estimates sheet such a row is a remark and is
     dropped. One unusable sheet does not void the other.
     """
-    books = workbooks.of_source(SOURCE)
-    outlines = _outlines(books)
-    both_sheets = _quarterly_layouts(outlines).unionByName(_estimates_layouts(outlines, books.cells))
-    layouts = materialized(both_sheets, "layouts")
-    columns = (
-        layouts.where("problem is null")
-        .select("*", F.posexplode("col_nos").alias("position", "col_no"))
-        .selectExpr(
-            "sheet_id",
-            "col_no",
-            "header_row",
-            "col_no = 0 as is_date",
-            "file_id",
-            "sheet_name",
-            "get(names, position) as metric",
-        )
-        .transform(keep_metrics, sorted({*QUARTERLY_COLUMNS, *ESTIMATES_COLUMNS} - DISCARDED))
-    )
-    rows = (
-        dated_numbers(books.cells, columns, parse_date)
+    books, read_date = workbooks.of_source(SOURCE), partial(parse_date, formats=date_formats)
+    rows = books.rows.where(F.col("sheet_name").isin(QUARTERLY_SHEET, ESTIMATES_SHEET))
+    outlines = _outlines(rows, read_date)
+    layouts = _quarterly_layouts(outlines).unionByName(_estimates_layouts(outlines)).withColumn("date_col", F.lit(0))
+    cells = (
+        dated_cells(rows, layouts.where("problem is null"), read_date)
         .where(F.isnotnull("date") | (F.col("sheet_name") == QUARTERLY_SHEET))
-        .withColumn("symbol", F.concat(F.lit(symbol_prefix), "metric"))
+        .transform(name_series, F.concat(F.lit(symbol_prefix), "name"), F.col("name"))
+        .transform(keep_metrics, sorted({*QUARTERLY_COLUMNS, *ESTIMATES_COLUMNS} - DISCARDED))
     )
     problems = [
         books.lacking(QUARTERLY_SHEET, "no_quarterly_sheet"),
         books.lacking(ESTIMATES_SHEET, "no_estimates_sheet"),
         workbook_problems(layouts, F.col("problem")),
     ]
-    return Collected(rows.select("file_id", "sheet_name", *LONG_COLUMNS), union_tables(problems))
+    parsed = parse_figures(cells, F.col("val"), ["file_id", "sheet_name", *LONG_COLUMNS])
+    return Collected(parsed, union_tables(problems))
 
 
-def _outlines(books: Workbooks) -> DataFrame:
-    """Every sheet's ``width`` and ``anchor_row``, from one pass over the cells."""
-    outlines = books.cells.groupBy("sheet_id").agg(grid.width(), grid.anchor_row(ESTIMATES_ANCHOR))
-    return materialized(books.chosen(None).join(outlines, "sheet_id", "left"), "outlines")
+def _outlines(rows: DataFrame, read_date: Callable[[Column], Column]) -> DataFrame:
+    """From one pass: every sheet's ``width``, its ``anchor_row``, and the ``col_nos`` filled in dated rows below it."""
+    is_dated = grid.is_sheet(ESTIMATES_SHEET) & read_date(grid.cell_in("cells", 0)).isNotNull()
+    below_anchor = F.filter("columns", lambda column: column["last_dated_row"] > F.col("anchor_row"))
+    outlines = (
+        with_costly(rows, "dated_row", F.when(is_dated, F.col("row_no")))
+        .select("*", F.inline_outer("cells"))
+        .groupBy("sheet_id", "file_id", "sheet_name", "col_no")
+        .agg(grid.anchor_row(ESTIMATES_ANCHOR), F.max("dated_row").alias("last_dated_row"))
+        .groupBy("sheet_id", "file_id", "sheet_name")
+        .agg(
+            grid.width(),
+            F.min("anchor_row").alias("anchor_row"),
+            F.sort_array(F.collect_list(F.struct("col_no", "last_dated_row"))).alias("columns"),
+        )
+    )
+    return materialized(outlines.withColumn("col_nos", below_anchor["col_no"]).drop("columns"), "layouts")
 
 
 def _quarterly_layouts(outlines: DataFrame) -> DataFrame:
@@ -91,23 +98,20 @@ def _quarterly_layouts(outlines: DataFrame) -> DataFrame:
     return grid.choose_sheets(outlines, QUARTERLY_SHEET).withColumns(
         {
             "header_row": F.lit(QUARTERLY_HEADER_ROW),
-            "col_nos": F.sequence(F.lit(0), F.lit(width - 1)),
-            "names": F.lit(QUARTERLY_COLUMNS),
+            "names": grid.as_cells(F.lit(list(range(width))), F.lit(QUARTERLY_COLUMNS)),
             "problem": F.when(~F.col("width").eqNullSafe(width), "quarterly_wrong_width"),
         }
     )
 
 
-def _estimates_layouts(outlines: DataFrame, cells: DataFrame) -> DataFrame:
+def _estimates_layouts(outlines: DataFrame) -> DataFrame:
     """The estimates sheet has empty spacer columns, so only those filled in a dated row below the anchor count."""
-    sheets = grid.choose_sheets(outlines, ESTIMATES_SHEET)
-    in_use = (
-        grid.rows_after_anchor(cells, sheets.select("sheet_id", "anchor_row"))
-        .groupBy("sheet_id")
-        .agg(F.sort_array(F.collect_set("col_no")).alias("col_nos"))
+    problem = (
+        F.when(F.isnull("anchor_row"), "estimates_no_anchor")
+        .when(F.size("col_nos") == 0, "estimates_no_dated_rows")
+        .when(F.size("col_nos") > len(ESTIMATES_COLUMNS), "estimates_too_wide")
     )
-    too_wide = F.size("col_nos") > len(ESTIMATES_COLUMNS)
-    problem = F.when(F.isnull("anchor_row"), "estimates_no_anchor").when(too_wide, "estimates_too_wide")
-    return sheets.join(in_use, "sheet_id", "left").withColumns(
-        {"header_row": F.col("anchor_row"), "names": F.lit(ESTIMATES_COLUMNS), "problem": problem}
+    names = grid.as_cells(F.col("col_nos"), F.lit(ESTIMATES_COLUMNS))
+    return grid.choose_sheets(outlines, ESTIMATES_SHEET).withColumns(
+        {"header_row": F.col("anchor_row"), "names": names, "problem": problem}
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.dates import require_range
+from tidewell.functions.dates import require_range, time_order
 from tidewell.functions.numbers import is_finite, is_present
 from tidewell.sources.catalog import select_planned, skipped_entries
 from tidewell.sources.collected import Collected
@@ -53,6 +53,7 @@ def month_values(observations: DataFrame) -> DataFrame:
     """
     return (
         observations.where(is_finite(F.col("value")))
+        .withColumn("recency", time_order(F.col("date"), F.col("fetched_at")))
         .groupBy("series_id", F.trunc("date", "month").alias("month_start"))
-        .agg(F.max("date").alias("observed_on"), F.max_by("value", F.struct("date", "fetched_at")).alias("value"))
+        .agg(F.max("date").alias("observed_on"), F.max_by("value", "recency").alias("value"))
     )

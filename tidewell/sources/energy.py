@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.dates import period_start
 from tidewell.functions.delimited import position_of
-from tidewell.functions.numbers import to_number
+from tidewell.functions.numbers import is_number
 from tidewell.functions.text import contains_any
-from tidewell.operators.columns import with_required
+from tidewell.operators.columns import with_costly
 from tidewell.operators.joins import spread_if_small
 from tidewell.sources.catalog import select_planned, skipped_entries
-from tidewell.sources.collected import Collected, problems_of
+from tidewell.sources.collected import Collected, parse_figures, problems_of
 
 SOURCE = "eia"
 
@@ -50,25 +50,30 @@ def locate_columns(responses: DataFrame) -> DataFrame:
 
 
 def energy_records(located: DataFrame) -> DataFrame:
-    """The records of :func:`locate_columns` that have a period and a number; a period counts as its first day."""
-    return (
+    """The parsed records of :func:`locate_columns`. Those with a period, as its first day, and a number are kept."""
+    cells = (
         located.withColumn("record", F.explode("records"))
         .selectExpr("*", "get(record, date_col) as period", "get(record, value_col) as figure")
-        .transform(with_required, "date", period_start(F.col("period")))
-        .transform(with_required, "value", to_number(F.col("figure")))
-        .select("response_id", "date", "series_id", "value", "fetched_at")
+        .transform(with_costly, "date", period_start(F.col("period")))
     )
+    names = ["response_id", "date", "series_id", "value", "fetched_at"]
+    return parse_figures(cells, F.col("figure"), names, kept=F.isnotnull("date") & F.isnotnull("value"))
 
 
 def collect_energy_series(plan: DataFrame, responses: DataFrame) -> Collected:
     """The records of every planned series within its own range. All responses count and repeats stay."""
+
+    def is_readable(record: Column) -> Column:
+        return period_start(F.get(record, "date_col")).isNotNull() & is_number(F.get(record, "value_col"))
+
     located = locate_columns(spread_if_small(responses, "response_id"))
     problem = (
         F.when(F.isnull("header"), "no_header")
         .when(F.isnull("date_col"), "no_date_column")
         .when(F.isnull("value_col"), "no_value_column")
         .when(F.isnull("records") | (F.size("records") == 0), "no_records")
+        .when(~F.exists("records", is_readable).eqNullSafe(True), "no_readable_records")
     )
-    rows = select_planned(energy_records(located).drop("fetched_at"), plan, SOURCE, "series_id")
+    parsed = select_planned(energy_records(located).drop("fetched_at"), plan, SOURCE, "series_id")
     unusable = problems_of(locate_columns(responses), "response", "response_id", problem)
-    return Collected(rows, skipped_entries(plan, SOURCE).union(unusable))
+    return Collected(parsed, skipped_entries(plan, SOURCE).union(unusable))

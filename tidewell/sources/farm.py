@@ -7,9 +7,8 @@ from tidewell.functions.dates import year_start
 from tidewell.functions.text import trimmed
 from tidewell.operators import grid
 from tidewell.operators.reshape import LONG_COLUMNS, name_series
-from tidewell.session import materialized
-from tidewell.sources.collected import Collected
-from tidewell.sources.workbooks import Workbooks, workbook_problems
+from tidewell.sources.collected import Collected, kept_rows, parse_figures
+from tidewell.sources.workbooks import SheetRows, Workbooks, workbook_problems
 
 # The publisher's layout, and the indicator that is collected unless another is asked for.
 SOURCE = "usda"
@@ -20,7 +19,7 @@ NET_INCOME_SYMBOL = "USDA_NET_FARM_INCOME"
 
 
 def collect_farm_income(
-    workbooks: Workbooks,
+    workbooks: Workbooks | SheetRows,
     sheet: str | int = SHEET,
     pattern: str = NET_INCOME_PATTERN,
     symbol: str = NET_INCOME_SYMBOL,
@@ -28,31 +27,33 @@ def collect_farm_income(
 ) -> Collected:
     """The annual series, dated January 1, in each sheet's first row that fits ``pattern`` but not ``exclude``."""
     books = workbooks.of_source(SOURCE)
-    metric_rows = books.cells.where("col_no = 0").groupBy("sheet_id").agg(grid.metric_row(pattern, exclude))
-    layouts = books.chosen(sheet).join(grid.find_year_header(books.cells), "sheet_id", "left")
-    layouts = materialized(layouts.join(metric_rows, "sheet_id", "left"), "layouts")
-    figures = grid.with_row_facts(books.cells, layouts.selectExpr("sheet_id", "metric_row as row_no"))
-    rows = (
-        grid.number_cells(figures)
-        .join(grid.year_columns(books.cells, layouts), ["sheet_id", "col_no"])
-        .withColumn("date", year_start(F.col("year")))
-        .transform(name_series, symbol, "value")
-    )
-    problem = F.when(F.isnull("header_row"), "no_year_header").when(F.isnull("metric_row"), "no_metric_row")
-    problems = books.lacking(sheet).union(workbook_problems(layouts, problem))
-    return Collected(rows.select("file_id", *LONG_COLUMNS), problems)
+    years = grid.year_tokens(grid.year_header()["cells"]).alias("years")
+    layouts = books.layouts(sheet, years, grid.metric_row(pattern, exclude)["cells"].alias("cells"))
+    parsed = parse_figures(name_series(_by_year(layouts), symbol, "value"), F.col("val"), ["file_id", *LONG_COLUMNS])
+    problem = F.when(F.isnull("years"), "no_year_header").when(F.isnull("cells"), "no_metric_row")
+    return Collected(parsed, books.lacking(sheet).union(workbook_problems(layouts, problem)))
 
 
-def farm_indicators(workbooks: Workbooks) -> DataFrame:
+def farm_indicators(workbooks: Workbooks | SheetRows) -> DataFrame:
     """Every number below the year header of any farm sheet, with its row's label and whether its year is a forecast."""
-    books = workbooks.of_source(SOURCE)
-    headers = grid.find_year_header(books.cells).join(books.sheets, "sheet_id", "left_semi")
-    years = materialized(grid.year_columns(books.cells, materialized(headers, "layouts")), "columns")
-    below = grid.with_column_facts(books.cells, years).where("row_no > header_row")
-    labels = books.cells.where("col_no = 0").select("sheet_id", "row_no", trimmed(F.col("val")).alias("label"))
+    books, header = workbooks.of_source(SOURCE), grid.year_header()
+    years = grid.year_tokens(header["cells"]).alias("years")
+    layouts = books.layouts(None, header["row_no"].alias("header_row"), years)
+    labelled = (
+        grid.with_sheet_facts(books.rows, layouts.drop("file_id"))
+        .withColumn("label", trimmed(grid.cell_in("cells", 0)))
+        .where("row_no > header_row and label is not null")
+    )
+    cells = _by_year(labelled).withColumn("is_forecast", F.col("token").endswith(FORECAST_MARK))
+    names = ["sheet_id", "row_no", "col_no", "label", "date", "is_forecast", "value"]
+    return kept_rows(parse_figures(cells, F.col("val"), names))
+
+
+def _by_year(rows: DataFrame) -> DataFrame:
+    """Those of the rows' ``cells`` that stand under one of the ``years``, with its ``token`` and its first day."""
     return (
-        grid.number_cells(below)
-        .join(labels, ["sheet_id", "row_no"])
-        .withColumns({"date": year_start(F.col("year")), "is_forecast": F.col("token").endswith(FORECAST_MARK)})
-        .select("sheet_id", "row_no", "col_no", "label", "date", "is_forecast", "value")
+        rows.select("*", F.inline("cells"))
+        .withColumn("token", grid.cell_in("years", F.col("col_no")))
+        .where("token is not null")
+        .withColumn("date", year_start(F.substring("token", 1, 4).cast("int")))
     )

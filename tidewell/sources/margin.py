@@ -1,12 +1,15 @@
 """Monthly margin balances (``finra``): a sheet with a month column and three series known by their position."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import month_end
+from tidewell.operators import grid
 from tidewell.operators.reshape import LONG_COLUMNS, name_series
-from tidewell.session import materialized
-from tidewell.sources.collected import Collected
-from tidewell.sources.workbooks import Workbooks, dated_numbers, workbook_problems
+from tidewell.sources.collected import Collected, parse_figures
+from tidewell.sources.workbooks import SheetRows, Workbooks, dated_cells, workbook_problems
 
 # The publisher's layout, and the names of its series from left to right.
 SOURCE = "finra"
@@ -14,32 +17,21 @@ MONTH_HEADER = "Year-Month"
 SYMBOLS = ["FINRA_Margin_Debt", "FINRA_Free_Credit_Cash", "FINRA_Free_Credit_Margin"]
 
 
-def collect_margin_statistics(workbooks: Workbooks, sheet: str | int = 0) -> Collected:
+def collect_margin_statistics(
+    workbooks: Workbooks | SheetRows, sheet: str | int = 0, date_formats: Sequence[str] = ()
+) -> Collected:
     """One long row per number, dated at its month's end; a row whose month is unreadable stays, undated.
 
     Series are named by position, so a sheet of another width is refused rather than mislabelled.
     """
     books = workbooks.of_source(SOURCE)
-    month_col = F.when((F.col("row_no") == 0) & (F.col("val") == MONTH_HEADER), F.col("col_no"))
-    shapes = books.cells.groupBy("sheet_id").agg(
-        F.max("col_no").alias("last_col"), F.count(month_col).alias("month_cols"), F.min(month_col).alias("month_col")
-    )
-    problem = F.when(~F.col("last_col").eqNullSafe(len(SYMBOLS)), "wrong_width").when(
-        F.col("month_cols") != 1, "wrong_header"
-    )
-    layouts = materialized(books.chosen(sheet).join(shapes, "sheet_id", "left"), "layouts")
-    columns = (
-        layouts.where(problem.isNull())
-        .selectExpr("sheet_id", "file_id", "month_col", "explode(sequence(0, last_col)) as col_no")
-        .selectExpr(
-            "sheet_id",
-            "col_no",
-            "0 as header_row",
-            "col_no = month_col as is_date",
-            "file_id",
-            "if(col_no < month_col, col_no, col_no - 1) as series_no",
-        )
-    )
-    rows = name_series(dated_numbers(books.cells, columns, month_end), F.get(F.lit(SYMBOLS), "series_no"), "value")
-    problems = books.lacking(sheet).union(workbook_problems(layouts, problem))
-    return Collected(rows.select("file_id", *LONG_COLUMNS), problems)
+    month_cols = F.when(F.col("row_no") == 0, F.filter("cells", lambda cell: cell["val"] == MONTH_HEADER)["col_no"])
+    date_col = F.min(F.when(F.size(month_cols) == 1, F.array_min(month_cols))).alias("date_col")
+    layouts = books.layouts(sheet, F.max(F.array_max("cells.col_no")).alias("last_col"), date_col)
+    wrong_width = ~F.col("last_col").eqNullSafe(len(SYMBOLS))
+    problem = F.when(wrong_width, "wrong_width").when(F.isnull("date_col"), "wrong_header")
+    names = grid.as_cells(F.array_remove(F.lit(list(range(len(SYMBOLS) + 1))), F.col("date_col")), F.lit(SYMBOLS))
+    usable = layouts.where(problem.isNull()).withColumns({"header_row": F.lit(0), "names": names})
+    cells = dated_cells(books.rows, usable, partial(month_end, formats=date_formats))
+    parsed = parse_figures(name_series(cells, F.col("name"), "value"), F.col("val"), ["file_id", *LONG_COLUMNS])
+    return Collected(parsed, books.lacking(sheet).union(workbook_problems(layouts, problem)))

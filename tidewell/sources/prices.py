@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.dates import time_order
 from tidewell.functions.numbers import is_finite, nan_to_null
 from tidewell.operators.columns import column, order_columns, to_dates
 from tidewell.operators.reshape import drop_blank_rows
@@ -43,10 +44,9 @@ def daily_bars(bars: DataFrame) -> DataFrame:
     A symbol leaves here with at most one row per calendar day, which bounds every later window over it.
     """
     close = F.col("close")
-    recency = F.struct("fetched_at", "time")
     return (
         bars.where(is_finite(close) & (close > 0))
-        .withColumnRenamed("date", "time")
-        .groupBy("symbol", F.col("time").cast("date").alias("date"))
-        .agg(*(F.max_by(name, recency).alias(name) for name in BAR_VALUES))
+        .withColumn("recency", time_order(F.col("fetched_at"), F.col("date")))
+        .groupBy("symbol", F.col("date").cast("date").alias("date"))
+        .agg(*(F.max_by(name, "recency").alias(name) for name in BAR_VALUES))
     )

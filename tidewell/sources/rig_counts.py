@@ -1,12 +1,14 @@
 """Weekly rig counts (``baker``): a sheet with title rows, a header, and one column per series."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from tidewell.functions.dates import sheet_date
 from tidewell.operators.reshape import LONG_COLUMNS, name_series
-from tidewell.session import materialized
-from tidewell.sources.collected import Collected
-from tidewell.sources.workbooks import Workbooks, dated_numbers, workbook_problems
+from tidewell.sources.collected import Collected, parse_figures
+from tidewell.sources.workbooks import SheetRows, Workbooks, dated_cells, workbook_problems
 
 # The publisher's layout, and the names under which its series are kept.
 SOURCE = "baker"
@@ -17,24 +19,22 @@ SYMBOL_PREFIX = "BKR_"
 METRIC = "rig_count"
 
 
-def collect_rig_counts(workbooks: Workbooks, sheet: str | int = SHEET, header_row: int = HEADER_ROW) -> Collected:
+def collect_rig_counts(
+    workbooks: Workbooks | SheetRows,
+    sheet: str | int = SHEET,
+    header_row: int = HEADER_ROW,
+    date_formats: Sequence[str] = (),
+) -> Collected:
     """One long row per number under a header other than the date's and those of percentages.
 
-    A date may be a serial or text; a row whose date is neither stays, undated.
+    A date may be a serial or text, also in one of the further ``date_formats``; a row with neither stays, undated.
     """
     books = workbooks.of_source(SOURCE)
-    headers = books.cells.where(F.col("row_no") == header_row).where(~F.col("val").contains("%"))
-    headed = headers.groupBy("sheet_id").agg(
-        F.min(F.when(F.col("val").isin(*DATE_HEADERS), F.col("col_no"))).alias("date_col"),
-        F.collect_list(F.struct("col_no", F.col("val").alias("header"))).alias("headers"),
-    )
-    layouts = materialized(books.chosen(sheet).join(headed, "sheet_id", "left"), "layouts")
-    columns = (
-        layouts.where("date_col is not null")
-        .selectExpr("sheet_id", "file_id", "date_col", "inline(headers)")
-        .withColumns({"header_row": F.lit(header_row), "is_date": F.expr("col_no = date_col")})
-    )
-    symbol = F.concat(F.lit(SYMBOL_PREFIX), "header")
-    rows = name_series(dated_numbers(books.cells, columns, sheet_date), symbol, METRIC)
+    names = F.filter("cells", lambda cell: ~cell["val"].contains("%"))
+    date_col = F.array_min(F.filter("names", lambda cell: cell["val"].isin(*DATE_HEADERS))["col_no"])
+    layouts = books.layouts(sheet, F.min(F.when(F.col("row_no") == header_row, names)).alias("names"))
+    layouts = layouts.withColumns({"header_row": F.lit(header_row), "date_col": date_col})
+    cells = dated_cells(books.rows, layouts, partial(sheet_date, formats=date_formats))
+    named = name_series(cells, F.concat(F.lit(SYMBOL_PREFIX), "name"), METRIC)
     problems = books.lacking(sheet).union(workbook_problems(layouts.where("date_col is null"), "no_date_column"))
-    return Collected(rows.select("file_id", *LONG_COLUMNS), problems)
+    return Collected(parse_figures(named, F.col("val"), ["file_id", *LONG_COLUMNS]), problems)

@@ -1,6 +1,9 @@
 """The landed tables and their declared schemas. Each is the Parquet file or folder ``<folder>/<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tidewell.storage.folders import Folders
 
@@ -55,6 +58,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_vendor_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table with its declared schema, followed by the further columns that any of its files has."""
+    path, declared = table_path(folder, name), StructType.fromDDL(SCHEMAS[name])
+    further = (field for field in stored_columns(spark, path) if field.name.lower() not in declared.names)
+    return spark.read.schema(StructType([*declared, *further])).parquet(path)
+
+
+def stored_columns(spark: SparkSession, path: str) -> StructType:
+    """The columns that the Parquet files at ``path`` have between them. Tasks read the files' footers."""
+    return spark.read.parquet(path, mergeSchema=True).schema
+
+
+def with_declared_types(columns: Iterable[StructField], name: str) -> StructType:
+    """A file's own columns, with the declared type for each that the table ``name`` declares."""
+    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name])}
+    return StructType([declared.get(field.name.lower(), field) for field in columns])
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """A landed table as a stream of its Parquet files, with its declared schema."""
     path = table_path(folder, name)

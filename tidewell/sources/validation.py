@@ -11,6 +11,7 @@ from tidewell.functions.numbers import is_number
 from tidewell.operators.columns import is_filled, numeric_columns
 from tidewell.operators.joins import spread_if_small
 from tidewell.session import literal_table
+from tidewell.sources.collected import JUNK, KEPT
 from tidewell.sources.landed import with_header
 
 
@@ -88,15 +89,41 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 
 def validate_table(table: DataFrame, source: str) -> DataFrame:
-    """The same verdict, in one row, for a typed table. Numbers are judged by the schema and the rest in one pass."""
+    """The same verdict, in one row and one pass, for a typed table or for a source's parsed rows."""
+    return table_verdict(table.agg(*table_counts(table, source)), table, source)
+
+
+def table_counts(table: DataFrame, source: str) -> list[Column]:
+    """The aggregates that :func:`table_verdict` needs. A job can observe them while it writes the table.
+
+    Among parsed rows, ``unreadable_numbers`` are figures that are no numbers, and ``unreadable_dates`` are numbers
+    without a date. Both count whether or not the row is kept.
+    """
+    is_parsed, required = KEPT in table.columns, _required_and_present(table, source)
+    kept = F.col(KEPT) if is_parsed else F.lit(True)
+    bad_date = F.isnull("date") & F.isnotnull("value") if is_parsed else F.lit(False)
+    if required and not dict(table.dtypes)["date"].startswith(("date", "timestamp")):
+        bad_date = F.isnotnull("date") & ~is_date(F.col("date").cast("string"))
+    return [
+        F.count_if(kept).alias("row_count"),
+        sum((F.count_if(kept & ~is_filled(table, name)) for name in required), F.lit(0).cast("bigint")).alias("nulls"),
+        F.count_if(F.col(JUNK) if is_parsed else F.lit(False)).alias("unreadable_numbers"),
+        F.count_if(bad_date).alias("unreadable_dates"),
+    ]
+
+
+def table_verdict(counts: DataFrame, table: DataFrame, source: str) -> DataFrame:
+    """Judge a table by its schema and by the one row of its :func:`table_counts`."""
+    needs, complete = REQUIREMENTS.get(source.lower()), bool(_required_and_present(table, source))
+    numeric = F.lit(complete and set(needs.numeric) <= set(numeric_columns(table)))
+    if complete and needs.numeric:
+        numeric &= F.col("unreadable_numbers") == 0
+    checks = F.lit(needs is not None), F.lit(complete), numeric, F.col("unreadable_dates") == 0
+    verdict = _verdict(*checks, F.col("nulls"))
+    return counts.select(F.lit(source).alias("source"), *verdict, "unreadable_numbers", "unreadable_dates")
+
+
+def _required_and_present(table: DataFrame, source: str) -> list[str]:
+    """The source's required columns if the table has them all, else none."""
     needs = REQUIREMENTS.get(source.lower())
-    complete = needs is not None and set(needs.required) <= set(table.columns)
-    numeric = complete and set(needs.numeric) <= set(numeric_columns(table))
-    nulls, junk_dates = F.lit(0), F.lit(0)
-    if complete:
-        nulls = sum(F.count_if(~is_filled(table, name)) for name in needs.required)
-        if not dict(table.dtypes)["date"].startswith(("date", "timestamp")):
-            junk_dates = F.count_if(F.isnotnull("date") & ~is_date(F.col("date").cast("string")))
-    counts = table.agg(F.count("*").alias("row_count"), nulls.cast("bigint").alias("nulls"), junk_dates.alias("junk"))
-    checks = F.lit(needs is not None), F.lit(complete), F.lit(numeric), F.col("junk") == 0
-    return counts.select(F.lit(source).alias("source"), *_verdict(*checks, F.col("nulls")))
+    return needs.required if needs and set(needs.required) <= set(table.columns) else []

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.dates import month_day
 from tidewell.functions.markup import contents, plain_text, sections, visible_text, without_hidden
-from tidewell.functions.numbers import to_number
 from tidewell.functions.text import empty_to_null, evaluated_once, matches, matches_trimmed, trimmed
-from tidewell.operators.columns import with_required
+from tidewell.operators.columns import with_costly
 from tidewell.operators.joins import spread_if_small
 from tidewell.operators.reshape import LONG_COLUMNS
-from tidewell.sources.collected import Collected, problems_of
+from tidewell.sources.collected import Collected, kept_rows, parse_figures, problems_of
 
 SOURCE = "occ"
 SYMBOL = "OCC"
@@ -88,7 +87,10 @@ def daily_volumes(pages: DataFrame) -> DataFrame:
     The rows of the two tables are paired on their day's text. A day in one table only keeps its rows, with null for
     the other table's metrics and for unreadable figures.
     """
+    return kept_rows(_parsed_days(pages))
 
+
+def _parsed_days(pages: DataFrame) -> DataFrame:
     def pair_up(label: Column) -> Column:
         options, futures = (F.filter(F.get("tables", no), lambda row: row["label"] == label) for no in (0, 1))
         return F.struct(label.alias("label"), options.alias("options"), futures.alias("futures"))
@@ -97,18 +99,18 @@ def daily_volumes(pages: DataFrame) -> DataFrame:
     days = F.transform(F.filter(labels, lambda label: matches(label, DAY_LABEL)), pair_up)
     figures = [f"get(options.cells, {no}) as {metric}" for no, metric in enumerate(OPTIONS_METRICS, 1)]
     figures += [f"get(futures.cells, {no}) as {metric}" for no, metric in enumerate(FUTURES_METRICS, 1)]
-    return (
+    cells = (
         spread_if_small(pages, "page_id")
         .select(*PAGE, F.transform(_tables(2), _labelled_rows).alias("tables"))
         .select(*PAGE, F.inline(F.when(F.size("tables") == 2, days)))
-        .transform(with_required, "date", month_day(F.col("label"), F.col("report_year")))
+        .transform(with_costly, "date", month_day(F.col("label"), F.col("report_year")))
         .withColumn("options", F.explode_outer("options"))
         .withColumn("futures", F.explode_outer("futures"))
         .selectExpr(*PAGE, "date", *figures)
         .unpivot([*PAGE, "date"], None, "metric", "figure")
-        .withColumns({"symbol": F.lit(SYMBOL), "value": to_number(F.replace("figure", F.lit(",")))})
-        .select(*PAGE, *LONG_COLUMNS)
+        .withColumns({"symbol": F.lit(SYMBOL), "figure": F.replace("figure", F.lit(","))})
     )
+    return parse_figures(cells, F.col("figure"), [*PAGE, *LONG_COLUMNS], kept=F.isnotnull("date"))
 
 
 def page_problem() -> Column:
@@ -131,7 +133,7 @@ def collect_options_volume(pages: DataFrame, last_month: date, first_month: date
     """The :func:`daily_volumes` of every page in a range of months. All captures count."""
     due = pages_between(pages, first_month, last_month)
     problems = problems_of(spread_if_small(due, "page_id"), "page", "page_id", page_problem())
-    return Collected(daily_volumes(due).select("page_id", *LONG_COLUMNS), problems)
+    return Collected(_parsed_days(due).drop(*MONTH, "fetched_at"), problems)
 
 
 def newest_captures(table: DataFrame, usable: Column | bool = True) -> dict[tuple[int, int], Capture | None]:

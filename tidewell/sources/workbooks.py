@@ -1,22 +1,43 @@
 """What the four workbook sources share.
 
-Each source first works out its sheets' layouts, a row per sheet, from headers and pre-aggregated facts. The layouts are
-stored once. They say which sheets are unusable and which columns are wanted, and their measured size decides how the
-cells are then joined to them.
+The cells are scanned once: they are gathered into rows, labelled with their sheets and stored by source. From its own
+rows a source works out its sheets' layouts, one per sheet. They say which sheets are unusable and which columns are
+wanted, and their measured size decides how the rows are then joined to them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import grid
-from tidewell.operators.joins import fits_broadcast
+from tidewell.operators.columns import with_costly
+from tidewell.session import materialized
 from tidewell.sources.collected import problems_of
 from tidewell.sources.tables import read_table
 
 
+class SheetRows(NamedTuple):
+    """Sheets, and their rows with the sheet's columns and the filled ``cells``. Each sheet also has one null row."""
+
+    sheets: DataFrame
+    rows: DataFrame
+
+    def of_source(self, source: str) -> "SheetRows":
+        """One source's share. The rows of the others lie in other folders and are not read."""
+        return SheetRows(*(table.where(F.col("source") == source) for table in self))
+
+    def layouts(self, sheet: str | int | None, *facts: Column) -> DataFrame:
+        """Store ``sheet_id``, ``file_id`` and aggregates of the rows of the sheets with this name or position."""
+        return materialized(grid.choose_sheets(self.rows, sheet).groupBy("sheet_id", "file_id").agg(*facts), "layouts")
+
+    def lacking(self, sheet: str | int, problem: str = "no_sheet") -> DataFrame:
+        """The workbooks that do not have this sheet, as problems."""
+        files = self.sheets.groupBy("file_id").agg(F.bool_or(grid.is_sheet(sheet)).alias("has_sheet"))
+        return workbook_problems(files.where("not has_sheet"), problem)
+
+
 class Workbooks(NamedTuple):
     """Sheets (``sheet_id, file_id, source, sheet_no, sheet_name``) and their cells."""
 
@@ -28,26 +49,15 @@ class Workbooks(NamedTuple):
         """The workbooks landed in ``folder``."""
         return cls(read_table(spark, folder, "workbook_sheets"), read_table(spark, folder, "sheet_cells"))
 
-    def of_source(self, source: str) -> "Workbooks":
-        """One source's sheets, and filled cells that include all of theirs.
-
-        Other sheets' cells are dropped at the scan if the sheet list is small enough to broadcast. If it is not, that
-        would cost a shuffle of its own, and they drop out in the source's later joins instead.
-        """
-        sheets, cells = self.sheets.where(F.col("source") == source), grid.filled(self.cells)
-        sheet_ids = sheets.select("sheet_id")
-        if fits_broadcast(sheet_ids):
-            cells = cells.join(F.broadcast(sheet_ids), "sheet_id", "left_semi")
-        return Workbooks(sheets, cells)
-
-    def chosen(self, sheet: str | int | None) -> DataFrame:
-        """``sheet_id, file_id, sheet_name`` of the sheets with this name or position, or of all."""
-        return grid.choose_sheets(self.sheets, sheet).select("sheet_id", "file_id", "sheet_name")
+    def gathered(self, sources: Iterable[str]) -> SheetRows:
+        """The rows of these sources' sheets, from one scan of the cells."""
+        sheets = self.sheets.where(F.col("source").isin(*sources))
+        rows = grid.gather_rows(grid.with_sheet_facts(grid.filled(self.cells), sheets), sheets.columns)
+        return SheetRows(sheets, materialized(rows.unionByName(sheets, True), "sheet-rows", partition_by="source"))
 
-    def lacking(self, sheet: str | int, problem: str = "no_sheet") -> DataFrame:
-        """The workbooks that do not have this sheet, as problems."""
-        files = self.sheets.groupBy("file_id").agg(F.bool_or(grid.is_sheet(sheet)).alias("has_sheet"))
-        return workbook_problems(files.where("not has_sheet"), problem)
+    def of_source(self, source: str) -> SheetRows:
+        """:meth:`gathered` for one source."""
+        return self.gathered([source])
 
 
 def workbook_problems(sheets: DataFrame, problem: Column | str) -> DataFrame:
@@ -55,12 +65,18 @@ def workbook_problems(sheets: DataFrame, problem: Column | str) -> DataFrame:
     return problems_of(sheets, "workbook", "file_id", problem)
 
 
-def dated_numbers(cells: DataFrame, columns: DataFrame, read_date: Callable[[Column], Column]) -> DataFrame:
-    """The numbers (``value``) in the planned columns, each with its row's ``date``, which is null if unreadable.
+def dated_cells(rows: DataFrame, layouts: DataFrame, read_date: Callable[[Column], Column]) -> DataFrame:
+    """The ``val`` and column ``name`` of the wanted data cells, with their row's ``date``, which is null if unreadable.
 
-    ``columns`` has ``sheet_id``, ``col_no``, the ``header_row`` below which data begins, and ``is_date`` for the one
-    column of a sheet that dates its rows. Its further columns are passed on.
+    A layout has the ``header_row`` below which data begins, its ``date_col``, and the ``names`` of the wanted columns
+    in the form of a row's cells.
     """
-    data = grid.with_column_facts(cells, columns).where("row_no > header_row")
-    dated = data.withColumn("date", grid.along_row(F.col("is_date"), read_date(F.col("val"))))
-    return grid.number_cells(dated.where("not is_date"))
+    planned = grid.with_sheet_facts(rows, layouts.select("sheet_id", "header_row", "date_col", "names"))
+    return (
+        planned.where("row_no > header_row")
+        .withColumn("date_text", grid.cell_in("cells", F.col("date_col")))
+        .transform(with_costly, "date", read_date(F.col("date_text")))
+        .select("*", F.inline("cells"))
+        .withColumn("name", grid.cell_in("names", F.col("col_no")))
+        .where("col_no <> date_col and name is not null")
+    )

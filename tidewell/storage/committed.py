@@ -3,7 +3,7 @@
 Spark's overwrite modes delete old files before the new ones are in place, so a stop in between loses data. Here each
 write is an ordinary partitioned append into folders of its own, followed by one empty marker file::
 
-    root/report_year=2025/report_month=6/write_id=00000002-9f3c1a7e5b2d/part-….csv
+    root/source=fred/snapshot_id=20250704_060000/write_id=00000002-9f3c1a7e5b2d/part-….parquet
     root/_committed/00000002-9f3c1a7e5b2d
 
 Readers take each partition's newest marked write. A write of many partitions therefore appears at once or not at all,
@@ -13,11 +13,11 @@ readers are never disturbed, and nothing is deleted.
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,6 @@ from tidewell.session import literal_table
 from tidewell.storage.folders import Folders
 
 WRITE_ID = "write_id"
-PARQUET_OPTIONS = {"compression": "snappy"}
 
 # How Spark names the folder of a null or empty partition value.
 _NAMELESS = "__HIVE_DEFAULT_PARTITION__"
@@ -39,34 +38,38 @@ class Written(NamedTuple):
     path: str
 
 
+def folder_name(name: str) -> str:
+    """The name itself, if it is fit to be one step of a path."""
+    if not re.fullmatch(r"[\w.-]+", name):
+        raise ValueError(f"{name!r} cannot name a folder; use letters, digits, '_', '.' and '-'")
+    return name
+
+
 class CommittedFolders:
     """A partitioned table under ``root``. Writers may run at the same time only ``within`` different partitions."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        partition_by: Sequence[str],
-        file_format: str = "parquet",
-        options: Mapping[str, object] = PARQUET_OPTIONS,
-    ):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = list(partition_by)
-        self._format = file_format
-        self._options = options
         self._folders = Folders(spark, self.root)
 
-    def declare(self, **properties: object) -> None:
-        """Create the table with these properties if it is absent; otherwise insist that they are the same."""
-        path = f"{self.root}/_table.json"
+    def declare(self, name: str, **properties: object) -> None:
+        """Record the properties of the table, or of a named part of it, the first time; later insist on the same."""
+        path = f"{self.root}/_{name}.json"
         if not self._folders.exists(path):
             self._folders.write_text(path, json.dumps(properties))
         elif (declared := json.loads(self._folders.read_text(path))) != properties:
-            raise ValueError(f"The table at {self.root} was created with {declared}, not {properties}")
+            raise ValueError(f"The {name} at {self.root} was created with {declared}, not {properties}")
 
-    def write(self, rows: DataFrame, within: str | None = None) -> list[Written]:
-        """Write ``rows`` and commit them. Returns the new folders; without rows there are none and no commit.
+    def write(
+        self,
+        rows: DataFrame,
+        within: str | None = None,
+        order: Sequence[Column | str] = (),
+        before_commit: Callable[[], None] = lambda: None,
+    ) -> list[Written]:
+        """Write ``rows``, each partition in ``order``, and commit them. Returns the new folders, if there are rows.
 
         ``within`` is the value of the first partition column for all rows, which then do not carry that column.
         """
@@ -74,17 +77,14 @@ class CommittedFolders:
         write_id = f"{int(last.partition('-')[0]) + 1:08d}-{uuid.uuid4().hex[:12]}"
         target, partition_by = self.root, self.partition_by
         if within is not None:
-            if not re.fullmatch(r"[\w.-]+", within):
-                raise ValueError(f"{within!r} cannot name a folder; use letters, digits, '_', '.' and '-'")
-            target, partition_by = f"{self.root}/{partition_by[0]}={within}", partition_by[1:]
-        (
-            rows.withColumn(WRITE_ID, F.lit(write_id))
-            .write.options(**self._options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            .save(target, self._format, mode="append", partitionBy=[*partition_by, WRITE_ID])
-        )
+            target, partition_by = f"{self.root}/{partition_by[0]}={folder_name(within)}", partition_by[1:]
+        levels, marked = [*partition_by, WRITE_ID], rows.withColumn(WRITE_ID, F.lit(write_id))
+        writer = (marked.orderBy(*levels, *order) if order else marked).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(target, mode="append", partitionBy=levels, compression="snappy")
         written = self._list(write_id, within)
         if written:
+            before_commit()
             self._folders.touch(f"{self.root}/_committed/{write_id}")
         return written
 
@@ -113,8 +113,8 @@ class CommittedFolders:
         paths = [folder.path for folder in folders]
         if not paths:
             return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, {WRITE_ID} string").options(basePath=self.root, **self._options)
-        return reader.load(paths, self._format).select(*StructType.fromDDL(schema).names)
+        reader = self.spark.read.schema(f"{schema}, {WRITE_ID} string").option("basePath", self.root)
+        return reader.parquet(*paths).select(*StructType.fromDDL(schema).names)
 
     def _committed_ids(self) -> set[str]:
         return {path.rpartition("/")[2] for path in self._folders.glob(f"{self.root}/_committed/[0-9]*")}

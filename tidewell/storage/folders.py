@@ -1,17 +1,34 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's path below the folder that was listed, its size, and the time in UTC of its last change."""
+
+    path: str
+    size_bytes: int
+    modified_at: datetime
+
+
 class Folders:
-    """The file system that holds ``root``. It can look, list and create, but never delete."""
+    """The file system that holds ``root``. It deletes nothing but the drafts that it has just made."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path = self._hadoop("Path")
         self._files = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # A file and a checksum beside it could not be replaced in one step.
+        if is_instance_of(self._gateway, self._files, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            self._files = self._files.getRawFileSystem()
+        self.root = self._files.makeQualified(self._path(root)).toString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -19,28 +36,59 @@ class Folders:
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a Hadoop glob."""
-        statuses = self._files.globStatus(self._path(pattern))
-        if not statuses:
-            return []
-        # Joining the paths on the JVM takes one call instead of three per path.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
-        return joined.split("\n")
+        return self._paths(self._files.globStatus(self._path(pattern)))
+
+    def walk(self) -> Iterator[StoredFile]:
+        """Every file at or below the root, also the empty and the hidden ones that Spark's readers pass over."""
+        if not self.exists(self.root):
+            raise FileNotFoundError(f"There is nothing at {self.root}")
+        unvisited = [self.root]
+        while unvisited:
+            statuses = self._files.listStatus(self._path(unvisited.pop()))
+            for position, path in enumerate(self._paths(statuses)):
+                if (status := statuses[position]).isDirectory():
+                    unvisited.append(path)
+                else:
+                    modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+                    yield StoredFile(path.removeprefix(f"{self.root}/"), status.getLen(), modified_at)
 
     def touch(self, path: str) -> None:
         """Create an empty file that must not exist yet."""
         self._files.create(self._path(path), False).close()
 
+    def copy(self, path: str, other: "Folders", new_path: str) -> None:
+        """Copy a file to a path that must not exist yet, on this or an ``other`` file system."""
+        source, target = (self._files, self._path(path)), (other._files, self._path(new_path))
+        self._hadoop("FileUtil").copy(*source, *target, False, False, self._files.getConf())
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file its name in one step. Readers see either the former file of that name or this one."""
+        source, target = self._path(draft), self._path(path)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            options = self._gateway.new_array(self._hadoop("Options$Rename"), 1)
+            options[0] = self._hadoop("Options$Rename").OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, target, options)
+
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """A new hidden folder under the root to :meth:`publish` files from. It is removed when the block ends."""
+        folder = f"{self.root}/_drafts-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def write_text(self, path: str, text: str) -> None:
-        """Create a small text file, which appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        """Write a small text file, which appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.publish(draft, path)
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -49,3 +97,13 @@ class Folders:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _paths(self, statuses: JavaObject | None) -> list[str]:
+        if not statuses:
+            return []
+        # Joining the paths on the JVM takes one call instead of three per path.
+        sequences = getattr(self._gateway.jvm, "scala.collection.immutable.ArraySeq")
+        return sequences.unsafeWrapArray(self._hadoop("FileUtil").stat2Paths(statuses)).mkString("\0").split("\0")

@@ -1,32 +1,37 @@
-"""Volume data as CSV with a header, one folder per year and month. A month holds the rows of exactly one page."""
+"""Volume data as one plain CSV file per month. A month holds the rows of exactly one page."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewell.storage.committed import CommittedFolders, Written
+from tidewell.session import literal_table
+from tidewell.storage.folders import Folders
+from tidewell.storage.named_files import CSV_OPTIONS, publish_csv
 
 SCHEMA = (
     "report_year int, report_month int, page_id bigint, fetched_at timestamp_ntz, "
     "date date, symbol string, metric string, value double"
 )
-_CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class MonthStore:
-    """Months under ``root/report_year=<year>/report_month=<month>/``."""
+    """Months as ``root/<year>/<month>/<year>_<month>.csv``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.folders = CommittedFolders(spark, root, ["report_year", "report_month"], "csv", _CSV_OPTIONS)
+        self.spark = spark
+        self.folders = Folders(spark, root)
 
-    def replace(self, rows: DataFrame) -> list[Written]:
-        """Replace, whole and all at once, the months that ``rows`` hold. Other months are not touched."""
-        # A month is one page's rows, so one task can write it; opening the files is the work to share out.
-        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 64)
-        return self.folders.write(rows.repartition(tasks, *self.folders.partition_by))
+    def replace(self, rows: DataFrame) -> None:
+        """Replace, each of them whole, the months that ``rows`` hold. Other months are not touched."""
+        file = F.format_string("%1$04d/%2$02d/%1$04d_%2$02d.csv", "report_year", "report_month")
+        publish_csv(rows, self.folders, file, StructType.fromDDL(SCHEMA).names)
 
     def read(self, months: Collection[tuple[int, int]] | None = None) -> DataFrame:
         """The stored rows of all months, or of the given ``(year, month)`` pairs."""
-        stored = self.folders.current().values()
-        wanted = (folder for folder in stored if months is None or tuple(map(int, folder.partition)) in months)
-        return self.folders.read(wanted, SCHEMA)
+        stored = self.folders.glob(f"{self.folders.root}/[0-9]*/[0-9]*/*.csv")
+        paths = [path for path in stored if months is None or tuple(map(int, path.split("/")[-3:-1])) in months]
+        if not paths:
+            return literal_table(self.spark, [], SCHEMA)
+        return self.spark.read.options(**CSV_OPTIONS).csv(paths, SCHEMA)

@@ -1,9 +1,9 @@
 """Time-stamped snappy Parquet snapshots, one folder per source and snapshot.
 
-A snapshot never changes once it is complete. "Latest" is a rule for reading, not a second copy.
+A snapshot's files never change once it is complete. "Latest" is a rule for reading, not a second copy.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,13 @@ class SnapshotStore:
 
     def save(self, name: str, stamp: str, rows: DataFrame) -> Written | None:
         """Save one snapshot, unless it is already there. Without rows nothing is saved, and ``None`` is returned."""
-        if existing := self.find(name, stamp):
-            return existing
-        written = self.folders.write(rows.withColumn("snapshot_id", F.lit(stamp)), within=name)
+        return self.find(name, stamp) or self.write(name, stamp, rows)
+
+    def write(
+        self, name: str, stamp: str, rows: DataFrame, before_commit: Callable[[], None] = lambda: None
+    ) -> Written | None:
+        """Save one snapshot, which supersedes any with the same name and stamp once ``before_commit`` has returned."""
+        written = self.folders.write(rows.withColumn("snapshot_id", F.lit(stamp)), name, before_commit=before_commit)
         return written[0] if written else None
 
     def save_all(self, rows: DataFrame, taken_at: str = "snapshot_at") -> list[Written]:

@@ -1,14 +1,15 @@
-"""Taking in files as they land. Spark's file sink logs each batch's output, so every file counts exactly once."""
+"""Taking in files as they land. However a stream is stopped and replayed, every file counts exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewell.operators.grid import filled
+from tidewell.operators.grid import filled, with_sheet_facts
 from tidewell.session import materialized
 from tidewell.sources.files import is_finished
 from tidewell.sources.landed import long_lines
 from tidewell.sources.workbooks import Workbooks
+from tidewell.storage.layers import LayeredTable
 from tidewell.streaming.triggers import start
 
 LINE_SCHEMA = (
@@ -19,6 +20,8 @@ REGISTER_SCHEMA = (
     "file_id bigint, source string, file_name string, created_at timestamp_ntz, sheets bigint, filled_cells bigint"
 )
 
+_LISTED = ("file_id", "source", "file_name", "created_at")
+
 
 def ingest_files(files: DataFrame, output_folder: str, every: str | None = None) -> StreamingQuery:
     """Append the lines of a stream of landed CSV files to ``<output_folder>/lines``.
@@ -50,28 +53,42 @@ def quarantined_lines(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def register_workbooks(
-    files: DataFrame, workbooks: Workbooks, output_folder: str, every: str | None = None
+    files: DataFrame, input_folder: str, output_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each finished workbook of a stream of file listings, with its numbers of sheets and filled cells.
 
-    The cells are counted once, when the stream starts, rather than for every batch.
+    Every batch opens the sheet and cell tables in ``input_folder`` anew and counts only its own workbooks, so a
+    workbook's content must land no later than its listing.
     """
-    per_sheet = filled(workbooks.cells).groupBy("sheet_id").count()
-    contents = (
-        workbooks.sheets.join(per_sheet, "sheet_id", "left")
-        .groupBy("file_id")
-        .agg(F.count("*").alias("sheets"), F.sum("count").alias("filled_cells"))
-    )
-    register = (
-        files.where(is_finished(F.col("file_name")))
-        .select("file_id", "source", "file_name", "created_at")
-        .join(materialized(contents, "workbook-contents"), "file_id", "left")
-        .fillna(0, ["sheets", "filled_cells"])
-    )
-    writer = register.writeStream.format("parquet").option("path", f"{output_folder}/register")
-    return start(writer, output_folder, every)
+
+    def register(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        contents = _contents(batch, Workbooks.read(spark, input_folder))
+        _register(spark, output_folder).append(batch.join(contents, "file_id", "left"))
+
+    finished = files.where(is_finished(F.col("file_name"))).select(*_LISTED)
+    return start(finished.writeStream.foreachBatch(register), output_folder, every)
 
 
 def registered_workbooks(spark: SparkSession, output_folder: str) -> DataFrame:
     """The register that :func:`register_workbooks` has built."""
-    return spark.read.schema(REGISTER_SCHEMA).parquet(f"{output_folder}/register")
+    return _register(spark, output_folder).read()
+
+
+def _contents(files: DataFrame, workbooks: Workbooks) -> DataFrame:
+    """The files' ``sheets`` and ``filled_cells``. The range of their sheet ids reaches the scan of the cells."""
+    sheets = materialized(workbooks.sheets.join(files, "file_id", "left_semi").select("sheet_id", "file_id"), "sheets")
+    lowest, highest = sheets.agg(F.min("sheet_id"), F.max("sheet_id")).first()
+    cells = with_sheet_facts(filled(workbooks.cells).where(F.col("sheet_id").between(lowest, highest)), sheets)
+    both = sheets.selectExpr("file_id", "true as is_sheet").union(cells.selectExpr("file_id", "false"))
+    return both.groupBy("file_id").agg(
+        F.expr("count_if(is_sheet) as sheets"), F.expr("count_if(not is_sheet) as filled_cells")
+    )
+
+
+def _register(spark: SparkSession, output_folder: str) -> LayeredTable:
+    def once_each(rows: DataFrame) -> DataFrame:
+        counts = (F.zeroifnull(F.max(name)).alias(name) for name in ("sheets", "filled_cells"))
+        return rows.groupBy(*_LISTED).agg(*counts)
+
+    return LayeredTable(spark, f"{output_folder}/register", REGISTER_SCHEMA, once_each)

@@ -1,8 +1,9 @@
 """Hourly counts of requests and errors, kept current as the log streams in.
 
 Log rows may come days late or twice, and all must count once. A watermark would drop some, and de-duplicating without
-one would keep every request id in the state store for ever. So requests seen are kept in a ledger with a folder per
-day. Copies of a request share its day, so a batch reads and recounts only the days that it touches.
+one would keep every request id in the state store for ever. So the ids seen are kept in a ledger with a folder per
+hour. Copies of a request share its hour, so a batch reads the ids of only the hours that it touches, once. Its unseen
+ids and their counts are committed together, and readers add the counts up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,45 +11,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.analytics.requests import error_kind
-from tidewell.functions.dates import hour_start
-from tidewell.storage.committed import CommittedFolders
+from tidewell.functions.dates import hour_start, snapshot_id
+from tidewell.storage.layers import LayeredTable
 from tidewell.streaming.triggers import start
 
-LEDGER_SCHEMA = "request_id bigint, source string, hour_start timestamp_ntz, error_kind string, day date"
-COUNT_SCHEMA = "source string, hour_start timestamp_ntz, requests bigint, errors bigint, rate_limited bigint"
+MEASURES = ("requests", "errors", "rate_limited")
+# The ledger's part that holds the counts; each other part is named after an hour and holds its requests.
+COUNTS = "counts"
+SCHEMA = (
+    "part string, request_id bigint, source string, hour_start timestamp_ntz, "
+    "requests bigint, errors bigint, rate_limited bigint"
+)
 
 
-def _counts(spark: SparkSession, output_folder: str) -> CommittedFolders:
-    return CommittedFolders(spark, f"{output_folder}/hourly", ["day"])
+def request_ledger(spark: SparkSession, output_folder: str) -> LayeredTable:
+    """The table that :func:`record_requests` keeps."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in MEASURES)
+        return rows.groupBy("part", "request_id", "source", "hour_start").agg(*totals)
+
+    return LayeredTable(spark, f"{output_folder}/hourly", SCHEMA, add_up, parted_by="part")
 
 
 def record_requests(log: DataFrame, output_folder: str) -> None:
-    """Add the unseen requests of one batch to the ledger and recount their days. Doing so twice changes nothing."""
-    spark = log.sparkSession
-    ledger = CommittedFolders(spark, f"{output_folder}/ledger", ["day"])
+    """Add the unseen requests of one batch, and their counts, to the ledger. Doing so twice changes nothing."""
+    ledger = request_ledger(log.sparkSession, output_folder)
+    hour, kind = hour_start(F.col("requested_at")), error_kind(F.col("message"))
     requests = log.select(
+        snapshot_id(hour).alias("part"),
         "request_id",
         "source",
-        hour_start(F.col("requested_at")).alias("hour_start"),
-        error_kind(F.col("message")).alias("error_kind"),
-        F.col("requested_at").cast("date").alias("day"),
-    )
-    days = [day for (day,) in requests.selectExpr("string(day)").distinct().collect()]
-    if not days:
-        return
-    seen = ledger.committed(within="{" + ",".join(days) + "}")
-    unseen = requests.distinct().join(ledger.read(seen, LEDGER_SCHEMA), "request_id", "left_anti")
-    added = ledger.write(unseen.hint("rebalance", "day"))
-    counts = (
-        ledger.read(seen + added, LEDGER_SCHEMA)
-        .groupBy("day", "source", "hour_start")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count("error_kind").alias("errors"),
-            F.count_if(F.col("error_kind") == "rate_limit").alias("rate_limited"),
-        )
+        hour.alias("hour_start"),
+        F.lit(1).alias("requests"),
+        kind.isNotNull().cast("int").alias("errors"),
+        kind.eqNullSafe("rate_limit").cast("int").alias("rate_limited"),
     )
-    _counts(spark, output_folder).write(counts.hint("rebalance", "day"))
+    hours = [part for (part,) in requests.select("part").distinct().collect()]
+    unseen = requests.distinct().join(ledger.stored(hours), "request_id", "left_anti")
+    in_both_parts = f"stack(2, part, request_id, '{COUNTS}', null) as (part, request_id)"
+    ledger.append(unseen.selectExpr(in_both_parts, "source", "hour_start", *MEASURES))
 
 
 def monitor_requests(log: DataFrame, output_folder: str, every: str | None = None) -> StreamingQuery:
@@ -59,5 +61,4 @@ def monitor_requests(log: DataFrame, output_folder: str, every: str | None = Non
 
 def hourly_counts(spark: SparkSession, output_folder: str) -> DataFrame:
     """Requests, errors and rate-limit refusals per source and clock hour."""
-    counts = _counts(spark, output_folder)
-    return counts.read(counts.current().values(), COUNT_SCHEMA)
+    return request_ledger(spark, output_folder).read([COUNTS]).drop("part", "request_id")

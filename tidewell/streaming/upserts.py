@@ -9,23 +9,20 @@ from tidewell.plans.months import refresh_months
 from tidewell.sources.economic import newest_pulls, valued_observations
 from tidewell.sources.tables import SCHEMAS
 from tidewell.sources.volume import FIRST_MONTH
-from tidewell.storage.buckets import DEFAULT_BUCKETS, SeriesTable
+from tidewell.storage.layers import LayeredTable
 from tidewell.streaming.triggers import start
 
 
-def current_values(spark: SparkSession, output_folder: str, buckets: int = DEFAULT_BUCKETS) -> SeriesTable:
+def current_values(spark: SparkSession, output_folder: str) -> LayeredTable:
     """The table that :func:`upsert_observations` keeps: per series and date, the newest value and its time."""
-    return SeriesTable(spark, f"{output_folder}/current", SCHEMAS["econ_observations"], "series_id", buckets)
+    return LayeredTable(spark, f"{output_folder}/current", SCHEMAS["econ_observations"], newest_pulls)
 
 
-def upsert_observations(
-    observations: DataFrame, output_folder: str, buckets: int = DEFAULT_BUCKETS, every: str | None = None
-) -> StreamingQuery:
-    """Merge a stream of pulls into :func:`current_values`. A missing value never erases a stored one."""
+def upsert_observations(observations: DataFrame, output_folder: str, every: str | None = None) -> StreamingQuery:
+    """Add each batch of pulls to :func:`current_values` as a layer. A missing value never erases a stored one."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table = current_values(batch.sparkSession, output_folder, buckets)
-        table.merge(batch, lambda stored, pulled: newest_pulls(stored.unionByName(pulled)))
+        current_values(batch.sparkSession, output_folder).append(batch)
 
     return start(valued_observations(observations).writeStream.foreachBatch(upsert), output_folder, every)
 
