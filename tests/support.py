@@ -103,10 +103,8 @@ def evaluate(spark, function, inputs, schema="text string"):
 def run_sql(folder, statement):
     """A DuckDB statement's result over the landed tables in a folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(str(folder), name))
-            if path.exists():
-                database.execute(f"create view {name} as from '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"create view {path.stem} as from '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(statement))
 
 
