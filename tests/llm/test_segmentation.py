@@ -53,6 +53,8 @@ def test_segmentations_vary_with_seed_and_id_but_not_with_partitioning(spark, mo
     first = encoded(spark, model, copies)
     assert len(set(map(tuple, first + encoded(spark, model, copies, seed=1)))) == 10
     assert encoded(spark, model, copies, partitions=1) == first
+    keyed = [(text, key) for key, text in enumerate(copies)]
+    assert evaluate(spark, lambda text, key: encode(text, key, model), keyed, "text string, key long") == first
 
 
 def test_a_merge_is_skipped_as_often_as_asked(spark, model):

@@ -9,7 +9,9 @@ Texts are not normalised, and characters outside the vocabulary become byte piec
 """
 
 import heapq
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,8 +22,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.arrays import mix, offsets_of, ranges
-from tidewell.llm.frames import sliced_udf
+from tidewell.llm.arrays import mix, offsets_of, ranges, slices
+from tidewell.llm.frames import Columns, map_texts, sliced_udf
 from tidewell.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -98,16 +100,7 @@ def encode(text: Column, key: Column, model: PieceModel, dropout: float = 0.1, s
     Rows with equal ``key`` and text are cut alike; a null key is a key like any other. Without dropout the ids are
     SentencePiece's own, except that a literal U+2581 stays itself. An empty text has no ids and a null text has null.
     """
-    if not 0 <= dropout <= 1:
-        raise ValueError("dropout is a probability")
-
-    def encode_slice(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        agenda = _Agenda(model, texts, keys.to_numpy().view(np.uint64), dropout)
-        agenda.work_off()
-        ids, offsets = agenda.ids()
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32), mask=texts.is_null())
-
-    return sliced_udf(encode_slice, "array<int>", ENCODE_BYTES)(text, F.xxhash64(F.lit(seed).cast("long"), key))
+    return sliced_udf(_encoder(model, dropout), "array<int>")(text, _seeded(key, seed))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -115,16 +108,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     Control ids, null ids and ids outside the vocabulary spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces = pa.concat_arrays([model.surfaces, pa.array([b""])])
-
-    def decode_slice(lists: pa.Array) -> pa.Array:
-        flat = pc.fill_null(lists.flatten(), -1).to_numpy()
-        spelled = surfaces.take(np.where((flat >= 0) & (flat < len(surfaces)), flat, len(surfaces) - 1))
-        offsets = offsets_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()).astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"").to_pylist()
-        return pa.array([text and text.removeprefix(b" ").decode(errors="replace") for text in joined], pa.string())
-
-    return sliced_udf(decode_slice, "string", 1 << 20)(ids)
+    return sliced_udf(partial(_decoded, surfaces=model.surfaces), "string", 1 << 20)(ids)
 
 
 def encode_documents(documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0) -> DataFrame:
@@ -132,14 +116,48 @@ def encode_documents(documents: DataFrame, model: PieceModel, dropout: float = 0
 
     Copies of a text under different ids are cut differently. A null text has null ids and 0 tokens.
     """
-    ids = encode(F.col("text"), F.col("doc_id"), model, dropout, seed)
-    encoded = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), ids.alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"),
-        (F.xxhash64(decode(F.col("ids"), model)) == F.col("text_hash")).alias("lossless"),
-    )
+    encoder = _encoder(model, dropout)
+
+    def round_trip(batch: pa.RecordBatch) -> Columns:
+        ids = encoder(batch["text"], batch["key"])
+        return {
+            "doc_id": batch["doc_id"],
+            "ids": ids,
+            "n_tokens": pc.fill_null(pc.list_value_length(ids), 0).cast(pa.int64()),
+            "lossless": pc.fill_null(pc.equal(_decoded(ids, model.surfaces), batch["text"]), True),
+        }
+
+    keyed = documents.select(F.col("doc_id").cast("long"), "text", _seeded(F.col("doc_id"), seed).alias("key"))
+    return map_texts(keyed, round_trip, "doc_id long, ids array<int>, n_tokens long, lossless boolean")
+
+
+def _seeded(key: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed).cast("long"), key)
+
+
+def _encoder(model: PieceModel, dropout: float) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    if not 0 <= dropout <= 1:
+        raise ValueError("dropout is a probability")
+
+    def encode_slice(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        agenda = _Agenda(model, texts, keys.to_numpy().view(np.uint64), dropout)
+        agenda.work_off()
+        ids, offsets = agenda.ids()
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32), mask=texts.is_null())
+
+    def encode_all(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        parts = [encode_slice(texts[rows], keys[rows]) for rows in slices(texts, ENCODE_BYTES)]
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
+    return encode_all
+
+
+def _decoded(lists: pa.Array, surfaces: pa.Array) -> pa.Array:
+    flat = pc.fill_null(lists.flatten(), -1).to_numpy()
+    spelled = pc.fill_null(surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(surfaces)))), b"")
+    offsets = offsets_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()).astype(np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"").to_pylist()
+    return pa.array([text and text.removeprefix(b" ").decode(errors="replace") for text in joined], pa.string())
 
 
 class _Agenda:
