@@ -1,24 +1,16 @@
 """The ready-made queries on the sample tables: against their SQL, or by their accuracy on held-out documents."""
 
-import duckdb
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_matches_sql
 from tidewell.llm import queries, queries_sql
 from tidewell.sources.tables import table_path
 
 
 @pytest.mark.parametrize("name", ["exact_copy_groups", "near_copy_components", "target_likeness"])
 def test_query_matches_its_sql(spark, sample_folder, name):
-    with duckdb.connect() as database:
-        for table in ("documents", "labels"):
-            database.read_parquet(table_path(sample_folder, table)).create_view(table)
-        expected = pa.table(database.sql(getattr(queries_sql, name.upper())))
-    found = getattr(queries, name)(spark, sample_folder)
-    assert found.dtypes == spark.createDataFrame(expected).dtypes
-    assert_rows(found, [row.values() for row in expected.to_pylist()])
+    assert_matches_sql(getattr(queries, name)(spark, sample_folder), sample_folder, getattr(queries_sql, name.upper()))
 
 
 @pytest.mark.parametrize(

@@ -83,7 +83,7 @@ def probabilities(texts: pa.Array, model: SubwordModel) -> np.ndarray:
     def per_text(per_subword: np.ndarray | None) -> np.ndarray:
         return np.bincount(text, np.bincount(word, per_subword, len(words.vocabulary))[words.codes], len(texts))
 
-    return sigmoid(GAIN * per_text(votes[bucket]) / np.maximum(per_text(None), 1) + model.bias[1] - model.bias[0])
+    return sigmoid(GAIN * per_text(votes.take(bucket)) / np.maximum(per_text(None), 1) + model.bias[1] - model.bias[0])
 
 
 def train(texts: pa.Array, labels: np.ndarray) -> SubwordModel:
@@ -165,12 +165,12 @@ def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For every n-gram of the vocabulary in lower case, the code of its word and its bucket."""
     marked = b"<" + b"><".join(words.spellings()) + b">"
     characters = np.frombuffer(marked.decode(errors="replace").lower().encode("utf-32-le"), "<u4").astype(np.uint64)
-    word = np.cumsum(characters == ord("<")) - 1
+    word = np.cumsum(characters == ord("<"), dtype=np.int32) - 1
     rolled, holders, buckets = np.zeros(len(characters) + 1, np.uint64), [], []
     for length in range(1, LONGEST + 1):
         rolled = (rolled[:-1] + characters[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
         if length >= SHORTEST:
             within = np.flatnonzero(word[: len(rolled)] == word[length - 1 :])
             holders.append(word.take(within))
-            buckets.append(rolled.take(within) >> np.uint64(64 - BUCKET_BITS))
-    return np.concatenate(holders), np.concatenate(buckets).view(np.int64)
+            buckets.append((rolled.take(within) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
+    return np.concatenate(holders), np.concatenate(buckets)
