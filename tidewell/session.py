@@ -5,13 +5,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidewell.storage.folders import Folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -56,11 +59,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialized(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
-    The copy outlives lost executors, cuts the lineage, and gives the optimizer a measured size for later joins.
+    The copy outlives lost executors, cuts the lineage, and gives the optimizer a measured size for later joins. It is
+    removed when the application ends.
     """
-    path = work_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    path = f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _scratch_folder(context: SparkContext, shared: str) -> str:
+    return Folders(SparkSession.active(), shared).scratch(f"tidewell-scratch-{context.applicationId}")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -19,7 +19,7 @@ class StoredFile(NamedTuple):
 
 
 class Folders:
-    """The file system that holds ``root``. It deletes nothing but the drafts that it has just made."""
+    """The file system that holds ``root``. It deletes nothing but the draft and scratch folders that it has made."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._gateway = spark.sparkContext._gateway
@@ -80,6 +80,13 @@ class Folders:
         finally:
             self._files.delete(self._path(folder), True)
 
+    def scratch(self, prefix: str) -> str:
+        """A new folder under the root, which is removed when this application ends."""
+        folder = f"{self.root}/{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file, which appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}"
