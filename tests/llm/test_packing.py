@@ -22,6 +22,7 @@ def tokenizer_path(name="word_bpe_49k.json"):
 def test_pieces_hold_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(packing, "MAX_REMEMBERED_BYTES", 1)
     texts = [*ODD_TEXTS, prose(1, 500, "west"), "a " * 63, "a " * 64, "it 's it's<|endoftext|> ́x \x1c\x85 ΟΣ Σ"]
+    texts += ["Word, word. WORD?! word' word's l'été J\u030c, <|ENDOFTEXT|> 3rd. ×, Ærø; a.b."]
     records = [*enumerate(texts), (3, "x"), (None, "no id")]
     tokenizer, expected = Tokenizer.from_file(tokenizer_path(name)), []
     for doc_id, text in records:

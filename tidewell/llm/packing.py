@@ -12,12 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
-from tidewell.llm.arrays import binaries, bytes_of, offsets_of, ranges, split_words
+from tidewell.llm.arrays import Words, binaries, bytes_of, offsets_of, ranges, split_words
 from tidewell.llm.frames import Columns, map_groups, map_texts
 from tidewell.session import materialized, ship_with_tasks
 
@@ -27,11 +28,12 @@ ship_with_tasks(__name__)
 TOKEN = np.dtype("<u4")
 # The largest tokenizer definition that is broadcast, and the most bytes of tokenised words that a worker remembers.
 MAX_TOKENIZER_BYTES = 64 << 20
-MAX_REMEMBERED_BYTES = 128 << 20
+MAX_REMEMBERED_BYTES = 64 << 20
 
-_ENTRY_BYTES = 120
 _WORDS_PER_CALL = 1000
-_SPACING_PROBE = "One  two's\tthree,\r\n 45 \v(six)\f é\n"
+_MARKS = "[!-/:;?]"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARKS}*$"
+_PROBE = "One  two's\tThree,\r\n FOUR!? five' 45 \v(six)\f Été.\n"
 
 
 @dataclass(frozen=True)
@@ -137,39 +139,63 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 
 class _Encoder:
-    """Tokenises texts. If the tokenizer drops white space, each distinct word is tokenised only once."""
+    """Tokenises texts, each distinct word only once if a probe shows that this gives the tokenizer's own ids.
+
+    That holds for a tokenizer that drops white space, ignores case and parts letters from the punctuation after them.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered, self.remembered_bytes = {}, 0
-        self.by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
+        self.words = self.word_ids = pa.array([], pa.binary())
+        added = " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, added, added.upper()])
+        self.by_word = self._word_by_word(probe) == self._whole(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""
-        if self.by_word:
-            words = split_words(texts)
-            content, offsets = bytes_of(pa.array(self._look_up(words.spellings()), pa.binary()).take(words.codes))
-            offsets = offsets[words.offsets]
-        else:
-            content, offsets = bytes_of(pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.binary()))
+        content, offsets = bytes_of(self._word_by_word(texts) if self.by_word else self._whole(texts))
         return content.view(TOKEN), offsets // TOKEN.itemsize
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self.remembered_bytes > MAX_REMEMBERED_BYTES:
-            self.remembered, self.remembered_bytes = {}, 0
-        unseen = [word for word in words if word not in self.remembered]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[start : start + _WORDS_PER_CALL]
-            spelled = b" ".join(some)
-            encoding = self.tokenizer.encode(
-                spelled.decode(errors="replace").split(" "), is_pretokenized=True, add_special_tokens=False
-            )
-            ids, offsets = np.array(encoding.ids, TOKEN), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            self.remembered.update(zip(some, binaries(ids, offsets).to_numpy(zero_copy_only=False)))
-            self.remembered_bytes += _ENTRY_BYTES * len(some) + len(spelled) + ids.nbytes
-        return list(map(self.remembered.__getitem__, words))
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self.tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings], pa.binary())
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        written = words.vocabulary.view(pa.string())
+        folded = pc.replace_substring_regex(pc.ascii_lower(written), f"{_MARKS}+$", r" \0")
+        parts = split_words(pc.if_else(pc.match_substring_regex(written, _PLAIN_WORD), folded, written))
+        return _joined(words, _joined(parts, self._look_up(parts.vocabulary)))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self.words.nbytes + self.word_ids.nbytes > MAX_REMEMBERED_BYTES:
+            self.words = self.word_ids = pa.array([], pa.binary())
+        asked, places = pc.index_in(self.words, words), np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        unseen = np.flatnonzero(places < 0)
+        is_bare = np.asarray(pc.match_substring_regex(words.take(unseen), "^[a-z]+$"))
+        for some, tokenise in ((unseen[is_bare], self._each_bare), (unseen[~is_bare], self._each)):
+            places[some], new = len(self.words) + np.arange(len(some)), words.take(some)
+            calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+            self.word_ids = pa.concat_arrays([self.word_ids, *map(tokenise, calls)])
+            self.words = pa.concat_arrays([self.words, new])
+        return self.word_ids.take(places)
+
+    def _each_bare(self, words: pa.Array) -> pa.Array:
+        """Words of small ASCII letters need no normalising or splitting, which is most of the tokenizer's work."""
+        tokens = list(map(self.tokenizer.model.tokenize, words.view(pa.string()).to_numpy(zero_copy_only=False)))
+        ids = np.array([token.id for own in tokens for token in own], TOKEN)
+        return binaries(ids, offsets_of(list(map(len, tokens))))
+
+    def _each(self, words: pa.Array) -> pa.Array:
+        spelled = b" ".join(words.to_numpy(zero_copy_only=False)).decode(errors="replace").split(" ")
+        encoding = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        return binaries(np.array(encoding.ids, TOKEN), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+
+
+def _joined(words: Words, per_word: pa.Array) -> pa.Array:
+    """For each text, the binary values of its words end to end."""
+    content, offsets = bytes_of(per_word.take(words.codes))
+    return binaries(content, offsets[words.offsets])
