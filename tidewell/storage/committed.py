@@ -65,42 +65,47 @@ class CommittedFolders:
     def write(
         self,
         rows: DataFrame,
-        within: str | None = None,
+        within: Sequence[str] = (),
         order: Sequence[Column | str] = (),
         before_commit: Callable[[], None] = lambda: None,
     ) -> list[Written]:
         """Write ``rows``, each partition in ``order``, and commit them. Returns the new folders, if there are rows.
 
-        ``within`` is the value of the first partition column for all rows, which then do not carry that column.
+        ``within`` has the values of the leading partition columns for all rows, which then do not carry those columns.
+        Only that part of the table is listed.
         """
-        last = max(self._committed_ids(), default="0")
+        fixed = (f"{name}={folder_name(value)}" for name, value in zip(self.partition_by, within))
+        target, levels = "/".join([self.root, *fixed]), [*self.partition_by[len(within) :], WRITE_ID]
+        last = max((folder.write_id for folder in self._list("*", within)), default="0")
         write_id = f"{int(last.partition('-')[0]) + 1:08d}-{uuid.uuid4().hex[:12]}"
-        target, partition_by = self.root, self.partition_by
-        if within is not None:
-            target, partition_by = f"{self.root}/{partition_by[0]}={folder_name(within)}", partition_by[1:]
-        levels, marked = [*partition_by, WRITE_ID], rows.withColumn(WRITE_ID, F.lit(write_id))
+        marked = rows.withColumn(WRITE_ID, F.lit(write_id))
         writer = (marked.orderBy(*levels, *order) if order else marked).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(target, mode="append", partitionBy=levels, compression="snappy")
         written = self._list(write_id, within)
         if written:
             before_commit()
-            self._folders.touch(f"{self.root}/_committed/{write_id}")
+            self._folders.touch(self._marker(write_id))
         return written
 
-    def committed(self, within: str | None = None) -> list[Written]:
-        """The folders of complete writes, oldest first. ``within`` is a value or glob of the first partition column."""
+    def newest(self, *within: str) -> Written | None:
+        """The newest complete write of the last partition with these leading values. No markers are listed."""
+        candidates = sorted(self._list("*", within), key=lambda folder: (folder.partition, folder.write_id))
+        return next((last for last in reversed(candidates) if self._folders.exists(self._marker(last.write_id))), None)
+
+    def committed(self) -> list[Written]:
+        """The folders of all complete writes, each partition's oldest first."""
         committed_ids = self._committed_ids()
-        return [folder for folder in self._list("*", within) if folder.write_id in committed_ids]
+        return [folder for folder in self._list("*") if folder.write_id in committed_ids]
 
-    def current(self, within: str | None = None) -> dict[tuple[str, ...], Written]:
+    def current(self) -> dict[tuple[str, ...], Written]:
         """Each partition's newest complete write."""
-        return {folder.partition: folder for folder in self.committed(within)}
+        return {folder.partition: folder for folder in self.committed()}
 
     def abandoned(self) -> list[Written]:
         """Folders of writes that never completed. While no writer runs, a retention job may remove them."""
         committed_ids = self._committed_ids()
-        return [folder for folder in self._list("*", None) if folder.write_id not in committed_ids]
+        return [folder for folder in self._list("*") if folder.write_id not in committed_ids]
 
     def superseded(self) -> list[Written]:
         """Folders that a later write has replaced. A table read through :meth:`current` no longer needs them."""
@@ -116,11 +121,14 @@ class CommittedFolders:
         reader = self.spark.read.schema(f"{schema}, {WRITE_ID} string").option("basePath", self.root)
         return reader.parquet(*paths).select(*StructType.fromDDL(schema).names)
 
+    def _marker(self, write_id: str) -> str:
+        return f"{self.root}/_committed/{write_id}"
+
     def _committed_ids(self) -> set[str]:
-        return {path.rpartition("/")[2] for path in self._folders.glob(f"{self.root}/_committed/[0-9]*")}
+        return {path.rpartition("/")[2] for path in self._folders.glob(self._marker("[0-9]*"))}
 
-    def _list(self, write_id: str, within: str | None) -> list[Written]:
-        levels = dict.fromkeys(self.partition_by, "*") | {self.partition_by[0]: within or "*", WRITE_ID: write_id}
+    def _list(self, write_id: str, within: Sequence[str] = ()) -> list[Written]:
+        levels = dict.fromkeys(self.partition_by, "*") | dict(zip(self.partition_by, within)) | {WRITE_ID: write_id}
         found = []
         for path in self._folders.glob("/".join([self.root, *(f"{name}={value}" for name, value in levels.items())])):
             *values, found_id = (unquote(level.partition("=")[2]) for level in path.split("/")[-len(levels) :])

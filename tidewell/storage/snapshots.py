@@ -31,7 +31,7 @@ class SnapshotStore:
         self, name: str, stamp: str, rows: DataFrame, before_commit: Callable[[], None] = lambda: None
     ) -> Written | None:
         """Save one snapshot, which supersedes any with the same name and stamp once ``before_commit`` has returned."""
-        written = self.folders.write(rows.withColumn("snapshot_id", F.lit(stamp)), name, before_commit=before_commit)
+        written = self.folders.write(rows, [name, stamp], before_commit=before_commit)
         return written[0] if written else None
 
     def save_all(self, rows: DataFrame, taken_at: str = "snapshot_at") -> list[Written]:
@@ -46,8 +46,7 @@ class SnapshotStore:
 
     def find(self, name: str, stamp: str | None = None) -> Written | None:
         """One complete snapshot: the one with this stamp, or else the latest."""
-        snapshots = self.folders.current(within=name)
-        return snapshots.get((name, stamp) if stamp else max(snapshots, default=None))
+        return self.folders.newest(name, stamp or "*")
 
     def read(self, name: str, stamp: str | None = None, schema: str | None = None) -> DataFrame:
         """The rows of the snapshot that :meth:`find` gives, with the columns they were saved with."""
