@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, land, rows, settings
 from tests.test_queries_match_sql import QUERIES, STATEMENTS
 from tidewell.operators import joins
+from tidewell.plans.collection import CollectionRun
 from tidewell.session import literal_table, materialized, shared_folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -128,6 +129,14 @@ def test_date_bounds_reach_the_scan(plan_of, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,", plan_of(name))
 
 
+@pytest.mark.parametrize("source", ["fred", "yahoo"])
+def test_a_load_of_one_week_bounds_the_scan_also_through_a_salted_join(spark, sample_folder, plan_of, capsys, source):
+    run = CollectionRun(spark, sample_folder, "unused", date(2025, 6, 30), datetime.min, start=date(2025, 6, 24))
+    with settings(spark, NO_BROADCAST):
+        run.collect(source).rows.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,2025-06-24.*LessThan", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("name", ["monthly_price_bars", "year_over_year_change", "lake_as_known_at"])
 def test_newest_rows_are_chosen_without_sorting_the_table(plan_of, name):
     assert "SortAggregate" not in plan_of(name)

@@ -108,7 +108,10 @@ class CollectionRun:
         """One source's rows and problems. Only that source's inputs are opened."""
         if source in CATALOG_COLLECTORS:
             read, collect = CATALOG_COLLECTORS[source]
-            return collect(self.plan, read(self.spark, self.input_folder))
+            landed = read(self.spark, self.input_folder)
+            # No entry's range exceeds the run's, and as a literal condition that reaches the scan.
+            in_range = F.expr(f"date(date) between date'{self.start or date.min}' and date'{self.as_of}'")
+            return collect(self.plan, landed.where(in_range) if "date" in landed.columns else landed)
         if source in WORKBOOK_COLLECTORS:
             return WORKBOOK_COLLECTORS[source]((workbooks or _SharedWorkbooks(self, [source])).rows())
         pages = read_table(self.spark, self.input_folder, "volume_pages")

@@ -181,15 +181,12 @@ def stray_entries(plan: DataFrame) -> DataFrame:
 def select_planned(observations: DataFrame, plan: DataFrame, source: str, id_name: str) -> DataFrame:
     """The observations that each planned entry asks for. A symbol listed twice gets its rows once per listing.
 
-    The widest range of all entries is a literal condition, which reaches the scan. Parsed rows that have no date lie
-    in no range, but stay for validation to count.
+    Parsed rows that have no date lie in no range, but stay for validation to count.
     """
     entries = planned_entries(plan, source).withColumnRenamed("symbol", id_name)
-    earliest, latest = entries.agg(F.min("start_date"), F.max("end_date")).first()
+    paired = join_lookup(observations, entries, [id_name], spread_by=[column(name) for name in observations.columns])
     undated = F.isnull("date") if KEPT in observations.columns else F.lit(False)
-    bounded = observations.where(F.col("date").between(earliest, latest) | undated)
-    paired = join_lookup(bounded, entries, [id_name], spread_by=[column(name) for name in observations.columns])
-    return paired.where(F.expr("date between start_date and end_date") | undated).select(bounded["*"])
+    return paired.where(F.expr("date between start_date and end_date") | undated).select(observations["*"])
 
 
 def check_ranges(catalog: DataFrame) -> DataFrame:

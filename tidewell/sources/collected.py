@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import to_number
-from tidewell.functions.text import trimmed
+from tidewell.functions.text import any_of, trimmed
 from tidewell.operators.columns import with_costly, with_required
 
 # Marks on rows that were read from text: the figure is no number, and the row belongs to the source's result.
@@ -29,11 +29,14 @@ class Collected:
         return kept_rows(self.parsed)
 
 
-def parse_figures(table: DataFrame, figure: Column, names: Sequence[str], kept: Column | None = None) -> DataFrame:
-    """The named columns, with ``figure`` read as ``value``, and both marks. By default, rows with a value are kept."""
-    junk = F.isnull("value") & (trimmed(figure) != "")
-    marks = junk.alias(JUNK), (F.isnotnull("value") if kept is None else kept).alias(KEPT)
-    return with_costly(table, "value", to_number(figure)).select(*names, *marks)
+def parse_figures(
+    table: DataFrame, figure: Column, names: Sequence[str], required: Sequence[str] = ("value",)
+) -> DataFrame:
+    """The named columns, with ``figure`` read as ``value``, and both marks. Kept rows have all that is ``required``."""
+    value = to_number(figure)
+    valued = with_costly(table, "value", value) if "value" in required else table.withColumn("value", value)
+    junk, kept = F.isnull("value") & (trimmed(figure) != ""), ~any_of(map(F.isnull, required))
+    return valued.select(*names, junk.alias(JUNK), kept.alias(KEPT))
 
 
 def kept_rows(parsed: DataFrame) -> DataFrame:

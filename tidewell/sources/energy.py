@@ -57,7 +57,7 @@ def energy_records(located: DataFrame) -> DataFrame:
         .transform(with_costly, "date", period_start(F.col("period")))
     )
     names = ["response_id", "date", "series_id", "value", "fetched_at"]
-    return parse_figures(cells, F.col("figure"), names, kept=F.isnotnull("date") & F.isnotnull("value"))
+    return parse_figures(cells, F.col("figure"), names, required=["date", "value"])
 
 
 def collect_energy_series(plan: DataFrame, responses: DataFrame) -> Collected:

@@ -110,7 +110,7 @@ def _parsed_days(pages: DataFrame) -> DataFrame:
         .unpivot([*PAGE, "date"], None, "metric", "figure")
         .withColumns({"symbol": F.lit(SYMBOL), "figure": F.replace("figure", F.lit(","))})
     )
-    return parse_figures(cells, F.col("figure"), [*PAGE, *LONG_COLUMNS], kept=F.isnotnull("date"))
+    return parse_figures(cells, F.col("figure"), [*PAGE, *LONG_COLUMNS], required=["date"])
 
 
 def page_problem() -> Column:

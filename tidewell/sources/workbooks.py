@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators import grid
 from tidewell.operators.columns import with_costly
+from tidewell.operators.joins import spread_if_small
 from tidewell.session import materialized
 from tidewell.sources.collected import problems_of
 from tidewell.sources.tables import read_table
@@ -52,7 +53,8 @@ class Workbooks(NamedTuple):
     def gathered(self, sources: Iterable[str]) -> SheetRows:
         """The rows of these sources' sheets, from one scan of the cells."""
         sheets = self.sheets.where(F.col("source").isin(*sources))
-        rows = grid.gather_rows(grid.with_sheet_facts(grid.filled(self.cells), sheets), sheets.columns)
+        cells = grid.with_sheet_facts(grid.filled(self.cells), sheets)
+        rows = grid.gather_rows(spread_if_small(cells, "row_no"), sheets.columns)
         return SheetRows(sheets, materialized(rows.unionByName(sheets, True), "sheet-rows", partition_by="source"))
 
     def of_source(self, source: str) -> SheetRows:
