@@ -15,7 +15,7 @@ from tidewell.analytics.entries import entry_outcomes, success_counts
 from tidewell.functions.dates import require_range, snapshot_id_at
 from tidewell.session import literal_table, side_by_side
 from tidewell.sources import volume
-from tidewell.sources.catalog import plan_fetches, read_catalog, stray_entries, with_standard_columns
+from tidewell.sources.catalog import plan_fetches, read_catalog, require_entries, stray_entries, with_standard_columns
 from tidewell.sources.collected import Collected, kept_rows
 from tidewell.sources.earnings import collect_index_earnings
 from tidewell.sources.economic import collect_economic_series
@@ -88,13 +88,17 @@ class CollectionRun:
     def snapshot_id(self) -> str:
         return snapshot_id_at(self.stamp)
 
-    def read_catalog(self, allow_empty: bool = False) -> DataFrame:
-        path = self.catalog_path or table_path(self.input_folder, "symbol_catalog")
-        return read_catalog(self.spark, path, allow_empty)
+    @property
+    def _catalog_path(self) -> str:
+        return self.catalog_path or table_path(self.input_folder, "symbol_catalog")
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return read_catalog(self.spark, self._catalog_path, allow_empty=True)
 
     @cached_property
     def plan(self) -> DataFrame:
-        return plan_fetches(self.read_catalog(allow_empty=True), self.as_of, self.start)
+        return plan_fetches(self.catalog, self.as_of, self.start)
 
     @cached_property
     def snapshots(self) -> SnapshotStore:
@@ -128,21 +132,18 @@ class CollectionRun:
         if saved := self.problems.save(source, self.snapshot_id, problems):
             log.warning("Some inputs of %s could not be used; they are listed in %s", source, saved.path)
 
-    def report_stray_entries(self) -> None:
-        """Report the catalog entries that no source will ever collect, such as those with a misspelt source."""
-        self.report(CATALOG, stray_entries(self.plan))
-
     def save_sources(self) -> dict[str, Outcome]:
         """Save a snapshot of every chosen source that has none with this stamp yet; the others' inputs are not read.
 
         A missing or empty catalog stops the run before any write.
         """
-        self.read_catalog()
+        require_entries(self.catalog, self._catalog_path)
+        report_strays = partial(self.report, CATALOG, stray_entries(self.plan))
         finished = {source: self.snapshots.find(source, self.snapshot_id) for source in self.sources}
         pending = [source for source, snapshot in finished.items() if not snapshot]
         workbooks = _SharedWorkbooks(self, pending)
         saves = (partial(self._save_source, source, workbooks) for source in pending)
-        outcomes = dict(zip(pending, side_by_side(self.spark, *saves, self.report_stray_entries)))
+        outcomes = dict(zip(pending, side_by_side(self.spark, *saves, report_strays)))
         return {source: outcomes.get(source, Outcome("ok", snapshot)) for source, snapshot in finished.items()}
 
     def _save_source(self, source: str, workbooks: "_SharedWorkbooks") -> Outcome:
@@ -210,7 +211,7 @@ def entry_summary(run: CollectionRun, summary: DataFrame) -> DataFrame:
 
     chosen = run.plan.where(F.col("source").isin(run.sources))
     outcomes = entry_outcomes(chosen, {source: saved_rows(source) for source in CATALOG_SOURCES}, run.as_of)
-    listed = with_standard_columns(run.read_catalog()).groupBy(lake_source(F.col("source")).alias("source")).count()
+    listed = with_standard_columns(run.catalog).groupBy(lake_source(F.col("source")).alias("source")).count()
     direct = listed.join(summary.where(F.col("source").isin(*DIRECT_SOURCES)), "source")
     outcomes = outcomes.unionByName(direct.selectExpr("source", "count as entries", "row_count > 0 as has_data"), True)
     return success_counts(outcomes).join(summary.drop("status", "snapshot_id"), "source")

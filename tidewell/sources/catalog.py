@@ -56,11 +56,17 @@ def read_catalog(spark: SparkSession, path: str, allow_empty: bool = False) -> D
         catalog = spark.read.schema(with_declared_types(stored_columns(spark, path), TABLE)).parquet(path)
     else:
         catalog = _read_csv(spark, path)
-    if not allow_empty and catalog.isEmpty():
-        raise CatalogError(f"The symbol catalog at {path} has no entries")
+    if not allow_empty:
+        require_entries(catalog, path)
     return catalog
 
 
+def require_entries(catalog: DataFrame, path: str) -> None:
+    """Fail if the catalog that was read from ``path`` is empty."""
+    if catalog.isEmpty():
+        raise CatalogError(f"The symbol catalog at {path} has no entries")
+
+
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Quoted fields may span lines. In a file whose lines end in CRLF, those line breaks are read as LF."""
     header = spark.read.csv(path, multiLine=True, **_CSV_OPTIONS).columns or StructType.fromDDL(SCHEMAS[TABLE]).names
@@ -174,7 +180,7 @@ def skipped_entries(plan: DataFrame, source: str) -> DataFrame:
 
 
 def stray_entries(plan: DataFrame) -> DataFrame:
-    """The entries that belong to no known source, as problems."""
+    """The entries that belong to no known source, such as those with a misspelt one, as problems."""
     return problems_of(plan.where("status = 'unknown_source'"), "catalog_entry", "entry", F.col("status"))
 
 
