@@ -4,7 +4,7 @@ Pages are expected as a browser writes them out: lower-case tags, closed element
 Repetitions in the patterns are possessive, so a long page neither backtracks nor exhausts the stack.
 """
 
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ _SHOWN = rf"(?:[^<]++|<(?!!--|script[\s>])(?:[a-zA-Z]{_TAG_REST})?+)*+"
 _HIDDEN = r"<(?:!--.*?(?:-->|\z)|script.*?(?:</script\s*>|\z))"
 
 _ENTITY_OR_TEXT = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[a-zA-Z][a-zA-Z0-9]*+);|&|[^&]++"
-# Spark searches a map from its start, so the long-established names come first.
-_NAMED_ENTITIES = {f"&{name}": html5[name] for name in (*(f"{old};" for old in name2codepoint), *html5) if ";" in name}
+# Every named entity and its one or two characters, after a NUL. It is searched from its start, so common names lead.
+_COMMON_NAMES = ("amp;", "nbsp;", "lt;", "gt;", "quot;")
+_NAMED_ENTITIES = "".join(f"\0&{name}{html5[name]}" for name in (*_COMMON_NAMES, *html5) if name.endswith(";"))
 # HTML reads the numbers of these control characters as bytes of Windows-1252, where that encoding has them.
 _WINDOWS_CHARACTERS = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)}
 
@@ -78,16 +79,19 @@ def decode_entities(text: Column) -> Column:
 
 def _decoded_part(markup: Column, part: Column) -> Column:
     """Decode ``part``, which is cut from ``markup``. Most markup has no ampersand and skips the decoder."""
-    listed = "\0".join(f"{name}\1{text}" for name, text in _NAMED_ENTITIES.items())
-    by_name = F.str_to_map(F.lit(listed), F.lit("\0"), F.lit("\1"))
+
+    def named(piece: Column) -> Column:
+        listed = F.lit(_NAMED_ENTITIES)
+        after_name = F.nullifzero(F.instr(listed, F.concat(F.lit("\0"), piece))) + F.length(piece) + 1
+        return F.substring_index(F.substr(listed, after_name, F.lit(2)), "\0", 1)
 
     def decode(piece: Column) -> Column:
         digits = F.btrim(piece, F.lit("&#xX;"))
         code_point = F.when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
         numbered = evaluated_once(code_point, character)
         numbered = F.translate(numbered, "".join(_WINDOWS_CHARACTERS), "".join(_WINDOWS_CHARACTERS.values()))
-        known = F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), F.try_element_at(by_name, piece))
-        return F.coalesce(known, piece)
+        is_name = piece.startswith("&") & piece.endswith(";")
+        return F.coalesce(F.when(piece.startswith("&#"), numbered).when(is_name, named(piece)), piece)
 
     decoded = F.array_join(F.transform(F.regexp_extract_all(part, F.lit(_ENTITY_OR_TEXT), 0), decode), "")
     return F.when(markup.contains("&"), decoded).otherwise(part)
