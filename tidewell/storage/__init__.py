@@ -1 +1 @@
-"""Where rows are kept: snapshots, month folders, keyed tables and the warehouse."""
+"""Where rows are kept: snapshots, month files, layered tables and the warehouse."""
