@@ -32,10 +32,11 @@ def test_pairs_around_the_threshold_are_found_and_none_below_it(spark):
     assert graph.recall == pytest.approx(len(found) / len(wanted)) and graph.recall >= 0.97
 
 
-def test_saturated_lists_grow_until_a_crowd_in_several_blocks_is_complete(spark, monkeypatch):
+def test_crowds_that_outgrow_every_list_and_block_are_counted_exactly(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 48)
     chance = np.random.default_rng(2)
-    crowd = chance.standard_normal(16) + 0.05 * chance.standard_normal((150, 16))
+    spreads = np.repeat([0.05, 0.25], [150, 100])[:, None]
+    crowd = np.ones(16) + spreads * chance.standard_normal((250, 16))
     angles = np.arange(12) * 0.3
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 14)))
     matrix = chance.permutation(np.vstack([crowd, crowd[:20], chain, chance.standard_normal((100, 16))]))
@@ -46,6 +47,15 @@ def test_saturated_lists_grow_until_a_crowd_in_several_blocks_is_complete(spark,
     assert_rows(near_duplicate_vectors(table_of(spark, matrix)), expected)
 
 
+def test_saturated_lists_grow_up_to_their_bound_and_full_ones_still_connect(spark):
+    chance = np.random.default_rng(4)
+    few, many = -np.ones((20, 16)), np.ones((120, 16))
+    many[:60, 0] = 2
+    graph = build_graph(table_of(spark, np.vstack([few, many]) + 0.01 * chance.standard_normal((140, 16))))
+    assert_rows(graph.links.groupBy("node").count(), [(node, 19 if node < 20 else 32) for node in range(140)])
+    assert_rows(graph.components, [(node, 0 if node < 20 else 20) for node in range(140)])
+
+
 def test_odd_rows(spark):
     linked = [(1, [1.0, 0.0], 0), (2, [1e300, 1e299], 0), (3, [1e-300, 0.0], 0), (3, [1e-300, 0.0], 0)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 0.0]]

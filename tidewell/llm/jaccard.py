@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidewell.llm.arrays import binaries, bytes_of, mix, offsets_of, owners, ranges, split_words
 from tidewell.llm.frames import Columns, broadcast_if_few, map_groups, map_texts, parts_for
 from tidewell.llm.records import cut_into_shards, pack, range_of, unpack
-from tidewell.llm.tiles import paired_tiles, tree_tiles
+from tidewell.llm.tiles import least_reachable, paired_tiles, tree_tiles
 from tidewell.operators.components import connected_components
 from tidewell.operators.joins import join_lookup
 from tidewell.session import materialized, ship_with_tasks
@@ -288,10 +288,5 @@ def _all_links(tile: pa.RecordBatch, percent: int) -> Columns:
 def _spanning_links(tile: pa.RecordBatch, percent: int) -> Columns:
     """Tie each set to the least id that it reaches within the tile."""
     ids, common, union = _overlaps(tile, percent)
-    linked, least = 100 * common >= percent * union, ids
-    for _ in ids:
-        reached = np.minimum(least, np.where(linked, least, least.max()).min(axis=1))
-        if np.array_equal(reached, least):
-            break
-        least = reached
+    least = least_reachable(ids, 100 * common >= percent * union)
     return {"left_id": least[least < ids], "right_id": ids[least < ids]}

@@ -5,11 +5,16 @@ Measures" (2011): a neighbour's neighbour is likely to be a neighbour. Every vec
 so far. In each step, the vectors that list one vector or are listed by it are compared with each other, and better
 matches replace worse ones. Random hyperplanes supply the first lists and some fresh candidates in every step.
 
-A list that is full of links, matches at or above the threshold, is doubled until it has room again, so no link is
-ever pushed out. Among such crowded vectors a few hubs, others in each step, introduce all their links to each other.
-The descent ends when hardly any link is new and a sample, searched by brute force, shows the wanted recall.
+A list that is full of links, matches at or above the threshold, is doubled until it has room again or has reached its
+greatest size. Among such vectors a few hubs, others in each step, introduce all their links to each other. Every link
+that is seen also ties its two vectors into one component, whether or not a list has room for it. The descent ends when
+hardly any link is new and a sample, searched by brute force, shows the wanted recall.
+
+Links are then counted exactly within each component, without listing them. Vectors within half the threshold angle of
+the component's centre are all linked with each other, so only the rest need comparing.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.frames import Columns, map_groups, parts_for, sliced_udf
-from tidewell.llm.tiles import paired_tiles
+from tidewell.llm.tiles import least_reachable, paired_tiles
 from tidewell.operators.components import connected_components
 from tidewell.operators.joins import join_lookup
 from tidewell.session import literal_table, materialized, ship_with_tasks
@@ -39,19 +44,21 @@ HUBS = 2
 # The graph has settled when no more than this share of its links is new.
 SETTLED_SHARE = 0.02
 
-_ENTRY = "node long, neighbour long, cosine double"
+_ENTRY = "node long, neighbour long, cosine double, is_tie boolean"
 
 
 @dataclass(frozen=True)
 class Descent:
-    """Vectors with a cosine of ``threshold`` or more are linked; lists start with ``list_size`` places.
+    """Vectors with a cosine of ``threshold`` or more are linked; lists grow from ``list_size`` to ``max_list_size``.
 
     The audit compares ``audit_size`` vectors, chosen by hash, with all others. Recall is the mean share of their true
-    links that the graph holds. If ``max_steps`` do not reach ``min_recall``, the search raises ``RuntimeError``.
+    links, as far as a list can hold them, that their lists have. If ``max_steps`` do not reach ``min_recall``, the
+    search raises ``RuntimeError``.
     """
 
     threshold: float = 0.93
     list_size: int = 8
+    max_list_size: int = 32
     audit_size: int = 2000
     min_recall: float = 0.97
     max_steps: int = 40
@@ -59,10 +66,13 @@ class Descent:
 
 class Graph(NamedTuple):
     """``members`` maps each ``vec_id`` to its ``node``, the least id with that very vector and label, and counts the
-    node's ``copies``. ``links`` holds ``node, neighbour, cosine`` in both directions."""
+    node's ``copies``. ``vectors`` has each node's ``embedding``, ``links`` the ``neighbour`` and ``cosine`` of the
+    links in its list, and ``components`` its ``component`` if it has a link."""
 
     members: DataFrame
+    vectors: DataFrame
     links: DataFrame
+    components: DataFrame
     recall: float
 
 
@@ -73,10 +83,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     links, and that id is ``kept``. A row that cannot be compared (see :func:`build_graph`) is its own component; if it
     has no id, its component is null and it is kept.
     """
-    members, links, recall = build_graph(embeddings, descent)
-    copies = members.where("vec_id = node").groupBy(F.col("node").alias("neighbour")).agg(F.max("copies").alias("rows"))
-    degrees = join_lookup(links, copies, ["neighbour"], ["node"]).groupBy("node").agg(F.sum("rows").alias("linked"))
-    linked = materialized(degrees.join(connected_components(links.select("node", "neighbour")), "node"), "linked")
+    members, vectors, _, components, recall = build_graph(embeddings, descent)
+    linked = materialized(_link_counts(vectors, components, descent.threshold), "link-counts")
     component = F.coalesce("component", "node", "vec_id")
     return join_lookup(members, linked, ["node"], ["vec_id"], "left").select(
         "vec_id",
@@ -102,7 +110,7 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Graph:
         if step:
             groups = groups.union(_neighbourhoods(lists, descent, step))
             floors = lists.where(F.col("place") == descent.list_size).select("node", F.col("cosine").alias("floor"))
-        tiles = _tiles(groups).join(vectors.drop("bits").join(floors, "node", "left"), "node")
+        tiles = _tiles(groups).join(vectors.drop("bits", "copies").join(floors, "node", "left"), "node")
         compare = partial(_local_join, descent=descent)
         proposals = map_groups(tiles, ["space", "group_id", "tile"], compare, _ENTRY)
         lists = materialized(_improved(lists, proposals, descent, step), "neighbour-lists")
@@ -110,12 +118,13 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Graph:
         if step:
             new_share, recall = _progress(links, expected)
             if recall >= descent.min_recall and (new_share <= SETTLED_SHARE or step == descent.max_steps):
-                return Graph(members, links.select("node", "neighbour", "cosine"), recall)
+                components = connected_components(lists.where("is_tie").select("node", "neighbour"))
+                return Graph(members, vectors, links.select("node", "neighbour", "cosine"), components, recall)
     raise RuntimeError(f"Recall is still below {descent.min_recall} after {descent.max_steps} steps")
 
 
 def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members, and ``node, space, embedding, bits``: a space is a label and length, cut by ``bits`` hyperplanes."""
+    """The members, and the nodes. A ``space`` is one label and length, and is cut by ``bits`` hyperplanes."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
@@ -130,7 +139,7 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = members.select("vec_id", "node", F.coalesce("copies", F.lit(1)).alias("copies"))
     bits = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / LEAF_VECTORS))).cast("int")
     spaces = materialized(classes.groupBy("space").agg(bits.alias("bits")), "spaces")
-    vectors = join_lookup(classes.select("node", "space", "embedding"), spaces, ["space"], ["node"])
+    vectors = join_lookup(classes.drop("digest"), spaces, ["space"], ["node"])
     return materialized(members, "vector-members"), materialized(vectors, "vectors")
 
 
@@ -187,31 +196,47 @@ def _tiles(groups: DataFrame) -> DataFrame:
     return paired_tiles(dealt).drop("blocks")
 
 
-def _local_join(tile: pa.RecordBatch, descent: Descent) -> Columns:
-    """Propose to each vector of a tile its links, and its best other matches if they beat the end of its list."""
+def _cosines(tile: pa.RecordBatch) -> np.ndarray:
+    """The cosines of the pairs that meet in a tile, across its two blocks or within its one; else minus infinity."""
     nodes, blocks, rows = tile["node"].to_numpy(), tile["block"].to_numpy(), _unit_rows(tile["embedding"])
     cosines = rows @ rows.T
     cosines = np.minimum(cosines, cosines.T)
     meets = nodes[:, None] != nodes
     if blocks.min() != blocks.max():
         meets &= blocks[:, None] != blocks
-    cosines[~meets] = -np.inf
+    return np.where(meets, cosines, -np.inf)
+
+
+def _local_join(tile: pa.RecordBatch, descent: Descent) -> Columns:
+    """Propose to each vector its best links and the matches that beat its list, and tie it to the least it reaches."""
+    nodes, cosines = tile["node"].to_numpy(), _cosines(tile)
     bar = np.fmax(tile["floor"].to_numpy(zero_copy_only=False), -2.0)
     if len(nodes) > descent.list_size:
         bar = np.maximum(bar, np.partition(cosines, -descent.list_size, axis=1)[:, -descent.list_size])
-    left, right = np.nonzero(cosines >= np.minimum(bar, descent.threshold)[:, None])
-    return {"node": nodes[left], "neighbour": nodes[right], "cosine": cosines[left, right]}
+    wanted = cosines >= np.minimum(bar, descent.threshold)[:, None]
+    if len(nodes) > descent.max_list_size:
+        beyond_any_list = np.argpartition(-cosines, descent.max_list_size, axis=1)[:, descent.max_list_size :]
+        np.put_along_axis(wanted, beyond_any_list, False, axis=1)
+    (left, right), least = np.nonzero(wanted), least_reachable(nodes, cosines >= descent.threshold)
+    tied = np.flatnonzero(least < nodes)
+    is_tie = np.arange(len(left) + len(tied)) >= len(left)
+    return {
+        "node": nodes[np.append(left, tied)],
+        "neighbour": np.append(nodes[right], least[tied]),
+        "cosine": pa.array(np.append(cosines[left, right], np.zeros(len(tied))), mask=is_tie),
+        "is_tie": is_tie,
+    }
 
 
 def _improved(lists: DataFrame, proposals: DataFrame, descent: Descent, step: int) -> DataFrame:
-    """Merge proposals into the lists, doubling those that are full of links."""
+    """Merge proposals into the lists, doubling those that are full of links. Ties stay, outside the lists."""
 
     def turn(name: str) -> Column:
         return F.xxhash64(name, F.lit(step))
 
-    entries = lists.selectExpr("node", "neighbour", "cosine", "false as fresh").union(proposals.selectExpr("*", "true"))
+    entries = lists.selectExpr(*proposals.columns, "false as fresh").union(proposals.selectExpr("*", "true"))
     entries = entries.repartition("node").groupBy("node", "neighbour")
-    entries = entries.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+    entries = entries.agg(*(F.max(name).alias(name) for name in ("cosine", "is_tie")), F.min("fresh").alias("fresh"))
     best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
     whole_list = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_link = F.col("cosine") >= descent.threshold
@@ -222,13 +247,63 @@ def _improved(lists: DataFrame, proposals: DataFrame, descent: Descent, step: in
         F.count_if(is_link & (turn("neighbour") < turn("node"))).over(whole_list).alias("earlier_links"),
     )
     doublings = F.greatest(F.lit(0), F.ceil(F.log2((F.col("links") + 1) / descent.list_size)))
-    is_hub = (F.col("links") >= descent.list_size) & (F.col("earlier_links") < HUBS)
-    kept = ranked.where(F.col("place") <= descent.list_size * F.pow(2, doublings))
-    return kept.select("node", "neighbour", "cosine", "fresh", "place", is_hub.alias("is_hub"))
+    is_listed = F.col("place") <= F.least(descent.list_size * F.pow(2, doublings), F.lit(descent.max_list_size))
+    has_room = F.col("links") < descent.max_list_size
+    return ranked.where(is_listed | F.col("is_tie")).select(
+        "node",
+        "neighbour",
+        F.when(is_listed, F.col("cosine")).alias("cosine"),
+        "is_tie",
+        (F.col("fresh") & has_room).alias("fresh"),
+        "place",
+        ((F.col("links") >= descent.list_size) & has_room & (F.col("earlier_links") < HUBS)).alias("is_hub"),
+    )
+
+
+def _link_counts(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """``node, component, linked``: the rows of other nodes in its component that a node is linked with."""
+    placed = materialized(_with_cores(vectors.join(components, "node"), threshold), "component-cores")
+    is_core = F.col("is_core")
+    layouts = placed.groupBy("component").agg(
+        F.sum(F.when(is_core, F.col("copies"))).alias("core_rows"),
+        parts_for(F.count_if(is_core), BLOCK_VECTORS).alias("core_blocks"),
+        parts_for(F.count_if(~is_core), BLOCK_VECTORS).alias("open_blocks"),
+    )
+    laid_out = join_lookup(placed, materialized(layouts, "layouts"), ["component"], ["node"])
+    lot, open_blocks = F.xxhash64("node"), F.col("open_blocks")
+    block = F.when(is_core, open_blocks + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, open_blocks))
+    dealt = laid_out.withColumns({"block": block, "blocks": open_blocks + F.col("core_blocks")})
+
+    def count(tile: pa.RecordBatch) -> Columns:
+        linked = (_cosines(tile) >= threshold) @ tile["copies"].to_numpy()
+        return {"node": tile["node"], "component": tile["component"], "linked": linked}
+
+    tiles = paired_tiles(dealt, "open_blocks")
+    compared = map_groups(tiles, ["space", "component", "tile"], count, "node long, component long, linked long")
+    implied = laid_out.selectExpr("node", "component", "if(is_core, core_rows - copies, 0)")
+    return compared.union(implied).groupBy("node", "component").agg(F.sum("linked").alias("linked"))
+
+
+def _with_cores(placed: DataFrame, threshold: float) -> DataFrame:
+    """Add whether a vector ``is_core``: surely within half the threshold angle of its component's mean."""
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+        total = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+        return F.when(total.between(1e-100, 1e100), total)
+
+    placed = materialized(placed, "component-vectors")
+    coordinates = placed.select("component", F.posexplode("embedding").alias("pos", "x"))
+    means = coordinates.groupBy("component", "pos").agg(F.avg("x").alias("x"))
+    centres = means.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre"))
+    cosine = dot("embedding", "centre") / F.sqrt(dot("embedding", "embedding") * dot("centre", "centre"))
+    is_core = (cosine >= math.cos(math.acos(threshold) / 2) + 1e-9).eqNullSafe(True)
+    centred = join_lookup(placed, materialized(centres, "centres"), ["component"], ["node"])
+    return centred.withColumn("is_core", is_core).drop("centre")
 
 
 def _true_link_counts(vectors: DataFrame, descent: Descent) -> dict[int, int]:
-    """For the audited vectors that have links, how many: they are set against all vectors, a block at a time."""
+    """How many links the audited vectors' lists should have: they are set against all vectors, a block at a time."""
     audited = vectors.orderBy(F.xxhash64("node"), "node").limit(descent.audit_size).toArrow().combine_chunks()
     probes = {}
     for space in pc.unique(audited["space"]).to_pylist():
@@ -248,7 +323,8 @@ def _true_link_counts(vectors: DataFrame, descent: Descent) -> dict[int, int]:
                     links += (linked & (nodes[:, None] != block["node"].to_numpy())).sum(axis=1)
                 yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
 
-    return dict(vectors.mapInArrow(count, "node long, links long").groupBy("node").sum("links").collect())
+    counted = vectors.mapInArrow(count, "node long, links long").groupBy("node").sum("links").collect()
+    return {node: min(links, descent.max_list_size) for node, links in counted}
 
 
 def _progress(links: DataFrame, expected: dict[int, int]) -> tuple[float, float]:

@@ -3,9 +3,14 @@
 A group is dealt into numbered blocks. A tile is one or two blocks, and a task only ever holds one tile.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def tree_tiles(members: DataFrame) -> DataFrame:
     """Add ``tile`` so that each ``block`` of ``blocks`` meets its parent in a binary tree.
@@ -22,3 +27,14 @@ def paired_tiles(members: DataFrame, open_blocks: str = "blocks") -> DataFrame:
     reach = F.when(own < F.col(open_blocks), F.col("blocks")).otherwise(F.col(open_blocks))
     paired = members.where(F.col(open_blocks) > 0).withColumn("tile", F.explode(F.sequence(F.lit(0), reach - 1)))
     return paired.withColumn("tile", F.least(own, "tile") * F.col("blocks") + F.greatest(own, "tile"))
+
+
+def least_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each member of a tile, the least id that it reaches through the symmetric matrix of links."""
+    least = ids
+    for _ in ids:
+        reached = np.minimum(least, np.where(linked, least, least.max()).min(axis=1))
+        if np.array_equal(reached, least):
+            break
+        least = reached
+    return least
