@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ MAX_BROADCAST_IDS = 1_000_000
 MAX_CLASSES = 512
 # Results of small groups are handed back to Spark together, in batches of about this many rows.
 RESULT_BATCH_ROWS = 20_000
+# Spark's own limit is 64 MB, and both the JVM and Python hold a batch several times over, outside the heap.
+BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -31,6 +33,7 @@ def sliced_udf(function: Callable[..., pa.Array], returns: str, size: int = SLIC
         parts = [function(*(column[rows] for column in columns)) for rows in slices(columns[0], size)]
         return pa.concat_arrays(parts or [function(*columns)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 
@@ -43,6 +46,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
             for part in slices(batch["text"]):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), layout)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -70,6 +74,12 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has a limit of its own."""
+    for name, value in BATCH_LIMIT.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted batches into one batch per key."""
     parts, current = [], None

@@ -26,8 +26,6 @@ BLOCK_BYTES = 4096
 CLOSE_CALL_BYTES = 16
 QUICK_SEARCH = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 4, "hash_log": 16, "chain_log": 16}
 FINE_SEARCH = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "hash_log": 17, "chain_log": 20, "search_log": 6}
-# The dictionaries are indexed anew for so many bytes of text.
-BATCH_BYTES = 64 << 20
 
 _ONLY_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 _VERDICT = "struct<lang_pred: string, score: double, margin: double, rejected: boolean>"
@@ -64,18 +62,21 @@ def language_of(text: Column, dictionaries: Mapping[str, bytes], min_margin: flo
     null text, a text without a letter, and any text when there is no dictionary is ``und``, scores 0 and is rejected.
     """
     names = np.array([*dictionaries, UNDETERMINED], object)
+    # Indexed dictionaries cannot be sent to executors, so each task indexes them for its first batch.
+    searches = []
 
     def judge(texts: pa.Array) -> pa.Array:
-        quick = _compressors(dictionaries.values(), QUICK_SEARCH)
-        fine = _compressors(map(_widened, dictionaries.values()), FINE_SEARCH)
+        if not searches:
+            searches.append(_compressors(dictionaries.values(), QUICK_SEARCH))
+            searches.append(_compressors(map(_widened, dictionaries.values()), FINE_SEARCH))
         best, score, margin = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         for row, content in enumerate(texts.cast(pa.large_binary()).to_pylist()):
             if content is not None and dictionaries:
-                best[row], score[row], margin[row] = _choose(_folded(content), quick, fine)
+                best[row], score[row], margin[row] = _choose(_folded(content), *searches)
         fields = [pa.array(names[best], pa.string()), score, margin, (best < 0) | (margin < min_margin)]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "margin", "rejected"])
 
-    return sliced_udf(judge, _VERDICT, BATCH_BYTES)(F.when(_has_letter(text), text))
+    return sliced_udf(judge, _VERDICT)(F.when(_has_letter(text), text))
 
 
 def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
