@@ -31,6 +31,7 @@ def sliced_udf(function: Callable[..., pa.Array], returns: str, size: int = SLIC
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [function(*(column[rows] for column in columns)) for rows in slices(columns[0], size)]
+        _release_memory()
         return pa.concat_arrays(parts or [function(*columns)])
 
     _limit_batches(SparkSession.active())
@@ -45,6 +46,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
         for batch in batches:
             for part in slices(batch["text"]):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), layout)
+                _release_memory()
 
     _limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
@@ -70,6 +72,7 @@ def map_groups(
                 results, held_rows, held_bytes = [], 0, 0
         if results:
             yield pa.concat_batches(results)
+        _release_memory()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
@@ -80,6 +83,11 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(name, spark.conf.get(name, value))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what it has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted batches into one batch per key."""
     parts, current = [], None
