@@ -10,7 +10,7 @@ import pytest
 from tests.llm.brute_force import components, shingles
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import assert_rows
-from tidewell.llm import jaccard
+from tidewell.llm import frames, jaccard
 from tidewell.llm.jaccard import Similarity, shingle_sets, signatures, similar_components, similar_pairs
 
 
@@ -70,6 +70,13 @@ def test_a_crowd_that_needs_many_blocks_loses_no_link(spark, monkeypatch):
     assert_rows(similar_components(documents(spark, texts)), expected)
 
 
+def test_links_between_texts_that_are_signed_in_different_slices(spark, monkeypatch):
+    monkeypatch.setattr(frames, "THIN_SLICE_BYTES", 300)
+    texts = [*families(), *ODD_TEXTS]
+    random.Random(2).shuffle(texts)
+    assert_rows(similar_components(documents(spark, texts, partitions=1)), true_components(texts, Similarity()))
+
+
 def test_pairs_list_every_link_between_different_sets(spark):
     texts = families()
     links, members = similar_pairs(documents(spark, texts))

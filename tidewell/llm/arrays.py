@@ -14,6 +14,8 @@ ship_with_tasks(__name__)
 
 # Texts are worked on in slices of about this many bytes, which bounds a task's temporary arrays.
 SLICE_BYTES = 4 << 20
+# Work that holds several 64-bit numbers per word needs some 25 times its text, and takes thinner slices.
+THIN_SLICE_BYTES = 1 << 20
 
 
 def byte_class(members: bytes) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidewell.llm.arrays import SLICE_BYTES, run_starts, slices
+from tidewell.llm.arrays import SLICE_BYTES, THIN_SLICE_BYTES, run_starts, slices
 from tidewell.session import literal_table, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,13 +38,15 @@ def sliced_udf(function: Callable[..., pa.Array], returns: str, size: int = SLIC
     return F.arrow_udf(apply, returns)
 
 
-def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Turn each slice of rows with a ``text`` column into any number of new rows."""
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """Turn each slice of rows with about ``size`` bytes of ``text`` into any number of new rows."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], size):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), layout)
                 _release_memory()
 
@@ -52,6 +54,11 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
     return rows.mapInArrow(apply, schema)
 
 
+def thin_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A slice in smaller parts, for work that needs much memory but whose results are best sent on together."""
+    return (batch[rows] for rows in slices(batch["text"], THIN_SLICE_BYTES))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str | StructType
 ) -> DataFrame:

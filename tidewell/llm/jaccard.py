@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.llm.arrays import binaries, bytes_of, mix, offsets_of, owners, ranges, split_words
-from tidewell.llm.frames import Columns, broadcast_if_few, map_groups, map_texts, parts_for
+from tidewell.llm.arrays import THIN_SLICE_BYTES, binaries, bytes_of, mix, offsets_of, owners, ranges, split_words
+from tidewell.llm.frames import Columns, broadcast_if_few, map_groups, map_texts, parts_for, thin_slices
 from tidewell.llm.records import cut_into_shards, pack, range_of, unpack
 from tidewell.llm.tiles import least_reachable, paired_tiles, tree_tiles
 from tidewell.operators.components import connected_components
@@ -121,7 +121,8 @@ def _candidates(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame
         return {"doc_id": batch["doc_id"], "shingles": binaries(*shingle_sets(batch["text"], similarity.words))}
 
     compared = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi")
-    return sizes, members, materialized(map_texts(compared, store, "doc_id long, shingles binary"), "shingles")
+    sets = map_texts(compared, store, "doc_id long, shingles binary", THIN_SLICE_BYTES)
+    return sizes, members, materialized(sets, "shingles")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +184,8 @@ def _name_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         digests = [xxhash.xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])]
         return {"doc_id": batch["doc_id"], "n_shingles": np.diff(offsets), "digest": digests}
 
-    measured = materialized(map_texts(texts, measure, "doc_id long, n_shingles long, digest binary"), "set-digests")
+    measured = map_texts(texts, measure, "doc_id long, n_shingles long, digest binary", THIN_SLICE_BYTES)
+    measured = materialized(measured, "set-digests")
     repeated = measured.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
     repeated = materialized(repeated.where("rows > 1").drop("rows"), "repeated-sets")
     named = join_lookup(measured, repeated, ["digest"], ["doc_id"], "left")
@@ -196,16 +198,19 @@ def _shared_signatures(texts: DataFrame, similarity: Similarity, shingles: int)
     shards = 4 * similarity.differences(shingles) // SHARD_SIGNATURES + shingles // (20 * SHARD_SIGNATURES) + 1
     shards = max(shards, texts.sparkSession.sparkContext.defaultParallelism)
 
+    def sign(batch: pa.RecordBatch) -> np.ndarray:
+        return signatures(batch["doc_id"].to_numpy(), *shingle_sets(batch["text"], similarity.words), similarity)
+
     def deal(batch: pa.RecordBatch) -> Columns:
-        ids = batch["doc_id"].to_numpy()
-        holdings = signatures(ids, *shingle_sets(batch["text"], similarity.words), similarity)
+        holdings = np.concatenate([sign(part) for part in thin_slices(batch)])
+        holdings = holdings.take(np.argsort(holdings["signature"], kind="stable"))
         # Two holders tell a signature's shard that it is shared. The others of this slice go to a negative shard,
         # chosen by the slice, so that a very frequent signature cannot fill a task.
         surplus = np.zeros(len(holdings), bool)
         surplus[2:] = holdings["signature"][2:] == holdings["signature"][:-2]
         sent = holdings.compress(~surplus)
         numbers, packs = cut_into_shards(sent, sent["signature"], shards)
-        elsewhere = -1 - xxhash.xxh32_intdigest(ids.tobytes())
+        elsewhere = -1 - xxhash.xxh32_intdigest(batch["doc_id"].to_numpy().tobytes())
         return {"shard": [*numbers, elsewhere], "holdings": [*packs, pack(holdings.compress(surplus))]}
 
     def match(shard: pa.RecordBatch) -> Columns:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.arrays import byte_class, bytes_of, owners, sigmoid, split_words
+from tidewell.llm.arrays import THIN_SLICE_BYTES, byte_class, bytes_of, owners, sigmoid, split_words
 from tidewell.llm.frames import broadcast_if_few, labelled_sample, sliced_udf
 from tidewell.operators.joins import join_lookup
 from tidewell.session import materialized, ship_with_tasks
@@ -83,7 +83,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, examples_per_class: int
         return pa.array(list(text_statistics(texts)), pa.list_(pa.float64()))
 
     sample, sizes = labelled_sample(documents, labels, examples_per_class)
-    examples = sample.select(sliced_udf(describe, "array<double>")("text").alias("statistics"), "label").toArrow()
+    described = sliced_udf(describe, "array<double>", THIN_SLICE_BYTES)("text")
+    examples = sample.select(described.alias("statistics"), "label").toArrow()
     good_share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
     is_good = examples["label"].to_numpy()
     if len(set(is_good.tolist())) < 2:
@@ -109,7 +110,7 @@ def score_quality(
         return pa.array((statistics * model.weights).sum(axis=1) + model.intercept, mask=statistics[:, -1] == 0)
 
     site = [F.coalesce(part.cast("string"), F.lit("")).alias(name) for name, part in (("host", host), ("path", path))]
-    evidence = sliced_udf(weigh, "double")("text")
+    evidence = sliced_udf(weigh, "double", THIN_SLICE_BYTES)("text")
     judged = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *site, evidence.alias("evidence"))
     judged = materialized(judged, "quality-evidence")
     own_good = _updated(F.lit(model.good_share), F.col("evidence"))
