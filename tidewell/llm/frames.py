@@ -1,5 +1,7 @@
 """Ways to run array code on DataFrames, and to sample, select and count rows within stated bounds."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -91,8 +93,10 @@ def _limit_batches(spark: SparkSession) -> None:
 
 
 def _release_memory() -> None:
-    """Workers outlive their tasks, and Arrow would keep what it has freed."""
+    """Workers outlive their tasks, and both Arrow and the GNU C library would keep what they have freed."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(0)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
