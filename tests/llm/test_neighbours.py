@@ -56,6 +56,19 @@ def test_saturated_lists_grow_up_to_their_bound_and_full_ones_still_connect(spar
     assert_rows(graph.components, [(node, 0 if node < 20 else 20) for node in range(140)])
 
 
+def test_two_crowds_joined_by_a_single_link_are_one_component(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 48)
+    # The last two vectors belong to the first two crowds and just reach each other. The third crowd just misses.
+    angles = np.append(np.repeat([0, 0.47, -0.39], [600, 600, 100]), [0.05, 0.42])
+    noise = 0.002 * np.random.default_rng(5).standard_normal((len(angles), 14))
+    matrix = np.column_stack([np.cos(angles), np.sin(angles), noise])
+    links, crowd = true_links(matrix), np.digitize(angles, [-0.2, 0.2])
+    assert {(left, right) for left, right in links if crowd[left] < crowd[right]} == {(1300, 1301)}
+    degrees = np.bincount([left for left, _ in links]).tolist()
+    expected = [(node, degree, 0 if crowd[node] else 1200) for node, degree in enumerate(degrees)]
+    assert_rows(near_duplicate_vectors(table_of(spark, matrix)).select("vec_id", "n_links", "component_id"), expected)
+
+
 def test_odd_rows(spark):
     linked = [(1, [1.0, 0.0], 0), (2, [1e300, 1e299], 0), (3, [1e-300, 0.0], 0), (3, [1e-300, 0.0], 0)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 0.0]]

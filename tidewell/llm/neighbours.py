@@ -10,12 +10,15 @@ greatest size. Among such vectors a few hubs, others in each step, introduce all
 that is seen also ties its two vectors into one component, whether or not a list has room for it. The descent ends when
 hardly any link is new and a sample, searched by brute force, shows the wanted recall.
 
+A vector whose list is full stops searching. Its component, a crowd, is instead compared exactly with every other vector
+that the crowd's centre and radius cannot rule out, and is merged with all that it has a link to.
+
 Links are then counted exactly within each component, without listing them. Vectors within half the threshold angle of
 the component's centre are all linked with each other, so only the rest need comparing.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -43,6 +46,8 @@ FIRST_CUTS, LATER_CUTS = 4, 2
 HUBS = 2
 # The graph has settled when no more than this share of its links is new.
 SETTLED_SHARE = 0.02
+# Radians added to a crowd's reach, so that rounding never rules out a link.
+ANGLE_SLACK = 1e-5
 
 _ENTRY = "node long, neighbour long, cosine double, is_tie boolean"
 
@@ -119,6 +124,7 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Graph:
             new_share, recall = _progress(links, expected)
             if recall >= descent.min_recall and (new_share <= SETTLED_SHARE or step == descent.max_steps):
                 components = connected_components(lists.where("is_tie").select("node", "neighbour"))
+                components = _merge_crowds(_placed(vectors, lists, components), components, descent.threshold)
                 return Graph(members, vectors, links.select("node", "neighbour", "cosine"), components, recall)
     raise RuntimeError(f"Recall is still below {descent.min_recall} after {descent.max_steps} steps")
 
@@ -256,10 +262,78 @@ def _improved(lists: DataFrame, proposals: DataFrame, descent: Descent, step: in
         "is_tie",
         (F.col("fresh") & has_room).alias("fresh"),
         "place",
+        has_room.alias("has_room"),
         ((F.col("links") >= descent.list_size) & has_room & (F.col("earlier_links") < HUBS)).alias("is_hub"),
     )
 
 
+def _placed(vectors: DataFrame, lists: DataFrame, components: DataFrame) -> DataFrame:
+    """Every vector with its ``component``, whether its list ``is_full``, and whether it is ``in_crowd``."""
+    full = lists.where("place = 1 and not has_room").selectExpr("node", "true as is_full")
+    crowds = components.join(full, "node").selectExpr("component", "true as in_crowd").distinct()
+    marked = join_lookup(components, materialized(crowds, "crowds"), ["component"], ["node"], "left")
+    placed = vectors.select("node", "space", "embedding").join(marked, "node", "left").join(full, "node", "left")
+    return materialized(placed.withColumn("component", F.coalesce("component", "node")).fillna(False), "placed-vectors")
+
+
+def _merge_crowds(placed: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """The components, merged along every link that leaves a crowd.
+
+    Angles obey the triangle inequality, so such a link ends within the crowd's radius plus the threshold angle of its
+    centre. Every vector within that ``reach`` is compared with the whole crowd.
+    """
+    crowded = placed.where("in_crowd").select("node", "space", "embedding", "component")
+    if crowded.isEmpty():
+        return components
+
+    def within_reach(crowds: pa.RecordBatch, others: pa.RecordBatch, cosines: np.ndarray) -> Columns:
+        own, other = crowds["component"].to_numpy(), others["component"].to_numpy()
+        # Of two crowds, the lesser looks for the links between them.
+        is_open = ~others["in_crowd"].to_numpy(zero_copy_only=False) | (own[:, None] < other)
+        left, right = np.nonzero(is_open & (np.arccos(cosines.clip(-1, 1)) <= crowds["reach"].to_numpy()[:, None]))
+        return {"node": others["node"].to_numpy()[right], "component": own[left]}
+
+    def linked(_: pa.RecordBatch, others: pa.RecordBatch, cosines: np.ndarray) -> Columns:
+        tied = others.filter(pa.array((cosines >= threshold).any(axis=0)))
+        return {"node": tied["node"], "component": tied["component"]}
+
+    # A crowd with an unknown angle to its centre reaches everything, from whichever point.
+    centre = F.when(F.isnull("closeness"), F.col("embedding")).otherwise(F.col("centre"))
+    radius = F.acos(F.least(F.min(F.coalesce("closeness", F.lit(-1.0))), F.lit(1.0)))
+    balls = _with_centres(crowded).groupBy("space", "component", F.col("component").alias("node"))
+    balls = balls.agg(F.first(centre).alias("embedding"), (radius + math.acos(threshold) + ANGLE_SLACK).alias("reach"))
+    near = _compare_across(materialized(balls, "crowd-reaches"), placed, "space", within_reach)
+    if near.isEmpty():
+        return components
+    near = join_lookup(near, placed.select("node", "embedding"), ["node"], ["component"])
+    ties = _compare_across(crowded, near, "component", linked)
+    return components if ties.isEmpty() else connected_components(components.union(ties))
+
+
+def _compare_across(left: DataFrame, right: DataFrame, key: str, choose: Callable[..., Columns]) -> DataFrame:
+    """``node, component`` as chosen from each block of ``left``, each of ``right`` with its key, and their cosines."""
+    is_left = F.col("is_left")
+    sides = left.withColumn("is_left", F.lit(True))
+    sides = sides.unionByName(right.withColumn("is_left", F.lit(False)), allowMissingColumns=True)
+    layouts = sides.groupBy(key).agg(
+        parts_for(F.count_if(is_left), BLOCK_VECTORS).alias("left_blocks"),
+        parts_for(F.count_if(~is_left), BLOCK_VECTORS).alias("right_blocks"),
+    )
+    layouts = materialized(layouts.where("left_blocks > 0 and right_blocks > 0"), "layouts")
+    tiles = join_lookup(sides, layouts, [key], ["node"])
+    for side, is_own in (("left", is_left), ("right", ~is_left)):
+        blocks = F.col(f"{side}_blocks")
+        met = F.when(is_own, F.array(F.pmod(F.xxhash64("node"), blocks))).otherwise(F.sequence(F.lit(0), blocks - 1))
+        tiles = tiles.withColumn(f"{side}_block", F.explode(met))
+
+    def compare(tile: pa.RecordBatch) -> Columns:
+        rows, first = _unit_rows(tile["embedding"]), tile["is_left"].to_numpy(zero_copy_only=False)
+        return choose(tile.filter(pa.array(first)), tile.filter(pa.array(~first)), rows[first] @ rows[~first].T)
+
+    chosen = map_groups(tiles, [key, "left_block", "right_block"], compare, "node long, component long")
+    return materialized(chosen, "crowd-matches")
+
+
 def _link_counts(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """``node, component, linked``: the rows of other nodes in its component that a node is linked with."""
     placed = materialized(_with_cores(vectors.join(components, "node"), threshold), "component-cores")
@@ -286,20 +360,25 @@ def _link_counts(vectors: DataFrame, components: DataFrame, threshold: float) ->
 
 def _with_cores(placed: DataFrame, threshold: float) -> DataFrame:
     """Add whether a vector ``is_core``: surely within half the threshold angle of its component's mean."""
+    is_core = (F.col("closeness") >= math.cos(math.acos(threshold) / 2) + 1e-9).eqNullSafe(True)
+    centred = _with_centres(materialized(placed, "component-vectors"))
+    return centred.withColumn("is_core", is_core).drop("centre", "closeness")
+
+
+def _with_centres(placed: DataFrame) -> DataFrame:
+    """Add the component's mean as ``centre``, and the cosine with it as ``closeness``: null unless safely positive."""
 
     def dot(left: str, right: str) -> Column:
         products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
         total = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
         return F.when(total.between(1e-100, 1e100), total)
 
-    placed = materialized(placed, "component-vectors")
     coordinates = placed.select("component", F.posexplode("embedding").alias("pos", "x"))
     means = coordinates.groupBy("component", "pos").agg(F.avg("x").alias("x"))
     centres = means.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre"))
     cosine = dot("embedding", "centre") / F.sqrt(dot("embedding", "embedding") * dot("centre", "centre"))
-    is_core = (cosine >= math.cos(math.acos(threshold) / 2) + 1e-9).eqNullSafe(True)
     centred = join_lookup(placed, materialized(centres, "centres"), ["component"], ["node"])
-    return centred.withColumn("is_core", is_core).drop("centre")
+    return centred.withColumn("closeness", cosine)
 
 
 def _true_link_counts(vectors: DataFrame, descent: Descent) -> dict[int, int]:
