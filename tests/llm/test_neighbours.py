@@ -69,6 +69,26 @@ def test_two_crowds_joined_by_a_single_link_are_one_component(spark, monkeypatch
     assert_rows(near_duplicate_vectors(table_of(spark, matrix)).select("vec_id", "n_links", "component_id"), expected)
 
 
+def test_a_crowd_does_not_end_the_search_for_pairs_elsewhere(spark, monkeypatch):
+    # As many hyperplanes as a large table gets, so that a pair seldom shares a leaf.
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 1)
+    chance = np.random.default_rng(6)
+    planes = np.linalg.qr(chance.standard_normal((20, 64, 2))).Q
+    pairs = [planes @ [1, 0], planes @ [np.cos(0.37), np.sin(0.37)]]
+    matrix = np.vstack([*pairs, chance.standard_normal((960, 64)), 1 + 0.01 * chance.standard_normal((500, 64))])
+    found = near_duplicate_vectors(table_of(spark, matrix)).where("vec_id < 40")
+    assert_rows(found, [(node, 1, node % 20, node < 20, 1.0) for node in range(40)])
+
+
+def test_the_audit_asks_for_all_links_of_a_full_list(spark, monkeypatch):
+    # With the crowd split in two, every list is still full of true links.
+    halves = literal_table(spark, [(node, node // 50 * 50) for node in range(100)], "node long, component long")
+    monkeypatch.setattr(neighbours, "connected_components", lambda links: halves)
+    matrix = 1 + 0.01 * np.random.default_rng(7).standard_normal((100, 16))
+    with pytest.raises(RuntimeError, match="full list"):
+        build_graph(table_of(spark, matrix))
+
+
 def test_odd_rows(spark):
     linked = [(1, [1.0, 0.0], 0), (2, [1e300, 1e299], 0), (3, [1e-300, 0.0], 0), (3, [1e-300, 0.0], 0)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 0.0]]

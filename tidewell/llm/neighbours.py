@@ -8,7 +8,7 @@ matches replace worse ones. Random hyperplanes supply the first lists and some f
 A list that is full of links, matches at or above the threshold, is doubled until it has room again or has reached its
 greatest size. Among such vectors a few hubs, others in each step, introduce all their links to each other. Every link
 that is seen also ties its two vectors into one component, whether or not a list has room for it. The descent ends when
-hardly any link is new and a sample, searched by brute force, shows the wanted recall.
+hardly any link in the lists with room is new and samples, searched by brute force, show the wanted recall.
 
 A vector whose list is full stops searching. Its component, a crowd, is instead compared exactly with every other vector
 that the crowd's centre and radius cannot rule out, and is merged with all that it has a link to.
@@ -33,6 +33,7 @@ from tidewell.llm.frames import Columns, map_groups, parts_for, sliced_udf
 from tidewell.llm.tiles import least_reachable, paired_tiles
 from tidewell.operators.components import connected_components
 from tidewell.operators.joins import join_lookup
+from tidewell.operators.reshape import union_tables
 from tidewell.session import literal_table, materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -56,9 +57,10 @@ _ENTRY = "node long, neighbour long, cosine double, is_tie boolean"
 class Descent:
     """Vectors with a cosine of ``threshold`` or more are linked; lists grow from ``list_size`` to ``max_list_size``.
 
-    The audit compares ``audit_size`` vectors, chosen by hash, with all others. Recall is the mean share of their true
-    links, as far as a list can hold them, that their lists have. If ``max_steps`` do not reach ``min_recall``, the
-    search raises ``RuntimeError``.
+    The audit compares three samples of ``audit_size`` vectors, chosen by hash, with all others: vectors with full
+    lists, the others in their components, and the rest. A sample's recall is the mean share of all their true links
+    that end in their own component, and the lowest one counts. If ``max_steps`` do not reach ``min_recall``, or a
+    vector with a full list misses any link, the search raises ``RuntimeError``.
     """
 
     threshold: float = 0.93
@@ -107,9 +109,9 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Graph:
     zero, or has a null or non-finite component. Equal vectors are searched once. Equal cosines are ranked by id.
     """
     members, vectors = _distinct_vectors(embeddings)
-    expected = _true_link_counts(vectors, descent)
     lists = literal_table(embeddings.sparkSession, [], _ENTRY)
     floors = literal_table(embeddings.sparkSession, [], "node long, floor double")
+    audited_links = None
     for step in range(descent.max_steps + 1):
         groups = _leaves(vectors, step)
         if step:
@@ -120,11 +122,17 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Graph:
         proposals = map_groups(tiles, ["space", "group_id", "tile"], compare, _ENTRY)
         lists = materialized(_improved(lists, proposals, descent, step), "neighbour-lists")
         links = lists.where(F.col("cosine") >= descent.threshold)
-        if step:
-            new_share, recall = _progress(links, expected)
-            if recall >= descent.min_recall and (new_share <= SETTLED_SHARE or step == descent.max_steps):
-                components = connected_components(lists.where("is_tie").select("node", "neighbour"))
-                components = _merge_crowds(_placed(vectors, lists, components), components, descent.threshold)
+        if not step:
+            continue
+        known_links, new_share = _progress(links)
+        # A failed audit is worth repeating only when links have been found since.
+        if step == descent.max_steps or (new_share <= SETTLED_SHARE and known_links != audited_links):
+            audited_links = known_links
+            tied = connected_components(lists.where("is_tie").select("node", "neighbour"))
+            placed = _placed(vectors, lists, tied)
+            components = _merge_crowds(placed, tied, descent.threshold)
+            recall = _audited_recall(placed if components is tied else _placed(vectors, lists, components), descent)
+            if recall >= descent.min_recall:
                 return Graph(members, vectors, links.select("node", "neighbour", "cosine"), components, recall)
     raise RuntimeError(f"Recall is still below {descent.min_recall} after {descent.max_steps} steps")
 
@@ -381,34 +389,44 @@ def _with_centres(placed: DataFrame) -> DataFrame:
     return centred.withColumn("closeness", cosine)
 
 
-def _true_link_counts(vectors: DataFrame, descent: Descent) -> dict[int, int]:
-    """How many links the audited vectors' lists should have: they are set against all vectors, a block at a time."""
-    audited = vectors.orderBy(F.xxhash64("node"), "node").limit(descent.audit_size).toArrow().combine_chunks()
+def _progress(links: DataFrame) -> tuple[int, float]:
+    """The number of listed links, and the share that is new among those of the vectors that are still searching."""
+    is_new = F.when(F.col("has_room"), F.col("fresh").cast("int"))
+    return tuple(links.agg(F.count("*"), F.zeroifnull(F.avg(is_new))).first())
+
+
+def _audited_recall(placed: DataFrame, descent: Descent) -> float:
+    """The lowest recall of the samples, or 1 if they have no link. They are set against all vectors, a block at a time.
+
+    Each kind of vector has its own sample, so that a large crowd cannot hide what is missed elsewhere.
+    """
+    kinds = ("is_full", "in_crowd and not is_full", "not in_crowd")
+    samples = [placed.where(kind).orderBy(F.xxhash64("node"), "node").limit(descent.audit_size) for kind in kinds]
+    audited = union_tables(samples).toArrow().combine_chunks()
     probes = {}
     for space in pc.unique(audited["space"]).to_pylist():
         own = audited.filter(pc.equal(audited["space"], space)).to_batches()[0]
-        probes[space] = own["node"].to_numpy(), _unit_rows(own["embedding"])
+        probes[space] = own["node"].to_numpy(), own["component"].to_numpy(), _unit_rows(own["embedding"])
     # A cosine within rounding of the threshold may fall either way, so the audit does not ask for it.
     surely = descent.threshold + 1e-12
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space in probes.keys() & set(pc.unique(batch["space"]).to_pylist()):
-                (nodes, rows), others = probes[space], batch.filter(pc.equal(batch["space"], space))
-                links = np.zeros(len(nodes), np.int64)
+                (nodes, components, rows), others = probes[space], batch.filter(pc.equal(batch["space"], space))
+                links, found = np.zeros((2, len(nodes)), np.int64)
                 for start in range(0, len(others), BLOCK_VECTORS):
                     block = others.slice(start, BLOCK_VECTORS)
                     linked = rows @ _unit_rows(block["embedding"]).T >= surely
-                    links += (linked & (nodes[:, None] != block["node"].to_numpy())).sum(axis=1)
-                yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
-
-    counted = vectors.mapInArrow(count, "node long, links long").groupBy("node").sum("links").collect()
-    return {node: min(links, descent.max_list_size) for node, links in counted}
-
-
-def _progress(links: DataFrame, expected: dict[int, int]) -> tuple[float, float]:
-    """The share of the links that is new, and the audited recall, which is 1 if no audited vector has a link."""
-    audited = F.broadcast(literal_table(links.sparkSession, expected.items(), "node long, expected long"))
-    totals = links.join(audited, "node", "left").agg(F.avg(F.col("fresh").cast("int")), F.sum(1 / F.col("expected")))
-    new_share, found = (value or 0.0 for value in totals.first())
-    return new_share, min(1.0, round(found / len(expected), 9)) if expected else 1.0
+                    linked &= nodes[:, None] != block["node"].to_numpy()
+                    links += linked.sum(axis=1)
+                    found += (linked & (components[:, None] == block["component"].to_numpy())).sum(axis=1)
+                yield pa.record_batch({"node": nodes, "links": links, "found": found}).filter(pa.array(links > 0))
+
+    counts = placed.mapInArrow(count, "node long, links long, found long")
+    shares = dict(counts.groupBy("node").agg(F.sum("found") / F.sum("links")).collect())
+    audited = audited.append_column("share", pa.array(map(shares.get, audited["node"].to_pylist()), pa.float64()))
+    if audited.filter(pc.field("is_full") & (pc.field("share") < 1)).num_rows:
+        raise RuntimeError("A vector with a full list has a link that leaves its component")
+    recalls = audited.group_by(["is_full", "in_crowd"]).aggregate([("share", "mean")])["share_mean"]
+    return round(min(recalls.drop_null().to_pylist(), default=1.0), 9)
