@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NAN, assert_rows, html_tables, settings, stopped_before_commit, table
+from tidewell.operators import joins
 from tidewell.plans.loading import upload_file
 from tidewell.plans.merging import merge_points, point_table
 from tidewell.plans.months import month_store, refresh_months
@@ -174,6 +175,32 @@ def test_uploads_append_sorted_rows_and_quarantine_the_rest(spark, tmp_path):
     assert len(files) > 1 and keys == sorted(keys)
 
 
+@pytest.mark.parametrize("count", [6_000, 30_000])
+@pytest.mark.parametrize("number", ["id", "if(id % 3 = 0, 1, id)"], ids=["different rows", "a third are copies"])
+def test_a_larger_upload_is_sorted_by_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, count, number):
+    monkeypatch.setattr(joins, "SORTED_BYTES_PER_TASK", 100_000)
+    numbers = spark.range(count, numPartitions=30).selectExpr(f"int({number}) as n")
+    columns = f"date'{DAY}' - n % 97 as date", "string(n % 1009) as symbol", "double(nullif(n % 50, 0)) as value"
+    facts = numbers.selectExpr(*columns, "'fred' as source")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_facts(facts, "first", "a test")
+
+    files = [pq.ParquetFile(file) for file in sorted(data_files(tmp_path / "facts/upload_id=first/outcome=loaded"))]
+    assert max(file.metadata.num_rows for file in files) < 1_500
+    keys = [(row["date"], row["symbol"]) for file in files for row in file.read().to_pylist()]
+    assert keys == sorted(keys)
+    assert_rows(warehouse.facts.read().select(*facts.columns), facts.where("value is not null").collect())
+    assert_rows(warehouse.facts.quarantined().select(*facts.columns), facts.where("value is null").collect())
+
+
+@pytest.mark.parametrize(("count", "files"), [(0, 0), (500, 1)])
+def test_a_small_upload_is_not_scattered_over_files(spark, tmp_path, count, files):
+    facts = spark.range(count).selectExpr(f"date'{DAY}' as date", "string(id) as symbol", "1d value", "'fred' source")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_facts(facts, "first", "a test")
+    assert (warehouse.facts.read().count(), len(data_files(tmp_path))) == (count, files)
+
+
 def test_symbols_are_loaded_without_nulls_and_open_to_sql(spark, tmp_path):
     entries = [
         (symbol, source, None, "Per cent", -1.0, None, None)

@@ -1,5 +1,6 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from tidewell.operators.columns import column
 ROWS_PER_TASK = 1_000_000
 # An input of fewer compressed bytes than this is no more than one task's work, however its keys are distributed.
 BYTES_PER_TASK = 32 << 20
+# About how many uncompressed bytes one task is given to sort.
+SORTED_BYTES_PER_TASK = 256 << 20
 # The most rows of keys that are ever broadcast or taken into a plan.
 MAX_LISTED_KEYS = 100_000
 # The most uncompressed bytes that are broadcast, and an estimate too small to be worth measuring.
@@ -112,6 +115,21 @@ def spread_if_small(documents: DataFrame, key: str) -> DataFrame:
     return documents
 
 
+def sorted_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows in ``order``, sorted by as many tasks as their uncompressed size needs. One aggregate job runs.
+
+    ``orderBy`` makes at most ``spark.sql.shuffle.partitions`` ranges and merges them by their compressed size, so each
+    task holds more as the input grows. A stated number of ranges is neither capped nor merged. Only rows that one task
+    could hold are left to Spark to divide, which keeps a small table in few files.
+    """
+    tasks = math.ceil(measured_bytes(rows) / SORTED_BYTES_PER_TASK)
+    if tasks > 1:
+        ranges = rows.repartitionByRange(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *order)
+    else:
+        ranges = rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
+
+
 def merge_on_date(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("date",)) -> DataFrame:
     """Set two wide tables side by side, keeping the dates that only one of them has."""
     return left.join(right, list(keys), "full")

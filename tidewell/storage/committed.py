@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewell.operators.joins import sorted_in_ranges
 from tidewell.session import literal_table
 from tidewell.storage.folders import Folders
 
@@ -79,7 +80,7 @@ class CommittedFolders:
         last = max((folder.write_id for folder in self._list("*", within)), default="0")
         write_id = f"{int(last.partition('-')[0]) + 1:08d}-{uuid.uuid4().hex[:12]}"
         marked = rows.withColumn(WRITE_ID, F.lit(write_id))
-        writer = (marked.orderBy(*levels, *order) if order else marked).write
+        writer = (sorted_in_ranges(marked, [*levels, *order]) if order else marked).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(target, mode="append", partitionBy=levels, compression="snappy")
         written = self._list(write_id, within)
